@@ -1,0 +1,48 @@
+"""Student's t distribution, for the handful of numbers in a regression summary."""
+
+import math
+
+# From here on a normalising transformation is more accurate than the continued fraction.
+_NEARLY_NORMAL_FREEDOM = 5000
+_FRACTION_TERMS = 400
+_BISECTIONS = 100
+
+
+def two_sided_probability(t: float, freedom: int) -> float:
+    """The probability of a statistic at least as far from 0 as ``t``."""
+    spread = t * t / freedom
+    if spread == 0:
+        return 1.0
+    if freedom > _NEARLY_NORMAL_FREEDOM:
+        # Hill (1970), Algorithm 395.
+        scale = freedom - 0.5
+        z = math.sqrt(scale * math.log1p(spread))
+        return math.erfc((z + (z**3 + 3 * z) / (48 * scale**2)) / math.sqrt(2))
+    if abs(t) > 1.5:
+        return _incomplete_beta(1 / (1 + spread), freedom / 2, 0.5)
+    return 1 - _incomplete_beta(spread / (1 + spread), 0.5, freedom / 2)
+
+
+def critical_value(confidence: float, freedom: int) -> float:
+    """The t such that [-t, t] holds ``confidence`` of the distribution."""
+    low, high = 0.0, 1.0
+    while two_sided_probability(high, freedom) > 1 - confidence:
+        low, high = high, 2 * high
+    for _ in range(_BISECTIONS):
+        middle = (low + high) / 2
+        if two_sided_probability(middle, freedom) > 1 - confidence:
+            low = middle
+        else:
+            high = middle
+    return high
+
+
+def _incomplete_beta(x: float, a: float, b: float) -> float:
+    """The regularised incomplete beta function by its continued fraction (DLMF 8.17.22)."""
+    fraction = 1.0
+    for m in reversed(range(_FRACTION_TERMS)):
+        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        fraction = 1 + odd / (1 + even / fraction)
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / (a * fraction)
