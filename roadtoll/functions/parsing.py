@@ -22,7 +22,11 @@ _BAND_END = r"^ *[0-9]{1,9} *\z"
 
 def number(text: Column) -> Column:
     """A finite double from any usual spelling: ``1``, `` 1.0``, ``.5``, ``1e3``."""
-    return finite(F.when(text.rlike(_NUMBER), text.try_cast("double")))
+    # Most codes are one digit, which needs neither the pattern nor the floating-point parser.
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return F.when(is_digit, text.try_cast("int").cast("double")).when(
+        text.rlike(_NUMBER), finite(text.try_cast("double"))
+    )
 
 
 def is_plain_decimal(text: Column) -> Column:
@@ -37,7 +41,7 @@ def is_long(text: Column) -> Column:
 
 def plain_decimal(text: Column) -> Column:
     """A finite double from digits with an optional sign and fraction."""
-    return finite(F.when(is_plain_decimal(text), text.try_cast("double")))
+    return F.when(is_plain_decimal(text), finite(text.try_cast("double")))
 
 
 def whole_number(text: Column, integer_type: DataType | str) -> Column:
@@ -64,6 +68,6 @@ def hour_of_day(text: Column) -> Column:
 
 def band_upper_bound(band: Column) -> Column:
     """The top of a band: 21 for ``18-21``, 70 for ``70+`` or ``70``, and 0 if there is none."""
-    second_piece = F.split_part(band, F.lit("-"), F.lit(2))
+    second_piece = F.substring_index(F.substring_index(band, "-", 2), "-", -1)
     end = F.when(band.contains("-"), second_piece).otherwise(F.replace(band, F.lit("+")))
     return F.when(end.rlike(_BAND_END), end.try_cast("int")).otherwise(0)

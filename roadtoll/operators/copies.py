@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.session import shuffle_partitions
+from roadtoll.session import hot_key_pieces, shuffle_partitions
 from roadtoll.workspace import stage
 
 COPY = "_copy"
 
 # A row with more copies than this is written out by many tasks, a run of copies at a time.
 FEW_COPIES = 32
-COPIES_PER_RUN = 4096
+COPIES_PER_RUN = 1024
 
 _COPIES = "_copies"
 _RUN_START = "_run_start"
@@ -27,13 +27,13 @@ def number_copies(df: DataFrame) -> DataFrame:
     if counted.where(is_crowd).count() == 0:
         return _write_out(counted, F.lit(0))
 
-    tasks = shuffle_partitions(df.sparkSession)
-    stride, last_copy = F.lit(tasks * COPIES_PER_RUN), F.col(_COPIES) - 1
+    spark = df.sparkSession
+    stride, last_copy = F.lit(hot_key_pieces(spark) * COPIES_PER_RUN), F.col(_COPIES) - 1
     first_runs = F.sequence(F.lit(0), F.least(stride - 1, last_copy), F.lit(COPIES_PER_RUN))
     runs = (
         counted.where(is_crowd)
         .withColumn(_RUN_START, F.explode(first_runs))
-        .repartition(tasks, *df.columns, _RUN_START)
+        .repartition(shuffle_partitions(spark), *df.columns, _RUN_START)
         .withColumn(_RUN_START, F.explode(F.sequence(_RUN_START, last_copy, stride)))
     )
     few = _write_out(counted.where(~is_crowd), F.lit(0))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.session import shuffle_partitions
+from roadtoll.session import hot_key_pieces, shuffle_partitions
 from roadtoll.workspace import pin
 
 # The joins whose result is the same when rows of the right side are copied.
@@ -40,7 +40,7 @@ def join_parent(
     if not hot:
         return children.join(parents, list(keys), how)
 
-    last_salt = shuffle_partitions(children.sparkSession) - 1
+    last_salt = hot_key_pieces(children.sparkSession) - 1
     highest_salt = F.when(F.xxhash64(*keys).isin(hot), last_salt).otherwise(0)
     # The partition number separates even identical rows, and a retried task reproduces it.
     salted = children.withColumn(_SALT, F.spark_partition_id() % (highest_salt + 1))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadtoll.functions.numeric import add_up
 from roadtoll.functions.recoding import named
 from roadtoll.operators import student_t
+from roadtoll.operators.filtering import all_present
 from roadtoll.operators.ordering import SortKeys, with_neighbours
 from roadtoll.operators.small_tables import literal_table
 
@@ -76,7 +77,7 @@ def fit_least_squares(
 
 
 def _moments(variables: Sequence[str]) -> Column:
-    is_complete = add_up(F.isnull(name).cast("int") for name in variables) == 0
+    is_complete = all_present(variables)
     values = [F.when(is_complete, F.col(name).cast("double")) for name in variables]
     return F.struct(
         F.count_if(is_complete).alias("n"),

@@ -8,8 +8,6 @@ from pyspark.sql.types import NumericType
 
 from roadtoll.functions.numeric import finite
 
-_BOUNDS = "_bounds"
-
 
 def numeric_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
@@ -33,19 +31,14 @@ def scale_to_range(
 
     A constant column becomes ``low``. NaN and infinite values become null.
     """
+    bounds = column_bounds(df, list(outputs)).first()
 
     def scaled(name: str) -> Column:
-        least, greatest = F.col(f"{_BOUNDS}.{name}.min"), F.col(f"{_BOUNDS}.{name}.max")
-        span = F.when(greatest > least, greatest - least).otherwise(1.0)
-        unit = (_measurement(df, name) - least) / span
+        least, greatest = (bound or 0.0 for bound in bounds[name])
+        unit = (_measurement(df, name) - least) / (greatest - least or 1.0)
         return unit if (low, high) == (0.0, 1.0) else (high - low) * unit + low
 
-    bounds = column_bounds(df, list(outputs)).select(F.struct("*")).scalar()
-    return (
-        df.withColumn(_BOUNDS, bounds)
-        .withColumns({output: scaled(name) for name, output in outputs.items()})
-        .drop(_BOUNDS)
-    )
+    return df.withColumns({output: scaled(name) for name, output in outputs.items()})
 
 
 def _measurement(df: DataFrame, name: str) -> Column:

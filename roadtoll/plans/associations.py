@@ -11,6 +11,7 @@ from roadtoll.concurrency import run_together
 from roadtoll.functions import crash
 from roadtoll.operators.association import chi_square, count_pairs, mutual_information
 from roadtoll.operators.copies import number_copies
+from roadtoll.operators.filtering import complete_cases
 from roadtoll.operators.joins import join_parent
 from roadtoll.operators.neighbour_information import neighbour_mutual_information
 from roadtoll.operators.sampling import undersample
@@ -120,9 +121,10 @@ def recorded_crashes(accidents: DataFrame, raw_persons: DataFrame) -> DataFrame:
 
 
 def balanced_crashes(accidents: DataFrame, cleaned_persons: DataFrame) -> DataFrame:
-    """The crash variables, with imputed protection, of all lethal crashes and as many others."""
-    variables = stage(crash_variables(accidents, cleaned_persons, F.col("unprotected")))
-    return undersample(variables, LABEL, ["accident_no"]).where("in_sample").drop("in_sample")
+    """Among crashes with people: all lethal ones and as many others, with imputed protection."""
+    variables = crash_variables(accidents, cleaned_persons, F.col("unprotected"))
+    with_people = stage(variables.where(F.isnotnull("unprotected_ratio")))
+    return undersample(with_people, LABEL, ["accident_no"]).where("in_sample").drop("in_sample")
 
 
 def balanced_crashes_from_raw(
@@ -148,7 +150,7 @@ def _information_matrix(
     df: DataFrame, predictors: Sequence[str], outcomes: Sequence[str]
 ) -> DataFrame:
     """Every pair uses the same rows, those without any null, so that the scores compare."""
-    complete = df.dropna(subset=[*predictors, *outcomes])
+    complete = complete_cases(df.select(*predictors, *outcomes))
     return mutual_information(count_pairs(complete, list(product(predictors, outcomes)))).select(
         F.col("x_name").alias("predictor"), F.col("y_name").alias("outcome"), "n", "mi", "nmi"
     )

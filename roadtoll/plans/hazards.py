@@ -86,7 +86,7 @@ def assign_clusters(
 
 
 def publish_hazard_clusters(population: DataFrame, folder: str) -> DataFrame:
-    points, coordinates = stage(_balanced_points(population)), _scaled(SPEED_AND_PROTECTION)
+    points, coordinates = _balanced_points(population), _scaled(SPEED_AND_PROTECTION)
     clusterings = fit_kmeans(points, coordinates, ELBOW_RANGE, SEED)
     labelled = assign_nearest(points, coordinates, clusterings[HAZARD_CLUSTERS].centres)
     elbow = elbow_table(population.sparkSession, clusterings)
@@ -117,7 +117,7 @@ def _imputed_population(spark: SparkSession, data_dir: str) -> DataFrame:
 def _balanced_points(population: DataFrame) -> DataFrame:
     """Add scaled speed and protection for a balanced sample of the people, and null for the rest."""
     people = number_copies(population)
-    marked = balance_classes(people, "unprotected", people.columns, SEED)
+    marked = stage(balance_classes(people, "unprotected", people.columns, SEED))
     coordinates = {
         scaled: F.when(F.col("in_sample"), F.col(name))
         for name, scaled in zip(SPEED_AND_PROTECTION, _scaled(SPEED_AND_PROTECTION), strict=True)

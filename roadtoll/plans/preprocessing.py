@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadtoll import codes
 from roadtoll.concurrency import run_together
+from roadtoll.operators.filtering import complete_cases
 from roadtoll.operators.imputation import impute_from_group
 from roadtoll.operators.small_tables import literal_table
 from roadtoll.records import accidents, holidays, persons, vehicles
@@ -138,7 +139,7 @@ def _clean_and_publish(
         spark,
         [
             partial(write_csv, cleaned, f"{folder}/{task}"),
-            partial(write_csv, cleaned.dropna(), f"{folder}/{task}_complete"),
+            partial(write_csv, complete_cases(cleaned), f"{folder}/{task}_complete"),
         ],
     )
     return cleaned

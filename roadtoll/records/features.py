@@ -9,6 +9,7 @@ from roadtoll import codes
 from roadtoll.functions import crash
 from roadtoll.functions.parsing import band_upper_bound
 from roadtoll.functions.recoding import cyclic, flag, is_outside, named, one_hot
+from roadtoll.operators.filtering import all_present
 from roadtoll.operators.joins import join_parent
 from roadtoll.records.persons import shares_per_accident, unprotected_ratios
 
@@ -74,12 +75,12 @@ def accident_only_table(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     return (
         encode(records.where(crash.within_model_speeds()))
         .select(*keep, *ACCIDENT_FEATURES, crash.is_lethal().alias(LABEL))
-        .dropna(subset=list(ACCIDENT_FEATURES))
+        .where(all_present(ACCIDENT_FEATURES))
     )
 
 
 def crash_variables(accidents: DataFrame, persons: DataFrame, unprotected: Column) -> DataFrame:
-    """Circumstances and outcomes of each crash that has people."""
+    """Circumstances and outcomes of each crash. Without people it has no unprotected share."""
     derived = {
         "at_intersection": crash.at_intersection(),
         LABEL: crash.is_lethal(),
@@ -87,7 +88,7 @@ def crash_variables(accidents: DataFrame, persons: DataFrame, unprotected: Colum
     }
     stored = ("accident_no", "no_of_vehicles", "accident_type", "road_geometry", "severity")
     ratios = unprotected_ratios(persons, unprotected)
-    return accidents.select(*stored, *named(derived)).join(ratios, "accident_no")
+    return accidents.select(*stored, *named(derived)).join(ratios, "accident_no", "left")
 
 
 def motorists_in_fatal_crashes(accidents: DataFrame, persons: DataFrame) -> DataFrame:

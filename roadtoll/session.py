@@ -4,10 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+MIN_HOT_KEY_PIECES = 256
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A study runs hundreds of small stages, and would otherwise keep recompiling the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,3 +30,8 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_key_pieces(spark: SparkSession) -> int:
+    """How many pieces a hot key is cut into, so that hashing deals them evenly to the tasks."""
+    return max(shuffle_partitions(spark), MIN_HOT_KEY_PIECES)

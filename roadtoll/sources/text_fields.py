@@ -24,7 +24,7 @@ def with_nulls(fields: Column, null_tokens: Collection[str] = NULL_TOKENS) -> Co
 def typed_columns(fields: Column, schema: StructType) -> list[Column]:
     """Map an array of fields to the schema by position. A value that does not fit becomes null."""
     return [
-        _convert(fields[position], column.dataType).alias(column.name)
+        _convert(F.get(fields, position), column.dataType).alias(column.name)
         for position, column in enumerate(schema)
     ]
 
