@@ -1,21 +1,23 @@
 """The few file-system calls that Spark's readers and writers lack, for any Hadoop path."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, none if it is missing."""
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
@@ -23,10 +25,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is already there."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     file_system.createNewFile(hadoop_path)
 
 
-def delete(spark: SparkSession, path: str) -> None:
-    file_system, hadoop_path = _resolve(spark, path)
-    file_system.delete(hadoop_path, True)
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether the fully qualified ``path`` lies in ``folder``, however that is spelled."""
+    file_system, hadoop_path = resolve(spark, folder)
+    return path.startswith(file_system.makeQualified(hadoop_path).toString().rstrip("/") + "/")

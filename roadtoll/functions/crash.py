@@ -81,6 +81,6 @@ def enclosed_by_road_user() -> Column:
     )
 
 
-def three_state(*evidence: Column) -> Column:
-    """The first of the 0/1 flags that is known, or else the code for unknown."""
-    return F.coalesce(*evidence, F.lit(codes.UNKNOWN))
+def three_state(known: Column) -> Column:
+    """A 0/1 flag, with the code for unknown in place of null."""
+    return F.coalesce(known, F.lit(codes.UNKNOWN))

@@ -28,7 +28,9 @@ def split_record(line: Column) -> Column:
 
     def unquote(field: Column) -> Column:
         inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), unescaped).otherwise(field)
 
     as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(line.contains('"'), F.transform(as_written, unquote)).otherwise(F.split(line, ","))
+    unquoted = F.transform(as_written, unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.concurrency import run_together
 from roadtoll.functions.numeric import add_up, round_half_even
+from roadtoll.functions.recoding import named
 from roadtoll.operators.small_tables import literal_table
 from roadtoll.workspace import pin
 
@@ -96,9 +97,8 @@ def assign_nearest(
     for index, centre in enumerate(centres):
         distance = add_up(F.pow(x - at, 2) for x, at in zip(coordinates, centre, strict=True))
         compared = distance if tie_decimals is None else round_half_even(distance, tie_decimals)
-        candidates.append(
-            F.struct(compared.alias("compared"), F.lit(index).alias("index"), distance.alias("exact"))
-        )
+        fields = {"compared": compared, "index": F.lit(index), "exact": distance}
+        candidates.append(F.struct(*named(fields)))
     distance = F.col("_nearest.exact")
     return (
         df.withColumn("_nearest", F.array_min(F.array(*candidates)))
@@ -119,7 +119,9 @@ def _fit_with_mllib(points: DataFrame, features: Sequence[str], k: int, seed: in
     clusters = (
         assign_nearest(points, features, centres)
         .groupBy("cluster")
-        .agg(F.sum(weight).alias("rows"), F.sum(weight * F.col("squared_distance")).alias("inertia"))
+        .agg(
+            F.sum(weight).alias("rows"), F.sum(weight * F.col("squared_distance")).alias("inertia")
+        )
         .collect()
     )
     return Clustering(

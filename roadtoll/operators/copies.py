@@ -1,4 +1,8 @@
-"""Telling identical rows apart, so that each can get a random number of its own."""
+"""Telling identical rows apart, so that each can get a random number of its own.
+
+Copies are counted before the shuffle and written out again after it, because a window would send
+them all to one task.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,39 +11,48 @@ from roadtoll.session import hot_key_pieces, shuffle_partitions
 from roadtoll.workspace import stage
 
 COPY = "_copy"
+COPIES = "_copies"
 
 # A row with more copies than this is written out by many tasks, a run of copies at a time.
 FEW_COPIES = 32
 COPIES_PER_RUN = 1024
 
-_COPIES = "_copies"
 _RUN_START = "_run_start"
 
 
 def number_copies(df: DataFrame) -> DataFrame:
     """Add ``COPY``, which numbers each set of identical rows from 0 and so makes rows unique.
 
-    Copies are counted before the shuffle and written out again after it, because a window would
-    send them all to one task. The counts are staged, so the result is cheap to read repeatedly.
+    The result is cheap to read repeatedly.
     """
-    counted = stage(df.groupBy(*df.columns).agg(F.count("*").alias(_COPIES)))
-    is_crowd = F.col(_COPIES) > FEW_COPIES
+    return write_out_copies(count_copies(df))
+
+
+def count_copies(df: DataFrame) -> DataFrame:
+    """Stage the distinct rows, each with its number of ``COPIES``."""
+    return stage(df.groupBy(*df.columns).agg(F.count("*").alias(COPIES)))
+
+
+def write_out_copies(counted: DataFrame) -> DataFrame:
+    """Repeat each row of ``count_copies`` as often as it occurred, with its ``COPY`` number."""
+    is_crowd = F.col(COPIES) > FEW_COPIES
     if counted.where(is_crowd).count() == 0:
-        return _write_out(counted, F.lit(0))
+        return _write_run(counted, F.lit(0))
 
-    spark = df.sparkSession
-    stride, last_copy = F.lit(hot_key_pieces(spark) * COPIES_PER_RUN), F.col(_COPIES) - 1
+    spark = counted.sparkSession
+    stride = F.lit(hot_key_pieces(spark) * COPIES_PER_RUN)
+    last_copy = F.col(COPIES) - 1
     first_runs = F.sequence(F.lit(0), F.least(stride - 1, last_copy), F.lit(COPIES_PER_RUN))
     runs = (
         counted.where(is_crowd)
         .withColumn(_RUN_START, F.explode(first_runs))
-        .repartition(shuffle_partitions(spark), *df.columns, _RUN_START)
+        .repartition(shuffle_partitions(spark), *counted.columns, _RUN_START)
         .withColumn(_RUN_START, F.explode(F.sequence(_RUN_START, last_copy, stride)))
     )
-    few = _write_out(counted.where(~is_crowd), F.lit(0))
-    return few.unionByName(_write_out(runs, F.col(_RUN_START)).drop(_RUN_START))
+    few = _write_run(counted.where(~is_crowd), F.lit(0))
+    return few.unionByName(_write_run(runs, F.col(_RUN_START)).drop(_RUN_START))
 
 
-def _write_out(counted: DataFrame, first: Column) -> DataFrame:
-    last = F.least(first + COPIES_PER_RUN, F.col(_COPIES)) - 1
-    return counted.withColumn(COPY, F.explode(F.sequence(first, last))).drop(_COPIES)
+def _write_run(counted: DataFrame, first: Column) -> DataFrame:
+    last = F.least(first + COPIES_PER_RUN, F.col(COPIES)) - 1
+    return counted.withColumn(COPY, F.explode(F.sequence(first, last))).drop(COPIES)

@@ -27,13 +27,16 @@ def factorize(df: DataFrame, outputs: Mapping[str, str], order: Sequence[str]) -
     )
     dictionary = number_rows(first_seen, ["first_seen", "value"], "code", by=["column_name"])
 
-    coded = df
     for name, output in outputs.items():
         entries = dictionary.where(F.col("column_name") == name).select(
-            F.col("value").alias("_text"), F.col("code").alias(output)
+            F.col("value").alias("_text"), F.col("code").alias("_code")
         )
-        coded = join_lookup(coded.withColumn("_text", F.col(name).cast("string")), entries, ["_text"])
-    return coded.drop("_text").fillna(NULL_CODE, list(outputs.values()))
+        df = (
+            join_lookup(df.withColumn("_text", F.col(name).cast("string")), entries, ["_text"])
+            .withColumn(output, F.coalesce("_code", F.lit(NULL_CODE)))
+            .drop("_text", "_code")
+        )
+    return df
 
 
 def with_inverse_frequency(df: DataFrame, outputs: Mapping[str, str], total: float) -> DataFrame:

@@ -1,5 +1,9 @@
 """Filling unknown values with repeatable random draws from the known ones."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,26 +16,39 @@ from roadtoll.operators.ordering import running_total
 from roadtoll.operators.small_tables import collect_at_most
 from roadtoll.workspace import pin
 
-MAX_FLAG_GROUPS = 100
+MAX_FLAG_STATES = 100
+
+
+@dataclass(frozen=True)
+class FlagChances:
+    """How likely a 0/1 column is to be 1, for each state of the flag that it depends on."""
+
+    column: str
+    state: Column
+    chances: Mapping[int, float]
+
+    def fill(self, draw: Column) -> Column:
+        """The column with its nulls decided by a uniform ``draw``, where a chance is known."""
+        return F.coalesce(self.column, (draw < look_up(self.state, self.chances)).cast("int"))
+
+    def inverted(self) -> Self:
+        """The opposite chances, to show how much a result depends on the imputed values."""
+        return replace(self, chances={state: 1 - p for state, p in self.chances.items()})
 
 
-def impute_flag(
-    df: DataFrame, column: str, draw: Column, within: str | None = None, invert: bool = False
-) -> DataFrame:
-    """Fill the nulls of a 0/1 column so that ones are as common as among the known rows.
+def learn_flag(df: DataFrame, column: str, weight: str, within: str | None = None) -> FlagChances:
+    """The share of ones among the known rows, each of which stands for ``weight`` cases.
 
-    ``draw`` is the row's uniform random number. ``within`` names another flag, whose states are
-    then imputed separately. Nulls stay where there is no known row to go by. ``invert`` swaps the
-    two probabilities, to show how much a result depends on the imputed values.
+    ``within`` names another flag whose states, null included, get a share each.
     """
-    group = F.lit(0) if within is None else F.coalesce(F.col(within), F.lit(-1))
-    share_of_ones = 1 - F.avg(column) if invert else F.avg(column)
-    known = df.where(F.col(column).isNotNull()).withColumn("_group", group)
-    shares = collect_at_most(
-        known.groupBy("_group").agg(share_of_ones), MAX_FLAG_GROUPS, f"states of {within}"
+    state = F.lit(0) if within is None else F.coalesce(within, F.lit(-1))
+    shares = (
+        df.where(F.isnotnull(column))
+        .groupBy(state.alias("_state"))
+        .agg(F.sum(F.col(column) * F.col(weight)) / F.sum(weight))
     )
-    drawn = (draw < look_up(group, dict(shares))).cast("int")
-    return df.withColumn(column, F.coalesce(F.col(column), drawn))
+    chances = dict(collect_at_most(shares, MAX_FLAG_STATES, f"states of {within}"))
+    return FlagChances(column, state, chances)
 
 
 def impute_from_group(df: DataFrame, column: str, group: str, name: str, seed: int) -> DataFrame:

@@ -36,12 +36,15 @@ def join_parent(
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"The join type must be one of {JOIN_TYPES}, not {how!r}.")
-    hot = hot_key_hashes(children if key_source is None else key_source, keys)
+    key_source = children if key_source is None else key_source
+    hot = hot_key_hashes(key_source, keys)
     if not hot:
         return children.join(parents, list(keys), how)
 
     last_salt = hot_key_pieces(children.sparkSession) - 1
-    highest_salt = F.when(F.xxhash64(*keys).isin(hot), last_salt).otherwise(0)
+    # Equal keys of different types, such as int and bigint, would hash differently.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(key_source.schema[key].dataType) for key in keys))
+    highest_salt = F.when(key_hash.isin(hot), last_salt).otherwise(0)
     # The partition number separates even identical rows, and a retried task reproduces it.
     salted = children.withColumn(_SALT, F.spark_partition_id() % (highest_salt + 1))
     copied = parents.withColumn(_SALT, F.explode(F.sequence(F.lit(0), highest_salt)))

@@ -32,10 +32,10 @@ def confusion_counts(label: str, rows: Column | None = None) -> list[Column]:
 
 
 def confusion_cells(df: DataFrame, label: str, by: Sequence[str], name: str) -> DataFrame:
-    """Four rows per group, one for each ``actual`` and ``predicted`` label, empty cells included."""
+    """Four rows per group, one for each ``actual`` and ``predicted`` label, even if empty."""
     cells = (
-        F.struct(F.lit(actual).alias("actual"), F.lit(predicted).alias("predicted"), F.col(cell).alias(name))
-        for cell, (actual, predicted) in CONFUSION_CELLS.items()
+        F.struct(*named({"actual": F.lit(actual), "predicted": F.lit(guess), name: F.col(cell)}))
+        for cell, (actual, guess) in CONFUSION_CELLS.items()
     )
     return df.groupBy(*by).agg(*confusion_counts(label)).select(*by, F.inline(F.array(*cells)))
 

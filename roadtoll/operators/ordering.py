@@ -89,10 +89,11 @@ def with_neighbours(
         whole_quotient(position - reach, width), whole_quotient(position + reach, width)
     )
     neighbourhood = Window.partitionBy(*by, BLOCK).orderBy(_POSITION)
+    neighbours = {name: F.lead(value, step).over(neighbourhood) for name, step in steps.items()}
     return (
         number_rows(df, order, _POSITION, by)
         .withColumn(BLOCK, F.explode(in_reach))
-        .withColumns({name: F.lead(value, step).over(neighbourhood) for name, step in steps.items()})
+        .withColumns(neighbours)
         .where(F.col(BLOCK) == whole_quotient(position, width))
         .drop(BLOCK, _POSITION)
     )

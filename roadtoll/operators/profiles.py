@@ -130,7 +130,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def count_changes(df: DataFrame, new_values: Mapping[str, Column]) -> DataFrame:
-    """Count the ``cells`` that would change, by ``column_name``, ``old_value`` and ``new_value``."""
+    """Count the changed ``cells`` by ``column_name``, ``old_value`` and ``new_value``."""
 
     def change(name: str, new: Column) -> Column:
         old = F.col(name)

@@ -14,7 +14,7 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def column_bounds(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row that holds, under each column's name, the ``min`` and ``max`` of its finite values."""
+    """One row with the ``min`` and ``max`` of each column's finite values, under its name."""
     values = {name: _measurement(df, name) for name in columns}
     return df.agg(
         *(

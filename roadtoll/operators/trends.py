@@ -50,7 +50,14 @@ def trend_lines(points: DataFrame) -> DataFrame:
     leverage = 1 / F.col("n") + F.try_divide(F.pow(F.col("x") - F.col("x_mean"), 2), "x_squares")
     margin = F.col("band_scale") * F.sqrt(leverage)
     return _along_lines(points, _fit_lines(points)).select(
-        *("predictor", "x", "n", "rows", "mean_y", "intercept", "slope", "fitted"),
+        "predictor",
+        "x",
+        "n",
+        "rows",
+        "mean_y",
+        "intercept",
+        "slope",
+        "fitted",
         (F.col("fitted") - margin).alias("band_low"),
         (F.col("fitted") + margin).alias("band_high"),
     )
@@ -73,7 +80,10 @@ def bootstrap_bands(points: DataFrame, resamples: int = 1000, seed: int = 42) ->
         .join(F.broadcast(lines_per_predictor), "predictor", "left")
         .withColumn("heights", F.sort_array(heights))
         .select(
-            *("predictor", "x", "n", "fitted"),
+            "predictor",
+            "x",
+            "n",
+            "fitted",
             _quantile(F.col("heights"), tail).alias("band_low"),
             _quantile(F.col("heights"), 1 - tail).alias("band_high"),
         )

@@ -9,21 +9,25 @@ from pyspark.sql import functions as F
 
 from roadtoll.concurrency import run_together
 from roadtoll.functions import crash
-from roadtoll.operators.association import chi_square, count_pairs, mutual_information
-from roadtoll.operators.copies import number_copies
+from roadtoll.operators.association import chi_square, count_pairs, mutual_information, normalised
+from roadtoll.operators.copies import COPY
+from roadtoll.operators.encoding import factorize
 from roadtoll.operators.filtering import complete_cases
 from roadtoll.operators.joins import join_parent
-from roadtoll.operators.neighbour_information import neighbour_mutual_information
-from roadtoll.operators.sampling import undersample
+from roadtoll.operators.neighbours import neighbour_information
 from roadtoll.records import persons, vehicles
-from roadtoll.records.features import LABEL, crash_variables
+from roadtoll.records.balanced import PERSON_TRAITS, balanced_crashes_from_raw, balanced_people
+from roadtoll.records.features import LABEL, recorded_crashes
 from roadtoll.sources.exports import write_report
 from roadtoll.sources.tables import load_table, load_tables
 from roadtoll.workspace import output_folder, pin, stage
 
 CRASH_PREDICTORS = (
-    *("at_intersection", "no_of_vehicles", "accident_type"),
-    *("unprotected_ratio", "road_geometry"),
+    "at_intersection",
+    "no_of_vehicles",
+    "accident_type",
+    "unprotected_ratio",
+    "road_geometry",
 )
 CRASH_OUTCOMES = ("severity", LABEL, "fatal_ratio")
 
@@ -31,18 +35,32 @@ PERSON_PREDICTORS = ("sex", "age_group", "in_metal_box", "road_user_type", "unpr
 PERSON_OUTCOMES = ("dead", "inj_level")
 
 VEHICLE_PREDICTORS = (
-    *("vehicle_type", "vehicle_body_style", "vehicle_make"),
-    *("vehicle_model", "vehicle_year_manuf"),
+    "vehicle_type",
+    "vehicle_body_style",
+    "vehicle_make",
+    "vehicle_model",
+    "vehicle_year_manuf",
 )
 VEHICLE_MEASUREMENTS = ("tare_weight", "cubic_capacity", "vehicle_year_manuf")
 
 TESTED_CIRCUMSTANCES = (
-    *("at_intersection", "no_of_vehicles", "accident_type"),
-    *("road_geometry", "light_condition", "speed_zone"),
+    "at_intersection",
+    "no_of_vehicles",
+    "accident_type",
+    "road_geometry",
+    "light_condition",
+    "speed_zone",
 )
 ACCIDENT_CATEGORIES = (
-    *("accident_type", "day_week_desc", "dca_code", "light_condition", "police_attend"),
-    *("rma", "road_geometry", "severity", "speed_zone"),
+    "accident_type",
+    "day_week_desc",
+    "dca_code",
+    "light_condition",
+    "police_attend",
+    "rma",
+    "road_geometry",
+    "severity",
+    "speed_zone",
 )
 
 
@@ -59,7 +77,8 @@ def accident_associations(
 
     Writes the plain and the normalised matrix under ``accident_associations``.
     """
-    sample = balanced_crashes_from_raw(*load_tables(spark, data_dir, "accident", "person", "vehicle"))
+    tables = load_tables(spark, data_dir, "accident", "person", "vehicle")
+    sample = balanced_crashes_from_raw(*tables)
     return publish_crash_associations(sample, output_folder(spark, output_dir))
 
 
@@ -70,16 +89,15 @@ def person_associations(
 
     Writes the plain and the normalised matrix under ``person_associations``.
     """
-    person, vehicle = load_tables(spark, data_dir, "person", "vehicle")
-    people = persons.clean(person, vehicle, ["sex", "age_group", "road_user_type", "inj_level"])
+    people = _cleaned_traits(spark, data_dir)
     return publish_person_associations(people, output_folder(spark, output_dir))
 
 
 def vehicle_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much a vehicle's kind, make and age tell about whether an occupant died."""
     person, vehicle = load_tables(spark, data_dir, "person", "vehicle")
-    outcomes = person.groupBy(*vehicles.KEY).agg(F.max(crash.died()).alias("occupant_died"))
-    occupied = join_parent(vehicles.clean(vehicle), outcomes, vehicles.KEY)
+    outcomes = person.groupBy(*vehicles.VEHICLE_KEY).agg(F.max(crash.died()).alias("occupant_died"))
+    occupied = join_parent(vehicles.clean(vehicle), outcomes, vehicles.VEHICLE_KEY)
     pairs = [(name, "occupant_died") for name in VEHICLE_PREDICTORS]
     return mutual_information(count_pairs(occupied, pairs)).select(
         F.col("x_name").alias("predictor"), "n", F.col("x_classes").alias("categories"), "mi", "nmi"
@@ -112,25 +130,25 @@ def knn_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
         accident.select("accident_no", "speed_zone", "severity"),
         ["accident_no"],
     )
-    return neighbour_mutual_information(involved, [*VEHICLE_MEASUREMENTS, "speed_zone"], "severity")
-
+    pairs = [(name, "severity") for name in (*VEHICLE_MEASUREMENTS, "speed_zone")]
+    estimates = neighbour_information(count_pairs(involved, pairs))
+    return estimates.select(F.col("x_name").alias("feature"), "n", "mi")
 
-def recorded_crashes(accidents: DataFrame, raw_persons: DataFrame) -> DataFrame:
-    """The crash variables, with the unprotected share among people whose protection is recorded."""
-    return crash_variables(accidents, raw_persons, crash.recorded_unprotected())
 
+def knn_accident_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give ``accident_associations`` by the nearest-neighbour estimator on category codes.
 
-def balanced_crashes(accidents: DataFrame, cleaned_persons: DataFrame) -> DataFrame:
-    """Among crashes with people: all lethal ones and as many others, with imputed protection."""
-    variables = crash_variables(accidents, cleaned_persons, F.col("unprotected"))
-    with_people = stage(variables.where(F.isnotnull("unprotected_ratio")))
-    return undersample(with_people, LABEL, ["accident_no"]).where("in_sample").drop("in_sample")
+    Counting overrates predictors with many rare values, which this estimator does not.
+    """
+    tables = load_tables(spark, data_dir, "accident", "person", "vehicle")
+    sample = balanced_crashes_from_raw(*tables)
+    return _neighbour_matrix(sample, ["accident_no"], CRASH_PREDICTORS, CRASH_OUTCOMES)
 
 
-def balanced_crashes_from_raw(
-    accidents: DataFrame, raw_persons: DataFrame, raw_vehicles: DataFrame
-) -> DataFrame:
-    return balanced_crashes(accidents, persons.clean(raw_persons, raw_vehicles, ["accident_no"]))
+def knn_person_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give ``person_associations`` by the nearest-neighbour estimator on category codes."""
+    sample = balanced_people(_cleaned_traits(spark, data_dir))
+    return _neighbour_matrix(sample, [COPY], PERSON_PREDICTORS, PERSON_OUTCOMES)
 
 
 def publish_crash_associations(sample: DataFrame, folder: str) -> DataFrame:
@@ -139,13 +157,38 @@ def publish_crash_associations(sample: DataFrame, folder: str) -> DataFrame:
 
 
 def publish_person_associations(cleaned_persons: DataFrame, folder: str) -> DataFrame:
-    variables = cleaned_persons.withColumn("dead", crash.died())
-    people = number_copies(variables.select(*PERSON_PREDICTORS, *PERSON_OUTCOMES))
-    sample = undersample(people, "dead", people.columns).where("in_sample")
-    path = f"{folder}/person_associations"
+    sample, path = balanced_people(cleaned_persons), f"{folder}/person_associations"
     return _publish_matrices(sample, PERSON_PREDICTORS, PERSON_OUTCOMES, path)
 
 
+def _cleaned_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    person, vehicle = load_tables(spark, data_dir, "person", "vehicle")
+    return persons.clean(person, vehicle, PERSON_TRAITS)
+
+
+def _neighbour_matrix(
+    sample: DataFrame, order: Sequence[str], predictors: Sequence[str], outcomes: Sequence[str]
+) -> DataFrame:
+    """``nmi`` divides by the mean entropy in nats, and ``nmi_per_bit`` by that in bits."""
+    complete = stage(complete_cases(sample.select(*order, *predictors, *outcomes)))
+    coded = factorize(complete, {name: name for name in predictors}, order)
+    contingency = count_pairs(coded, list(product(predictors, outcomes)))
+    entropies = mutual_information(contingency).select("x_name", "y_name", "mean_entropy")
+    mi, mean_entropy = F.col("mi"), F.col("mean_entropy")
+    return (
+        neighbour_information(contingency)
+        .join(entropies, ["x_name", "y_name"])
+        .select(
+            F.col("x_name").alias("predictor"),
+            F.col("y_name").alias("outcome"),
+            F.col("n").alias("used_rows"),
+            mi,
+            normalised(mi, mean_entropy).alias("nmi"),
+            normalised(mi, mean_entropy, per_bit=True).alias("nmi_per_bit"),
+        )
+    )
+
+
 def _information_matrix(
     df: DataFrame, predictors: Sequence[str], outcomes: Sequence[str]
 ) -> DataFrame:
@@ -161,7 +204,9 @@ def _publish_matrices(
 ) -> DataFrame:
     scores = pin(
         _information_matrix(sample, predictors, outcomes).select(
-            *("predictor", "outcome", F.lit(sample.count()).cast("bigint").alias("sample_rows")),
+            "predictor",
+            "outcome",
+            F.lit(sample.count()).cast("bigint").alias("sample_rows"),
             *(F.col("n").alias("used_rows"), "mi", "nmi"),
         )
     )

@@ -55,9 +55,9 @@ def link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     per_person = person.groupBy("accident_no", "person_id").agg(F.count("*").alias("person_rows"))
     per_vehicle = (
         person.where(F.isnotnull("vehicle_id"))
-        .select(*vehicles.KEY, F.lit(False).alias("is_vehicle"))
-        .unionByName(vehicle.select(*vehicles.KEY, F.lit(True).alias("is_vehicle")))
-        .groupBy(*vehicles.KEY)
+        .select(*vehicles.VEHICLE_KEY, F.lit(False).alias("is_vehicle"))
+        .unionByName(vehicle.select(*vehicles.VEHICLE_KEY, F.lit(True).alias("is_vehicle")))
+        .groupBy(*vehicles.VEHICLE_KEY)
         .agg(
             F.count_if("is_vehicle").alias("vehicle_rows"),
             F.count_if(~F.col("is_vehicle")).alias("occupants"),

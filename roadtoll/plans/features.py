@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions import crash
 from roadtoll.operators.encoding import factorize, with_inverse_frequency
-from roadtoll.operators.sampling import undersample
+from roadtoll.operators.filtering import complete_cases
 from roadtoll.operators.scaling import numeric_columns, scale_to_range
 from roadtoll.records import accidents, features, persons, vehicles
+from roadtoll.records.balanced import marked_model_table
 from roadtoll.sources.tables import load_table, load_tables
-from roadtoll.workspace import stage
 
 
 def accident_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,9 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale every numeric column of the vehicle table to the range 0 to 1."""
     vehicle = load_table(spark, data_dir, "vehicle")
     columns = numeric_columns(vehicle)
-    return scale_to_range(vehicle, {name: name for name in columns}).select(*vehicles.KEY, *columns)
+    return scale_to_range(
+        vehicle, {name: name for name in columns}
+    ).select(*vehicles.VEHICLE_KEY, *columns)
 
 
 def factorize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +64,8 @@ def factorize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         "vehicle_model": "model_code",
         "vehicle_body_style": "body_style_code",
     }
-    coded = factorize(load_table(spark, data_dir, "vehicle"), outputs, order=vehicles.KEY)
-    return coded.select(*vehicles.KEY, *outputs.values())
+    coded = factorize(load_table(spark, data_dir, "vehicle"), outputs, order=vehicles.VEHICLE_KEY)
+    return coded.select(*vehicles.VEHICLE_KEY, *outputs.values())
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +77,4 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "accident", "person", "vehicle", "holiday"
     )
     people = persons.clean(person, vehicle, ["accident_no", "age_group", "sex"], complete_only=True)
-    return sampled_model_table(accidents.clean(accident, holiday).dropna(), people)
-
-
-def sampled_model_table(complete_accidents: DataFrame, complete_persons: DataFrame) -> DataFrame:
-    """``model_features`` for tables that are already cleaned."""
-    table = stage(features.model_table(complete_accidents, complete_persons))
-    return undersample(table, features.LABEL, ["accident_no"])
+    return marked_model_table(complete_cases(accidents.clean(accident, holiday)), people)

@@ -11,6 +11,7 @@ from roadtoll.functions.numeric import denoise
 from roadtoll.operators.clustering import ELBOW_RANGE, assign_nearest, elbow_table, fit_kmeans
 from roadtoll.operators.copies import COPY, number_copies
 from roadtoll.operators.joins import join_parent
+from roadtoll.operators.profiles import describe_groups
 from roadtoll.operators.sampling import balance_classes
 from roadtoll.operators.scaling import scale_to_range
 from roadtoll.records.features import HAZARD_ATTRIBUTES, motorists_in_fatal_crashes
@@ -54,6 +55,13 @@ def hazard_cluster_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     return elbow_table(spark, fit_kmeans(points, _scaled(SPEED_AND_PROTECTION), ELBOW_RANGE, SEED))
 
 
+def hazard_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe who is in each of the ``hazard_clusters``, and how severe their crashes were."""
+    points = _balanced_points(_imputed_population(spark, data_dir))
+    labelled = _label(points, _scaled(SPEED_AND_PROTECTION), HAZARD_CLUSTERS)
+    return describe_groups(labelled, "cluster", HAZARD_ATTRIBUTES)
+
+
 def hazard_age_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster people in fatal crashes by speed zone, age and protection, as recorded."""
     attributes = ("speed_zone", "max_age", "unprotected")
@@ -64,7 +72,7 @@ def hazard_age_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def crash_type_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Cluster fatal crashes by speed zone, crash type and severity index, and export each cluster."""
+    """Cluster fatal crashes by speed zone, crash type and severity index, and export each."""
     accident = load_table(spark, data_dir, "accident")
     return publish_crash_type_clusters(accident, output_folder(spark, output_dir))
 
@@ -76,9 +84,7 @@ def assign_clusters(
     accident, person = load_tables(spark, data_dir, "accident", "person")
     people = person.select(*_PERSON_KEY, crash.recorded_unprotected().alias("unprotected"))
     speed_zones = accident.where(crash.has_speed_limit()).select("accident_no", "speed_zone")
-    rows = stage(
-        join_parent(people.dropna(), speed_zones, ["accident_no"], key_source=person)
-    )
+    rows = stage(join_parent(people.dropna(), speed_zones, ["accident_no"], key_source=person))
     scaled = scale_to_range(rows, {"speed_zone": "scaled_speed_zone"})
     nearest = assign_nearest(scaled, ["scaled_speed_zone", "unprotected"], centres, tie_decimals=9)
     distance = denoise(F.col("squared_distance")).alias("squared_distance")
@@ -86,6 +92,7 @@ def assign_clusters(
 
 
 def publish_hazard_clusters(population: DataFrame, folder: str) -> DataFrame:
+    """``hazard_clusters`` for people whose protection is already imputed."""
     points, coordinates = _balanced_points(population), _scaled(SPEED_AND_PROTECTION)
     clusterings = fit_kmeans(points, coordinates, ELBOW_RANGE, SEED)
     labelled = assign_nearest(points, coordinates, clusterings[HAZARD_CLUSTERS].centres)
@@ -96,6 +103,7 @@ def publish_hazard_clusters(population: DataFrame, folder: str) -> DataFrame:
 
 
 def publish_crash_type_clusters(accidents: DataFrame, folder: str) -> DataFrame:
+    """``crash_type_clusters`` for any accident table."""
     attributes = ("speed_zone", "accident_type", "severity_index")
     crashes = (
         accidents.where(crash.is_fatal() & crash.has_speed_limit())
@@ -104,18 +112,19 @@ def publish_crash_type_clusters(accidents: DataFrame, folder: str) -> DataFrame:
         .dropna()
     )
     labelled = _with_clusters(crashes, attributes, CRASH_TYPE_CLUSTERS)
-    write_clusters(labelled, attributes, [*attributes, "accident_no"], f"{folder}/crash_type_clusters")
+    order = [*attributes, "accident_no"]
+    write_clusters(labelled, attributes, order, f"{folder}/crash_type_clusters")
     return labelled
 
 
 def _imputed_population(spark: SparkSession, data_dir: str) -> DataFrame:
     accident, person, vehicle = load_tables(spark, data_dir, "accident", "person", "vehicle")
-    traits = [*_PERSON_KEY, "sex", "age_group", "road_user_type"]
+    traits = {name: F.col(name) for name in (*_PERSON_KEY, "sex", "age_group", "road_user_type")}
     return motorists_in_fatal_crashes(accident, with_imputed_flags(person, vehicle, traits))
 
 
 def _balanced_points(population: DataFrame) -> DataFrame:
-    """Add scaled speed and protection for a balanced sample of the people, and null for the rest."""
+    """Add scaled speed and protection for a balanced sample of people, and null for the rest."""
     people = number_copies(population)
     marked = stage(balance_classes(people, "unprotected", people.columns, SEED))
     coordinates = {
@@ -128,8 +137,12 @@ def _balanced_points(population: DataFrame) -> DataFrame:
 def _with_clusters(rows: DataFrame, attributes: Sequence[str], k: int) -> DataFrame:
     coordinates = _scaled(attributes)
     points = scale_to_range(stage(rows), dict(zip(attributes, coordinates, strict=True)))
+    return _label(points, coordinates, k).select(*rows.columns, "cluster")
+
+
+def _label(points: DataFrame, coordinates: Sequence[str], k: int) -> DataFrame:
     centres = fit_kmeans(points, coordinates, [k], SEED)[k].centres
-    return assign_nearest(points, coordinates, centres).select(*rows.columns, "cluster")
+    return assign_nearest(points, coordinates, centres)
 
 
 def _scaled(attributes: Sequence[str]) -> list[str]:

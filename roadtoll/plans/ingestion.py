@@ -43,7 +43,8 @@ def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, dataset:
     """Every non-empty data line ends up in the table or in ``quarantine/<dataset>``."""
     folder = output_folder(spark, output_dir)
     lines = load_delivered_lines(spark, data_dir)
-    table, malformed = extracts.parse_lines(lines, dataset), extracts.malformed_lines(lines, dataset)
+    table = extracts.parse_lines(lines, dataset)
+    malformed = extracts.malformed_lines(lines, dataset)
     run_together(
         spark,
         [

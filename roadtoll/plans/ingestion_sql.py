@@ -25,7 +25,7 @@ SELECT dataset, names, [
 FROM ({_LINES}) WHERE line_no <> 1 AND is_good
 """
 
-_WHOLE = r"CASE WHEN regexp_full_match({0}, ' *[+-]?[0-9]+(\.0+)? *') THEN split_part({0}, '.', 1) END"
+_WHOLE = r"regexp_extract({0}, '^ *([+-]?[0-9]+)(\.0+)? *$', 1)"
 _TYPED = {
     "string": "{0}",
     "int": f"try_cast({_WHOLE} AS INT)",
@@ -49,8 +49,9 @@ INGEST_VEHICLE_CSV = _typed_table("vehicle")
 
 VALIDATE_CSV_FILES = rf"""
 SELECT file_name, dataset,
-       coalesce(bool_and(regexp_replace(line, '^\x{{FEFF}}', '') = upper(array_to_string(names, ',')))
-                FILTER (line_no = 1), false) AS header_ok,
+       coalesce(bool_and(
+           regexp_replace(line, '^\x{{FEFF}}', '') = upper(array_to_string(names, ','))
+       ) FILTER (line_no = 1), false) AS header_ok,
        count(*) FILTER (line_no <> 1 AND line = '') AS blank_lines,
        count(*) FILTER (line_no <> 1 AND is_good) AS good_lines,
        count(*) FILTER (line_no <> 1 AND line <> '' AND NOT is_good) AS bad_lines,

@@ -87,9 +87,11 @@ def preprocess_all(
 
 
 def classify_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each person their vehicle's type, and enclosure and protection as 0, 1 or 2 (unknown)."""
+    """Give each person a vehicle type, and enclosure and protection as 0, 1 or 2 for unknown."""
     classified = persons.classify(*load_tables(spark, data_dir, "person", "vehicle"))
-    return classified.select("accident_no", "person_id", "vehicle_id", "vehicle_type", *persons.FLAGS)
+    return classified.select(
+        "accident_no", "person_id", "vehicle_id", "vehicle_type", *persons.FLAGS
+    )
 
 
 def protection_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +110,12 @@ def protection_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     of_known_enclosure = F.sum("persons").over(Window.partitionBy(is_known))
     of_known_protection = F.col("persons") - F.col("unknown_persons")
     return counts.select(
-        *("in_metal_box", "persons"),
+        "in_metal_box",
+        "persons",
         F.when(is_known, F.col("persons") / of_known_enclosure).alias("enclosure_share"),
-        *("protected_persons", "unprotected_persons", "unknown_persons"),
+        "protected_persons",
+        "unprotected_persons",
+        "unknown_persons",
         F.try_divide("unprotected_persons", of_known_protection).alias("unprotected_share"),
     )
 
@@ -120,7 +125,9 @@ def impute_by_group(
 ) -> DataFrame:
     """Fill unknown age bands with draws from the known bands of the same kind of road user."""
     known = load_table(spark, data_dir, "person").select(
-        *("accident_no", "person_id", "road_user_type"),
+        "accident_no",
+        "person_id",
+        "road_user_type",
         persons.text_repairs()["age_group"].alias("known_age_group"),
     )
     filled = impute_from_group(known, "known_age_group", "road_user_type", "filled_age_group", seed)

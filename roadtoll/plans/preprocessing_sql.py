@@ -6,7 +6,8 @@ HOLIDAY_CALENDAR = r"""
 SELECT city, day AS holiday_date, count(*) AS entries,
        bool_or(coalesce(national_holiday, false)) AS is_national
 FROM (
-    SELECT *, try_strptime(regexp_extract(holiday_date, '^\d\d?/\d\d?/\d{4}$'), '%d/%m/%Y')::DATE AS day
+    SELECT *, regexp_extract(holiday_date, '^\d\d?/\d\d?/\d{4}$') AS readable,
+           try_strptime(readable, '%d/%m/%Y')::DATE AS day
     FROM holiday
 ) UNPIVOT INCLUDE NULLS (
     kept FOR city IN (adelaide, brisbane, canberra, darwin, hobart, melbourne, perth, sydney)

@@ -13,12 +13,22 @@ from roadtoll.sources.tables import load_table
 from roadtoll.workspace import output_folder
 
 PERSON_CATEGORIES = (
-    *("sex", "age_group", "inj_level", "seating_position", "helmet_belt_worn"),
-    *("road_user_type", "licence_state", "taken_hospital", "ejected_code"),
+    "sex",
+    "age_group",
+    "inj_level",
+    "seating_position",
+    "helmet_belt_worn",
+    "road_user_type",
+    "licence_state",
+    "taken_hospital",
+    "ejected_code",
 )
 CIRCUMSTANCES = (
-    *("accident_type_desc", "road_geometry_desc", "day_week_desc"),
-    *("light_condition", "speed_zone"),
+    "accident_type_desc",
+    "road_geometry_desc",
+    "day_week_desc",
+    "light_condition",
+    "speed_zone",
 )
 CRASH_MEASURES = ("speed_zone", "no_of_vehicles", "no_persons", "severity_index", "fatal_ratio")
 VEHICLE_MEASURES = ("tare_weight", "vehicle_weight", "cubic_capacity", "vehicle_year_manuf")
@@ -35,7 +45,10 @@ def compare_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the circumstances of fatal crashes beside those of all crashes, in percent."""
     populations = {"all": F.lit(True), "fatal": crash.is_fatal()}
     return value_shares(load_table(spark, data_dir, "accident"), CIRCUMSTANCES, populations).select(
-        *("column_name", "value", "all_count", "fatal_count"),
+        "column_name",
+        "value",
+        "all_count",
+        "fatal_count",
         *((100 * F.col(f"{name}_share")).alias(f"{name}_percent") for name in populations),
     )
 

@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from roadtoll.operators import trends
 from roadtoll.operators.ranking import union_labelled
 from roadtoll.operators.regression import Fit, coefficient_table, diagnose, fit_least_squares
-from roadtoll.plans.associations import balanced_crashes_from_raw, recorded_crashes
+from roadtoll.records.balanced import balanced_crashes_from_raw
+from roadtoll.records.features import recorded_crashes
 from roadtoll.sources.tables import load_tables
 from roadtoll.workspace import stage
 
 TARGET = "fatal_ratio"
 PREDICTORS = ("no_of_vehicles", "unprotected_ratio")
-MODELS = {"both": PREDICTORS, "vehicles": ("no_of_vehicles",), "unprotected": ("unprotected_ratio",)}
+MODELS = {
+    "both": PREDICTORS,
+    "vehicles": ("no_of_vehicles",),
+    "unprotected": ("unprotected_ratio",),
+}
 
 # Over all crashes, smaller probabilities than this are reported as 0.
 SMALLEST_P_VALUE = 1e-9
@@ -42,7 +47,7 @@ def trend_bootstrap_band(spark: SparkSession, data_dir: str, resamples: int = 10
 
 
 def fatal_ratio_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the predictors together and singly on the sample with as many lethal crashes as others."""
+    """Fit the predictors together and singly, on as many lethal crashes as others."""
     return compare_models(_balanced_crashes(spark, data_dir))
 
 
@@ -61,9 +66,13 @@ def compare_models(sample: DataFrame) -> DataFrame:
     fits = fit_least_squares(sample, TARGET, MODELS)
     tables = {name: coefficient_table(sample.sparkSession, fit) for name, fit in fits.items()}
     return union_labelled(tables, "model").select(
-        *("model", "term", F.lit(sample.count()).cast("bigint").alias("sample_rows")),
+        "model",
+        "term",
+        F.lit(sample.count()).cast("bigint").alias("sample_rows"),
         *(F.col("n").alias("used_rows"), "coefficient", "std_error"),
-        *("t_value", "p_value", "r_squared"),
+        "t_value",
+        "p_value",
+        "r_squared",
     )
 
 

@@ -85,12 +85,18 @@ def export_sorted_groups(
     Writes a folder per severity under ``accidents_by_severity``.
     """
     columns = ["accident_no", "accident_date", "speed_zone", "fatal_ratio"]
-    accident = load_table(spark, data_dir, "accident").withColumn("fatal_ratio", crash.fatal_ratio())
-    rows = rounded_for_publication(accident.select("severity", *columns))
+    accident = load_table(spark, data_dir, "accident")
+    rows = rounded_for_publication(
+        accident.withColumn("fatal_ratio", crash.fatal_ratio()).select("severity", *columns)
+    )
     order = [F.desc_nulls_last("accident_date"), F.desc_nulls_last("speed_zone"), "accident_no"]
     path = f"{output_folder(spark, output_dir)}/accidents_by_severity"
     written = write_sorted_groups(rows, "severity", columns, order, path)
     return number_sorted_rows(written, "rows_before", by=["severity"]).select(
-        *("accident_no", "severity", (F.col("rows_before") + 1).alias("position")),
-        *("accident_date", "speed_zone", "fatal_ratio"),
+        "accident_no",
+        "severity",
+        (F.col("rows_before") + 1).alias("position"),
+        "accident_date",
+        "speed_zone",
+        "fatal_ratio",
     )

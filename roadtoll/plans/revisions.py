@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtoll.records.revisions import INITIAL_BATCH, as_unrevised, effective_revisions
-from roadtoll.sources.incremental import KeyedTable
+from roadtoll.records.revisions import effective_revisions, open_accident_store
 from roadtoll.sources.tables import load_tables
 from roadtoll.workspace import output_folder
 
@@ -20,11 +19,3 @@ def upsert_accident_revisions(
     table = open_accident_store(accident, f"{output_folder(spark, output_dir)}/current_accidents")
     table.upsert(effective_revisions(revisions, table.read()), table.last_batch() + 1)
     return table.read().drop("revised_at")
-
-
-def open_accident_store(accidents: DataFrame, path: str) -> KeyedTable:
-    """The versioned accident table at ``path``, filled from ``accidents`` if it is new."""
-    initial = as_unrevised(accidents)
-    table = KeyedTable(accidents.sparkSession, path, initial.schema, "accident_no")
-    table.upsert(initial, INITIAL_BATCH)
-    return table

@@ -8,16 +8,15 @@ from roadtoll.functions import crash
 from roadtoll.operators import sampling
 from roadtoll.operators.copies import COPY, number_copies
 from roadtoll.operators.sampling import DEFAULT_SEED
+from roadtoll.records.accidents import ACCIDENT_KEY
 from roadtoll.records.features import LABEL
 from roadtoll.sources.tables import load_table
 
-_ACCIDENT_KEY = ["accident_no"]
-
 
 def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Number the crashes from 0 in a random order."""
-    numbers = load_table(spark, data_dir, "accident").select(*_ACCIDENT_KEY)
-    return sampling.shuffle(numbers, _ACCIDENT_KEY, seed)
+    numbers = load_table(spark, data_dir, "accident").select(*ACCIDENT_KEY)
+    return sampling.shuffle(numbers, ACCIDENT_KEY, seed)
 
 
 def sample_exact(
@@ -35,7 +34,7 @@ def undersample_negatives(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Mark every lethal crash and equally many of the others, chosen at random."""
-    return sampling.undersample(_labelled_accidents(spark, data_dir), LABEL, _ACCIDENT_KEY, seed)
+    return sampling.undersample(_labelled_accidents(spark, data_dir), LABEL, ACCIDENT_KEY, seed)
 
 
 def balance_groups(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
@@ -49,7 +48,7 @@ def balance_groups(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFra
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split the crashes 64/16/20 into train, validation and test, with equal lethal shares."""
     labelled = _labelled_accidents(spark, data_dir)
-    return sampling.assign_splits(labelled, LABEL, _ACCIDENT_KEY, seed=seed)
+    return sampling.assign_splits(labelled, LABEL, ACCIDENT_KEY, seed=seed)
 
 
 def stratified_folds(
@@ -57,9 +56,9 @@ def stratified_folds(
 ) -> DataFrame:
     """Deal the crashes into cross-validation folds with equal lethal shares."""
     labelled = _labelled_accidents(spark, data_dir)
-    return sampling.assign_folds(labelled, LABEL, _ACCIDENT_KEY, folds, seed)
+    return sampling.assign_folds(labelled, LABEL, ACCIDENT_KEY, folds, seed)
 
 
 def _labelled_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     accident = load_table(spark, data_dir, "accident")
-    return accident.select(*_ACCIDENT_KEY, crash.is_lethal().alias(LABEL))
+    return accident.select(*ACCIDENT_KEY, crash.is_lethal().alias(LABEL))

@@ -21,7 +21,9 @@ FIRST_TEST_DAY = date(2022, 1, 1)
 YEAR_FOLDS = 4
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str, threshold: int = LETHAL_SPEED) -> DataFrame:
+def confusion_matrix(
+    spark: SparkSession, data_dir: str, threshold: int = LETHAL_SPEED
+) -> DataFrame:
     """Count actual against predicted lethality for each year, empty cells included."""
     predicted = _predict(_dated_crashes(spark, data_dir), F.lit(threshold))
     return metrics.confusion_cells(predicted, LABEL, ["accident_year"], "accidents")

@@ -7,28 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll import filesystem
 from roadtoll.concurrency import run_together
+from roadtoll.operators.filtering import complete_cases
 from roadtoll.operators.small_tables import literal_table
 from roadtoll.plans import (
     associations,
     classification,
-    features,
     hazards,
     preprocessing,
     regressions,
     time_clusters,
 )
+from roadtoll.records.balanced import balanced_crashes, marked_model_table, split_sample
 from roadtoll.records.features import motorists_in_fatal_crashes
 from roadtoll.workspace import output_folder
 
-Steps = dict[str, Callable[[], DataFrame]]
+# Steps by name that do not depend on each other, and a reader of an earlier step's result.
+Phase = dict[str, Callable[[], DataFrame]]
+SavedResult = Callable[[str], DataFrame]
 
 
 def run_full_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the tables once, then run the association, model and clustering jobs on the results.
 
     Each job's result is saved under ``results``, beside the files that the job itself publishes.
-    A later run with the same ``output_dir`` skips the jobs that finished. Returns each job's
-    ``status`` ("ran" or "skipped") and the size of its result.
+    A later run with the same ``output_dir`` skips the jobs that finished, so new data needs a new
+    folder. Returns each job's ``status`` ("ran" or "skipped") and the size of its result.
     """
     folder = output_folder(spark, output_dir)
 
@@ -43,13 +46,14 @@ def run_full_study(spark: SparkSession, data_dir: str, output_dir: str | None =
         filesystem.touch(spark, marker)
         return job, "ran", saved(job).count()
 
+    phases = [_cleaning(spark, data_dir, folder), _shared_inputs(saved), _analyses(saved, folder)]
     outcomes = []
-    for steps in (_cleaning(spark, data_dir, folder), _shared_inputs(saved), _analyses(saved, folder)):
-        outcomes += run_together(spark, (partial(run_once, *step) for step in steps.items()))
+    for phase in phases:
+        outcomes += run_together(spark, (partial(run_once, *step) for step in phase.items()))
     return literal_table(spark, outcomes, "job string, status string, result_rows bigint")
 
 
-def _cleaning(spark: SparkSession, data_dir: str, folder: str) -> Steps:
+def _cleaning(spark: SparkSession, data_dir: str, folder: str) -> Phase:
     return {
         "clean_vehicles": lambda: preprocessing.clean_vehicles(spark, data_dir, folder),
         "clean_persons": lambda: preprocessing.clean_persons(spark, data_dir, folder),
@@ -57,23 +61,23 @@ def _cleaning(spark: SparkSession, data_dir: str, folder: str) -> Steps:
     }
 
 
-def _shared_inputs(saved: Callable[[str], DataFrame]) -> Steps:
+def _shared_inputs(saved: SavedResult) -> Phase:
     accidents, persons = partial(saved, "clean_accidents"), partial(saved, "clean_persons")
     return {
-        "model_features": lambda: features.sampled_model_table(
-            accidents().dropna(), persons().dropna()
+        "model_features": lambda: marked_model_table(
+            complete_cases(accidents()), complete_cases(persons())
         ),
-        "balanced_crashes": lambda: associations.balanced_crashes(accidents(), persons()),
+        "balanced_crashes": lambda: balanced_crashes(accidents(), persons()),
         "death_grid": lambda: time_clusters.grid_of(accidents()),
     }
 
 
-def _analyses(saved: Callable[[str], DataFrame], folder: str) -> Steps:
+def _analyses(saved: SavedResult, folder: str) -> Phase:
     accidents, persons = partial(saved, "clean_accidents"), partial(saved, "clean_persons")
     crashes, grid = partial(saved, "balanced_crashes"), partial(saved, "death_grid")
     return {
         "evaluation_report": lambda: classification.publish_evaluation(
-            classification.split_sample(saved("model_features")), folder
+            split_sample(saved("model_features")), folder
         ),
         "hazard_clusters": lambda: hazards.publish_hazard_clusters(
             motorists_in_fatal_crashes(accidents(), persons()), folder

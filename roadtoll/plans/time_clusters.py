@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions.recoding import cyclic, recode
 from roadtoll.operators.clustering import ELBOW_RANGE, assign_nearest, elbow_table, fit_kmeans
+from roadtoll.operators.profiles import describe_groups
 from roadtoll.operators.ranking import union_labelled
 from roadtoll.operators.scaling import scale_to_range
 from roadtoll.records.accidents import count_by_hour_of_week, weigh_deaths
-from roadtoll.sources.exports import write_clusters
+from roadtoll.sources.exports import rounded_for_publication, write_clusters
 from roadtoll.sources.tables import load_table
 from roadtoll.workspace import output_folder, pin
 
+WEIGHTED_CLUSTERS = 9
+UNWEIGHTED_CLUSTERS = 3
 SEED = 120
 MERGED_SEED = 100
 
@@ -26,7 +29,7 @@ CLUSTER_MERGES = {0: 0, 1: 1, 2: 2, 3: 3, 4: 1, 5: 2, 6: 0, 7: 2, 8: 8}
 
 
 def death_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which hours of the week are deadliest, raw and allowing for how many crashes they have."""
+    """Show which hours of the week are deadliest, raw and allowing for crash frequency."""
     return grid_of(load_table(spark, data_dir, "accident"))
 
 
@@ -60,10 +63,18 @@ def merged_time_clusters(
     output_dir: str | None = None,
     merges: Mapping[int, int] = CLUSTER_MERGES,
 ) -> DataFrame:
-    """Find and export nine clusters by weighted deaths, then fold them together as ``merges`` says."""
+    """Find and export nine clusters by weighted deaths, then fold them into fewer groups."""
     return publish_merged(death_grid(spark, data_dir), output_folder(spark, output_dir), merges)
 
 
+def time_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the hours, weekdays and weighted deaths in each of the nine weighted clusters."""
+    grid, coordinates = death_grid(spark, data_dir), _coordinates("weighted_deaths")
+    (clustering,) = fit_kmeans(grid, coordinates, [WEIGHTED_CLUSTERS], SEED).values()
+    labelled = rounded_for_publication(assign_nearest(grid, coordinates, clustering.centres))
+    return describe_groups(labelled, "cluster", ["hour", "day_of_week", "weighted_deaths"])
+
+
 def grid_of(accidents: DataFrame) -> DataFrame:
     """The hours of the week that have a fatal crash, with their deaths and their coordinates."""
     cells = weigh_deaths(count_by_hour_of_week(accidents)).where(F.col("fatal_accidents") > 0)
@@ -75,17 +86,19 @@ def grid_of(accidents: DataFrame) -> DataFrame:
 
 
 def publish_weighted(grid: DataFrame, folder: str) -> DataFrame:
-    return _publish(grid, "weighted_deaths", 9, SEED, f"{folder}/weighted_time_clusters")
+    path = f"{folder}/weighted_time_clusters"
+    return _publish(grid, "weighted_deaths", WEIGHTED_CLUSTERS, SEED, path)
 
 
 def publish_unweighted(grid: DataFrame, folder: str) -> DataFrame:
-    return _publish(grid, "deaths", 3, SEED, f"{folder}/unweighted_time_clusters")
+    return _publish(grid, "deaths", UNWEIGHTED_CLUSTERS, SEED, f"{folder}/unweighted_time_clusters")
 
 
 def publish_merged(
     grid: DataFrame, folder: str, merges: Mapping[int, int] = CLUSTER_MERGES
 ) -> DataFrame:
-    labelled = _publish(grid, "weighted_deaths", 9, MERGED_SEED, f"{folder}/merged_time_clusters")
+    path = f"{folder}/merged_time_clusters"
+    labelled = _publish(grid, "weighted_deaths", WEIGHTED_CLUSTERS, MERGED_SEED, path)
     return labelled.withColumn("merged_cluster", recode(F.col("cluster"), merges))
 
 
@@ -99,5 +112,6 @@ def _publish(grid: DataFrame, measure: str, k: int, seed: int, path: str) -> Dat
     nearest = assign_nearest(grid, coordinates, clusterings[k].centres)
     labelled = pin(nearest.select(*columns, "cluster"))
     latest_first = [F.desc("day_of_week"), F.desc("hour")]
-    write_clusters(labelled, columns, latest_first, path, elbow_table(grid.sparkSession, clusterings))
+    elbow = elbow_table(grid.sparkSession, clusterings)
+    write_clusters(labelled, columns, latest_first, path, elbow)
     return labelled

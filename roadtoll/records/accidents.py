@@ -8,6 +8,8 @@ from roadtoll.functions import crash
 from roadtoll.functions.numeric import sum_or_zero
 from roadtoll.records.holidays import with_holiday_flag
 
+ACCIDENT_KEY = ("accident_no",)
+
 # Inverse-frequency weights are scaled by this, only to keep them readable.
 WEIGHT_SCALE = 10_000.0
 
@@ -46,5 +48,7 @@ def weigh_deaths(hours_of_week: DataFrame) -> DataFrame:
     def crashes_per(key: str) -> Column:
         return F.sum("accidents").over(Window.partitionBy(key)).cast("double")
 
-    weighted = F.col("deaths") * WEIGHT_SCALE**2 / (crashes_per("day_of_week") * crashes_per("hour"))
-    return hours_of_week.withColumn("weighted_deaths", weighted).dropna(subset=["hour", "day_of_week"])
+    exposure = crashes_per("day_of_week") * crashes_per("hour")
+    weighted = F.col("deaths") * WEIGHT_SCALE**2 / exposure
+    has_both = F.isnotnull("hour") & F.isnotnull("day_of_week")
+    return hours_of_week.withColumn("weighted_deaths", weighted).where(has_both)

@@ -16,13 +16,19 @@ from roadtoll.records.persons import shares_per_accident, unprotected_ratios
 LABEL = "is_lethal"
 
 MODEL_FEATURES = (
-    *("speed_zone", "no_of_vehicles", "no_persons", "unprotected_ratio", "light_condition"),
-    *("accident_month", "public_holiday"),
+    "speed_zone",
+    "no_of_vehicles",
+    "no_persons",
+    "unprotected_ratio",
+    "light_condition",
+    "accident_month",
+    "public_holiday",
     *codes.CRASH_TYPE_FEATURES,
     *codes.GEOMETRY_FEATURES,
     *codes.AGE_FEATURES,
     *codes.SEX_FEATURES,
-    *("hour_sin", "hour_cos"),
+    "hour_sin",
+    "hour_cos",
     *codes.WEEKDAY_FEATURES,
 )
 
@@ -37,8 +43,13 @@ ACCIDENT_FEATURES = tuple(
 )
 
 HAZARD_ATTRIBUTES = (
-    *("unprotected", "speed_zone", "max_age", "is_male"),
-    *("light_condition", "severity_index", "severity"),
+    "unprotected",
+    "speed_zone",
+    "max_age",
+    "is_male",
+    "light_condition",
+    "severity_index",
+    "severity",
 )
 
 
@@ -63,7 +74,8 @@ def model_table(
     keep: Sequence[str] = ("accident_no",),
 ) -> DataFrame:
     """``MODEL_FEATURES`` and the label for each crash that has a valid time and some people."""
-    eligible = complete_accidents.where(crash.within_model_speeds() & crash.crash_hour().isNotNull())
+    has_valid_time = crash.crash_hour().isNotNull()
+    eligible = complete_accidents.where(crash.within_model_speeds() & has_valid_time)
     people = shares_per_accident(complete_persons, F.col("unprotected"))
     return encode(eligible.join(people, "accident_no")).select(
         *keep, *MODEL_FEATURES, crash.is_lethal().alias(LABEL)
@@ -91,13 +103,21 @@ def crash_variables(accidents: DataFrame, persons: DataFrame, unprotected: Colum
     return accidents.select(*stored, *named(derived)).join(ratios, "accident_no", "left")
 
 
+def recorded_crashes(accidents: DataFrame, raw_persons: DataFrame) -> DataFrame:
+    """The crash variables, with the unprotected share among people whose protection is recorded."""
+    return crash_variables(accidents, raw_persons, crash.recorded_unprotected())
+
+
 def motorists_in_fatal_crashes(accidents: DataFrame, persons: DataFrame) -> DataFrame:
     """``HAZARD_ATTRIBUTES`` of the drivers, riders and passengers whose sex and age are known.
 
     The persons must already have their ``unprotected`` flag.
     """
     fatal_crashes = accidents.where(crash.is_fatal() & crash.has_speed_limit()).select(
-        *("accident_no", "speed_zone", "light_condition", "severity"),
+        "accident_no",
+        "speed_zone",
+        "light_condition",
+        "severity",
         crash.severity_index().alias("severity_index"),
     )
     motorists = persons.where(

@@ -14,7 +14,9 @@ def calendar(sheet: DataFrame) -> DataFrame:
         _dated(sheet)
         .withColumn("city", F.explode(F.array_compact(cities)))
         .groupBy("city", "holiday_date")
-        .agg(F.count("*").alias("entries"), (F.count_if("national_holiday") > 0).alias("is_national"))
+        .agg(
+            F.count("*").alias("entries"), (F.count_if("national_holiday") > 0).alias("is_national")
+        )
     )
 
 

@@ -4,7 +4,7 @@ Two flags describe how well a person was shielded. ``in_metal_box`` is 1 inside
 ``unprotected`` is 1 without a belt or helmet. Either is 2 where it is unknown.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +14,19 @@ from roadtoll import codes
 from roadtoll.functions import crash
 from roadtoll.functions.parsing import number
 from roadtoll.functions.randomness import fingerprint, uniform
-from roadtoll.functions.recoding import fill_blank, named, null_if_any, one_hot
-from roadtoll.operators.copies import COPY, number_copies
-from roadtoll.operators.imputation import impute_flag
+from roadtoll.functions.recoding import fill_blank, null_if_any, one_hot
+from roadtoll.operators.copies import COPIES, COPY, count_copies, write_out_copies
+from roadtoll.operators.filtering import all_present
+from roadtoll.operators.imputation import learn_flag
 from roadtoll.operators.joins import join_parent
-from roadtoll.records import vehicles as vehicle_records
+from roadtoll.records.vehicles import VEHICLE_KEY, type_per_vehicle
 from roadtoll.sources.schemas import PERSON
 
 FLAGS = ("in_metal_box", "unprotected")
 IMPUTATION_SEED = 42
 
 _FINGERPRINT = "_fingerprint"
+_WANTED = "_wanted"
 
 
 def text_repairs() -> dict[str, Column]:
@@ -44,16 +46,7 @@ def cleaned_columns() -> dict[str, Column]:
 
 def classify(persons: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Add ``vehicle_type`` and both flags as recorded, without imputing anything."""
-    evidence = persons.withColumns(
-        {
-            "in_metal_box": crash.enclosed_by_road_user(),
-            "unprotected": crash.three_state(crash.recorded_unprotected()),
-        }
-    )
-    typed = join_parent(evidence, vehicle_records.type_per_vehicle(vehicles), vehicle_records.KEY, "left")
-    return typed.withColumn(
-        "in_metal_box", crash.three_state(crash.enclosed_by_vehicle(), F.col("in_metal_box"))
-    )
+    return _with_recorded_flags(persons, vehicles, VEHICLE_KEY).fillna(codes.UNKNOWN, list(FLAGS))
 
 
 def clean(
@@ -61,56 +54,62 @@ def clean(
     vehicles: DataFrame,
     columns: Sequence[str] = tuple(PERSON.names),
     complete_only: bool = False,
+    invert_protection: bool = False,
 ) -> DataFrame:
     """The cleaned ``columns`` with both flags imputed. Fewer columns make the work lighter.
 
     ``complete_only`` keeps the people who have no null in any cleaned column, asked for or not.
     """
     cleaned = cleaned_columns()
-    keep = named({name: cleaned[name] for name in columns})
-    if not complete_only:
-        return with_imputed_flags(persons, vehicles, keep)
-    is_complete = F.least(*(value.isNotNull() for value in cleaned.values())).alias("_complete")
-    return with_imputed_flags(persons, vehicles, [*keep, is_complete]).where("_complete").drop("_complete")
+    return with_imputed_flags(
+        persons,
+        vehicles,
+        keep={name: cleaned[name] for name in columns},
+        wanted=all_present(cleaned.values()) if complete_only else None,
+        invert_protection=invert_protection,
+    )
 
 
 def with_imputed_flags(
     persons: DataFrame,
     vehicles: DataFrame,
-    keep: Sequence[Column | str],
-    seed: int = IMPUTATION_SEED,
+    keep: Mapping[str, Column],
+    wanted: Column | None = None,
     invert_protection: bool = False,
+    seed: int = IMPUTATION_SEED,
 ) -> DataFrame:
-    """The ``keep`` columns of each raw person row, and both flags with unknowns drawn at random.
+    """The ``keep`` columns of the ``wanted`` raw rows, and both flags with unknowns drawn.
 
     Enclosure is drawn from everyone known. Protection is then drawn from the known people with
-    the same enclosure. A draw depends on the whole raw row and not on ``keep``, so every job sees
-    the same value for the same person.
+    the same enclosure, or with ``invert_protection`` against them, as a worst case. A draw does
+    not depend on what is kept or wanted, so every job sees the same value for the same person.
     """
-    repairs = text_repairs()
-    link = {name: f"_{name}" for name in vehicle_records.KEY}
-    evidence = {
-        **{link[name]: repairs[name] for name in link},
-        _FINGERPRINT: fingerprint(PERSON.names),
-        "in_metal_box": crash.enclosed_by_road_user(),
-        "unprotected": crash.recorded_unprotected(),
-    }
-    types = vehicle_records.type_per_vehicle(vehicles).withColumnsRenamed(link)
-    needs_draw = F.isnull("in_metal_box") | F.isnull("unprotected")
-    rows = number_copies(
-        join_parent(persons.select(*keep, *named(evidence)), types, list(link.values()), "left")
-        .withColumn("in_metal_box", F.coalesce(crash.enclosed_by_vehicle(), "in_metal_box"))
-        .withColumn(_FINGERPRINT, F.when(needs_draw, F.col(_FINGERPRINT)))
-        .drop(*link.values(), "vehicle_type")
+    counted = count_copies(_imputation_inputs(persons, vehicles, keep, wanted))
+    enclosure_draw, protection_draw = (uniform([_FINGERPRINT, COPY], seed, name) for name in FLAGS)
+
+    enclosure = learn_flag(counted, "in_metal_box", weight=COPIES)
+    people = write_out_copies(counted)
+    drawn_enclosure = enclosure.fill(enclosure_draw)
+
+    # Only the few people of unknown enclosure have to be looked at one by one for this.
+    is_known = F.isnotnull("in_metal_box")
+    drawn = people.where(~is_known).withColumns({"in_metal_box": drawn_enclosure, COPIES: F.lit(1)})
+    everyone = counted.where(is_known).unionByName(drawn.drop(COPY))
+    protection = learn_flag(everyone, "unprotected", weight=COPIES, within="in_metal_box")
+    if invert_protection:
+        protection = protection.inverted()
+
+    return (
+        people.where(_WANTED)
+        .withColumn("in_metal_box", drawn_enclosure)
+        .withColumn("unprotected", protection.fill(protection_draw))
+        .select(*keep, *FLAGS)
+        .fillna(codes.UNKNOWN, list(FLAGS))
     )
-    enclosure, protection = (uniform([_FINGERPRINT, COPY], seed, name) for name in FLAGS)
-    rows = impute_flag(rows, "in_metal_box", enclosure)
-    rows = impute_flag(rows, "unprotected", protection, "in_metal_box", invert_protection)
-    return rows.fillna(codes.UNKNOWN, list(FLAGS)).drop(_FINGERPRINT, COPY)
 
 
 def shares_per_accident(persons: DataFrame, unprotected: Column) -> DataFrame:
-    """Per crash: its ``persons``, the mean of ``unprotected``, and each age band's and sex's share."""
+    """Per crash: its ``persons``, their mean ``unprotected``, and the share of each age and sex."""
     indicators = {
         **one_hot(F.col("age_group"), codes.AGE_FEATURES),
         **one_hot(F.col("sex"), codes.SEX_FEATURES),
@@ -126,3 +125,34 @@ def shares_per_accident(persons: DataFrame, unprotected: Column) -> DataFrame:
 def unprotected_ratios(persons: DataFrame, unprotected: Column) -> DataFrame:
     """Per crash: ``unprotected_ratio``, the mean of ``unprotected`` where that is not null."""
     return persons.groupBy("accident_no").agg(F.avg(unprotected).alias("unprotected_ratio"))
+
+
+def _with_recorded_flags(persons: DataFrame, vehicles: DataFrame, link: Sequence[str]) -> DataFrame:
+    """Add ``vehicle_type`` and both flags, null where unknown. ``link`` holds the vehicle key."""
+    own_evidence = persons.withColumns(
+        {"in_metal_box": crash.enclosed_by_road_user(), "unprotected": crash.recorded_unprotected()}
+    )
+    types = type_per_vehicle(vehicles).toDF(*link, "vehicle_type")
+    return join_parent(own_evidence, types, link, "left").withColumn(
+        "in_metal_box", F.coalesce(crash.enclosed_by_vehicle(), "in_metal_box")
+    )
+
+
+def _imputation_inputs(
+    persons: DataFrame, vehicles: DataFrame, keep: Mapping[str, Column], wanted: Column | None
+) -> DataFrame:
+    """Each row stripped of all that imputation does not need, so that many become identical."""
+    repairs = text_repairs()
+    link = {f"_{name}": repairs[name] for name in VEHICLE_KEY}
+    kept = {f"_kept_{name}": F.when(F.col(_WANTED), value) for name, value in keep.items()}
+    rows = persons.withColumn(_WANTED, F.lit(True) if wanted is None else wanted).withColumns(
+        {**link, **kept, _FINGERPRINT: fingerprint(PERSON.names)}
+    )
+    # An unwanted row's enclosure still decides which share of protection it counts towards.
+    needs_draw = F.isnull("in_metal_box") | (F.col(_WANTED) & F.isnull("unprotected"))
+    return _with_recorded_flags(rows, vehicles, list(link)).select(
+        *(F.col(f"_kept_{name}").alias(name) for name in keep),
+        *FLAGS,
+        _WANTED,
+        F.when(needs_draw, F.col(_FINGERPRINT)).alias(_FINGERPRINT),
+    )

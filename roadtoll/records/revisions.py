@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.operators.joins import join_lookup
+from roadtoll.sources.incremental import KeyedTable
 from roadtoll.workspace import pin
 
 # The later change wins, and among equally late ones the higher id.
@@ -13,12 +14,18 @@ VERSION = ("revised_at", "revision_id")
 INITIAL_BATCH = -1
 
 
-def as_unrevised(accidents: DataFrame) -> DataFrame:
-    """Give accident rows a null version, which every revision beats."""
+def open_accident_store(accidents: DataFrame, path: str) -> KeyedTable:
+    """The versioned accident table at ``path``, filled from ``accidents`` if it is new.
+
+    Those first rows have a null version, which every revision beats.
+    """
     nothing = F.lit(None)
-    return accidents.withColumns(
+    initial = accidents.withColumns(
         {"revised_at": nothing.cast("timestamp_ntz"), "revision_id": nothing.cast("bigint")}
     )
+    table = KeyedTable(accidents.sparkSession, path, initial.schema, "accident_no")
+    table.upsert(initial, INITIAL_BATCH)
+    return table
 
 
 def effective_revisions(messages: DataFrame, stored: DataFrame) -> DataFrame:

@@ -6,23 +6,22 @@ from pyspark.sql import functions as F
 from roadtoll import codes
 from roadtoll.functions.recoding import recode, restore
 
-KEY = ("accident_no", "vehicle_id")
-
-_DESCRIPTION_OF_STYLE = {
-    style: description
-    for _, description, styles in codes.RESTORABLE_VEHICLE_TYPES
-    for style in styles
-}
-_TYPE_OF_DESCRIPTION = {description: code for code, description, _ in codes.RESTORABLE_VEHICLE_TYPES}
+VEHICLE_KEY = ("accident_no", "vehicle_id")
 
 
 def repairs() -> dict[str, Column]:
     """The stored columns that cleaning overwrites. Each repair builds on the one before."""
+    known = codes.RESTORABLE_VEHICLE_TYPES
+    description_of_style = {style: text for _, text, styles in known for style in styles}
+    type_of_description = {text: code for code, text, _ in known}
+
     style = recode(F.col("vehicle_body_style"), codes.BODY_STYLE_SYNONYMS)
     description = restore(
-        F.col("vehicle_type_desc"), codes.MISSING_VEHICLE_TYPE_DESC, style, _DESCRIPTION_OF_STYLE
+        F.col("vehicle_type_desc"), codes.MISSING_VEHICLE_TYPE_DESC, style, description_of_style
+    )
+    code = restore(
+        F.col("vehicle_type"), codes.MISSING_VEHICLE_TYPE, description, type_of_description
     )
-    code = restore(F.col("vehicle_type"), codes.MISSING_VEHICLE_TYPE, description, _TYPE_OF_DESCRIPTION)
     return {"vehicle_body_style": style, "vehicle_type_desc": description, "vehicle_type": code}
 
 
@@ -33,4 +32,4 @@ def clean(vehicles: DataFrame) -> DataFrame:
 
 def type_per_vehicle(vehicles: DataFrame) -> DataFrame:
     """One cleaned ``vehicle_type`` per vehicle: the lowest, where its records disagree."""
-    return clean(vehicles).groupBy(*KEY).agg(F.min("vehicle_type").alias("vehicle_type"))
+    return clean(vehicles).groupBy(*VEHICLE_KEY).agg(F.min("vehicle_type").alias("vehicle_type"))

@@ -48,7 +48,8 @@ def read_csv(
     """
     reader = spark.read.options(**_DIALECT)
     if schema is not None:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in schema.names]))
+        as_text = [StructField(name, StringType()) for name in schema.names]
+        reader = reader.schema(StructType(as_text))
     text = reader.csv(path)
     records = text.select(with_nulls(F.array("*"), null_tokens).alias("fields"))
     if schema is None:

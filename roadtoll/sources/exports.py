@@ -75,7 +75,7 @@ def write_clusters(
     path: str,
     elbow: DataFrame | None = None,
 ) -> None:
-    """Write each ``cluster``'s rounded ``columns`` to ``rows`` and their statistics to ``profiles``.
+    """Write each cluster's rounded ``columns`` to ``rows`` and their statistics to ``profiles``.
 
     Rows without a cluster are left out. An ``elbow`` table is saved beside them.
     """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll import filesystem
 from roadtoll.operators.sampling import undersample
-from roadtoll.operators.trees import Classifier, Examples, fit_tree
+from roadtoll.operators.trees import Classifier, Examples, TrainingSet
 from roadtoll.records import accidents
 from roadtoll.records.features import ACCIDENT_FEATURES, LABEL, accident_only_table
 from roadtoll.sources.tables import load_table, stream_table
@@ -52,7 +52,7 @@ def _triage_tree(history: DataFrame, path: str) -> Classifier:
     if filesystem.exists(spark, marker):
         return Classifier.load(path)
     sample = undersample(accident_only_table(history, key), LABEL, key).where("in_sample")
-    tree = fit_tree(Examples(sample, LABEL, key), ACCIDENT_FEATURES, TRIAGE_TREE_DEPTH)
+    tree = TrainingSet(Examples(sample, LABEL, key), ACCIDENT_FEATURES).fit_tree(TRIAGE_TREE_DEPTH)
     tree.save(path)
     filesystem.touch(spark, marker)
     return tree

@@ -7,9 +7,8 @@ from pyspark.sql.types import StructType
 from roadtoll.functions import crash
 from roadtoll.functions.numeric import sum_or_zero
 from roadtoll.operators.joins import join_lookup
-from roadtoll.plans.revisions import open_accident_store
 from roadtoll.records.accidents import count_by_hour_of_week, weigh_deaths
-from roadtoll.records.revisions import INITIAL_BATCH, effective_revisions
+from roadtoll.records.revisions import INITIAL_BATCH, effective_revisions, open_accident_store
 from roadtoll.sources.incremental import BatchTable, KeyedTable
 from roadtoll.sources.tables import load_table, stream_table
 from roadtoll.streaming.runner import catch_up, state_on_disk
@@ -61,7 +60,8 @@ def stream_unprotected_ratio(
     A batch writes only the crashes that it touches to the keyed table ``live_head_counts``.
     """
     path = f"{output_folder(spark, output_dir)}/live_head_counts"
-    table = KeyedTable(spark, f"{path}/table", StructType.fromDDL(_HEAD_COUNT_COLUMNS), "accident_no")
+    schema = StructType.fromDDL(_HEAD_COUNT_COLUMNS)
+    table = KeyedTable(spark, f"{path}/table", schema, key="accident_no")
     severities = load_table(spark, data_dir, "accident").select("accident_no", "severity")
 
     def store(updated: DataFrame, batch: int) -> None:

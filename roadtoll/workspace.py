@@ -24,10 +24,10 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out, because only there do all tasks see the same
     temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        current = context.getCheckpointDir()
+        if current is None or (configured and not filesystem.is_inside(spark, current, configured)):
             context.setCheckpointDir(configured or _local_folder(context.master))
         return context.getCheckpointDir()
 
@@ -53,7 +53,8 @@ def scratch_path(spark: SparkSession) -> str:
 def remove_scratch(spark: SparkSession) -> None:
     """Delete what this process wrote to scratch paths. DataFrames built on them stop working."""
     while _scratch_paths:
-        filesystem.delete(spark, _scratch_paths.pop())
+        file_system, own_path = filesystem.resolve(spark, _scratch_paths.pop())
+        file_system.delete(own_path, True)
 
 
 def pin(df: DataFrame) -> DataFrame:

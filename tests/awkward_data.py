@@ -10,7 +10,20 @@ from roadtoll.sources.schemas import CRASH_TABLES, TABLES
 from tests.support import make_data_dir
 
 _INTEGERS = [0, 1, 1, 2, 2, 3, 4, 9, -1, 2**31 - 1, -(2**31)]
-_TEXT = ["x", "X", " x ", "", " ", "NA", "Unknown", 'a,"b"', "line\nbreak", "é", "e\N{COMBINING ACUTE ACCENT}", "路口"]
+_TEXT = [
+    "x",
+    "X",
+    " x ",
+    "",
+    " ",
+    "NA",
+    "Unknown",
+    'a,"b"',
+    "line\nbreak",
+    "é",
+    "e\N{COMBINING ACUTE ACCENT}",
+    "路口",
+]
 _BY_TYPE = {
     "int": _INTEGERS,
     "bigint": [0, 1, 2, 3, -5, 2**62],
@@ -24,7 +37,15 @@ _CRASHES = [f"C{number}" for number in range(150)] + ["", "NA", "c1", "C1 ", "\N
 _BY_COLUMN = {
     "accident_no": _CRASHES + ["C0"] * 80,
     "vehicle_id": ["A", "A", "A", "B", "B", "a", "NA", ""],
-    "accident_time": ["0:05:00", "09:30:00", "9:30:00", "23:59:59", "24:00:00", "9:30", "9:30:00\n"],
+    "accident_time": [
+        "0:05:00",
+        "09:30:00",
+        "9:30:00",
+        "23:59:59",
+        "24:00:00",
+        "9:30",
+        "9:30:00\n",
+    ],
     "day_week_desc": [*codes.WEEKDAYS, "monday", " Monday"],
     "accident_type_desc": [*codes.CRASH_TYPE_FEATURES.values(), "struck animal"],
     "road_geometry_desc": [*codes.GEOMETRY_FEATURES.values(), ""],
@@ -33,15 +54,51 @@ _BY_COLUMN = {
     "no_persons": [0, 1, 2, 3, 4, 8, -2],
     "no_of_vehicles": [1, 1, 2, 2, 3, 19],
     "sex": ["M", "M", "F", "F", "U", "m", " "],
-    "age_group": ["0-4", "18-21", "18 - 21", "70+", "70", "+7+0", "5-", "-5", "1-2-3", "12-May", "NK"],
-    "helmet_belt_worn": ["1", " 1", "1.0", "+3", "6e0", "2", "8.0 ", "9", "1.5", "nan", "inf", "1d", ""],
+    "age_group": [
+        "0-4",
+        "18-21",
+        "18 - 21",
+        "70+",
+        "70",
+        "+7+0",
+        "5-",
+        "-5",
+        "1-2-3",
+        "12-May",
+        "NK",
+    ],
+    "helmet_belt_worn": [
+        "1",
+        " 1",
+        "1.0",
+        "+3",
+        "6e0",
+        "2",
+        "8.0 ",
+        "9",
+        "1.5",
+        "nan",
+        "inf",
+        "1d",
+        "",
+    ],
     "road_user_type_desc": ["Drivers", "Passengers", "passengers", "Bicyclists", "Not Known"],
     "vehicle_type": [1, 10, 18, 18, 18, 20, 72, 99],
     "vehicle_type_desc": ["Not Applicable", "Not Applicable", "not applicable", "Car", "Utility"],
     "vehicle_body_style": ["SEDAN", "SED", "sedan", "OF SHD", "CONVRT", "S WAG", "SKIP C", "TRAY "],
     "holiday_date": [
-        *("1/1/2020", "01/01/2020", "1/3/2021", "1/1/1500", "29/2/2020", "29/2/2021", "1/13/2020"),
-        *("1/1/22", " 1/1/2022", "1/1/2019\n", "2019-03-01", "NaN"),
+        "1/1/2020",
+        "01/01/2020",
+        "1/3/2021",
+        "1/1/1500",
+        "29/2/2020",
+        "29/2/2021",
+        "1/13/2020",
+        "1/1/22",
+        " 1/1/2022",
+        "1/1/2019\n",
+        "2019-03-01",
+        "NaN",
     ],
 }
 _NEVER_NULL = {
@@ -52,9 +109,34 @@ _NEVER_NULL = {
     "accident_revision": {"accident_no", "revised_at", "received_at"},
 }
 _CSV_FIELDS = [
-    *("1", "-07", " +12.00 ", "12.", "1.5", "1e3", "2147483648", "9" * 19, "١", "#VALUE!", " "),
-    *("", '""', "NA", '"NaN"', " NA", "#N/A N/A", '"a,b"', '"say ""hi"""', '""""', '"5"', "\\"),
-    *("2020-02-29", "2021-02-29", "2020-2-9", " 2020-02-09", '"cr\rinside"', "é" * 3000),
+    "1",
+    "-07",
+    " +12.00 ",
+    "12.",
+    "1.5",
+    "1e3",
+    "2147483648",
+    "9" * 19,
+    "١",
+    "#VALUE!",
+    " ",
+    "",
+    '""',
+    "NA",
+    '"NaN"',
+    " NA",
+    "#N/A N/A",
+    '"a,b"',
+    '"say ""hi"""',
+    '""""',
+    '"5"',
+    "\\",
+    "2020-02-29",
+    "2021-02-29",
+    "2020-2-9",
+    " 2020-02-09",
+    '"cr\rinside"',
+    "é" * 3000,
 ]
 
 
@@ -81,7 +163,9 @@ def build(folder: Path) -> str:
         person=with_copies([row("person", **(filled_in if n % 2 else {})) for n in range(1200)]),
         vehicle=with_copies([row("vehicle") for _ in range(400)]),
         holiday=with_copies([row("holiday") for _ in range(40)]),
-        accident_revision=with_copies([row("accident_revision", revision_id=n) for n in range(200)]),
+        accident_revision=with_copies(
+            [row("accident_revision", revision_id=n) for n in range(200)]
+        ),
         extract_line=_extract_lines(generator),
     )
 
@@ -99,7 +183,12 @@ def _extract_lines(generator: random.Random) -> list[dict]:
                 text = generator.choice([record] * 12 + broken)
                 texts.append(text + generator.choice(["", "\r", "\r", "\r", "\r\r"]))
             lines += (
-                {"file_name": f"{file_number}.csv", "dataset": dataset, "line_no": n, "raw_line": text}
+                {
+                    "file_name": f"{file_number}.csv",
+                    "dataset": dataset,
+                    "line_no": n,
+                    "raw_line": text,
+                }
                 for n, text in enumerate(texts, start=1)
                 if text is not None
             )

@@ -29,7 +29,17 @@ def test_reads_back_whatever_a_csv_writer_wrote(spark, records):
 
 def test_rejects_malformed_lines(spark):
     # Made up for the test: each line breaks the format in one way.
-    lines = ["a,b", "a,b,c,d", 'a,"b,c', 'a,b"b,c', 'a,"b"b,c', 'a, "b",c', 'a,""",c', "a,b\r,c", ""]
+    lines = [
+        "a,b",
+        "a,b,c,d",
+        'a,"b,c',
+        'a,b"b,c',
+        'a,"b"b,c',
+        'a, "b",c',
+        'a,""",c',
+        "a,b\r,c",
+        "",
+    ]
     assert evaluate(spark, parse, lines) == [None] * len(lines)
 
 
@@ -39,4 +49,6 @@ def test_very_long_fields_are_read_whole(spark):
 
 
 def test_only_one_carriage_return_is_dropped(spark):
-    assert evaluate(spark, without_carriage_return, ["é\r", "a\r\r", "\r", "a"]) == ["é", "a\r", "", "a"]
+    assert evaluate(
+        spark, without_carriage_return, ["é\r", "a\r\r", "\r", "a"]
+    ) == ["é", "a\r", "", "a"]

@@ -14,7 +14,9 @@ def test_exclusion_keeps_nulls(spark):
 
 
 def test_placeholders_match_whole_cells_exactly(spark):
-    cells = evaluate(spark, lambda x: recoding.null_if_any(x, ["NK", ""]), ["NK", "nk", "NK ", "", " "])
+    cells = evaluate(
+        spark, lambda x: recoding.null_if_any(x, ["NK", ""]), ["NK", "nk", "NK ", "", " "]
+    )
     assert cells == [None, "nk", "NK ", None, " "]
 
 
@@ -26,7 +28,9 @@ def test_blanks_are_filled_only_where_asked(spark):
 
 
 def test_recode_leaves_unlisted_values(spark):
-    assert evaluate(spark, lambda x: recoding.recode(x, {"a": "b"}), ["a", "c", None]) == ["b", "c", None]
+    assert evaluate(
+        spark, lambda x: recoding.recode(x, {"a": "b"}), ["a", "c", None]
+    ) == ["b", "c", None]
     assert evaluate(spark, lambda x: recoding.recode(x, {}), ["a"]) == ["a"]
 
 

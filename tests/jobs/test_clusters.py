@@ -30,7 +30,9 @@ def assert_exported(folder, labelled: pd.DataFrame, columns, sort_by, descending
         written = written.apply(pd.to_numeric).astype(float)
         assert list(written.columns) == list(columns)
         rounded = members[list(columns)].astype(float).round(2)
-        np.testing.assert_array_equal(*(rows.sort_values(list(columns)) for rows in (written, rounded)))
+        np.testing.assert_array_equal(
+            *(rows.sort_values(list(columns)) for rows in (written, rounded))
+        )
         keys = written[sort_by].values.tolist()
         assert keys == sorted(keys, reverse=descending)
 
@@ -75,7 +77,9 @@ def test_time_cluster_elbow(spark, small_dir):
 
 def test_hazard_clusters_and_their_elbow(spark, small_dir, tmp_path):
     result = hazards.hazard_clusters(spark, small_dir, str(tmp_path))
-    population = connect(small_dir).sql(f"SELECT * EXCLUDE (unprotected) FROM ({HAZARD_POPULATION})")
+    population = connect(small_dir).sql(
+        f"SELECT * EXCLUDE (unprotected) FROM ({HAZARD_POPULATION})"
+    )
     assert_same_rows(result.drop("unprotected", "cluster").collect(), population.fetchall())
     cleaned = persons.clean(*load_tables(spark, small_dir, "person", "vehicle"))
     flags = ["accident_no", "person_id", "unprotected"]
@@ -83,7 +87,9 @@ def test_hazard_clusters_and_their_elbow(spark, small_dir, tmp_path):
 
     people = result.toPandas()
     kept = people.dropna(subset="cluster")
-    assert Counter(kept.unprotected) == dict.fromkeys([0, 1], people.unprotected.value_counts().min())
+    assert Counter(kept.unprotected) == dict.fromkeys(
+        [0, 1], people.unprotected.value_counts().min()
+    )
     points = scaled(kept[["speed_zone", "unprotected"]])
     assert_converged(points, kept.cluster, 4)
     assert_exported(tmp_path / "hazard_clusters", kept, HAZARD_ATTRIBUTES, ["max_age"])
@@ -97,7 +103,8 @@ def test_hazard_clusters_and_their_elbow(spark, small_dir, tmp_path):
 def test_hazard_age_clusters(spark, request, data):
     data_dir = request.getfixturevalue(data)
     result = hazards.hazard_age_clusters(spark, data_dir)
-    sql = f"SELECT {', '.join(result.columns[:-1])} FROM ({HAZARD_POPULATION}) WHERE unprotected < 2"
+    copied = ", ".join(result.columns[:-1])
+    sql = f"SELECT {copied} FROM ({HAZARD_POPULATION}) WHERE unprotected < 2"
     assert_same_rows(result.drop("cluster").collect(), connect(data_dir).sql(sql).fetchall())
     people = result.toPandas()
     assert_converged(scaled(people[["speed_zone", "max_age", "unprotected"]]), people.cluster, 4)

@@ -84,7 +84,9 @@ def test_streams_leave_the_session_settings_as_they_were(spark, tiny_dir):
 
 def test_revisions_can_be_applied_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     shutil.copyfile(Path(awkward_dir, "accident.parquet"), tmp_path / "accident.parquet")
-    messages_by_age = pq.read_table(Path(awkward_dir, "accident_revision.parquet")).sort_by("revised_at")
+    messages_by_age = pq.read_table(
+        Path(awkward_dir, "accident_revision.parquet")
+    ).sort_by("revised_at")
     older, newer = messages_by_age[:130], messages_by_age[130:]
     for batch in (newer, older, older):
         pq.write_table(batch, tmp_path / "accident_revision.parquet")

@@ -27,15 +27,23 @@ def assert_scores_follow_from_counts(scores: dict):
     assert tp + fn + fp + tn == scores["test_rows"] and abs(tp + fn - fp - tn) <= 1
     assert scores["f1_score"] == pytest.approx(2 * tp / (2 * tp + fp + fn))
     assert scores["test_accuracy"] == pytest.approx(100 * (tp + tn) / scores["test_rows"])
-    assert scores["accuracy_gap"] == pytest.approx(scores["train_accuracy"] - scores["test_accuracy"])
+    assert scores["accuracy_gap"] == pytest.approx(
+        scores["train_accuracy"] - scores["test_accuracy"]
+    )
 
 
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
 def test_model_features(spark, request, data):
     data_dir = request.getfixturevalue(data)
     table = model_features(spark, data_dir).toPandas().set_index("accident_no").sort_index()
-    expected = connect(data_dir).sql(UNSAMPLED_MODEL_FEATURES).df().set_index("accident_no").sort_index()
-    assert list(table.columns) == [*MODEL_FEATURES, LABEL, "in_sample"] and len(MODEL_FEATURES) == 48
+    expected = connect(data_dir).sql(
+        UNSAMPLED_MODEL_FEATURES
+    ).df().set_index("accident_no").sort_index()
+    assert list(table.columns) == [
+        *MODEL_FEATURES,
+        LABEL,
+        "in_sample",
+    ] and len(MODEL_FEATURES) == 48
     assert list(table.index) == list(expected.index) != []
     exact = [*RECORDED_FEATURES, LABEL]
     np.testing.assert_allclose(table[exact], expected[exact], rtol=1e-9)
@@ -122,6 +130,8 @@ def test_the_saved_forest_beats_the_speed_rule_on_unseen_crashes(spark, large_di
 
 
 def test_neighbour_ranking_puts_speed_near_the_top(spark, small_dir):
-    ranking = classification.knn_feature_ranking(spark, small_dir).toPandas().sort_values("feature_rank")
+    ranking = classification.knn_feature_ranking(
+        spark, small_dir
+    ).toPandas().sort_values("feature_rank")
     assert list(ranking.feature_rank) == list(range(1, 26)) and ranking.mi.is_monotonic_decreasing
     assert "speed_zone" in list(ranking.feature[:5])

@@ -31,7 +31,9 @@ def test_sample_exact_draws_people_and_not_crashes(run):
     rows = run(samples.sample_exact, "SELECT accident_no, person_id FROM person")
     assert sum(row.in_sample for row in rows) == len(rows) // 10
     ((busiest, size),) = Counter(row.accident_no for row in rows).most_common(1)
-    assert within_chance(sum(row.in_sample for row in rows if row.accident_no == busiest), size, 0.1)
+    assert within_chance(
+        sum(row.in_sample for row in rows if row.accident_no == busiest), size, 0.1
+    )
 
 
 def test_undersample_negatives(run):

@@ -5,6 +5,7 @@ import pytest
 
 from roadtoll.plans import associations, profiling, regressions
 from roadtoll.plans.shared_sql import IS_LETHAL, RECORDED_CRASHES
+from roadtoll.records.balanced import balanced_crashes_from_raw
 from roadtoll.sources.tables import load_tables
 from tests.support import (
     brute_force_information,
@@ -18,7 +19,7 @@ from tests.support import (
 @pytest.fixture(scope="module")
 def balanced(spark, small_dir):
     tables = load_tables(spark, small_dir, "accident", "person", "vehicle")
-    return associations.balanced_crashes_from_raw(*tables).toPandas()
+    return balanced_crashes_from_raw(*tables).toPandas()
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +83,9 @@ def test_knn_mutual_information(spark, tiny_dir):
 def test_ols_coefficients(spark, small_dir, recorded):
     terms = regressions.ols_coefficients(spark, small_dir).toPandas()
     coefficients, errors, residuals = least_squares(recorded, regressions.PREDICTORS)
-    np.testing.assert_allclose(terms[["coefficient", "std_error"]].T, [coefficients, errors], rtol=1e-9)
+    np.testing.assert_allclose(
+        terms[["coefficient", "std_error"]].T, [coefficients, errors], rtol=1e-9
+    )
     assert set(terms.n) == {len(residuals)}
     assert list(terms.p_value == 0) == list(terms.t_value.abs() > 6.12)
 
@@ -101,7 +104,9 @@ def test_balanced_ols_diagnostics(spark, small_dir, balanced):
     summary = regressions.balanced_ols_diagnostics(spark, small_dir).first()
     *_, residuals = least_squares(balanced, regressions.PREDICTORS)
     assert summary.n == len(residuals)
-    assert summary.durbin_watson == pytest.approx((np.diff(residuals) ** 2).sum() / (residuals**2).sum())
+    assert summary.durbin_watson == pytest.approx(
+        (np.diff(residuals) ** 2).sum() / (residuals**2).sum()
+    )
 
 
 @pytest.mark.parametrize(
@@ -118,7 +123,9 @@ def test_trend_lines(spark, small_dir, request, job, rows):
         line = result[result.predictor == predictor]
         (intercept, slope), _, residuals = least_squares(crashes, [predictor])
         assert set(line.n) == {len(residuals)}
-        assert sorted(line.x) == sorted(set(crashes[[predictor, "fatal_ratio"]].dropna()[predictor]))
+        assert sorted(line.x) == sorted(
+            set(crashes[[predictor, "fatal_ratio"]].dropna()[predictor])
+        )
         np.testing.assert_allclose(line.fitted, intercept + slope * line.x)
         assert ((line.band_low < line.fitted) & (line.fitted < line.band_high)).all()
 
@@ -142,7 +149,9 @@ def test_approx_group_medians(spark, small_dir):
 @pytest.mark.parametrize("data", ["large_dir", "awkward_dir"])
 def test_approx_distinct_counts(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    rows, connection = profiling.approx_distinct_counts(spark, data_dir).collect(), connect(data_dir)
+    rows, connection = profiling.approx_distinct_counts(
+        spark, data_dir
+    ).collect(), connect(data_dir)
     assert len(rows) == 74
     for table, column, non_null_rows, estimate in rows:
         sql = f"SELECT count({column}), count(DISTINCT {column}) FROM {table}"

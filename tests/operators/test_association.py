@@ -11,7 +11,9 @@ from tests.support import brute_force_information
 
 
 def tabulated(spark, counts):
-    rows = [(x, y) for (x, y), n in np.ndenumerate(counts) for _ in range(n)] + [(0, None), (None, 0)]
+    rows = [
+        (x, y) for (x, y), n in np.ndenumerate(counts) for _ in range(n)
+    ] + [(0, None), (None, 0)]
     return count_pairs(literal_table(spark, rows, "x int, y int"), [("x", "y")])
 
 

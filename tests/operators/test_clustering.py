@@ -12,7 +12,9 @@ def table_of(spark, points):
     return literal_table(spark, points, "x double, y double")
 
 
-@pytest.mark.parametrize("max_local_points", [MAX_LOCAL_POINTS, 0], ids=["few points", "many points"])
+@pytest.mark.parametrize(
+    "max_local_points", [MAX_LOCAL_POINTS, 0], ids=["few points", "many points"]
+)
 def test_planted_clusters_are_recovered(spark, max_local_points):
     generator = np.random.default_rng(1)
     planted = np.repeat([[0, 0], [5, 9], [10, 0]], 60, axis=0)
@@ -48,4 +50,6 @@ def test_the_lowest_cluster_wins_a_tie(spark):
     table = table_of(spark, [(0.5, 0.0), (0.5 + 1e-12, 0.0), (None, 0.0)])
     centres = [(0.0, 0.0), (1.0, 0.0)]
     assert [row.cluster for row in assign_nearest(table, AXES, centres).collect()] == [0, 1, None]
-    assert [row.cluster for row in assign_nearest(table, AXES, centres, 9).collect()] == [0, 0, None]
+    assert [
+        row.cluster for row in assign_nearest(table, AXES, centres, 9).collect()
+    ] == [0, 0, None]

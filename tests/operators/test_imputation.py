@@ -3,28 +3,31 @@ from collections import Counter
 import pytest
 
 from roadtoll.functions.randomness import uniform
-from roadtoll.operators.imputation import impute_flag, impute_from_group
+from roadtoll.operators.imputation import impute_from_group, learn_flag
 from roadtoll.operators.small_tables import literal_table
 from tests.support import assert_same_rows, within_chance
 
 
 @pytest.mark.parametrize(("invert", "chance"), [(False, 0.1), (True, 0.9)])
 def test_flags_are_drawn_from_the_known_rows_of_their_own_group(spark, invert, chance):
-    rows = [(1, 0)] * 90 + [(1, 1)] * 10 + [(1, None)] * 2000 + [(0, 1), (0, None), (None, None)]
-    table = literal_table(
-        spark, [(i, *row, row[1]) for i, row in enumerate(rows)], "id int, box int, was int, flag int"
-    )
-    filled = impute_flag(table, "flag", uniform(["id"], 1, "test"), "box", invert)
-    counts = Counter(map(tuple, filled.drop("id").collect()))
-    assert (counts[1, 0, 0], counts[1, 1, 1]) == (90, 10)
+    known = [(1, 0, 90), (1, 1, 10), (0, 1, 1)]
+    unknown = [(1, None, 1)] * 2000 + [(0, None, 1), (None, None, 1)]
+    rows = [(number, *row) for number, row in enumerate(known + unknown)]
+    table = literal_table(spark, rows, "id int, box int, flag int, cases int")
+
+    chances = learn_flag(table, "flag", weight="cases", within="box")
+    filled = (chances.inverted() if invert else chances).fill(uniform(["id"], 1, "test"))
+    counts = Counter(map(tuple, table.select("box", "flag", filled).collect()))
+    assert counts[1, 0, 0] == counts[1, 1, 1] == counts[0, 1, 1] == 1
     assert counts[1, None, 0] + counts[1, None, 1] == 2000
     assert within_chance(counts[1, None, 1], 2000, chance)
     assert counts[0, None, int(not invert)] == counts[None, None, None] == 1
 
 
 def test_a_flag_that_is_never_known_stays_null(spark):
-    table = literal_table(spark, [(1, None)], "id int, flag int")
-    assert impute_flag(table, "flag", uniform(["id"], 1, "test")).first().flag is None
+    table = literal_table(spark, [(1, None)], "cases int, flag int")
+    filled = learn_flag(table, "flag", weight="cases").fill(uniform(["cases"], 1, "test"))
+    assert table.select(filled).first() == (None,)
 
 
 def test_identical_rows_draw_values_independently_and_in_proportion(spark, as_if_large):

@@ -20,7 +20,8 @@ def children(spark):
 
 @pytest.fixture
 def parents(spark):
-    return spark.range(2500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
+    """The key is narrower than the children's."""
+    return spark.range(2500).select(F.col("id").cast("int").alias("key"), "id")
 
 
 @pytest.mark.parametrize("how", JOIN_TYPES)

@@ -25,7 +25,16 @@ def test_group_statistics_agree_with_python(spark, as_if_large):
     rows += [(1, None), (4, 2.5), (5, None), (None, 1.0)]
     table = literal_table(spark, rows, "kind int, x double")
     expected = [
-        (g, "x", len(v), statistics.mean(v), statistics.median(v), statistics.stdev(v), min(v), max(v))
+        (
+            g,
+            "x",
+            len(v),
+            statistics.mean(v),
+            statistics.median(v),
+            statistics.stdev(v),
+            min(v),
+            max(v),
+        )
         for g, v in groups.items()
     ]
     expected += [(4, "x", 1, 2.5, 2.5, None, 2.5, 2.5), (5, "x", 0, None, None, None, None, None)]
@@ -46,7 +55,10 @@ def test_distinct_estimates_are_close_and_ignore_repeats(spark):
         "id", F.lit("").alias("empty"), F.lit(None).cast("date").alias("absent")
     )
     once, twice = (
-        {row.column_name: row.approx_distinct for row in profiles.approximate_cardinalities(df).collect()}
+        {
+            row.column_name: row.approx_distinct
+            for row in profiles.approximate_cardinalities(df).collect()
+        }
         for df in (table, table.union(table).repartition(5))
     )
     assert once == twice == {"id": pytest.approx(200_000, rel=0.03), "empty": 1, "absent": 0}
@@ -61,7 +73,9 @@ def test_entropy_of_even_constant_and_empty_columns(spark):
 
 
 def test_cross_tabulation_shows_empty_cells(spark, as_if_large):
-    table = literal_table(spark, [(1, "a"), (1, "a"), (2, "b"), (3, None), (None, "c")], "x int, y string")
+    table = literal_table(
+        spark, [(1, "a"), (1, "a"), (2, "b"), (3, None), (None, "c")], "x int, y string"
+    )
     assert_same_rows(
         cross_tabulate(table, "x", "y", "n").collect(),
         [(1, "a", 2), (1, "b", 0), (2, "a", 0), (2, "b", 1)],
@@ -75,7 +89,13 @@ def test_codes_follow_first_appearance(spark, as_if_large):
 
 
 def test_scaling_skips_non_finite_values_and_floors_constants(spark):
-    rows = [(2.0, 5, None), (4.0, 5, None), (3.0, None, None), (math.inf, 5, None), (math.nan, 5, None)]
+    rows = [
+        (2.0, 5, None),
+        (4.0, 5, None),
+        (3.0, None, None),
+        (math.inf, 5, None),
+        (math.nan, 5, None),
+    ]
     table = literal_table(spark, rows, "x double, constant int, absent int")
     scaled = scale_to_range(table, {name: name for name in table.columns}, low=-1.0, high=1.0)
     assert list(zip(*scaled.collect())) == [

@@ -37,7 +37,9 @@ def test_fit_and_diagnostics_agree_with_numpy(spark, as_if_large):
     generator = np.random.default_rng(1)
     design = np.column_stack([np.ones(60), generator.normal(1000, 1, 60), generator.random(60)])
     y = design @ [2, 0.5, -1] + generator.exponential(size=60)
-    table = table_of(spark, [*zip(design[:, 1], design[:, 2], y), (None, 1.0, 1.0), (1.0, 1.0, None)])
+    table = table_of(
+        spark, [*zip(design[:, 1], design[:, 2], y), (None, 1.0, 1.0), (1.0, 1.0, None)]
+    )
 
     coefficients, (squares,), *_ = np.linalg.lstsq(design, y)
     errors = np.sqrt((np.linalg.pinv(design) ** 2).sum(axis=1) * squares / 57)
@@ -102,7 +104,9 @@ def test_trend_line_and_band_agree_with_numpy(skewed_points):
 
 
 @pytest.mark.parametrize("points_per_block", [3, 1000])
-def test_bootstrap_band_agrees_with_resampling_the_rows(skewed_points, monkeypatch, points_per_block):
+def test_bootstrap_band_agrees_with_resampling_the_rows(
+    skewed_points, monkeypatch, points_per_block
+):
     monkeypatch.setattr(trends, "POINTS_PER_BLOCK", points_per_block)
     x, y, points = skewed_points
     result = trends.bootstrap_bands(points).toPandas().sort_values(["predictor", "x"])

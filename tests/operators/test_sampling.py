@@ -110,4 +110,6 @@ def test_quotas_add_up_and_stay_within_one_of_their_share(sizes, share):
     total = math.ceil(sum(sizes) * share)
     quotas = sampling.apportion(total, dict(enumerate(sizes)))
     assert sum(quotas.values()) == total
-    assert all(abs(quotas[i] - Fraction(total * size, sum(sizes))) < 1 for i, size in enumerate(sizes))
+    assert all(
+        abs(quotas[i] - Fraction(total * size, sum(sizes))) < 1 for i, size in enumerate(sizes)
+    )

@@ -27,10 +27,14 @@ def test_later_batches_replace_rows_across_snapshots(spark, batch, tmp_path):
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), "key", snapshot_every=3)
     assert table.read().count() == 0
     history = [{}]
-    for number, changes in enumerate([{"a": 1, "b": 1}, {"a": 2}, {"a": 3, "c": 3}, {}, {"b": None}]):
+    for number, changes in enumerate(
+        [{"a": 1, "b": 1}, {"a": 2}, {"a": 3, "c": 3}, {}, {"b": None}]
+    ):
         table.upsert(batch(**changes), number)
         table.upsert(batch(repeated=0), number)
         history.append({**history[-1], **changes})
         assert sorted(table.read().collect()) == sorted(history[-1].items())
     assert dict(table.read(before=2).collect()) == history[2]
-    assert sorted(path.name for path in tmp_path.glob("snapshots/batch=*")) == ["batch=0", "batch=3"]
+    assert sorted(
+        path.name for path in tmp_path.glob("snapshots/batch=*")
+    ) == ["batch=0", "batch=3"]

@@ -86,7 +86,9 @@ def within_chance(hits: int, trials: int, chance: float) -> bool:
     return abs(hits - trials * chance) <= 1 + 5 * math.sqrt(trials * chance * (1 - chance))
 
 
-def evaluate(spark: SparkSession, function: Callable, values: Sequence, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, function: Callable, values: Sequence, kind: str = "string"
+) -> list:
     """What a column function makes of each value."""
     table = literal_table(spark, [(value,) for value in values], f"value {kind}")
     return [row[0] for row in table.select(function(F.col("value"))).collect()]
