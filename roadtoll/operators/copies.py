@@ -7,7 +7,7 @@ them all to one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.session import hot_key_pieces, shuffle_partitions
+from roadtoll.session import shuffle_partitions
 from roadtoll.workspace import stage
 
 COPY = "_copy"
@@ -16,6 +16,7 @@ COPIES = "_copies"
 # A row with more copies than this is written out by many tasks, a run of copies at a time.
 FEW_COPIES = 32
 COPIES_PER_RUN = 1024
+MIN_LANES = 256
 
 _RUN_START = "_run_start"
 
@@ -39,14 +40,15 @@ def write_out_copies(counted: DataFrame) -> DataFrame:
     if counted.where(is_crowd).count() == 0:
         return _write_run(counted, F.lit(0))
 
-    spark = counted.sparkSession
-    stride = F.lit(hot_key_pieces(spark) * COPIES_PER_RUN)
+    # A crowd's runs are shuffled as a bounded number of lanes, enough to load the tasks evenly.
+    tasks = shuffle_partitions(counted.sparkSession)
+    stride = F.lit(max(tasks, MIN_LANES) * COPIES_PER_RUN)
     last_copy = F.col(COPIES) - 1
     first_runs = F.sequence(F.lit(0), F.least(stride - 1, last_copy), F.lit(COPIES_PER_RUN))
     runs = (
         counted.where(is_crowd)
         .withColumn(_RUN_START, F.explode(first_runs))
-        .repartition(shuffle_partitions(spark), *counted.columns, _RUN_START)
+        .repartition(tasks, *counted.columns, _RUN_START)
         .withColumn(_RUN_START, F.explode(F.sequence(_RUN_START, last_copy, stride)))
     )
     few = _write_run(counted.where(~is_crowd), F.lit(0))

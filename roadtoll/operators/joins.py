@@ -2,24 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.session import hot_key_pieces, shuffle_partitions
+from roadtoll.session import shuffle_partitions
 from roadtoll.workspace import pin
 
-# The joins whose result is the same when rows of the right side are copied.
 JOIN_TYPES = ("inner", "left", "left_anti")
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-# Hot keys are picked from a sample. One that is missed is joined just as exactly, only unsalted.
+# Hot keys are picked from a sample. One that is missed is joined just as exactly, by shuffling.
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_MIN_SIGHTINGS = 10
 MAX_HOT_KEYS = 1000
 
-_SALT = "_salt"
-
 
 def join_parent(
     children: DataFrame,
@@ -28,43 +25,23 @@ def join_parent(
     how: str = "inner",
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join two large tables, of which ``parents`` has few rows per key.
+    """Join two large tables, of which ``parents`` has one row, or a few, per key.
 
-    The children of a hot key are spread over all tasks and its parent is copied to each. Spark's
-    own skew handling cannot do this when the parents come straight from an aggregation on the
-    key. Hot keys are looked for in ``key_source``, if the children have a cheaper stand-in.
+    The children of hot keys are not shuffled at all: the parents of those keys, at most
+    ``MAX_HOT_KEYS``, are broadcast to them. Spark's own skew handling does not apply when the
+    parents come straight from an aggregation, and cannot split rows that one task has read.
+    Hot keys are looked for in ``key_source``, if the children have a cheaper stand-in.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"The join type must be one of {JOIN_TYPES}, not {how!r}.")
-    key_source = children if key_source is None else key_source
-    hot = hot_key_hashes(key_source, keys)
-    if not hot:
+    is_hot = _hot_key_test(children if key_source is None else key_source, keys)
+    if is_hot is None:
         return children.join(parents, list(keys), how)
 
-    last_salt = hot_key_pieces(children.sparkSession) - 1
-    # Equal keys of different types, such as int and bigint, would hash differently.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(key_source.schema[key].dataType) for key in keys))
-    highest_salt = F.when(key_hash.isin(hot), last_salt).otherwise(0)
-    # The partition number separates even identical rows, and a retried task reproduces it.
-    salted = children.withColumn(_SALT, F.spark_partition_id() % (highest_salt + 1))
-    copied = parents.withColumn(_SALT, F.explode(F.sequence(F.lit(0), highest_salt)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
-
-
-def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each fill more than half of an average shuffle task."""
-    sightings = (
-        df.select(*keys)
-        .sample(HOT_KEY_SAMPLE, seed=0)
-        .select(F.xxhash64(*keys).alias("key_hash"))
-        .rollup("key_hash")
-        .count()
-        .where(F.col("count") >= HOT_KEY_MIN_SIGHTINGS)
-        .orderBy(F.desc("count"), F.asc_nulls_first("key_hash"))
-    )
-    counts = dict(sightings.take(MAX_HOT_KEYS + 1))
-    fair_share = counts.pop(None, 0) / shuffle_partitions(df.sparkSession)
-    return [key_hash for key_hash, count in counts.items() if count > fair_share / 2]
+    is_cold = ~is_hot.eqNullSafe(True)
+    cold = children.where(is_cold).join(parents, list(keys), how)
+    hot = children.where(is_hot).join(F.broadcast(parents.where(is_hot)), list(keys), how)
+    return cold.unionByName(hot)
 
 
 def join_lookup(
@@ -76,12 +53,42 @@ def join_lookup(
     where they are, and goes through ``join_parent`` if it does not.
     """
     lookup = pin(lookup)
-    if fits_broadcast(lookup):
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_parent(rows, lookup, keys, how)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
+def _fits_broadcast(df: DataFrame) -> bool:
     """Whether the table, measured as JSON text, is small enough to send to every executor."""
     size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= BROADCAST_LIMIT_BYTES
+
+
+def _hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition for the keys that would each fill over half of a shuffle task, if any would."""
+    sightings = (
+        df.select(F.struct(*keys).alias("key"))
+        .sample(HOT_KEY_SAMPLE, seed=0)
+        .rollup("key")
+        .agg(F.count("*").alias("seen"))
+        .where(F.col("seen") >= HOT_KEY_MIN_SIGHTINGS)
+        .orderBy(F.desc("seen"), F.asc_nulls_first("key"))
+        .withColumn("digest", F.xxhash64("key"))
+        .take(MAX_HOT_KEYS + 1)
+    )
+    if not sightings:
+        return None
+    everything, *candidates = sightings
+    fair_share = everything.seen / shuffle_partitions(df.sparkSession)
+    hot = [candidate for candidate in candidates if candidate.seen > fair_share / 2]
+    if not hot:
+        return None
+
+    # Equal keys of different types, such as int and bigint, would hash differently.
+    digest = F.xxhash64(*(F.col(name).try_cast(df.schema[name].dataType) for name in keys))
+    is_hot = digest.isin([candidate.digest for candidate in hot])
+    # Naming the values as well lets a Parquet scan skip the parts that hold none of them.
+    for name in keys:
+        values = list({candidate.key[name] for candidate in hot} - {None})
+        is_hot = (F.isnull(name) | F.col(name).isin(values)) & is_hot
+    return is_hot

@@ -3,17 +3,18 @@
 from roadtoll.plans import preprocessing_sql as cleaning
 from roadtoll.plans.shared_sql import WEEKDAY, union_all
 
+# An extra row that counts for nothing keeps the columns of an empty table in the result.
 COMPLETE_CASE_LOSS = union_all(
     f"""
-    SELECT '{table}' AS table_name, column_name, count(*) AS total_rows,
+    SELECT '{table}' AS table_name, column_name, count(nulls) AS total_rows,
            count(*) FILTER (nulls = 0) AS complete_rows, count(*) FILTER (missing = 1) AS null_rows,
            count(*) FILTER (missing = 1 AND nulls = 1) AS only_null_rows
     FROM (
-        UNPIVOT (
-            SELECT *, list_sum([*COLUMNS(*)]) AS nulls
-            FROM (SELECT (COLUMNS(*) IS NULL)::INT FROM ({cleaned}))
-        ) ON COLUMNS(* EXCLUDE nulls) INTO NAME column_name VALUE missing
-    ) GROUP BY column_name
+        SELECT *, list_sum([*COLUMNS(*)]) AS nulls
+        FROM (SELECT (COLUMNS(*) IS NULL)::INT FROM ({cleaned}))
+        UNION ALL BY NAME SELECT NULL AS nulls
+    ) UNPIVOT INCLUDE NULLS (missing FOR column_name IN (COLUMNS(* EXCLUDE nulls)))
+    GROUP BY column_name
     """
     for table, cleaned in (
         ("accident", cleaning.CLEAN_ACCIDENTS),

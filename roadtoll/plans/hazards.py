@@ -95,11 +95,12 @@ def publish_hazard_clusters(population: DataFrame, folder: str) -> DataFrame:
     """``hazard_clusters`` for people whose protection is already imputed."""
     points, coordinates = _balanced_points(population), _scaled(SPEED_AND_PROTECTION)
     clusterings = fit_kmeans(points, coordinates, ELBOW_RANGE, SEED)
-    labelled = assign_nearest(points, coordinates, clusterings[HAZARD_CLUSTERS].centres)
+    nearest = assign_nearest(points, coordinates, clusterings[HAZARD_CLUSTERS].centres)
+    labelled = stage(nearest.select(*population.columns, COPY, "cluster"))
     elbow = elbow_table(population.sparkSession, clusterings)
     youngest_first = ["max_age", *_PERSON_KEY, COPY]
     write_clusters(labelled, HAZARD_ATTRIBUTES, youngest_first, f"{folder}/hazard_clusters", elbow)
-    return labelled.select(*population.columns, "cluster")
+    return labelled.drop(COPY)
 
 
 def publish_crash_type_clusters(accidents: DataFrame, folder: str) -> DataFrame:
@@ -111,7 +112,7 @@ def publish_crash_type_clusters(accidents: DataFrame, folder: str) -> DataFrame:
         .select("accident_no", *attributes)
         .dropna()
     )
-    labelled = _with_clusters(crashes, attributes, CRASH_TYPE_CLUSTERS)
+    labelled = stage(_with_clusters(crashes, attributes, CRASH_TYPE_CLUSTERS))
     order = [*attributes, "accident_no"]
     write_clusters(labelled, attributes, order, f"{folder}/crash_type_clusters")
     return labelled

@@ -22,13 +22,15 @@ FROM (
 WINDOW same_column AS (PARTITION BY column_name)
 """
 
+# One row of nulls changes no count, and keeps the columns of an empty table in the result.
 COLUMN_ENTROPY = f"""
+WITH padded AS (FROM accident UNION ALL BY NAME SELECT NULL AS accident_no)
 SELECT column_name, coalesce(sum(size), 0)::BIGINT AS non_null_rows, count(size) AS classes,
        min(size) AS smallest_class, {denoised("-sum(p * log2(p))")} AS entropy_bits
 FROM (
     SELECT column_name, nullif(count(value), 0) AS size,
            size / sum(count(value)) OVER (PARTITION BY column_name) AS p
-    FROM ({stacked("accident", ACCIDENT.names[1:], "VARCHAR")}) GROUP BY column_name, value
+    FROM ({stacked("padded", ACCIDENT.names[1:], "VARCHAR")}) GROUP BY column_name, value
 )
 GROUP BY column_name
 """

@@ -4,8 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-MIN_HOT_KEY_PIECES = 256
-
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -30,8 +28,3 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def hot_key_pieces(spark: SparkSession) -> int:
-    """How many pieces a hot key is cut into, so that hashing deals them evenly to the tasks."""
-    return max(shuffle_partitions(spark), MIN_HOT_KEY_PIECES)

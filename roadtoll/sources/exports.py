@@ -77,7 +77,8 @@ def write_clusters(
 ) -> None:
     """Write each cluster's rounded ``columns`` to ``rows`` and their statistics to ``profiles``.
 
-    Rows without a cluster are left out. An ``elbow`` table is saved beside them.
+    Rows without a cluster are left out. An ``elbow`` table is saved beside them. The input is
+    read several times.
     """
     rows = rounded_for_publication(labelled)
     writes = [

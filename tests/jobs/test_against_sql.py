@@ -19,7 +19,7 @@ def restatement_of(job: Job) -> str | None:
 RESTATED = [pytest.param(job, id=name) for name, job in all_jobs().items() if restatement_of(job)]
 
 
-@pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", RESTATED)
 def test_job_matches_its_sql(spark, request, job, data):
     data_dir = request.getfixturevalue(data)

@@ -26,21 +26,34 @@ def parents(spark):
 
 @pytest.mark.parametrize("how", JOIN_TYPES)
 @pytest.mark.parametrize("join", [join_parent, join_lookup])
-def test_salting_does_not_change_the_result(as_if_large, children, parents, join, how):
+def test_hot_keys_do_not_change_the_result(as_if_large, children, parents, join, how):
     joined = join(children, parents, ["key"], how)
     assert_same_rows(joined.collect(), children.join(parents, "key", how).collect())
 
 
+@pytest.mark.parametrize("how", JOIN_TYPES)
+def test_a_hot_key_may_be_partly_null_or_have_no_parent(spark, as_if_large, how):
+    rows = [("a", None)] * 50 + [("a", "x")] * 50 + [("b", "y")] * 50 + [(None, "a"), ("a", "y")]
+    children = spark.createDataFrame(rows, "crash string, unit string")
+    parents = spark.createDataFrame(
+        [("a", "x", 1), ("a", "y", 2), ("a", None, 3)], "crash string, unit string, kind int"
+    )
+    keys = ["crash", "unit"]
+    joined = join_parent(children, parents, keys, how)
+    assert_same_rows(joined.collect(), children.join(parents, keys, how).collect())
+
+
 def test_a_hot_key_is_spread_over_the_tasks(as_if_large, children, parents):
     assert largest_partition_share(children.join(parents, "key")) > 0.5
     assert largest_partition_share(join_parent(children, parents, ["key"])) < 0.25
 
 
 def test_a_lookup_is_broadcast_only_if_it_fits(as_if_large, children, parents, monkeypatch, capsys):
-    join_lookup(children, parents, ["key"]).explain()
+    evenly_keyed = children.where("key != 0")
+    join_lookup(evenly_keyed, parents, ["key"]).explain()
     assert "Broadcast" not in capsys.readouterr().out
     monkeypatch.undo()
-    join_lookup(children, parents, ["key"]).explain()
+    join_lookup(evenly_keyed, parents, ["key"]).explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
 
 
@@ -48,7 +61,7 @@ def test_an_empty_lookup_matches_nothing(children, parents):
     assert join_lookup(children, parents.limit(0), ["key"], "inner").count() == 0
 
 
-def test_joins_that_copying_would_change_are_refused(children, parents):
+def test_joins_that_keep_unmatched_parents_are_refused(children, parents):
     with pytest.raises(ValueError, match="join type"):
         join_parent(children, parents, ["key"], "full")
 
