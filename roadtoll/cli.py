@@ -21,6 +21,13 @@ def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> D
     return spark.read.parquet(path)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = catalog.all_jobs()
     parser = argparse.ArgumentParser(prog="roadtoll", description="Analyse road-crash records.")
@@ -31,13 +38,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("output_dir", help="the folder for results and published files")
     run.add_argument("--master", help="the Spark master, if spark-submit does not set one")
+    run.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE"
+    )
     options = parser.parse_args(arguments)
 
     if options.command == "list":
         for name, job in jobs.items():
             print(f"{name:28}{catalog.purpose(job)}")
         return
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(options.conf))
     try:
         run_job(spark, options.job, options.data_dir, options.output_dir).show()
     finally:

@@ -52,17 +52,28 @@ EXPOSED_ROAD_USERS = (
 # Alternative spellings of body styles.
 BODY_STYLE_SYNONYMS = {"OF SHD": "OF/SHD", "SEDAN": "SED"}
 
-# How a missing vehicle type is recorded, and the types that a body style can restore:
-# code, description, body styles.
+# How a missing vehicle type is recorded.
 MISSING_VEHICLE_TYPE = 18
 MISSING_VEHICLE_TYPE_DESC = "Not Applicable"
-RESTORABLE_VEHICLE_TYPES = (
-    (1, "Car", ("SED",)),
-    (2, "Station Wagon", ("WAGON", "S WAG")),
-    (4, "Utility", ("TRAY",)),
-    (6, "Prime Mover (No of Trailers Unknown)", ("P MVR", "CONVRT")),
-    (72, "Heavy Vehicle", ("TIPPER", "SKIP C")),
-)
+
+# The type description that a body style implies, and the type code of each such description.
+DESCRIPTION_OF_BODY_STYLE = {
+    "P MVR": "Prime Mover (No of Trailers Unknown)",
+    "CONVRT": "Prime Mover (No of Trailers Unknown)",
+    "WAGON": "Station Wagon",
+    "S WAG": "Station Wagon",
+    "TRAY": "Utility",
+    "TIPPER": "Heavy Vehicle",
+    "SKIP C": "Heavy Vehicle",
+    "SED": "Car",
+}
+TYPE_OF_DESCRIPTION = {
+    "Prime Mover (No of Trailers Unknown)": 6,
+    "Station Wagon": 2,
+    "Utility": 4,
+    "Heavy Vehicle": 72,
+    "Car": 1,
+}
 
 # Model vocabularies: the name of a feature, and the stored value that it stands for.
 CRASH_TYPE_FEATURES = {

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from roadtoll.concurrency import run_together
 from roadtoll.functions.numeric import add_up, round_half_even
-from roadtoll.functions.recoding import named
 from roadtoll.operators.small_tables import literal_table
 from roadtoll.workspace import pin
 
@@ -57,13 +56,13 @@ def fit_kmeans(
         .groupBy(*features)
         .agg(F.count("*").alias(_WEIGHT))
     )
-    distinct = points.count()
-    if distinct <= max_local_points:
-        table = np.array(sorted(points.collect())).reshape(distinct, len(features) + 1)
+    first_points = points.take(max_local_points + 1)
+    if len(first_points) <= max_local_points:
+        table = np.array(sorted(first_points)).reshape(-1, len(features) + 1)
         return {k: _fit_locally(table[:, :-1], table[:, -1], k, seed) for k in cluster_counts}
 
     # MLlib's random start depends on the partitions, so they are laid out from the data alone.
-    laid_out = points.repartition(distinct // POINTS_PER_PARTITION + 1, *features)
+    laid_out = points.repartition(points.count() // POINTS_PER_PARTITION + 1, *features)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     vectors = pin(assembler.transform(laid_out.sortWithinPartitions(*features)))
     fits = {k: partial(_fit_with_mllib, vectors, features, k, seed) for k in cluster_counts}
@@ -92,19 +91,20 @@ def assign_nearest(
         return df.withColumns(
             {"cluster": nothing.cast("int"), "squared_distance": nothing.cast("double")}
         )
-    coordinates = [F.col(name) for name in features]
-    candidates = []
-    for index, centre in enumerate(centres):
-        distance = add_up(F.pow(x - at, 2) for x, at in zip(coordinates, centre, strict=True))
-        compared = distance if tie_decimals is None else round_half_even(distance, tie_decimals)
-        fields = {"compared": compared, "index": F.lit(index), "exact": distance}
-        candidates.append(F.struct(*named(fields)))
-    distance = F.col("_nearest.exact")
+    distances = (
+        add_up(F.pow(F.col(name) - at, 2) for name, at in zip(features, centre, strict=True))
+        for centre in centres
+    )
+    exact = [F.get("_distances", index) for index in range(len(centres))]
+    compared = F.array(
+        *(exact if tie_decimals is None else (round_half_even(d, tie_decimals) for d in exact))
+    )
     return (
-        df.withColumn("_nearest", F.array_min(F.array(*candidates)))
-        .withColumn("cluster", F.when(distance.isNotNull(), F.col("_nearest.index")))
-        .withColumn("squared_distance", distance)
-        .drop("_nearest")
+        # Behind a generator the distances are worked out once, even if a filter on them follows.
+        df.withColumn("_distances", F.explode(F.array(F.array(*distances))))
+        .withColumn("cluster", (F.array_position(compared, F.array_min(compared)) - 1).cast("int"))
+        .withColumn("squared_distance", F.get("_distances", "cluster"))
+        .drop("_distances")
     )
 
 

@@ -58,10 +58,12 @@ def running_total(
     blocks = sort_into_blocks(df, [*by, *order])
     sizes = blocks.groupBy(*by, BLOCK).agg(F.sum(weight).alias(_SIZE))
     offsets = sizes.select(*by, BLOCK, _earlier_blocks(by).alias(_OFFSET))
+    # Only a block's first group can continue from an earlier block, so this is a row per block.
+    carried = offsets.where(F.col(_OFFSET) != 0)
     in_block = F.sum(weight).over(Window.partitionBy(*by, BLOCK).orderBy(PLACE))
     return (
-        join_lookup(blocks, offsets, [*by, BLOCK])
-        .withColumn(name, F.col(_OFFSET) + in_block - F.col(weight))
+        blocks.join(F.broadcast(carried), [*by, BLOCK], "left")
+        .withColumn(name, F.coalesce(_OFFSET, F.lit(0)) + in_block - F.col(weight))
         .drop(BLOCK, PLACE, _OFFSET)
     )
 

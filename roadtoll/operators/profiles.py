@@ -9,6 +9,7 @@ from roadtoll.functions.numeric import denoise, sum_or_zero, whole_quotient
 from roadtoll.operators.joins import join_lookup
 from roadtoll.operators.ordering import running_total
 from roadtoll.operators.small_tables import literal_table
+from roadtoll.session import shuffle_partitions
 from roadtoll.workspace import pin
 
 # An approximate median is off by at most one place in this many.
@@ -74,7 +75,7 @@ def approximate_medians(df: DataFrame, group: str, measures: Sequence[str]) -> D
         for name in measures
     )
     return (
-        df.where(F.col(group).isNotNull())
+        _in_few_tasks(df.where(F.col(group).isNotNull()))
         .groupBy(group)
         .agg(F.array(*summaries).alias("summaries"))
         .select(group, F.inline("summaries"))
@@ -95,7 +96,14 @@ def approximate_cardinalities(df: DataFrame) -> DataFrame:
             F.theta_sketch_estimate(sketch).alias("approx_distinct"),
         )
 
-    return df.agg(F.array(*map(summary, df.columns)).alias("all")).select(F.inline("all"))
+    summaries = F.array(*map(summary, df.columns)).alias("summaries")
+    return _in_few_tasks(df).agg(summaries).select(F.inline("summaries"))
+
+
+def _in_few_tasks(df: DataFrame) -> DataFrame:
+    """One task merges a sketch from every reading task, so let each of those read many files."""
+    spark = df.sparkSession
+    return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
 def null_profile(df: DataFrame) -> DataFrame:

@@ -12,11 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.functions.numeric import add_up
-from roadtoll.functions.recoding import named
-from roadtoll.operators import student_t
+from roadtoll.operators.distributions import t_critical_value, t_probability
 from roadtoll.operators.filtering import all_present
-from roadtoll.operators.ordering import SortKeys, with_neighbours
 from roadtoll.operators.small_tables import literal_table
 
 CONFIDENCE = 0.95
@@ -24,19 +21,6 @@ CONFIDENCE = 0.95
 # A share of variance below this is rounding error, and counts as none.
 _NEGLIGIBLE_VARIANCE = 1e-13
 
-_DIAGNOSTICS = (
-    "r_squared",
-    "adj_r_squared",
-    "f_statistic",
-    "log_likelihood",
-    "aic",
-    "bic",
-    "residual_skew",
-    "residual_kurtosis",
-    "jarque_bera",
-    "durbin_watson",
-)
-
 
 @dataclass(frozen=True)
 class Solution:
@@ -47,6 +31,7 @@ class Solution:
     residual_squares: float
     total_squares: float
     freedom: int
+    condition_number: float
 
     @property
     def r_squared(self) -> float | None:
@@ -117,8 +102,14 @@ def solve(n: int, means: np.ndarray, products: np.ndarray) -> Solution | None:
     from_slopes = np.vstack([-means[:-1], np.eye(len(slopes))])
     unit_covariance = from_slopes @ inverse @ from_slopes.T
     unit_covariance[0, 0] += 1 / n
-    coefficients = np.array([means[-1] - slopes @ means[:-1], *slopes])
-    return Solution(coefficients, unit_covariance * residual / freedom, residual, total, freedom)
+    return Solution(
+        coefficients=np.array([means[-1] - slopes @ means[:-1], *slopes]),
+        covariance=unit_covariance * residual / freedom,
+        residual_squares=residual,
+        total_squares=total,
+        freedom=freedom,
+        condition_number=math.sqrt(np.linalg.cond(unit_covariance)),
+    )
 
 
 def coefficient_table(spark: SparkSession, fit: Fit) -> DataFrame:
@@ -138,48 +129,7 @@ def _inference(solution: Solution | None, index: int) -> tuple:
     estimate = float(solution.coefficients[index])
     error = math.sqrt(solution.covariance[index, index])
     t_value = estimate / error if error else None
-    p_value = student_t.two_sided_probability(t_value, solution.freedom) if error else None
-    margin = error * student_t.critical_value(CONFIDENCE, solution.freedom)
+    p_value = t_probability(t_value, solution.freedom) if error else None
+    margin = error * t_critical_value(CONFIDENCE, solution.freedom)
     interval = (estimate - margin, estimate + margin)
     return (estimate, error, t_value, p_value, *interval, solution.r_squared)
-
-
-def diagnose(df: DataFrame, fit: Fit, order: SortKeys) -> DataFrame:
-    """One row on how well ``fit`` explains the rows it was fitted to, and on its residuals.
-
-    ``order`` is the sequence in which the Durbin-Watson statistic looks for autocorrelation.
-    Everything but ``n`` is null for a fit that is undefined or leaves no residuals.
-    """
-    solution, n = fit.solution, fit.n
-    if solution is None or solution.residual_squares == 0:
-        unknown = {name: F.lit(None).cast("double") for name in _DIAGNOSTICS}
-        return literal_table(df.sparkSession, [(n,)], "n bigint").withColumns(unknown)
-
-    intercept, *slopes = solution.coefficients.tolist()
-    fitted = intercept + add_up(F.col(x) * slope for x, slope in zip(fit.predictors, slopes))
-    residuals = (
-        df.withColumn("residual", F.col(fit.target) - fitted)
-        .where(F.isnotnull("residual"))
-        .drop(fit.target, *fit.predictors)
-    )
-    residual = F.col("residual")
-    skew, excess_kurtosis = F.skewness(residual), F.kurtosis(residual)
-
-    terms = len(solution.coefficients)
-    unexplained = solution.residual_squares
-    explained = solution.total_squares - unexplained
-    log_likelihood = -n / 2 * (math.log(2 * math.pi * unexplained / n) + 1)
-    summary = {
-        "n": F.count("*"),
-        "r_squared": F.lit(solution.r_squared),
-        "adj_r_squared": F.lit(1 - (1 - solution.r_squared) * (n - 1) / solution.freedom),
-        "f_statistic": F.lit(explained / (terms - 1) / (unexplained / solution.freedom)),
-        "log_likelihood": F.lit(log_likelihood),
-        "aic": F.lit(2 * terms - 2 * log_likelihood),
-        "bic": F.lit(terms * math.log(n) - 2 * log_likelihood),
-        "residual_skew": skew,
-        "residual_kurtosis": excess_kurtosis + 3,
-        "jarque_bera": n / 6 * (F.pow(skew, 2) + F.pow(excess_kurtosis, 2) / 4),
-        "durbin_watson": F.sum(F.pow(residual - F.col("previous"), 2)) / unexplained,
-    }
-    return with_neighbours(residuals, residual, {"previous": -1}, order).agg(*named(summary))

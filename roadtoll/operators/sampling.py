@@ -28,8 +28,9 @@ DEFAULT_SEED = 42
 HOLD_OUT_SHARE = Fraction(1, 5)
 MAX_LABELS = 1000
 
-# A ticket range holds at most this fraction of the rows that a shuffle task would get.
-RANGES_PER_TASK = 64
+# Enough ticket ranges that sorting one is less work than an ordinary shuffle task has.
+MIN_RANGES = 1024
+RANGES_PER_TASK = 4
 
 _CLASS = "_class"
 _ORDER = "_order"
@@ -138,7 +139,8 @@ def _with_tickets(
     df: DataFrame, row_class: Column, key: Sequence[str], seed: int, purpose: str
 ) -> DataFrame:
     drawn = ticket(key, seed, purpose)
-    range_bits = (RANGES_PER_TASK * shuffle_partitions(df.sparkSession) - 1).bit_length()
+    ranges = max(MIN_RANGES, RANGES_PER_TASK * shuffle_partitions(df.sparkSession))
+    range_bits = (ranges - 1).bit_length()
     return df.withColumns(
         {
             _CLASS: row_class,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from roadtoll.functions.numeric import finite
+from roadtoll.functions.numeric import denoise, finite
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -36,7 +36,7 @@ def scale_to_range(
     def scaled(name: str) -> Column:
         least, greatest = (bound or 0.0 for bound in bounds[name])
         unit = (_measurement(df, name) - least) / (greatest - least or 1.0)
-        return unit if (low, high) == (0.0, 1.0) else (high - low) * unit + low
+        return unit if (low, high) == (0.0, 1.0) else denoise((high - low) * unit + low)
 
     return df.withColumns({output: scaled(name) for name, output in outputs.items()})
 

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from roadtoll.operators import student_t
+from roadtoll.operators.distributions import t_critical_value
 from roadtoll.operators.regression import CONFIDENCE, solve
 from roadtoll.operators.small_tables import literal_table
 from roadtoll.workspace import pin
@@ -122,7 +122,7 @@ def _line(m: Row) -> tuple:
     if solution is None:
         return (*described, None, None, None)
     deviation = math.sqrt(solution.residual_squares / solution.freedom)
-    band_scale = deviation * student_t.critical_value(CONFIDENCE, solution.freedom)
+    band_scale = deviation * t_critical_value(CONFIDENCE, solution.freedom)
     return (*described, *solution.coefficients.tolist(), band_scale)
 
 

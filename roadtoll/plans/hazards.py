@@ -62,11 +62,15 @@ def hazard_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_groups(labelled, "cluster", HAZARD_ATTRIBUTES)
 
 
-def hazard_age_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def hazard_age_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    attributes: Sequence[str] = ("speed_zone", "max_age", "unprotected"),
+    k: int = HAZARD_CLUSTERS,
+) -> DataFrame:
     """Cluster people in fatal crashes by speed zone, age and protection, as recorded."""
-    attributes = ("speed_zone", "max_age", "unprotected")
     known = hazard_population(spark, data_dir).where(F.col("unprotected") != codes.UNKNOWN)
-    return _with_clusters(known.select(*_PERSON_KEY, *attributes), attributes, HAZARD_CLUSTERS)
+    return _with_clusters(known.select(*_PERSON_KEY, *attributes), attributes, k)
 
 
 def crash_type_clusters(

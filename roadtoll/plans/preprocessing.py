@@ -38,20 +38,30 @@ def clean_vehicles(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _clean_and_publish(spark, data_dir, output_dir, "vehicle")
 
 
-def clean_persons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_persons(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    invert_protection: bool = False,
+) -> DataFrame:
     """Null out placeholders, and derive or impute who was enclosed and who was unprotected.
 
-    Writes ``person`` and ``person_complete`` as CSV.
+    Writes ``person`` and ``person_complete`` as CSV. ``invert_protection`` imputes protection
+    against the known shares, as a worst case.
     """
-    return _clean_and_publish(spark, data_dir, output_dir, "person")
+    return _clean_and_publish(
+        spark, data_dir, output_dir, "person", invert_protection=invert_protection
+    )
 
 
-def clean_accidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_accidents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, city: str = codes.HOME_CITY
+) -> DataFrame:
     """Repair weekday numbers, and flag public holidays and intersections.
 
     Writes ``accident`` and ``accident_complete`` as CSV.
     """
-    return _clean_and_publish(spark, data_dir, output_dir, "accident")
+    return _clean_and_publish(spark, data_dir, output_dir, "accident", city=city)
 
 
 def preprocess_all(
@@ -137,10 +147,10 @@ def impute_by_group(
 
 
 def _clean_and_publish(
-    spark: SparkSession, data_dir: str, output_dir: str | None, task: str
+    spark: SparkSession, data_dir: str, output_dir: str | None, task: str, **options
 ) -> DataFrame:
     clean, inputs = CLEANING_TASKS[task]
-    cleaned = clean(*load_tables(spark, data_dir, *inputs))
+    cleaned = clean(*load_tables(spark, data_dir, *inputs), **options)
     folder = output_folder(spark, output_dir)
     run_together(
         spark,

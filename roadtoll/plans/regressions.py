@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.operators import trends
+from roadtoll.operators.diagnostics import STATISTICS, diagnose
+from roadtoll.operators.filtering import complete_cases
 from roadtoll.operators.ranking import union_labelled
-from roadtoll.operators.regression import Fit, coefficient_table, diagnose, fit_least_squares
+from roadtoll.operators.regression import Fit, coefficient_table, fit_least_squares
 from roadtoll.records.balanced import balanced_crashes_from_raw
 from roadtoll.records.features import recorded_crashes
 from roadtoll.sources.tables import load_tables
@@ -32,7 +34,7 @@ def ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise how well the regression over all crashes fits, and how its residuals behave."""
-    return diagnose_regression(_all_crashes(spark, data_dir))
+    return diagnose_regression(_all_crashes(spark, data_dir)).select("n", *STATISTICS)
 
 
 def trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def fatal_ratio_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the fit and residuals of the two-predictor regression on the balanced sample."""
+    """Give the full summary of the regression on the balanced sample, tests of normality too."""
     return diagnose_regression(_balanced_crashes(spark, data_dir))
 
 
@@ -77,11 +79,13 @@ def compare_models(sample: DataFrame) -> DataFrame:
 
 
 def diagnose_regression(crashes: DataFrame) -> DataFrame:
-    rows = stage(crashes.select("accident_no", TARGET, *PREDICTORS).dropna())
+    """One row about the fit of both predictors."""
+    rows = stage(complete_cases(crashes.select("accident_no", TARGET, *PREDICTORS)))
     return diagnose(rows, _fit_both(rows), order=["accident_no"])
 
 
 def lines_per_predictor(crashes: DataFrame) -> DataFrame:
+    """One row per predictor and value."""
     lines = trends.trend_lines(trends.count_points(crashes, TARGET, PREDICTORS))
     return lines.withColumnRenamed("rows", "accidents")
 

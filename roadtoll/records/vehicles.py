@@ -11,16 +11,18 @@ VEHICLE_KEY = ("accident_no", "vehicle_id")
 
 def repairs() -> dict[str, Column]:
     """The stored columns that cleaning overwrites. Each repair builds on the one before."""
-    known = codes.RESTORABLE_VEHICLE_TYPES
-    description_of_style = {style: text for _, text, styles in known for style in styles}
-    type_of_description = {text: code for code, text, _ in known}
-
     style = recode(F.col("vehicle_body_style"), codes.BODY_STYLE_SYNONYMS)
     description = restore(
-        F.col("vehicle_type_desc"), codes.MISSING_VEHICLE_TYPE_DESC, style, description_of_style
+        F.col("vehicle_type_desc"),
+        missing=codes.MISSING_VEHICLE_TYPE_DESC,
+        evidence=style,
+        implied=codes.DESCRIPTION_OF_BODY_STYLE,
     )
     code = restore(
-        F.col("vehicle_type"), codes.MISSING_VEHICLE_TYPE, description, type_of_description
+        F.col("vehicle_type"),
+        missing=codes.MISSING_VEHICLE_TYPE,
+        evidence=description,
+        implied=codes.TYPE_OF_DESCRIPTION,
     )
     return {"vehicle_body_style": style, "vehicle_type_desc": description, "vehicle_type": code}
 

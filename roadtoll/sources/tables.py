@@ -15,7 +15,8 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if not filesystem.exists(spark, parquet) and filesystem.exists(spark, csv):
         return read_csv(spark, csv, TABLES[name])
-    return spark.read.schema(TABLES[name]).parquet(parquet)
+    # Selecting drops any extra columns that the folder is partitioned by.
+    return spark.read.schema(TABLES[name]).parquet(parquet).selectExpr(*TABLES[name].names)
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -38,4 +39,4 @@ def stream_table(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path has to be a folder. Written as a pattern it may also be a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}").selectExpr(*TABLES[name].names)

@@ -26,7 +26,10 @@ def test_cleaning_persons_changes_only_the_unknown_flags(spark, request, data):
             assert final in (0, 1) and known in (final, UNKNOWN)
 
 
-def test_copies_of_one_person_are_imputed_independently_at_the_known_rates(spark, tmp_path):
+@pytest.mark.parametrize(("invert", "in_cabin", "outside"), [(False, 0.1, 0.6), (True, 0.9, 0.4)])
+def test_copies_of_one_person_are_imputed_independently_at_the_known_rates(
+    spark, tmp_path, invert, in_cabin, outside
+):
     def people(count, road_user, belt):
         person = {"road_user_type_desc": road_user, "helmet_belt_worn": belt}
         return [{"accident_no": "C1", "person_id": "1", **person}] * count
@@ -34,12 +37,13 @@ def test_copies_of_one_person_are_imputed_independently_at_the_known_rates(spark
     enclosed = people(720, "Passengers", "1") + people(80, "Passengers", "2")
     exposed = people(80, "Bicyclists", "6") + people(120, "Bicyclists", "7")
     data_dir = make_data_dir(tmp_path, person=enclosed + exposed + people(5000, "Drivers", "9"))
-    drivers = preprocessing.clean_persons(spark, data_dir).where("helmet_belt_worn = 9")
-    drawn = Counter(map(tuple, drivers.select(*persons.FLAGS).collect()))
+    cleaned = preprocessing.clean_persons(spark, data_dir, invert_protection=invert)
+    unknown = cleaned.where("helmet_belt_worn = 9")
+    drawn = Counter(map(tuple, unknown.select(*persons.FLAGS).collect()))
 
     assert within_chance(drawn[1, 0] + drawn[1, 1], 5000, 0.8)
-    assert within_chance(drawn[1, 1], drawn[1, 0] + drawn[1, 1], 0.1)
-    assert within_chance(drawn[0, 1], drawn[0, 0] + drawn[0, 1], 0.6)
+    assert within_chance(drawn[1, 1], drawn[1, 0] + drawn[1, 1], in_cabin)
+    assert within_chance(drawn[0, 1], drawn[0, 0] + drawn[0, 1], outside)
 
 
 def test_flags_stay_unknown_when_nobody_is_known(spark, tmp_path):

@@ -3,8 +3,9 @@ import math
 import numpy as np
 import pytest
 
-from roadtoll.operators import student_t, trends
-from roadtoll.operators.regression import coefficient_table, diagnose, fit_least_squares
+from roadtoll.operators import distributions, trends
+from roadtoll.operators.diagnostics import diagnose
+from roadtoll.operators.regression import coefficient_table, fit_least_squares
 from roadtoll.operators.small_tables import literal_table
 
 
@@ -24,13 +25,30 @@ def test_t_probability_matches_the_integrated_density(t, freedom):
     scale = math.exp(math.lgamma((freedom + 1) / 2) - math.lgamma(freedom / 2))
     density = (1 + (t * nodes) ** 2 / freedom) ** (-(freedom + 1) / 2)
     inside = t * (weights @ density) * scale / math.sqrt(freedom * math.pi)
-    assert student_t.two_sided_probability(-t, freedom) == pytest.approx(1 - inside, abs=2e-10)
+    assert distributions.t_probability(-t, freedom) == pytest.approx(1 - inside, abs=2e-10)
 
 
 def test_critical_values_match_the_tables():
     tabled = {1: 12.7062047, 2: 4.3026527, 10: 2.2281389, 120: 1.9799304, 10**12: 1.9599640}
     for freedom, value in tabled.items():
-        assert student_t.critical_value(0.95, freedom) == pytest.approx(value, abs=1e-7)
+        assert distributions.t_critical_value(0.95, freedom) == pytest.approx(value, abs=1e-7)
+
+
+def test_f_probabilities_match_the_tables():
+    five_percent_points = {(1, 10): 4.9646, (2, 30): 3.3158, (3, 20): 3.0984, (6, 120): 2.1750}
+    for freedoms, f in five_percent_points.items():
+        assert distributions.f_probability(f, *freedoms) == pytest.approx(0.05, abs=1e-5)
+
+
+def test_omnibus_statistic_matches_the_published_example_and_its_distribution():
+    assert distributions.omnibus_normality(62, 1.0235, 4.5774) == pytest.approx(14.75, abs=0.01)
+    assert distributions.omnibus_normality(7, 0.0, 3.0) is None
+    samples = np.random.default_rng(1).normal(size=(4000, 100))
+    scores = (samples - samples.mean(axis=1, keepdims=True)) / samples.std(axis=1, keepdims=True)
+    statistics = [
+        distributions.omnibus_normality(100, np.mean(z**3), np.mean(z**4)) for z in scores
+    ]
+    assert np.mean(statistics) == pytest.approx(2, abs=0.1)
 
 
 def test_fit_and_diagnostics_agree_with_numpy(spark, as_if_large):
@@ -52,6 +70,7 @@ def test_fit_and_diagnostics_agree_with_numpy(spark, as_if_large):
     residuals = y - design @ coefficients
     summary = diagnose(table, fit(table), ["id"]).first()
     assert summary.durbin_watson == pytest.approx((np.diff(residuals) ** 2).sum() / squares)
+    assert summary.condition_number == pytest.approx(np.linalg.cond(design), rel=1e-3)
     assert summary.residual_skew == pytest.approx((residuals**3).mean() / residuals.std() ** 3)
 
 
@@ -69,7 +88,7 @@ def test_an_undetermined_fit_is_null(spark, rows):
     table = table_of(spark, rows)
     for term in coefficient_table(spark, fit(table)).collect():
         assert term[1:] == (len(rows), *[None] * 7)
-    assert diagnose(table, fit(table), ["id"]).first() == (len(rows), *[None] * 10)
+    assert diagnose(table, fit(table), ["id"]).first() == (len(rows), *[None] * 15)
 
 
 @pytest.mark.parametrize("slope", [0.3, 0.0])
