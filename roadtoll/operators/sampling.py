@@ -38,12 +38,13 @@ _RANGE = "_range"
 _ROWS = "_rows"
 _BEFORE = "_before"
 _CLASS_SIZE = "_class_size"
+_STARTS = "_starts"
 _PART = "_part"
 
 
 def shuffle(df: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``position``, which numbers the rows from 0 in a random order."""
-    rows = _with_tickets(df, F.lit(0), key, seed, "shuffle")
+    rows = _with_tickets(df, None, key, ticket(key, seed, "shuffle"))
     offsets = _histogram(rows).select(_RANGE, _BEFORE)
     in_range = F.row_number().over(Window.partitionBy(_RANGE).orderBy(_ORDER))
     position = F.col(_BEFORE) + in_range - 1
@@ -58,7 +59,7 @@ def mark_sample(
         wanted = whole_quotient(F.col(_CLASS_SIZE) * size.numerator, size.denominator)
     else:
         wanted = F.lit(size)
-    dealt = _deal(_with_tickets(df, F.lit(0), key, seed, "sample"), lambda _: [wanted])
+    dealt = _deal(df, None, key, ticket(key, seed, "sample"), lambda _: [wanted])
     return _first_part_as_sample(dealt)
 
 
@@ -70,8 +71,7 @@ def undersample(
     def cuts(sizes: DataFrame) -> list[Column]:
         return [sizes.where(F.col(_CLASS) == 1).agg(sum_or_zero(_CLASS_SIZE)).scalar()]
 
-    rows = _with_tickets(df, F.col(label), key, seed, "undersample")
-    return _first_part_as_sample(_deal(rows, cuts))
+    return _first_part_as_sample(_deal(df, label, key, ticket(key, seed, "undersample"), cuts))
 
 
 def balance_classes(
@@ -82,8 +82,7 @@ def balance_classes(
     def cuts(sizes: DataFrame) -> list[Column]:
         return [sizes.agg(F.min(_CLASS_SIZE)).scalar()]
 
-    rows = _with_tickets(df, F.col(label), key, seed, "balance")
-    return _first_part_as_sample(_deal(rows, cuts))
+    return _first_part_as_sample(_deal(df, label, key, ticket(key, seed, "balance"), cuts))
 
 
 def assign_folds(
@@ -93,8 +92,8 @@ def assign_folds(
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
     cuts = [whole_quotient(F.col(_CLASS_SIZE) * fold, folds) for fold in range(1, folds)]
-    rows = _with_tickets(df, F.col(label), key, seed, "folds")
-    return _deal(rows, lambda _: cuts).withColumnRenamed(_PART, "fold")
+    dealt = _deal(df, label, key, ticket(key, seed, "folds"), lambda _: cuts)
+    return dealt.withColumnRenamed(_PART, "fold")
 
 
 def assign_splits(
@@ -120,7 +119,7 @@ def assign_splits(
             ends.append(F.col(_CLASS_SIZE) - look_up(F.col(_CLASS), left))
         return ends
 
-    dealt = _deal(_with_tickets(df, F.col(label), key, seed, "split"), cuts)
+    dealt = _deal(df, label, key, ticket(key, seed, "split"), cuts)
     names = dict(enumerate([*hold_outs, "train"]))
     return dealt.withColumn("split", look_up(F.col(_PART), names)).drop(_PART)
 
@@ -135,15 +134,13 @@ def apportion(total: int, sizes: Mapping) -> dict:
     return quotas
 
 
-def _with_tickets(
-    df: DataFrame, row_class: Column, key: Sequence[str], seed: int, purpose: str
-) -> DataFrame:
-    drawn = ticket(key, seed, purpose)
+def _with_tickets(df: DataFrame, label: str | None, key: Sequence[str], drawn: Column) -> DataFrame:
+    """Without a label, all rows form one class."""
     ranges = max(MIN_RANGES, RANGES_PER_TASK * shuffle_partitions(df.sparkSession))
     range_bits = (ranges - 1).bit_length()
     return df.withColumns(
         {
-            _CLASS: row_class,
+            _CLASS: F.lit(0) if label is None else F.col(label),
             _ORDER: F.struct(drawn.alias("_ticket"), *key),
             _RANGE: F.shiftright(drawn, 64 - range_bits),
         }
@@ -166,42 +163,50 @@ def _histogram(rows: DataFrame) -> DataFrame:
     )
 
 
-def _deal(rows: DataFrame, cuts: Callable[[DataFrame], list[Column]]) -> DataFrame:
-    """Cut each class, in ticket order, into consecutive parts numbered from 0.
+def _deal(
+    df: DataFrame,
+    label: str | None,
+    key: Sequence[str],
+    drawn: Column,
+    cuts: Callable[[DataFrame], list[Column]],
+) -> DataFrame:
+    """Cut each class, in the order of the ``drawn`` tickets, into parts numbered from 0.
 
     Given the class sizes, ``cuts`` returns how many rows of a class come before each cut. Rows
-    without a class get no part.
+    with a null label get no part.
     """
+    rows = _with_tickets(df, label, key, drawn)
     histogram = pin(_histogram(rows))
-    cut_ranks = cuts(histogram.where(F.col(_BEFORE) == 0).select(_CLASS, _CLASS_SIZE))
-    cut_ranges = (
-        histogram.withColumn("_ranks", F.array(*cut_ranks))
+    ranks = cuts(histogram.where(F.col(_BEFORE) == 0).select(_CLASS, _CLASS_SIZE))
+    starts = _tickets_at(rows, histogram, ranks)
+    if label is None:
+        rows = rows.withColumn(_STARTS, pin(starts.select(_STARTS)).scalar())
+    else:
+        rows = join_lookup(rows, starts, [_CLASS])
+
+    passed = add_up(flag(F.col(_ORDER) >= F.get(_STARTS, cut)) for cut in range(len(ranks)))
+    return rows.withColumn(_PART, F.when(F.isnotnull(_CLASS), passed)).drop(
+        _CLASS, _ORDER, _RANGE, _STARTS
+    )
+
+
+def _tickets_at(rows: DataFrame, histogram: DataFrame, ranks: Sequence[Column]) -> DataFrame:
+    """Per class, the ticket and key at each rank, null for a rank beyond the last row."""
+    ranges = (
+        histogram.withColumn("_ranks", F.array(*ranks))
         .select("*", F.posexplode("_ranks").alias("_cut", "_rank"))
         .withColumn("_place", F.col("_rank") - F.col(_BEFORE) + 1)
         .where(F.col("_place").between(1, F.col(_ROWS)))
         .select(_CLASS, _RANGE, "_cut", "_place")
     )
-
-    starts = [f"_start_{cut}" for cut in range(len(cut_ranks))]
     in_range = F.row_number().over(Window.partitionBy(_CLASS, "_cut").orderBy(_ORDER))
-    first_rows = (
-        join_lookup(rows.select(_CLASS, _RANGE, _ORDER), cut_ranges, [_CLASS, _RANGE], "inner")
+    per_rank = (F.max(F.when(F.col("_cut") == cut, F.col(_ORDER))) for cut in range(len(ranks)))
+    return (
+        join_lookup(rows.select(_CLASS, _RANGE, _ORDER), ranges, [_CLASS, _RANGE], "inner")
         .withColumn("_found", in_range == F.col("_place"))
         .where("_found")
         .groupBy(_CLASS)
-        .agg(
-            *(
-                F.max(F.when(F.col("_cut") == cut, F.col(_ORDER))).alias(start)
-                for cut, start in enumerate(starts)
-            )
-        )
-    )
-
-    cuts_passed = add_up(flag(F.col(_ORDER) >= F.col(start)) for start in starts)
-    return (
-        join_lookup(rows, first_rows, [_CLASS])
-        .withColumn(_PART, F.when(F.col(_CLASS).isNotNull(), cuts_passed))
-        .drop(_CLASS, _ORDER, _RANGE, *starts)
+        .agg(F.array(*per_rank).alias(_STARTS))
     )
 
 

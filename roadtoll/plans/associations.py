@@ -152,11 +152,13 @@ def knn_person_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_crash_associations(sample: DataFrame, folder: str) -> DataFrame:
+    """``accident_associations`` for a sample that is already balanced."""
     path = f"{folder}/accident_associations"
     return _publish_matrices(sample, CRASH_PREDICTORS, CRASH_OUTCOMES, path)
 
 
 def publish_person_associations(cleaned_persons: DataFrame, folder: str) -> DataFrame:
+    """``person_associations`` for people who are already cleaned."""
     sample, path = balanced_people(cleaned_persons), f"{folder}/person_associations"
     return _publish_matrices(sample, PERSON_PREDICTORS, PERSON_OUTCOMES, path)
 
@@ -207,7 +209,9 @@ def _publish_matrices(
             "predictor",
             "outcome",
             F.lit(sample.count()).cast("bigint").alias("sample_rows"),
-            *(F.col("n").alias("used_rows"), "mi", "nmi"),
+            F.col("n").alias("used_rows"),
+            "mi",
+            "nmi",
         )
     )
 

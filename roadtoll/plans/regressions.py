@@ -71,7 +71,9 @@ def compare_models(sample: DataFrame) -> DataFrame:
         "model",
         "term",
         F.lit(sample.count()).cast("bigint").alias("sample_rows"),
-        *(F.col("n").alias("used_rows"), "coefficient", "std_error"),
+        F.col("n").alias("used_rows"),
+        "coefficient",
+        "std_error",
         "t_value",
         "p_value",
         "r_squared",

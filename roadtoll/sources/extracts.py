@@ -58,7 +58,7 @@ def check_files(lines: DataFrame) -> DataFrame:
         .otherwise("bad")
     )
 
-    def lines_judged(outcome: str) -> Column:
+    def count_lines(outcome: str) -> Column:
         return F.count_if(F.col("verdict") == outcome)
 
     return (
@@ -66,10 +66,10 @@ def check_files(lines: DataFrame) -> DataFrame:
         .withColumn("verdict", verdict)
         .groupBy("file_name", "dataset")
         .agg(
-            ((lines_judged("header") > 0) & (lines_judged("wrong header") == 0)).alias("header_ok"),
-            lines_judged("blank").alias("blank_lines"),
-            lines_judged("good").alias("good_lines"),
-            lines_judged("bad").alias("bad_lines"),
+            ((count_lines("header") > 0) & (count_lines("wrong header") == 0)).alias("header_ok"),
+            count_lines("blank").alias("blank_lines"),
+            count_lines("good").alias("good_lines"),
+            count_lines("bad").alias("bad_lines"),
             F.min(F.when(F.col("verdict") == "bad", F.col("line_no"))).alias("first_bad_line"),
         )
     )

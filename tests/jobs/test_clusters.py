@@ -11,6 +11,7 @@ from roadtoll.plans.shared_sql import SEVERITY_INDEX
 from roadtoll.plans.time_clusters_sql import DEATH_GRID
 from roadtoll.records import persons
 from roadtoll.records.features import HAZARD_ATTRIBUTES
+from roadtoll.sources.exports import PROFILE_KEYS
 from roadtoll.sources.tables import load_tables
 from tests.support import assert_converged, assert_same_rows, connect, csv_rows
 
@@ -65,6 +66,25 @@ def test_time_clusters(spark, small_dir, tmp_path, job, measure, k):
         assert members == {0: {0, 6}, 1: {1, 4}, 2: {2, 5, 7}, 3: {3}, 8: {8}}
 
 
+@pytest.mark.parametrize(
+    ("profiles", "clusters"),
+    [
+        (time_clusters.time_cluster_profiles, time_clusters.weighted_time_clusters),
+        (hazards.hazard_cluster_profiles, hazards.hazard_clusters),
+    ],
+)
+def test_profile_tables_equal_the_exported_profiles(spark, tiny_dir, tmp_path, profiles, clusters):
+    clusters(spark, tiny_dir, str(tmp_path))
+    exported = [
+        (int(path.parent.name.removeprefix("cluster=")), measure, *statistics.values())
+        for path in tmp_path.glob("*/profiles/*/*.json")
+        for measure, statistics in json.loads(path.read_text()).items()
+    ]
+    table = profiles(spark, tiny_dir).select("cluster", "column_name", *PROFILE_KEYS.values())
+    assert exported
+    assert_same_rows(table.collect(), exported)
+
+
 def test_time_cluster_elbow(spark, small_dir):
     grid = connect(small_dir).sql(DEATH_GRID).df()
     curves = time_clusters.time_cluster_elbow(spark, small_dir).toPandas().sort_values("k")

@@ -33,6 +33,7 @@ def shuffles(plan: str) -> int:
         features.minmax_scale,
         features.factorize_categories,
         features.inverse_frequency_weights,
+        samples.sample_exact,
         samples.undersample_negatives,
         samples.stratified_split,
         samples.stratified_folds,

@@ -55,19 +55,48 @@ def test_accident_associations(spark, small_dir, balanced, tmp_path):
         assert float(saved[score.predictor][score.outcome]) == score.nmi
 
 
-def test_person_associations_count_copies_as_people(spark, tmp_path):
+@pytest.fixture
+def men_die_dir(tmp_path):
+    """Copies of three people, among whom sex alone decides who died."""
     common = {"accident_no": "C1", "person_id": "1", "age_group": "70+", "road_user_type": 3}
     dead, alive = {**common, "sex": "M", "inj_level": 1}, {**common, "sex": "F", "inj_level": 4}
     people = [dead] * 30 + [{**dead, "sex": "NK"}] * 10 + [alive] * 500
-    data_dir = make_data_dir(tmp_path / "data", person=people)
+    return make_data_dir(tmp_path / "data", person=people)
 
-    scores = associations.person_associations(spark, data_dir, str(tmp_path)).collect()
+
+def test_person_associations_count_copies_as_people(spark, men_die_dir, tmp_path):
+    scores = associations.person_associations(spark, men_die_dir, str(tmp_path)).collect()
     assert len(scores) == 10 and len(csv_rows(tmp_path / "person_associations/mi")) == 5
     for score in scores:
         assert (score.sample_rows, score.used_rows) == (80, 70)
         assert score.nmi == pytest.approx(1 if score.predictor == "sex" else 0)
 
 
+def test_knn_person_associations(spark, men_die_dir):
+    is_male = np.repeat([1, 0], [30, 40])
+    noisy = is_male + 1e-6 * np.random.default_rng(1).normal(size=70)
+    expected = brute_force_neighbour_information(noisy, is_male)
+    _, entropy = brute_force_information(list(zip(is_male, is_male)))
+    scores = associations.knn_person_associations(spark, men_die_dir).collect()
+    assert len(scores) == 10
+    for score in scores:
+        mi = expected if score.predictor == "sex" else 0
+        assert score[2:] == pytest.approx((70, mi, mi / entropy, mi / entropy * np.log(2)))
+
+
+def test_knn_accident_associations(spark, small_dir, balanced):
+    generator, complete = np.random.default_rng(1), balanced.dropna().sort_values("accident_no")
+    scores = associations.knn_accident_associations(spark, small_dir).collect()
+    assert len(scores) == 15
+    for score in scores:
+        has_classmate = complete.duplicated(score.outcome, keep=False).to_numpy()
+        codes, labels = (complete[name].factorize()[0][has_classmate] for name in score[:2])
+        noisy = (codes + 1e-6 * generator.normal(size=len(codes)) for _ in range(15))
+        expected = np.mean([brute_force_neighbour_information(x, labels) for x in noisy])
+        assert score.used_rows == len(codes)
+        assert score.mi == pytest.approx(expected, abs=0.6 / np.sqrt(len(codes)))
+
+
 def test_knn_mutual_information(spark, tiny_dir):
     pairs = connect(tiny_dir).sql("FROM vehicle JOIN accident USING (accident_no)").df()
     generator = np.random.default_rng(1)
