@@ -65,7 +65,11 @@ ACCIDENT_CATEGORIES = (
 
 
 def mutual_information_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate circumstances to outcomes over all crashes, with nothing sampled or imputed."""
+    """Relate circumstances to outcomes over all crashes, with nothing sampled or imputed.
+
+    Every distinct value is a category. ``mi`` is in nats, and ``nmi`` scales it to between 0 for
+    independent and 1 for interchangeable variables.
+    """
     variables = recorded_crashes(*load_tables(spark, data_dir, "accident", "person"))
     return _information_matrix(variables, CRASH_PREDICTORS, CRASH_OUTCOMES)
 
@@ -114,7 +118,10 @@ def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cramers_v_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the bias-corrected Cramér's V of every pair of categorical accident attributes."""
+    """Give the bias-corrected Cramér's V of every pair of categorical accident attributes.
+
+    Pairs near 1 say the same thing twice, so a model needs only one of the two.
+    """
     pairs = list(combinations(ACCIDENT_CATEGORIES, 2))
     tests = chi_square(count_pairs(load_table(spark, data_dir, "accident"), pairs))
     return tests.withColumnsRenamed({"x_name": "column_a", "y_name": "column_b"}).drop(

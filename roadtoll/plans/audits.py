@@ -13,7 +13,10 @@ from roadtoll.sources.tables import load_table, load_tables
 
 
 def complete_case_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which columns cost the complete-case tables their rows, together and singly."""
+    """Show which columns cost the complete-case tables their rows, together and singly.
+
+    ``only_null_rows`` is how many rows ignoring that one column would win back.
+    """
     accident, person, vehicle, holiday = load_tables(
         spark, data_dir, "accident", "person", "vehicle", "holiday"
     )
@@ -44,6 +47,9 @@ def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the crashes whose records would be dropped or repeated by a join.
 
+    A crash is listed if it lacks its accident row or people, states another number of people than
+    it has, repeats a person or vehicle id, or has people in a vehicle that is not recorded.
+
     The tables are stacked and aggregated instead of joined, so a crash with very many records is
     summed up before it is shuffled.
     """

@@ -13,7 +13,10 @@ from roadtoll.sources.tables import load_table, load_tables
 
 
 def accident_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each crash's daylight flag, lethality, share of people killed and severity index."""
+    """Derive each crash's daylight flag, lethality, share of people killed and severity index.
+
+    The index counts a death as 3, a serious injury as 2 and a light injury as 1.
+    """
     return load_table(spark, data_dir, "accident").select(
         "accident_no",
         crash.daylight().alias("daylight"),
@@ -24,20 +27,30 @@ def accident_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each crash's month, hour, type, road geometry and weekday as numbers."""
+    """Encode each crash's month, hour, type, road geometry and weekday as numbers.
+
+    The hour also gets a sine and a cosine, so that 23:00 lies beside midnight.
+    """
     accident = load_table(spark, data_dir, "accident")
     return features.encode(accident).drop(*set(accident.columns) - {"accident_no"})
 
 
 def accident_person_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe who was in each crash, as recorded: shares unprotected, by age band and by sex."""
+    """Describe who was in each crash, as recorded: shares unprotected, by age band and by sex.
+
+    The unprotected share is among people whose protection is known. The others are among everyone,
+    so they can add up to less than 1.
+    """
     accident, person = load_tables(spark, data_dir, "accident", "person")
     shares = persons.shares_per_accident(person, crash.recorded_unprotected())
     return accident.select("accident_no").join(shares, "accident_no", "left").fillna(0, ["persons"])
 
 
 def inverse_frequency_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight each crash by how rare its weekday and hour are, so quiet and busy times compare."""
+    """Weight each crash by how rare its weekday and hour are, so quiet and busy times compare.
+
+    The weights of one weekday add up to 10,000, and so do those of one hour.
+    """
     timed = load_table(spark, data_dir, "accident").withColumns(
         {"hour": crash.crash_hour(), "day_of_week": crash.weekday_number()}
     )
@@ -49,7 +62,10 @@ def inverse_frequency_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale every numeric column of the vehicle table to the range 0 to 1."""
+    """Scale every numeric column of the vehicle table to the range 0 to 1.
+
+    This gives the columns equal weight in a distance. A constant column becomes 0.
+    """
     vehicle = load_table(spark, data_dir, "vehicle")
     columns = numeric_columns(vehicle)
     return scale_to_range(
@@ -58,7 +74,10 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factorize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number vehicle makes, models and body styles from 0 in order of first appearance."""
+    """Number vehicle makes, models and body styles from 0 in order of first appearance.
+
+    Rows count as ordered by crash and vehicle. Null gets -1.
+    """
     outputs = {
         "vehicle_make": "make_code",
         "vehicle_model": "model_code",

@@ -33,7 +33,11 @@ _PERSON_KEY = ("accident_no", "person_id")
 
 
 def hazard_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the drivers, riders and passengers in fatal crashes, with protection as recorded."""
+    """List the drivers, riders and passengers in fatal crashes, with protection as recorded.
+
+    People of unknown sex or age and crashes without a real speed limit are left out. ``max_age`` is
+    the top of the person's age band.
+    """
     accident, person = load_tables(spark, data_dir, "accident", "person")
     recorded = person.withColumn("unprotected", crash.three_state(crash.recorded_unprotected()))
     return motorists_in_fatal_crashes(accident, recorded)
@@ -44,6 +48,8 @@ def hazard_clusters(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Few people are unprotected, so both classes are cut to the same size first. The people left
     out have no cluster.
+
+    Writes the clusters' rows and profiles, and the elbow curve, under ``hazard_clusters``.
     """
     population = _imputed_population(spark, data_dir)
     return publish_hazard_clusters(population, output_folder(spark, output_dir))
@@ -76,7 +82,10 @@ def hazard_age_clusters(
 def crash_type_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Cluster fatal crashes by speed zone, crash type and severity index, and export each."""
+    """Cluster fatal crashes by speed zone, crash type and severity index, and export each.
+
+    Writes the clusters' rows and profiles under ``crash_type_clusters``.
+    """
     accident = load_table(spark, data_dir, "accident")
     return publish_crash_type_clusters(accident, output_folder(spark, output_dir))
 
@@ -84,7 +93,11 @@ def crash_type_clusters(
 def assign_clusters(
     spark: SparkSession, data_dir: str, centres: Sequence[Sequence[float]] = STANDARD_CENTRES
 ) -> DataFrame:
-    """Label everyone of known protection, in any crash, with the nearest of the given centres."""
+    """Label everyone of known protection, in any crash, with the nearest of the given centres.
+
+    This carries clusters found in fatal crashes over to all crashes. A centre is a speed zone
+    scaled to between 0 and 1, and a protection flag.
+    """
     accident, person = load_tables(spark, data_dir, "accident", "person")
     people = person.select(*_PERSON_KEY, crash.recorded_unprotected().alias("unprotected"))
     speed_zones = accident.where(crash.has_speed_limit()).select("accident_no", "speed_zone")

@@ -9,12 +9,19 @@ from roadtoll.workspace import output_folder
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each delivered file's header and its blank, good and bad lines, before loading it."""
+    """Report each delivered file's header and its blank, good and bad lines, before loading it.
+
+    A good line has exactly its table's number of well-formed fields. Values are not checked.
+    """
     return extracts.check_files(load_delivered_lines(spark, data_dir))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which type each delivered column would get, and how many values call for it."""
+    """Show which type each delivered column would get, and how many values call for it.
+
+    A single ``1996.0`` or ``#VALUE!`` widens a whole column, which is why loading goes by the
+    declared schema instead.
+    """
     return extracts.infer_column_types(load_delivered_lines(spark, data_dir))
 
 

@@ -26,7 +26,10 @@ CLEANING_TASKS = {
 
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the holiday sheet into one row per city and day off, skipping unreadable dates."""
+    """Turn the holiday sheet into one row per city and day off, skipping unreadable dates.
+
+    A national holiday counts for every city. Dates are read as ``d/M/yyyy``.
+    """
     return holidays.calendar(load_table(spark, data_dir, "holiday"))
 
 
@@ -97,7 +100,11 @@ def preprocess_all(
 
 
 def classify_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each person a vehicle type, and enclosure and protection as 0, 1 or 2 for unknown."""
+    """Give each person a vehicle type, and enclosure and protection as 0, 1 or 2 for unknown.
+
+    The vehicle's type decides enclosure, and failing that the kind of road user. Nothing is
+    imputed.
+    """
     classified = persons.classify(*load_tables(spark, data_dir, "person", "vehicle"))
     return classified.select(
         "accident_no", "person_id", "vehicle_id", "vehicle_type", *persons.FLAGS

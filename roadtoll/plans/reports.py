@@ -61,7 +61,10 @@ def death_rates_by_protection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worst_locations(spark: SparkSession, data_dir: str, places: int = 100) -> DataFrame:
-    """Rank the places where crashes did the most harm, by their summed severity index."""
+    """Rank the places where crashes did the most harm, by their summed severity index.
+
+    Crashes whose place was not coded are left out. Ties go to the lower ``node_id``.
+    """
     harm = (
         load_table(spark, data_dir, "accident")
         .where(F.col("node_id") != codes.UNCODED_NODE)

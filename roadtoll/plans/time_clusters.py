@@ -29,7 +29,11 @@ CLUSTER_MERGES = {0: 0, 1: 1, 2: 2, 3: 3, 4: 1, 5: 2, 6: 0, 7: 2, 8: 8}
 
 
 def death_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which hours of the week are deadliest, raw and allowing for crash frequency."""
+    """Show which hours of the week are deadliest, raw and allowing for crash frequency.
+
+    ``weighted_deaths`` divides an hour's deaths by the crashes on its weekday and at its time of
+    day, so that busy hours do not lead merely by being busy.
+    """
     return grid_of(load_table(spark, data_dir, "accident"))
 
 
@@ -46,14 +50,20 @@ def time_cluster_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_time_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Group the hours of the week into nine clusters by weighted deaths, and export each."""
+    """Group the hours of the week into nine clusters by weighted deaths, and export each.
+
+    Writes the clusters' rows and profiles, and the elbow curve, under ``weighted_time_clusters``.
+    """
     return publish_weighted(death_grid(spark, data_dir), output_folder(spark, output_dir))
 
 
 def unweighted_time_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Group the hours of the week into three clusters by raw deaths, and export each."""
+    """Group the hours of the week into three clusters by raw deaths, and export each.
+
+    Writes the clusters' rows and profiles, and the elbow curve, under ``unweighted_time_clusters``.
+    """
     return publish_unweighted(death_grid(spark, data_dir), output_folder(spark, output_dir))
 
 
@@ -63,7 +73,11 @@ def merged_time_clusters(
     output_dir: str | None = None,
     merges: Mapping[int, int] = CLUSTER_MERGES,
 ) -> DataFrame:
-    """Find and export nine clusters by weighted deaths, then fold them into fewer groups."""
+    """Find and export nine clusters by weighted deaths, then fold them into fewer groups.
+
+    ``merges`` is an analyst's choice, made after looking at the clusters. Writes the clusters' rows
+    and profiles, and the elbow curve, under ``merged_time_clusters``.
+    """
     return publish_merged(death_grid(spark, data_dir), output_folder(spark, output_dir), merges)
 
 
