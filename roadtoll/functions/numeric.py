@@ -14,11 +14,14 @@ NOISE_FLOOR = 1e-12
 # Digamma is shifted up by this much, to where its asymptotic series is accurate.
 _DIGAMMA_SHIFT = 8
 
+# Up to this many terms are added from left to right, which rounds as NumPy does.
+_LONGEST_CHAIN = 7
+
 
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of the terms within a row, null if any of them is."""
     terms = list(terms)
-    if len(terms) <= 2:
+    if len(terms) <= _LONGEST_CHAIN:
         return reduce(operator.add, terms)
     # Halving keeps the expression shallow however many terms there are.
     middle = len(terms) // 2

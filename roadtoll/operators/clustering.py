@@ -161,6 +161,8 @@ def _converge(
 ) -> tuple[float, list[list[float]]]:
     """Lloyd's iterations, until no centre moves."""
     for _ in range(MAX_ITERATIONS):
+        # Sorted as they will be in the result, the centres break ties as ``assign_nearest`` does.
+        centres = centres[np.lexsort(centres.T[::-1])]
         distances = _squared_distances(points, centres)
         members = np.eye(len(centres))[distances.argmin(axis=1)].T * weights
         sizes = members.sum(axis=1)

@@ -54,8 +54,7 @@ class KeyedTable:
     """A table with one current row per key, in which a later batch replaces an earlier one.
 
     A batch writes only the rows that it changes, and reading lays those over the last snapshot.
-    Every ``snapshot_every`` batches a new snapshot is written, after which nothing reads the older
-    folders.
+    A new snapshot every ``snapshot_every`` batches keeps that cheap.
     """
 
     def __init__(
@@ -92,5 +91,8 @@ class KeyedTable:
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the batches of changes since."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, [batch for batch in self._changes.batches(before) if [batch] > snapshot]
+        snapshots = self._snapshots.batches(before)
+        if not snapshots:
+            return [], []
+        newest = snapshots[-1]
+        return [newest], [batch for batch in self._changes.batches(before) if batch > newest]

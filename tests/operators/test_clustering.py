@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from roadtoll.operators import clustering
 from roadtoll.operators.clustering import MAX_LOCAL_POINTS, assign_nearest, elbow_table, fit_kmeans
 from roadtoll.operators.small_tables import literal_table
 from tests.support import assert_converged
@@ -39,6 +40,14 @@ def test_equal_points_count_each_time_and_limit_the_clusters(spark):
     assert fits[2] == fits[5] and len(fits[5].centres) == 2 and fits[5].inertia == 0
 
 
+def test_labels_are_converged_even_on_a_grid_full_of_ties(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "RESTARTS", 1)
+    points = np.array([(x, y) for x in range(7) for y in range(2)], dtype=float)
+    table = table_of(spark, points.tolist())
+    for k, fit in fit_kmeans(table, AXES, range(2, 13), seed=1).items():
+        assert_converged(points, assign_nearest(table, AXES, fit.centres).toPandas().cluster, k)
+
+
 def test_no_points(spark):
     table = table_of(spark, [(None, None)])
     fits = fit_kmeans(table, AXES, [1, 2], seed=1)
