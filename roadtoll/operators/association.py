@@ -56,13 +56,12 @@ def count_pairs(
     types = dict(df.dtypes)
     names = list(dict.fromkeys(name for pair in pairs for name in pair))
     common = "double" if {types[name] for name in names} <= _EXACT_AS_DOUBLE else "string"
-    values = {name: F.col(name).cast(common) for name in names}
-    as_x = {name: values[name].alias("x") for name in {x for x, _ in pairs}}
-    as_y = {name: values[name].alias("y") for name in {y for _, y in pairs}}
-    cells_of_row = F.array(*(F.struct(as_x[x], as_y[y]) for x, y in pairs))
+    # Casting first converts a column once, however many pairs it is in.
+    values = df.select(*by, *(F.col(name).cast(common) for name in names))
+    cells_of_row = F.array(*(F.array(x, y) for x, y in pairs))
     cells = (
-        df.select(*by, F.posexplode(cells_of_row).alias("table", "cell"))
-        .select(*by, "table", "cell.x", "cell.y")
+        values.select(*by, F.posexplode(cells_of_row).alias("table", "cell"))
+        .select(*by, "table", F.get("cell", 0).alias("x"), F.get("cell", 1).alias("y"))
         .where(F.isnotnull("x") & F.isnotnull("y"))
         .groupBy(*by, "table", "x", "y")
         .agg(F.count("*").alias("observed"))
@@ -117,8 +116,7 @@ def chi_square(contingency: Contingency) -> DataFrame:
     of Bergsma (2013).
     """
     cells = contingency.cells_with_totals()
-    for side in ("x", "y"):
-        other = "y" if side == "x" else "x"
+    for side, other in (("x", "y"), ("y", "x")):
         margins = contingency.cells.groupBy("table", side).agg(
             F.sum("observed").alias(f"{side}_total"), F.min(other).alias(f"first_{other}")
         )
@@ -128,6 +126,7 @@ def chi_square(contingency: Contingency) -> DataFrame:
     expected = x_total * y_total / n
     deviation = F.abs(F.col("observed") - expected)
     summary = cells.groupBy("table", "n").agg(
+        # Each row and column has one first cell, so counting those saves a distinct aggregation.
         F.count_if(F.col("y") == F.col("first_y")).alias("r"),
         F.count_if(F.col("x") == F.col("first_x")).alias("k"),
         F.sum(deviation * deviation / expected).alias("from_filled_cells"),
