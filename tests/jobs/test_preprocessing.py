@@ -1,4 +1,5 @@
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -65,6 +66,26 @@ def test_cleaning_vehicles_twice_changes_nothing_more(spark, awkward_dir):
     assert vehicles.clean(once).exceptAll(once).isEmpty()
 
 
+def test_holidays_are_those_of_the_chosen_city(spark, tmp_path):
+    crashes = [{"accident_no": "C1", "accident_date": date(2020, 3, 2)}]
+    sheet = [{"holiday_date": "2/3/2020", "perth": 1}]
+    data_dir = make_data_dir(tmp_path, accident=crashes, holiday=sheet)
+    assert preprocessing.clean_accidents(spark, data_dir).first().public_holiday == 0
+    assert preprocessing.clean_accidents(spark, data_dir, city="perth").first().public_holiday == 1
+
+
+def test_cleaning_gives_the_same_counts_from_csv_as_from_parquet(spark, tiny_dir, tmp_path):
+    for name in ("accident", "person", "vehicle", "holiday"):
+        connect(tiny_dir).execute(f"COPY {name} TO '{tmp_path / name}.csv'")
+    from_csv, from_parquet = (
+        preprocessing.preprocess_all(spark, folder).collect() for folder in (
+            str(tmp_path),
+            tiny_dir,
+        )
+    )
+    assert from_csv == from_parquet
+
+
 def test_published_tables_read_back_the_same_after_a_rerun(spark, awkward_dir, tiny_dir, tmp_path):
     preprocessing.preprocess_all(spark, tiny_dir, str(tmp_path))
     preprocessing.preprocess_all(spark, awkward_dir, str(tmp_path))

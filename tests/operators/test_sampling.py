@@ -63,6 +63,14 @@ def test_balancing_ignores_rows_without_a_class(spark):
     assert marked.where("NOT in_sample").count() == 796
 
 
+def test_balancing_takes_any_number_of_classes_but_splitting_does_not(spark):
+    rows = labelled(spark, {label: 2 + label % 3 for label in range(sampling.MAX_LABELS + 1)})
+    kept = tally(sampling.balance_classes(rows, "label", KEY).where("in_sample"), "label")
+    assert len(kept) == sampling.MAX_LABELS + 1 and set(kept.values()) == {2}
+    with pytest.raises(ValueError, match="classes of label"):
+        sampling.assign_splits(rows, "label", KEY)
+
+
 def test_folds_differ_by_one_row_at_most(spark):
     sizes = {0: 1003, 1: 41, 2: 3}
     counts = tally(sampling.assign_folds(labelled(spark, sizes), "label", KEY, 4), "label", "fold")
