@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.records.revisions import effective_revisions, open_accident_store
 from roadtoll.sources.tables import load_tables
-from roadtoll.workspace import output_folder
+from roadtoll.workspace import output_folder, pin
 
 
 def upsert_accident_revisions(
@@ -17,5 +17,7 @@ def upsert_accident_revisions(
     """
     accident, revisions = load_tables(spark, data_dir, "accident", "accident_revision")
     table = open_accident_store(accident, f"{output_folder(spark, output_dir)}/current_accidents")
-    table.upsert(effective_revisions(revisions, table.read()), table.last_batch() + 1)
+    changes = pin(effective_revisions(revisions, table.read()).drop("replaced"))
+    if not changes.isEmpty():
+        table.upsert(changes, table.last_batch() + 1)
     return table.read().drop("revised_at")
