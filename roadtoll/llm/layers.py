@@ -82,9 +82,8 @@ class Layer:
 
 def unwrap(layer: Layer, max_bytes: int) -> Iterator[Layer]:
     """The layers one decoding below this one. Decompression stops soon after ``max_bytes``."""
-    if "%" in layer.text:
-        yield from _unescaped_lines(layer, "url", PERCENT_ESCAPES, _from_percent)
-    yield from _unescaped_lines(layer, "unicode", UNICODE_ESCAPES, _from_unicode_escape)
+    yield from _unescaped(layer, "url", PERCENT_ESCAPES, _from_percent)
+    yield from _unescaped(layer, "unicode", UNICODE_ESCAPES, _from_unicode_escape)
     for run in BASE64_RUNS.finditer(layer.text):
         digits = run[0].translate(TO_STANDARD_BASE64)
         # Other letters may be stuck to the front, so any of four digits could be the first.
@@ -106,21 +105,19 @@ def _decompressed_streams(layer: Layer, max_bytes: int) -> Iterator[Layer]:
             yield layer.child(found.lastgroup, inflated, start, min(end, len(layer.text)))
 
 
-def _unescaped_lines(
+def _unescaped(
     layer: Layer, encoding: str, escapes: re.Pattern, decode: Callable[[str], str]
 ) -> Iterator[Layer]:
-    """Each line that has escapes, decoded in place, as a secret may be only partly escaped."""
-    text, line_end = layer.text, 0
-    while first := escapes.search(text, line_end):
-        position = text.rfind("\n", 0, first.start()) + 1
-        line_end = found if (found := text.find("\n", first.end())) >= 0 else len(text)
-        parts, pieces = [], [Piece(0, 0, position, position)]
-        for escape in escapes.finditer(text, first.start(), line_end):
-            parts += [text[position : escape.start()], decode(escape[0])]
-            start = pieces[-1].end + len(parts[-2])
-            pieces.append(Piece(start, start + len(parts[-1]), *escape.span()))
-            position = escape.end()
-        yield Layer("".join([*parts, text[position:line_end]]), (*layer.path, encoding), layer, pieces)
+    """The layer with its escapes, if any, decoded in place, as a secret may be partly escaped."""
+    parts, pieces, position = [], [Piece(0, 0, 0, 0)], 0
+    for escape in escapes.finditer(layer.text):
+        parts += [layer.text[position : escape.start()], decode(escape[0])]
+        start = pieces[-1].end + len(parts[-2])
+        pieces.append(Piece(start, start + len(parts[-1]), *escape.span()))
+        position = escape.end()
+    if parts:
+        text = "".join([*parts, layer.text[position:]])
+        yield Layer(text, (*layer.path, encoding), layer, pieces)
 
 
 def _from_percent(escapes: str) -> str:
