@@ -30,7 +30,9 @@ from roadtoll.llm.texts import Texts
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # How a byte-level tokenizer cuts text into the pieces that it encodes one by one.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PIECES = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 # Vocabulary files write these bytes as themselves, and the others as U+0100 and up.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -86,8 +88,8 @@ def read_vocabulary(path: str) -> dict:
     _check_supported(settings)
     others = [value for value in range(256) if value not in PRINTABLE_BYTES]
     to_bytes = {0x100 + number: value for number, value in enumerate(others)}
-    ids = settings["model"]["vocab"]
-    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"])
+    ids, merges = settings["model"]["vocab"], settings["model"]["merges"]
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in merges)
     tokens = {token_id: token.translate(to_bytes) for token, token_id in ids.items()}
     if not set(map(chr, range(256))) <= set(tokens.values()):
         raise ValueError("The vocabulary must have a token for every byte.")
@@ -156,7 +158,7 @@ class Codec:
         # The rank and the two parts of the merge that makes each token that BPE can produce.
         self.made_by = {token_id: (-1, -1, -1) for token_id in tokens if len(tokens[token_id]) == 1}
         for rank, (left, right, merged) in enumerate(merges):
-            if left in self.made_by and right in self.made_by and self.compatible(left, right, rank):
+            if self.made_by.keys() >= {left, right} and self.compatible(left, right, rank):
                 self.made_by[merged] = rank, left, right
         self.automaton = ahocorasick.Automaton()
         for token_id in self.made_by:

@@ -81,8 +81,8 @@ class ContextTree:
     def locate(self, stream: TokenStream, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each token, its symbol and the longest allowed context that precedes it.
 
-        A token that is itself a context is *frequent*, and its symbol is the number of that context.
-        Any other token is its own symbol.
+        A token that is itself a context is *frequent*, and its symbol is the number of that
+        context. Any other token is its own symbol.
         """
         at, keys = stream.one_token_contexts()
         found = find(self.keys, keys)

@@ -69,7 +69,8 @@ def find_contamination(
     """
     windows = stage(_item_windows(items, item_id_col, item_text_col, matching))
     distinct = windows.drop("item_id").dropDuplicates(["window"])
-    shingles = pin(distinct.select("window", "words", F.posexplode("shingles").alias("offset", "shingle")))
+    each_shingle = F.posexplode("shingles").alias("offset", "shingle")
+    shingles = pin(distinct.select("window", "words", each_shingle))
     widths = [width for (width,) in shingles.select(_shingle_width(matching)).distinct().collect()]
     frequencies = _corpus_frequencies(docs, text_col, widths, BloomFilter.of(shingles, "shingle"))
     prefixes = pin(_prefixes(shingles, frequencies, matching))
@@ -154,7 +155,8 @@ def _item_windows(items: DataFrame, id_col: str, text_col: str, matching: Matchi
             _stretches(hashes, bases + starts, sizes - widths + 1),
         ]
         windows = pa.StructArray.from_arrays(columns, ["words", "shingles"])
-        return {"windows": pa.ListArray.from_arrays(np.searchsorted(starts, words.offsets), windows)}
+        offsets = np.searchsorted(starts, words.offsets)
+        return {"windows": pa.ListArray.from_arrays(offsets, windows)}
 
     rows = items.select(F.col(id_col).alias("item_id"), F.col(text_col).alias("text"))
     return (
@@ -217,8 +219,9 @@ def _probes(texts: Texts, widths: Sequence[int], wanted: BloomFilter, window_wor
     text_starts = words.offsets[owners]
     firsts = np.maximum(at - window_words + 1, text_starts)
     sizes = np.minimum(at + window_words, words.offsets[owners + 1]) - firsts
+    contexts = _stretches(words.to_arrow(), firsts, sizes)
     probes = pa.StructArray.from_arrays(
-        [hashes, at - text_starts, firsts - text_starts, _stretches(words.to_arrow(), firsts, sizes)],
+        [hashes, at - text_starts, firsts - text_starts, contexts],
         ["shingle", "position", "first", "context"],
     )
     offsets = np.searchsorted(at, words.offsets)
@@ -236,7 +239,8 @@ def _verified_hits(probed: DataFrame, prefixes: DataFrame, matching: Matching) -
         there = F.slice("context", (start - F.col("first") + number).cast("int"), width)
         return there == F.slice("words", number, width)
 
-    contained = F.size(F.filter(F.sequence(F.lit(1), size - width + 1), in_place)) >= F.col("needed")
+    matches = F.filter(F.sequence(F.lit(1), size - width + 1), in_place)
+    contained = F.size(matches) >= F.col("needed")
     probes = probed.select("serial", "n_words", F.inline("probes"))
     return (
         join_lookup(probes, prefixes, ["shingle"], "inner")

@@ -20,7 +20,9 @@ from roadtoll.workspace import pin, stage
 PRIOR_STRENGTHS = (2.0, 1e6)
 
 # The host of a URL or of a bare name, without user, leading "www." and port.
-HOST_PATTERN = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#]*?)\.?(?::\d+)?\s*(?:[/?#]|$)"
+HOST_PATTERN = (
+    r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#]*?)\.?(?::\d+)?\s*(?:[/?#]|$)"
+)
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,9 @@ def apply_host_rules(
         | (F.col("n_dup_lines") > rules.max_duplicate_lines)
     )
     rows = docs.select(
-        F.struct(*keep).alias("row"), domain_of(host_col).alias("host"), F.col(text_col).alias("text")
+        F.struct(*keep).alias("row"),
+        domain_of(host_col).alias("host"),
+        F.col(text_col).alias("text"),
     )
     measured = stage(
         with_fields(rows, per_text(measure, "text", MEASURE_FIELDS))
@@ -79,7 +83,7 @@ def apply_host_rules(
 
 
 def host_verdicts(measured: DataFrame, max_failure_rate: float) -> DataFrame:
-    """Each host's ``documents``, ``failures``, shrunk ``host_failure_rate`` and ``host_rejected``."""
+    """Each host's counts, its shrunk ``host_failure_rate``, and ``host_rejected``."""
     hosts = pin(
         measured.where(F.isnotnull("host"))
         .groupBy("host")

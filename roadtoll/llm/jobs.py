@@ -72,7 +72,7 @@ def score_with_suffix_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets of each text: counts and a digest of those in plain sight, and all their spans."""
+    """The secrets of each text: counts and a digest of those in plain sight, and all spans."""
 
     def listed(secrets: Column) -> Column:
         spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

@@ -55,12 +55,12 @@ class Vote:
     weights: np.ndarray
 
     def decide(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The option with most wins, and the confidence of its closest contest, which breaks ties."""
-        margins = features @ self.weights.T
+        """The option with most wins, and the confidence of its closest contest, the tie-break."""
+        pairs = combinations(range(len(self.options)), 2)
         wins = np.zeros((len(features), len(self.options)))
         confidence = np.ones_like(wins)
-        for machine, pair in enumerate(combinations(range(len(self.options)), 2)):
-            for option, margin in zip(pair, (margins[:, machine], -margins[:, machine]), strict=True):
+        for (first, second), margins in zip(pairs, self.weights @ features.T, strict=True):
+            for option, margin in ((first, margins), (second, -margins)):
                 wins[:, option] += margin > 0
                 sure = sigmoid(CONFIDENCE_SLOPE * margin)
                 confidence[:, option] = np.minimum(confidence[:, option], sure)

@@ -12,7 +12,9 @@ WORD_CHARACTERS = byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]")
 SYMBOLS = byte_class(rb"[#*$%&|<>]")
 WITHIN_LINE = byte_class(rb"[^\n]")
 
-MEASURE_FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+MEASURE_FIELDS = (
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+)
 
 
 def measure(texts: Texts) -> dict[str, np.ndarray]:

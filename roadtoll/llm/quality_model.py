@@ -129,9 +129,8 @@ def fit_quality_model(
         .sort_by([("ticket", "ascending"), ("label", "ascending")])
     )
     features, values = (training[name].combine_chunks() for name in ("features", "values"))
-    examples = Examples(
-        features.flatten().to_numpy(), values.flatten().to_numpy(), values.value_lengths().to_numpy()
-    )
+    columns = features.flatten(), values.flatten(), values.value_lengths()
+    examples = Examples(*(column.to_numpy() for column in columns))
     targets = training["label"].to_numpy()
     model = _untrained_model(examples, rank, tuple(metadata_cols))
     if len(targets):
@@ -158,7 +157,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
 
 
 def extract_features(texts: Texts, metadata: pa.ListArray) -> Examples:
-    """Shape statistics, a 1 for each metadata bucket, and the root frequency of each word bucket."""
+    """Shape statistics, a 1 for each metadata bucket, and each word bucket's root frequency."""
     words, counts = texts.lower().words(), measure(texts)
     cells = np.sort(words.owners * WORD_BUCKETS + (words.hashes() % WORD_BUCKETS).astype(np.int64))
     firsts = run_starts(cells)
@@ -231,7 +230,8 @@ def _descend(
         for rows in np.array_split(generator.permutation(len(targets)), batch_count):
             batch = examples.take(rows)
             log_odds, values, terms, sums = model.forward(batch)
-            errors = (sigmoid(log_odds) - targets[rows]) * row_weights[rows] / row_weights[rows].sum()
+            shares = row_weights[rows] / row_weights[rows].sum()
+            errors = (sigmoid(log_odds) - targets[rows]) * shares
             owners = owners_of(batch.sizes)
             slopes = errors[owners] * values
             factor_slopes = (sums[owners] - terms) * slopes[:, None]

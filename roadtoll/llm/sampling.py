@@ -30,12 +30,13 @@ def sample_per_label(rows: DataFrame, max_rows: int) -> tuple[DataFrame, dict]:
         f"label {rows.schema['label'].dataType.simpleString()}, cutoff double",
     )
     draw = F.pmod("ticket", F.lit(TICKET_RANGE))
+    in_label = Window.partitionBy("label").orderBy(draw, "ticket")
     sample = (
         rows.join(F.broadcast(cutoffs), "label")
         .where(draw < F.col("cutoff"))
         .drop("cutoff")
         .dropDuplicates(["label", "ticket"])
-        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(draw, "ticket")))
+        .withColumn("rank", F.row_number().over(in_label))
         .where(F.col("rank") <= max_rows)
     )
     return sample, sizes

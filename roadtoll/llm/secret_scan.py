@@ -86,7 +86,7 @@ def scan(text: str, max_expansion: int = 64) -> list[tuple[str, int, int, tuple[
         layer = worklist.popleft()
         for kind, start, end in _matches(layer.text):
             found.setdefault((kind, *layer.origin(start, end)), layer.path)
-        # A character has up to four bytes, so a stream that is cut off always exceeds the allowance.
+        # A character has up to four bytes, so a stream that is cut off exceeds the allowance.
         for child in unwrap(layer, 4 * allowance):
             if not child.text:
                 continue

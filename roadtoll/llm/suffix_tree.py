@@ -131,10 +131,10 @@ def fit_suffix_tree(
 ) -> SuffixTreeModel:
     """Learn from every text. Tokens are its words, with A-Z in lower case, and then an end.
 
-    A candidate has up to ``max_depth`` tokens, and precedes ``min_share`` of all tokens and at least
-    ``min_count``. It is retained, with its suffixes, if its Kullback-Leibler divergence from its
-    parent, times its count, is ``min_divergence`` nats or more. Each occurrence is left out of its
-    own estimate, so that the noise in sparse counts does not pass for divergence.
+    A candidate has up to ``max_depth`` tokens, and precedes ``min_share`` of all tokens and at
+    least ``min_count``. It is retained, with its suffixes, if its Kullback-Leibler divergence from
+    its parent, times its count, is ``min_divergence`` nats or more. Each occurrence is left out of
+    its own estimate, so that the noise in sparse counts does not pass for divergence.
     """
     if not (max_depth >= 1 and min_share > 0 and 0 <= discount <= 1 and strength > 0):
         raise ValueError("Depth, share and strength must be positive, and the discount 0 to 1.")

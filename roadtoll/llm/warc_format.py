@@ -36,9 +36,10 @@ def format_record(fields: Mapping[str, str | None], payload: bytes, payload_size
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block)),
     }
-    lines = (f"{name}: {_one_line(value)}\r\n" for name, value in fields.items() if value is not None)
+    given = {name: value for name, value in fields.items() if value is not None}
+    lines = (f"{name}: {_one_line(value)}\r\n" for name, value in given.items())
     record = b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % ("".join(lines).encode(), block)
-    members = (record[start : start + MEMBER_BYTES] for start in range(0, len(record), MEMBER_BYTES))
+    members = (record[at : at + MEMBER_BYTES] for at in range(0, len(record), MEMBER_BYTES))
     return b"".join(zlib.compress(member, 1, 16 + zlib.MAX_WBITS) for member in members)
 
 

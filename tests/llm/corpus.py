@@ -15,7 +15,7 @@ from roadtoll.operators.small_tables import literal_table
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
     ),
     "benchmark": pa.schema({"item_id": "int64", "text": "string"}),
     "labels": pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"}),

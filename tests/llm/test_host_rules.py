@@ -23,7 +23,8 @@ def plain_measures(text: str | None) -> tuple[int, ...]:
     counts = Counter(windows)
     repeated = {start + n for start, w in enumerate(windows) if counts[w] > 1 for n in range(8)}
     symbols = re.findall("[#*$%&|<>]", text or "")
-    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    duplicates = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), len(symbols), duplicates, len(repeated)
 
 
 @settings(deadline=None, max_examples=300)
@@ -55,7 +56,7 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_one_gets_the_benefit(spark,
     assert len(judged) == len(rows) and {row.row for row in judged} == {"extra"}
     assert {row.host for row in judged if row.host_rejected} == {"spam.example"}
     kept = Counter(row.source for row in judged if row.kept)
-    assert kept == {source: good for source, (good, _) in hosts.items() if "Spam" not in str(source)}
+    assert kept == {host: good for host, (good, _) in hosts.items() if "Spam" not in str(host)}
 
 
 def test_the_prior_is_recovered_from_the_hosts(spark):

@@ -102,7 +102,8 @@ def test_long_paths_and_hubs_become_one_component_each(spark, as_if_large, confi
 def test_exactly_one_row_of_each_group_stays(spark):
     original = prose(50, 3000)
     copies = [(52, original.upper()), (51, original + " tail"), (None, original)]
-    docs = with_clashing_columns(text_table(spark, ODD_TEXTS + copies), "fingerprint", "component_id")
+    docs = text_table(spark, ODD_TEXTS + copies)
+    docs = with_clashing_columns(docs, "fingerprint", "component_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     ids = [1, 4, 5, 6, 7, 8, 8, None, -11, 12, 13, 51]

@@ -99,7 +99,9 @@ def test_only_telling_contexts_are_kept_and_each_has_a_distribution(plain_model)
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_scores_equal_those_of_the_plain_model(spark, plain_model, partitions, configure, monkeypatch):
+def test_scores_equal_those_of_the_plain_model(
+    spark, plain_model, partitions, configure, monkeypatch
+):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
     monkeypatch.setattr(contexts, "STREAM_TOKENS", 3000)
     docs = text_table(spark, [(seed, phrases(seed)) for seed in range(260)]).repartition(partitions)

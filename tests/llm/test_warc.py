@@ -115,7 +115,8 @@ def test_a_damaged_file_is_an_error(spark, tmp_path):
 
 
 def test_the_job_lists_every_page(spark, corpus_dir):
-    pages = [(i, (html or "").encode()) for i, html in read_rows(corpus_dir, "pages", "page_id", "html")]
+    rows = read_rows(corpus_dir, "pages", "page_id", "html")
+    pages = [(page_id, (html or "").encode()) for page_id, html in rows]
     originals, expected = {}, []
     for page_id, payload in sorted(pages, key=lambda page: (page[0] is None, page[0])):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
