@@ -1,33 +1,42 @@
 """Euclidean k-means.
 
-Rows are first reduced to distinct points with weights, which changes nothing about the result.
-Coded attributes leave only a few hundred such points however large the table is, and then many
-restarts in NumPy cost less than one Spark job. Larger sets of points are clustered by MLlib.
+Rows are first reduced to distinct points with weights, which changes nothing about the result. All
+numbers of clusters and all restarts then advance together: each step of the k-means++ start and
+each of Lloyd's iterations is one aggregation over the points, of which only the centres come back.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+import sys
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from roadtoll.concurrency import run_together
 from roadtoll.functions.numeric import add_up, round_half_even
+from roadtoll.functions.randomness import ticket
 from roadtoll.operators.small_tables import literal_table
 from roadtoll.workspace import pin
 
+# Task code travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ELBOW_RANGE = range(1, 15)
 
-MAX_LOCAL_POINTS = 5000
-POINTS_PER_PARTITION = 500_000
-MAX_ITERATIONS = 300
+POINTS_PER_PARTITION = 20_000
 RESTARTS = 10
+# After this many iterations only the best restart for each number of clusters goes on.
+TRIAL_ITERATIONS = 6
+MAX_ITERATIONS = 300
 
-_WEIGHT = "_weight"
+# Centres keep this many bits. The rest depend on the order in which the points were added up.
+_CENTRE_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -44,29 +53,40 @@ def fit_kmeans(
     features: Sequence[str],
     cluster_counts: Iterable[int],
     seed: int,
-    max_local_points: int = MAX_LOCAL_POINTS,
+    restarts: int = RESTARTS,
 ) -> dict[int, Clustering]:
     """Cluster the rows once for each number of clusters. Rows with a null feature are ignored.
 
-    There are never more centres than distinct points, so without rows there are none.
+    No cluster is left empty. There are fewer only if there are fewer distinct points, and so none
+    without rows.
     """
-    points = pin(
-        df.select(*(F.col(name).cast("double") for name in features))
-        .dropna()
-        .groupBy(*features)
-        .agg(F.count("*").alias(_WEIGHT))
-    )
-    first_points = points.take(max_local_points + 1)
-    if len(first_points) <= max_local_points:
-        table = np.array(sorted(first_points)).reshape(-1, len(features) + 1)
-        return {k: _fit_locally(table[:, :-1], table[:, -1], k, seed) for k in cluster_counts}
-
-    # MLlib's random start depends on the partitions, so they are laid out from the data alone.
-    laid_out = points.repartition(points.count() // POINTS_PER_PARTITION + 1, *features)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    vectors = pin(assembler.transform(laid_out.sortWithinPartitions(*features)))
-    fits = {k: partial(_fit_with_mllib, vectors, features, k, seed) for k in cluster_counts}
-    return dict(zip(fits, run_together(df.sparkSession, fits.values())))
+    points, cluster_counts = _distinct_points(df, features, seed), list(cluster_counts)
+    starts: list[list] = [[] for _ in range(restarts)]
+    for _ in range(max(cluster_counts)):
+        drawn = _draw_next_centres(points, starts)
+        if not drawn:
+            break
+        starts = [[*start, drawn[restart]] for restart, start in enumerate(starts)]
+    if not starts[0]:
+        return dict.fromkeys(cluster_counts, Clustering([], 0, 0.0))
+
+    def best_run(k: int) -> tuple[int, int]:
+        runs = ((k, restart) for restart in range(restarts))
+        return min(runs, key=lambda run: _rounded(fits[run].inertia))
+
+    fits: dict[tuple[int, int], Clustering] = {}
+    moving = {(k, n): sorted(start[:k]) for k in cluster_counts for n, start in enumerate(starts)}
+    for iteration in range(1, MAX_ITERATIONS + 1):
+        steps = dict(zip(moving, _iterate(points, list(moving.values())), strict=True))
+        fits |= {run: fit for run, (fit, _) in steps.items()}
+        moving = {
+            run: moved
+            for run, (fit, moved) in steps.items()
+            if moved != fit.centres and (iteration < TRIAL_ITERATIONS or run == best_run(run[0]))
+        }
+        if not moving:
+            break
+    return {k: fits[best_run(k)] for k in cluster_counts}
 
 
 def elbow_table(spark: SparkSession, clusterings: Mapping[int, Clustering]) -> DataFrame:
@@ -108,71 +128,101 @@ def assign_nearest(
     )
 
 
-def _fit_with_mllib(points: DataFrame, features: Sequence[str], k: int, seed: int) -> Clustering:
-    weight = F.col(_WEIGHT)
-    if k == 1:
-        means = points.agg(*(F.sum(F.col(name) * weight) / F.sum(weight) for name in features))
-        centres = [list(means.first())]
-    else:
-        kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol=_WEIGHT)
-        centres = sorted(centre.tolist() for centre in kmeans.fit(points).clusterCenters())
-    clusters = (
-        assign_nearest(points, features, centres)
-        .groupBy("cluster")
-        .agg(
-            F.sum(weight).alias("rows"), F.sum(weight * F.col("squared_distance")).alias("inertia")
-        )
-        .collect()
-    )
-    return Clustering(
-        centres=sorted(centres[found.cluster] for found in clusters),
-        rows=sum(found.rows for found in clusters),
-        inertia=sum(found.inertia for found in clusters),
+def _distinct_points(df: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
+    """Each ``point`` with its ``weight`` and a random ``ticket``, laid out by the data alone."""
+    values = df.select(*(F.col(name).cast("double") for name in features)).dropna()
+    point = F.array(*features).alias("point")
+    points = pin(values.groupBy(point).agg(F.count("*").alias("weight")))
+    partitions = points.count() // POINTS_PER_PARTITION + 1
+    laid_out = (
+        points.withColumn("ticket", ticket(["point"], seed, "k-means"))
+        .repartition(partitions, "ticket")
+        .sortWithinPartitions("ticket")
     )
+    # A checkpoint forgets its partitioning, and a known single partition needs no shuffle.
+    return pin(laid_out).coalesce(partitions)
 
 
-def _fit_locally(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> Clustering:
-    rows = int(weights.sum())
-    if k >= len(points):
-        return Clustering(points.tolist(), rows, 0.0)
-    generator = np.random.default_rng([seed, k])
-    starts = (_spread_out_start(points, weights, k, generator) for _ in range(RESTARTS))
-    inertia, centres = min(_converge(points, weights, start) for start in starts)
-    return Clustering(centres, rows, inertia)
+def _summarise(points: DataFrame, summary: Callable[..., Iterator[tuple]], ddl: str) -> DataFrame:
+    """The rows that ``summary`` makes of each batch's coordinates, weights and tickets."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(ddl)))
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coordinates = batch["point"].flatten().to_numpy().reshape(len(batch), -1)
+            rows = summary(coordinates, batch["weight"].to_numpy(), batch["ticket"].to_numpy())
+            yield pa.RecordBatch.from_struct_array(pa.array(list(rows), row_type))
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    return points.mapInArrow(apply, ddl)
 
 
-def _spread_out_start(
-    points: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
-) -> np.ndarray:
-    """k-means++: each centre is drawn in proportion to its squared distance from the others."""
-    chosen, odds = [], weights
-    for _ in range(k):
-        chosen.append(generator.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
+def _draw_next_centres(points: DataFrame, starts: Sequence[list]) -> dict[int, list[float]]:
+    """For each start, a point drawn in proportion to its weight and its squared distance.
 
+    The points race with exponential waiting times, so the draw is a plain minimum. There is none
+    once every point is a centre.
+    """
 
-def _converge(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, list[list[float]]]:
-    """Lloyd's iterations, until no centre moves."""
-    for _ in range(MAX_ITERATIONS):
+    def race(coordinates: np.ndarray, weights: np.ndarray, tickets: np.ndarray) -> Iterator[tuple]:
+        for restart, start in enumerate(starts):
+            odds = weights * (_squared_distances(coordinates, start).min(axis=1) if start else 1)
+            runners = np.flatnonzero(odds)
+            if len(runners):
+                draws = _uniform(tickets[runners], restart << 32 | len(start))
+                waits = -np.log(draws) / odds[runners]
+                yield restart, waits.min(), coordinates[runners[waits.argmin()]]
+
+    winners = _summarise(points, race, "restart int, wait double, point array<double>")
+    return dict(winners.groupBy("restart").agg(F.min_by("point", "wait")).collect())
+
+
+def _iterate(points: DataFrame, runs: Sequence[list]) -> Iterator[tuple[Clustering, list]]:
+    """For each list of centres: how well it fits, and where one of Lloyd's iterations moves it."""
+
+    def tally(coordinates: np.ndarray, weights: np.ndarray, _) -> Iterator[tuple]:
+        weighted = (coordinates * weights[:, None]).T
+        for run, centres in enumerate(runs):
+            distances = _squared_distances(coordinates, centres)
+            labels, nearest = distances.argmin(axis=1), distances.min(axis=1)
+            terms = (weights, weights * nearest, *weighted)
+            totals = np.array([np.bincount(labels, term, len(centres)) for term in terms])
+            worst_served = [nearest.max(), *coordinates[nearest.argmax()]]
+            yield from ((run, label, sums, worst_served) for label, sums in enumerate(totals.T))
+
+    sums = ", ".join(f"sum(totals[{index}])" for index in range(2 + len(runs[0][0])))
+    clusters = (
+        _summarise(points, tally, "run int, label int, totals array<double>, worst array<double>")
+        .groupBy("run", "label")
+        .agg(F.expr(f"array({sums})"), F.max("worst"))
+    )
+    totals_of, worst_of = defaultdict(list), {}
+    for run, _, totals, worst in sorted(clusters.collect()):
+        totals_of[run].append(totals)
+        worst_of[run] = worst[1:]
+    for run, centres in enumerate(runs):
+        rows, inertia = (math.fsum(totals[index] for totals in totals_of[run]) for index in (0, 1))
+        # A centre that wins no point starts again from the point that is worst served.
+        moved = [
+            [_rounded(total / weight) for total in totals] if weight else worst_of[run]
+            for weight, _, *totals in totals_of[run]
+        ]
         # Sorted as they will be in the result, the centres break ties as ``assign_nearest`` does.
-        centres = centres[np.lexsort(centres.T[::-1])]
-        distances = _squared_distances(points, centres)
-        members = np.eye(len(centres))[distances.argmin(axis=1)].T * weights
-        sizes = members.sum(axis=1)
-        if not sizes.all():
-            # An empty cluster starts again from the point that is worst served.
-            centres[sizes.argmin()] = points[distances.min(axis=1).argmax()]
-            continue
-        means = members @ points / sizes[:, None]
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    inertia = weights @ _squared_distances(points, centres).min(axis=1)
-    return float(inertia), sorted(centres.tolist())
+        yield Clustering(centres, int(rows), inertia), sorted(moved) if inertia else centres
+
+
+def _squared_distances(coordinates: np.ndarray, centres: Sequence[Sequence[float]]) -> np.ndarray:
+    pairs = zip(coordinates.T, np.transpose(centres), strict=True)
+    return sum((values[:, None] - at) ** 2 for values, at in pairs)
+
+
+def _uniform(tickets: np.ndarray, draw: int) -> np.ndarray:
+    """Output number ``draw`` of the SplitMix64 generator that each ticket seeds, in (0, 1]."""
+    bits = tickets.view(np.uint64) + np.uint64(draw * 0x9E3779B97F4A7C15 % 2**64)
+    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
+    return ((bits >> 11) + 1) / 2**53
+
+
+def _rounded(value: float) -> float:
+    fraction, exponent = math.frexp(value)
+    return math.ldexp(round(math.ldexp(fraction, _CENTRE_BITS)), exponent - _CENTRE_BITS)

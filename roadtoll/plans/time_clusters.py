@@ -5,10 +5,12 @@ beside Sunday morning. Its deaths are a fifth coordinate, scaled to the same ran
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtoll.concurrency import run_together
 from roadtoll.functions.recoding import cyclic, recode
 from roadtoll.operators.clustering import ELBOW_RANGE, assign_nearest, elbow_table, fit_kmeans
 from roadtoll.operators.profiles import describe_groups
@@ -40,11 +42,13 @@ def death_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_cluster_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how closely 1 to 14 clusters fit the hours of the week, for weighted and raw deaths."""
     grid = death_grid(spark, data_dir)
-    curves = {
-        name: elbow_table(spark, fit_kmeans(grid, _coordinates(measure), ELBOW_RANGE, SEED))
-        for name, measure in {"weighted": "weighted_deaths", "raw": "deaths"}.items()
-    }
-    return union_labelled(curves, "measure")
+    measures = {"weighted": "weighted_deaths", "raw": "deaths"}
+
+    def curve(measure: str) -> DataFrame:
+        return elbow_table(spark, fit_kmeans(grid, _coordinates(measure), ELBOW_RANGE, SEED))
+
+    curves = run_together(spark, (partial(curve, measure) for measure in measures.values()))
+    return union_labelled(dict(zip(measures, curves, strict=True)), "measure")
 
 
 def weighted_time_clusters(

@@ -13,7 +13,7 @@ from roadtoll.records import persons
 from roadtoll.records.features import HAZARD_ATTRIBUTES
 from roadtoll.sources.exports import PROFILE_KEYS
 from roadtoll.sources.tables import load_tables
-from tests.support import assert_converged, assert_same_rows, connect, csv_rows
+from tests.support import assert_converged, assert_same_rows, connect, csv_rows, make_data_dir
 
 CLOCKS = ["day_sin", "day_cos", "hour_sin", "hour_cos"]
 
@@ -140,3 +140,25 @@ def test_crash_type_clusters(spark, small_dir, tmp_path):
     crashes, attributes = result.toPandas(), result.columns[1:-1]
     assert_converged(scaled(crashes[attributes]), crashes.cluster, 7)
     assert_exported(tmp_path / "crash_type_clusters", crashes, attributes, attributes)
+
+
+def test_thousands_of_distinct_crashes_are_clustered_as_well_as_a_few(spark, tmp_path):
+    generator = np.random.default_rng(0)
+    planted = generator.integers(0, 7, 6000)
+    crashes = [
+        {
+            "accident_no": f"C{number}",
+            "severity": 1,
+            "speed_zone": 40 + 40 * (group % 3) + int(generator.integers(10)),
+            "accident_type": 500 * (group // 3) + int(generator.integers(100)),
+            "no_persons_killed": 0,
+            "no_persons_inj_2": 0,
+            "no_persons_inj_3": 100 * group + int(generator.integers(100)),
+        }
+        for number, group in enumerate(planted.tolist())
+    ]
+    found = hazards.crash_type_clusters(spark, make_data_dir(tmp_path, accident=crashes)).toPandas()
+    points = scaled(found[["speed_zone", "accident_type", "severity_index"]])
+    assert len(np.unique(points, axis=0)) > 5000
+    assert_converged(points, found.cluster, 7)
+    assert len(set(zip(found.cluster, found.severity_index // 100, strict=True))) == 7

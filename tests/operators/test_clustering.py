@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from roadtoll.operators import clustering
-from roadtoll.operators.clustering import MAX_LOCAL_POINTS, assign_nearest, elbow_table, fit_kmeans
+from roadtoll.operators.clustering import assign_nearest, elbow_table, fit_kmeans
 from roadtoll.operators.small_tables import literal_table
 from tests.support import assert_converged
 
@@ -13,23 +13,21 @@ def table_of(spark, points):
     return literal_table(spark, points, "x double, y double")
 
 
-@pytest.mark.parametrize(
-    "max_local_points", [MAX_LOCAL_POINTS, 0], ids=["few points", "many points"]
-)
-def test_planted_clusters_are_recovered(spark, max_local_points):
+def test_planted_clusters_are_recovered(spark, monkeypatch):
     generator = np.random.default_rng(1)
     planted = np.repeat([[0, 0], [5, 9], [10, 0]], 60, axis=0)
     points = np.round(planted + generator.normal(size=planted.shape), 1)
     table = table_of(spark, points.tolist())
 
-    fits = fit_kmeans(table, AXES, [1, 3], seed=1, max_local_points=max_local_points)
+    fits = fit_kmeans(table, AXES, [1, 3], seed=1)
     labelled = assign_nearest(table, AXES, fits[3].centres).toPandas()
     assert list(labelled.cluster) == [0] * 60 + [1] * 60 + [2] * 60
     assert_converged(points, labelled.cluster, 3)
     assert (fits[3].rows, fits[3].inertia) == pytest.approx((180, labelled.squared_distance.sum()))
     assert fits[1].inertia == pytest.approx(((points - points.mean(axis=0)) ** 2).sum())
 
-    again = fit_kmeans(table.repartition(5), AXES, [3], seed=1, max_local_points=max_local_points)
+    monkeypatch.setattr(clustering, "POINTS_PER_PARTITION", 50)
+    again = fit_kmeans(table.repartition(5), AXES, [3], seed=1)
     np.testing.assert_allclose(again[3].centres, fits[3].centres)
 
 
@@ -40,14 +38,24 @@ def test_equal_points_count_each_time_and_limit_the_clusters(spark):
     assert fits[2] == fits[5] and len(fits[5].centres) == 2 and fits[5].inertia == 0
 
 
-def test_labels_are_converged_even_on_a_grid_full_of_ties(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "RESTARTS", 1)
+def test_labels_are_converged_even_on_a_grid_full_of_ties(spark):
     points = np.array([(x, y) for x in range(7) for y in range(2)], dtype=float)
     table = table_of(spark, points.tolist())
-    for k, fit in fit_kmeans(table, AXES, range(2, 13), seed=1).items():
+    for k, fit in fit_kmeans(table, AXES, range(2, 13), seed=1, restarts=1).items():
         assert_converged(points, assign_nearest(table, AXES, fit.centres).toPandas().cluster, k)
 
 
+def test_a_centre_that_loses_all_its_points_starts_again(spark, monkeypatch):
+    def draw_badly(points, starts):
+        return {0: [[0.0, 0.0], [100.0, 0.0], [200.0, 0.0]][len(starts[0])]}
+
+    monkeypatch.setattr(clustering, "_draw_next_centres", draw_badly)
+    points = np.array([(x, 0) for x in (0, 1, 5, 6, 20)], dtype=float)
+    table = table_of(spark, points.tolist())
+    fit = fit_kmeans(table, AXES, [3], seed=1, restarts=1)[3]
+    assert_converged(points, assign_nearest(table, AXES, fit.centres).toPandas().cluster, 3)
+
+
 def test_no_points(spark):
     table = table_of(spark, [(None, None)])
     fits = fit_kmeans(table, AXES, [1, 2], seed=1)
