@@ -2,26 +2,30 @@
 
 import math
 
-# From here on a normalising transformation is more accurate than the continued fraction.
-_NEARLY_NORMAL_FREEDOM = 5000
-_FRACTION_TERMS = 400
+import numpy as np
+
 _BISECTIONS = 100
 _FEWEST_ROWS_FOR_OMNIBUS = 8
 
+# Double-exponential quadrature from 0 to infinity (Takahasi and Mori, 1974), up to a factor.
+_STEPS = np.linspace(-4.5, 4.5, 577)
+_NODES = np.exp(math.pi / 2 * np.sinh(_STEPS))
+_WEIGHTS = _NODES * np.cosh(_STEPS)
+
 
 def t_probability(t: float, freedom: int) -> float:
-    """The probability that Student's t is at least as far from 0 as ``t``."""
-    spread = t * t / freedom
-    if spread == 0:
-        return 1.0
-    if freedom > _NEARLY_NORMAL_FREEDOM:
-        # Hill (1970), Algorithm 395.
-        scale = freedom - 0.5
-        z = math.sqrt(scale * math.log1p(spread))
-        return math.erfc((z + (z**3 + 3 * z) / (48 * scale**2)) / math.sqrt(2))
-    if abs(t) > 1.5:
-        return _incomplete_beta(1 / (1 + spread), freedom / 2, 0.5)
-    return 1 - _incomplete_beta(spread / (1 + spread), 0.5, freedom / 2)
+    """The probability that Student's t is at least as far from 0 as ``t``.
+
+    As a ratio of two areas it needs no gamma function, and is as accurate for any freedom.
+    """
+
+    def area_beyond(start: float) -> float:
+        reach = (freedom + start * start) / (freedom * (1 + start))
+        with np.errstate(over="ignore"):
+            log_density = -(freedom + 1) / 2 * np.log1p((start + reach * _NODES) ** 2 / freedom)
+        return reach * float(_WEIGHTS @ np.exp(log_density))
+
+    return 0.0 if math.isinf(t * t) else min(area_beyond(abs(t)) / area_beyond(0), 1.0)
 
 
 def t_critical_value(confidence: float, freedom: int) -> float:
@@ -74,14 +78,3 @@ def _kurtosis_score(n: int, kurtosis: float) -> float:
     a = 6 + 8 / own_skew * (2 / own_skew + math.sqrt(1 + 4 / own_skew**2))
     root = math.cbrt((1 - 2 / a) / (1 + standardised * math.sqrt(2 / (a - 4))))
     return (1 - 2 / (9 * a) - root) / math.sqrt(2 / (9 * a))
-
-
-def _incomplete_beta(x: float, a: float, b: float) -> float:
-    """The regularised incomplete beta function by its continued fraction (DLMF 8.17.22)."""
-    fraction = 1.0
-    for m in reversed(range(_FRACTION_TERMS)):
-        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
-        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
-        fraction = 1 + odd / (1 + even / fraction)
-    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / (a * fraction)

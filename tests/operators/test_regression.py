@@ -28,6 +28,18 @@ def test_t_probability_matches_the_integrated_density(t, freedom):
     assert distributions.t_probability(-t, freedom) == pytest.approx(1 - inside, abs=2e-10)
 
 
+@pytest.mark.parametrize("t", [1e-9, 0.5, 3.0, 30.0, 1e6])
+def test_far_tails_of_t_keep_their_relative_accuracy(t):
+    exact = {1: 2 * math.atan(1 / t) / math.pi, 10**18: math.erfc(t / math.sqrt(2))}
+    for freedom, tail in exact.items():
+        assert distributions.t_probability(t, freedom) == pytest.approx(tail, rel=1e-11, abs=0)
+
+
+def test_t_probabilities_change_smoothly_with_the_freedom():
+    logs = np.log([distributions.t_probability(35.0, freedom) for freedom in range(4995, 5006)])
+    assert np.abs(np.diff(logs, 4)).max() < 1e-10
+
+
 def test_critical_values_match_the_tables():
     tabled = {1: 12.7062047, 2: 4.3026527, 10: 2.2281389, 120: 1.9799304, 10**12: 1.9599640}
     for freedom, value in tabled.items():
