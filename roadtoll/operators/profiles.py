@@ -1,6 +1,6 @@
 """Descriptive statistics of columns, per group or for a whole table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +9,17 @@ from roadtoll.functions.numeric import denoise, sum_or_zero, whole_quotient
 from roadtoll.operators.joins import join_lookup
 from roadtoll.operators.ordering import running_total
 from roadtoll.operators.small_tables import literal_table
-from roadtoll.session import shuffle_partitions
 from roadtoll.workspace import pin
 
-# An approximate median is off by at most one place in this many.
-MEDIAN_ACCURACY = 1000
+# A sketched median is exact up to this many values, and within 0.1% of the middle place beyond.
+MEDIAN_SKETCH_SIZE = 4096
 
 # Distinct counts are exact up to 2 to this power, and have a standard error of 0.8% beyond.
 DISTINCT_SKETCH_BITS = 14
 
+# The reading tasks' sketches are merged in this many lanes first, so that no task merges them all.
+SKETCH_LANES = 512
+
 
 def describe_groups(df: DataFrame, group: str, measures: Sequence[str]) -> DataFrame:
     """Exact statistics of each measure's non-null values in each non-null group.
@@ -60,7 +62,7 @@ def describe_groups(df: DataFrame, group: str, measures: Sequence[str]) -> DataF
 
 
 def approximate_medians(df: DataFrame, group: str, measures: Sequence[str]) -> DataFrame:
-    """Exact counts and extremes with a sketched median, in one aggregation.
+    """Exact counts and extremes with a sketched median, in one pass.
 
     Returns a row for each non-null group and each measure that has a value there.
     """
@@ -70,16 +72,22 @@ def approximate_medians(df: DataFrame, group: str, measures: Sequence[str]) -> D
             F.count(name).alias("value_count"),
             F.min(name).alias("min_value"),
             F.max(name).alias("max_value"),
-            F.percentile_approx(name, 0.5, MEDIAN_ACCURACY).alias("approx_median"),
+            F.kll_sketch_agg_double(F.col(name).cast("double"), MEDIAN_SKETCH_SIZE).alias("sketch"),
         )
         for name in measures
     )
+    lanes = _in_lanes(df.where(F.col(group).isNotNull()), [group], summaries)
+    merged = F.kll_merge_agg_double("sketch", MEDIAN_SKETCH_SIZE)
+    median = F.kll_sketch_get_quantile_double(merged, F.lit(0.5))
     return (
-        _in_few_tasks(df.where(F.col(group).isNotNull()))
-        .groupBy(group)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(group, F.inline("summaries"))
-        .where(F.col("value_count") > 0)
+        lanes.where(F.col("value_count") > 0)
+        .groupBy(group, "column_name")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            median.cast(lanes.schema["min_value"].dataType).alias("approx_median"),
+        )
     )
 
 
@@ -89,21 +97,34 @@ def approximate_cardinalities(df: DataFrame) -> DataFrame:
     def summary(name: str) -> Column:
         # Hashing first admits every type, and empty text, which the sketch would skip.
         hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        sketch = F.theta_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("non_null_rows"),
-            F.theta_sketch_estimate(sketch).alias("approx_distinct"),
+            F.count(name).alias("rows"),
+            F.theta_sketch_agg(hashed, DISTINCT_SKETCH_BITS).alias("sketch"),
         )
 
-    summaries = F.array(*map(summary, df.columns)).alias("summaries")
-    return _in_few_tasks(df).agg(summaries).select(F.inline("summaries"))
+    # An empty table has no lanes, but still gets its rows.
+    names = literal_table(df.sparkSession, zip(df.columns), "column_name string")
+    merged = F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS)
+    return (
+        _in_lanes(df, [], map(summary, df.columns))
+        .unionByName(names, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            sum_or_zero("rows").alias("non_null_rows"),
+            F.theta_sketch_estimate(merged).alias("approx_distinct"),
+        )
+    )
 
 
-def _in_few_tasks(df: DataFrame) -> DataFrame:
-    """One task merges a sketch from every reading task, so let each of those read many files."""
-    spark = df.sparkSession
-    return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+def _in_lanes(df: DataFrame, by: Sequence[str], summaries: Iterable[Column]) -> DataFrame:
+    """A row for each struct of aggregates, for each group within each lane of reading tasks."""
+    return (
+        df.withColumn("_lane", F.spark_partition_id() % SKETCH_LANES)
+        .groupBy(*by, "_lane")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(*by, F.inline("summaries"))
+    )
 
 
 def null_profile(df: DataFrame) -> DataFrame:

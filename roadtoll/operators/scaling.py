@@ -1,5 +1,6 @@
 """Min-max scaling, which gives columns equal weight in a distance."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,8 +35,11 @@ def scale_to_range(
     bounds = column_bounds(df, list(outputs)).first()
 
     def scaled(name: str) -> Column:
+        value = _measurement(df, name)
         least, greatest = (bound or 0.0 for bound in bounds[name])
-        unit = (_measurement(df, name) - least) / (greatest - least or 1.0)
+        if math.isinf(greatest - least):
+            value, least, greatest = value / 2, least / 2, greatest / 2
+        unit = (value - least) / (greatest - least or 1.0)
         return unit if (low, high) == (0.0, 1.0) else denoise((high - low) * unit + low)
 
     return df.withColumns({output: scaled(name) for name, output in outputs.items()})

@@ -108,3 +108,19 @@ def test_scaling_skips_non_finite_values_and_floors_constants(spark):
 def test_only_nulls_make_a_row_incomplete(spark):
     table = literal_table(spark, [(math.nan, ""), (None, "a"), (1.0, None)], "x double, y string")
     assert [row.y for row in complete_cases(table).collect()] == [""]
+
+
+def test_scaling_survives_a_range_that_overflows(spark):
+    table = literal_table(spark, [(-1e308,), (0.0,), (1e308,)], "x double")
+    assert [row.x for row in scale_to_range(table, {"x": "x"}).collect()] == [0, 0.5, 1]
+
+
+def test_sketches_of_many_reading_tasks_add_up(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "SKETCH_LANES", 3)
+    table = spark.range(0, 60_000, numPartitions=10).withColumn("group", F.col("id") % 2)
+    medians = sorted(profiles.approximate_medians(table, "group", ["id"]).collect())
+    assert [row[2:5] for row in medians] == [(30_000, 0, 59_998), (30_000, 1, 59_999)]
+    assert [row.approx_median for row in medians] == pytest.approx([30_000] * 2, abs=200)
+    group, ids = sorted(profiles.approximate_cardinalities(table).collect())
+    assert group == ("group", 60_000, 2) and ids.approx_distinct == pytest.approx(60_000, 0.03)
+    assert profiles.approximate_cardinalities(spark.range(0)).collect() == [("id", 0, 0)]
