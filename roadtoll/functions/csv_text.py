@@ -23,6 +23,11 @@ def is_record(line: Column, field_count: int) -> Column:
     return line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line opens a quoted field that it does not close."""
+    return line.rlike(r'^(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z')
+
+
 def split_record(line: Column) -> Column:
     """The fields of a well-formed line, with their quoting removed."""
 

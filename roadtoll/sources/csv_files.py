@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from roadtoll.functions.csv_text import ends_inside_quotes
 from roadtoll.sources.text_fields import NULL_TOKENS, infer_types, typed_columns, with_nulls
 
 # RFC 4180 quoting with spaces kept. Spark's defaults escape with a backslash and trim on writing.
@@ -39,14 +40,21 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     null_tokens: Collection[str] = NULL_TOKENS,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read CSV from other tools, with one record per line.
+    """Read CSV from other tools.
 
     Fields map to the schema by position, and values that do not fit become null. Without a schema
-    the header names the columns and all rows decide their types. This reader is lenient about
-    broken lines; ``sources.extracts`` sets them aside instead.
+    the header names the columns and all rows decide their types.
+
+    Quoted line breaks need ``multi_line``, with which a file is read by one task. Without it a line
+    that ends inside quotes is an error. ``sources.extracts`` sets broken lines aside instead.
     """
-    reader = spark.read.options(**_DIALECT)
+    if not multi_line:
+        lines = spark.read.text(path).where(ends_inside_quotes(F.col("value")))
+        if broken := lines.select("_metadata.file_path").first():
+            raise ValueError(f"A line of {broken[0]} ends inside quotes. Set multi_line to go on.")
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
     if schema is not None:
         as_text = [StructField(name, StringType()) for name in schema.names]
         reader = reader.schema(StructType(as_text))

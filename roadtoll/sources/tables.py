@@ -1,20 +1,33 @@
 """Finding the input tables in a data folder."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtoll import filesystem
 from roadtoll.sources import extracts
 from roadtoll.sources.csv_files import read_csv
 from roadtoll.sources.schemas import TABLES
+from roadtoll.sources.text_fields import NULL_TOKENS
 
 DELIVERY_FOLDER = "extracts"
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, or failing that ``<name>.csv``. Either may be a file or a folder."""
+def load_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    null_tokens: Collection[str] = NULL_TOKENS,
+    multi_line: bool = False,
+) -> DataFrame:
+    """Read ``<name>.parquet``, or failing that ``<name>.csv``. Either may be a file or a folder.
+
+    ``null_tokens`` and ``multi_line`` apply to CSV, as in ``read_csv``.
+    """
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if not filesystem.exists(spark, parquet) and filesystem.exists(spark, csv):
-        return read_csv(spark, csv, TABLES[name])
+        return read_csv(spark, csv, TABLES[name], null_tokens, multi_line)
     # Selecting drops any extra columns that the folder is partitioned by.
     return spark.read.schema(TABLES[name]).parquet(parquet).selectExpr(*TABLES[name].names)
 
@@ -23,6 +36,15 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
+def input_signature(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest of the paths, sizes and modification times of the tables' files."""
+    paths = (f"{data_dir}/{name}.{kind}" for name in names for kind in ("parquet", "csv"))
+    present = [path for path in paths if filesystem.exists(spark, path)]
+    files = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    (digest,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{(digest or 0) % 2**64:016x}"
+
+
 def load_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the CSV files under ``extracts/``, or else the ``extract_line`` table."""
     deliveries = f"{data_dir}/{DELIVERY_FOLDER}"
