@@ -9,24 +9,24 @@ the m-th ticket lies in, only that range is sorted, and each row is compared wit
 reads the key and the label three times, so stage an input that is costly to compute.
 """
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtoll.functions.numeric import add_up, sum_or_zero, whole_quotient
+from roadtoll.functions.numeric import add_up, whole_quotient
 from roadtoll.functions.randomness import ticket
 from roadtoll.functions.recoding import flag, look_up
 from roadtoll.operators.joins import join_lookup
-from roadtoll.operators.small_tables import collect_at_most
 from roadtoll.session import shuffle_partitions
 from roadtoll.workspace import pin
 
 DEFAULT_SEED = 42
 HOLD_OUT_SHARE = Fraction(1, 5)
-MAX_LABELS = 1000
+
+# Up to this many classes, their cuts are broadcast without being measured first.
+FEW_CLASSES = 1000
 
 # Enough ticket ranges that sorting one is less work than an ordinary shuffle task has.
 MIN_RANGES = 1024
@@ -38,13 +38,14 @@ _RANGE = "_range"
 _ROWS = "_rows"
 _BEFORE = "_before"
 _CLASS_SIZE = "_class_size"
+_CUTS = "_cuts"
 _STARTS = "_starts"
 _PART = "_part"
 
 
 def shuffle(df: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``position``, which numbers the rows from 0 in a random order."""
-    rows = _with_tickets(df, None, key, ticket(key, seed, "shuffle"))
+    rows = _with_tickets(df, F.lit(0), key, ticket(key, seed, "shuffle"))
     offsets = _histogram(rows).select(_RANGE, _BEFORE)
     in_range = F.row_number().over(Window.partitionBy(_RANGE).orderBy(_ORDER))
     position = F.col(_BEFORE) + in_range - 1
@@ -59,30 +60,37 @@ def mark_sample(
         wanted = whole_quotient(F.col(_CLASS_SIZE) * size.numerator, size.denominator)
     else:
         wanted = F.lit(size)
-    dealt = _deal(df, None, key, ticket(key, seed, "sample"), lambda _: [wanted])
-    return _first_part_as_sample(dealt)
+    # All rows are of class 0. As a literal it would turn the joins on the class into nested loops.
+    drawn = ticket(key, seed, "sample")
+    return _first_part_as_sample(_deal(df, drawn.bitwiseAND(0), key, drawn, [wanted]))
 
 
 def undersample(
-    df: DataFrame, label: str, key: Sequence[str], seed: int = DEFAULT_SEED
+    df: DataFrame,
+    label: str,
+    key: Sequence[str],
+    seed: int = DEFAULT_SEED,
+    trial: str | None = None,
 ) -> DataFrame:
-    """Add ``in_sample``, true for all rows labelled 1 and as many labelled 0 (all, if fewer)."""
+    """Add ``in_sample``, true for all rows labelled 1 and as many labelled 0 (all, if fewer).
 
-    def cuts(sizes: DataFrame) -> list[Column]:
-        return [sizes.where(F.col(_CLASS) == 1).agg(sum_or_zero(_CLASS_SIZE)).scalar()]
-
-    return _first_part_as_sample(_deal(df, label, key, ticket(key, seed, "undersample"), cuts))
+    Each value of the integer column ``trial``, if one is named, gets an independent sample.
+    """
+    classes = F.col(label) if trial is None else 2 * F.col(trial) + F.col(label)
+    key = key if trial is None else [*key, trial]
+    in_trial = Window.partitionBy(F.shiftright(_CLASS, 1))
+    positives = F.sum(F.pmod(_CLASS, F.lit(2)) * F.col(_CLASS_SIZE)).over(in_trial)
+    dealt = _deal(df, classes, key, ticket(key, seed, "undersample"), [positives])
+    return _first_part_as_sample(dealt)
 
 
 def balance_classes(
     df: DataFrame, label: str, key: Sequence[str], seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``in_sample``, true for as many rows of every class as the smallest class has."""
-
-    def cuts(sizes: DataFrame) -> list[Column]:
-        return [sizes.agg(F.min(_CLASS_SIZE)).scalar()]
-
-    return _first_part_as_sample(_deal(df, label, key, ticket(key, seed, "balance"), cuts))
+    smallest = F.min(_CLASS_SIZE).over(Window.partitionBy())
+    dealt = _deal(df, F.col(label), key, ticket(key, seed, "balance"), [smallest])
+    return _first_part_as_sample(dealt)
 
 
 def assign_folds(
@@ -92,7 +100,7 @@ def assign_folds(
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
     cuts = [whole_quotient(F.col(_CLASS_SIZE) * fold, folds) for fold in range(1, folds)]
-    dealt = _deal(df, label, key, ticket(key, seed, "folds"), lambda _: cuts)
+    dealt = _deal(df, F.col(label), key, ticket(key, seed, "folds"), cuts)
     return dealt.withColumnRenamed(_PART, "fold")
 
 
@@ -109,38 +117,45 @@ def assign_splits(
     Each hold-out in turn takes ``share`` of the rows still left, rounded up, from every class in
     proportion. Adding a later hold-out does not change the earlier ones.
     """
+    ends = [f"_end_{number}" for number in range(len(hold_outs))]
 
-    def cuts(sizes: DataFrame) -> list[Column]:
-        class_sizes = dict(collect_at_most(sizes, MAX_LABELS, f"classes of {label}"))
-        left, ends = class_sizes, []
-        for _ in hold_outs:
-            taken = apportion(math.ceil(sum(left.values()) * share), left)
-            left = {name: size - taken[name] for name, size in left.items()}
-            ends.append(F.col(_CLASS_SIZE) - look_up(F.col(_CLASS), left))
-        return ends
+    def with_ends(sizes: DataFrame) -> DataFrame:
+        taken = F.lit(0)
+        for end in ends:
+            sizes = apportion(sizes, F.col(_CLASS_SIZE) - taken, share, _CLASS)
+            sizes, taken = sizes.withColumn(end, taken + F.col("quota")), F.col(end)
+        return sizes
 
-    dealt = _deal(df, label, key, ticket(key, seed, "split"), cuts)
+    dealt = _deal(df, F.col(label), key, ticket(key, seed, "split"), ends, with_ends)
     names = dict(enumerate([*hold_outs, "train"]))
     return dealt.withColumn("split", look_up(F.col(_PART), names)).drop(_PART)
 
 
-def apportion(total: int, sizes: Mapping) -> dict:
-    """Share ``total`` among classes by size. The largest remainders are rounded up."""
-    population = sum(sizes.values()) or 1
-    quotas = {name: total * size // population for name, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda name: (-(total * sizes[name] % population), name))
-    for name in by_remainder[: total - sum(quotas.values())]:
-        quotas[name] += 1
-    return quotas
+def apportion(classes: DataFrame, size: Column, share: Fraction, name: str) -> DataFrame:
+    """Add each class's ``quota`` of ``share`` of all the rows, rounded up.
+
+    The classes with the largest remainders are rounded up, and among equals the first by ``name``.
+    """
+    everyone, population = Window.partitionBy(), F.col("_population")
+    total = whole_quotient(population * share.numerator + share.denominator - 1, share.denominator)
+    # A product of two row counts overflows a bigint.
+    claim, divisor = total.cast("decimal(18, 0)") * size, F.greatest(population, F.lit(1))
+    rounded_down = whole_quotient(claim, divisor)
+    place = F.row_number().over(Window.orderBy((claim % divisor).desc(), name))
+    spare = total - F.sum(rounded_down).over(everyone)
+    return (
+        classes.withColumn("_population", F.sum(size).over(everyone))
+        .withColumn("quota", rounded_down + flag(place <= spare))
+        .drop("_population")
+    )
 
 
-def _with_tickets(df: DataFrame, label: str | None, key: Sequence[str], drawn: Column) -> DataFrame:
-    """Without a label, all rows form one class."""
+def _with_tickets(df: DataFrame, label: Column, key: Sequence[str], drawn: Column) -> DataFrame:
     ranges = max(MIN_RANGES, RANGES_PER_TASK * shuffle_partitions(df.sparkSession))
     range_bits = (ranges - 1).bit_length()
     return df.withColumns(
         {
-            _CLASS: F.lit(0) if label is None else F.col(label),
+            _CLASS: label,
             _ORDER: F.struct(drawn.alias("_ticket"), *key),
             _RANGE: F.shiftright(drawn, 64 - range_bits),
         }
@@ -165,48 +180,55 @@ def _histogram(rows: DataFrame) -> DataFrame:
 
 def _deal(
     df: DataFrame,
-    label: str | None,
+    label: Column,
     key: Sequence[str],
     drawn: Column,
-    cuts: Callable[[DataFrame], list[Column]],
+    cuts: Sequence[Column | str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda sizes: sizes,
 ) -> DataFrame:
     """Cut each class, in the order of the ``drawn`` tickets, into parts numbered from 0.
 
-    Given the class sizes, ``cuts`` returns how many rows of a class come before each cut. Rows
-    with a null label get no part.
+    ``cuts`` say how many rows of a class come before each cut. They are columns of a table with
+    the size of each class, to which ``prepare`` may add. Rows with a null label get no part.
     """
     rows = _with_tickets(df, label, key, drawn)
     histogram = pin(_histogram(rows))
-    ranks = cuts(histogram.where(F.col(_BEFORE) == 0).select(_CLASS, _CLASS_SIZE))
-    starts = _tickets_at(rows, histogram, ranks)
-    if label is None:
-        rows = rows.withColumn(_STARTS, pin(starts.select(_STARTS)).scalar())
-    else:
-        rows = join_lookup(rows, starts, [_CLASS])
-
-    passed = add_up(flag(F.col(_ORDER) >= F.get(_STARTS, cut)) for cut in range(len(ranks)))
-    return rows.withColumn(_PART, F.when(F.isnotnull(_CLASS), passed)).drop(
-        _CLASS, _ORDER, _RANGE, _STARTS
-    )
+    is_first = F.col(_BEFORE) == 0
+    few = len(histogram.where(is_first).coalesce(1).take(FEW_CLASSES + 1)) <= FEW_CLASSES
 
+    def attach(table: DataFrame, per_class: DataFrame, on: list[str], how: str) -> DataFrame:
+        if few:
+            return table.join(F.broadcast(per_class), on, how)
+        return join_lookup(table, per_class, on, how)
 
-def _tickets_at(rows: DataFrame, histogram: DataFrame, ranks: Sequence[Column]) -> DataFrame:
-    """Per class, the ticket and key at each rank, null for a rank beyond the last row."""
+    sizes = histogram.where(is_first).select(_CLASS, _CLASS_SIZE)
+    ranks = prepare(sizes.coalesce(1) if few else sizes).withColumn(_CUTS, F.array(*cuts))
     ranges = (
-        histogram.withColumn("_ranks", F.array(*ranks))
-        .select("*", F.posexplode("_ranks").alias("_cut", "_rank"))
+        attach(histogram, ranks.select(_CLASS, _CUTS), [_CLASS], "inner")
+        .select("*", F.posexplode(_CUTS).alias("_cut", "_rank"))
         .withColumn("_place", F.col("_rank") - F.col(_BEFORE) + 1)
         .where(F.col("_place").between(1, F.col(_ROWS)))
         .select(_CLASS, _RANGE, "_cut", "_place")
     )
+    candidates = attach(rows.select(_CLASS, _RANGE, _ORDER), ranges, [_CLASS, _RANGE], "inner")
+    rows = attach(rows, pin(_tickets_at_cuts(candidates, len(cuts))), [_CLASS], "left")
+
+    passed = add_up(flag(F.col(_ORDER) >= F.get(_STARTS, cut)) for cut in range(len(cuts)))
+    return rows.withColumn(_PART, F.when(F.isnotnull(_CLASS), passed)).drop(
+        _CLASS, _ORDER, _RANGE, _STARTS
+    )
+
+
+def _tickets_at_cuts(candidates: DataFrame, cut_count: int) -> DataFrame:
+    """Per class, the ticket and key at each cut, null for a cut beyond the last row."""
     in_range = F.row_number().over(Window.partitionBy(_CLASS, "_cut").orderBy(_ORDER))
-    per_rank = (F.max(F.when(F.col("_cut") == cut, F.col(_ORDER))) for cut in range(len(ranks)))
+    per_cut = (F.max(F.when(F.col("_cut") == cut, F.col(_ORDER))) for cut in range(cut_count))
     return (
-        join_lookup(rows.select(_CLASS, _RANGE, _ORDER), ranges, [_CLASS, _RANGE], "inner")
+        candidates.repartition(_CLASS)
         .withColumn("_found", in_range == F.col("_place"))
         .where("_found")
         .groupBy(_CLASS)
-        .agg(F.array(*per_rank).alias(_STARTS))
+        .agg(F.array(*per_cut).alias(_STARTS))
     )
 
 

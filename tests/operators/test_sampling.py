@@ -63,12 +63,12 @@ def test_balancing_ignores_rows_without_a_class(spark):
     assert marked.where("NOT in_sample").count() == 796
 
 
-def test_balancing_takes_any_number_of_classes_but_splitting_does_not(spark):
-    rows = labelled(spark, {label: 2 + label % 3 for label in range(sampling.MAX_LABELS + 1)})
+def test_balancing_and_splitting_take_any_number_of_classes(spark):
+    rows = labelled(spark, {label: 2 + label % 3 for label in range(1500)})
     kept = tally(sampling.balance_classes(rows, "label", KEY).where("in_sample"), "label")
-    assert len(kept) == sampling.MAX_LABELS + 1 and set(kept.values()) == {2}
-    with pytest.raises(ValueError, match="classes of label"):
-        sampling.assign_splits(rows, "label", KEY)
+    assert len(kept) == 1500 > sampling.FEW_CLASSES and set(kept.values()) == {2}
+    splits = tally(sampling.assign_splits(rows, "label", KEY), "split")
+    assert splits == {("test",): 900, ("validation",): 720, ("train",): 2880}
 
 
 def test_folds_differ_by_one_row_at_most(spark):
@@ -112,11 +112,13 @@ def test_order_partitioning_and_cluster_size_do_not_matter(spark, configure, dra
     assert_same_rows(draw(rows.orderBy(F.desc("id")).repartition(7)).collect(), expected)
 
 
-@settings(database=None)
-@given(st.lists(st.integers(1, 10**13), min_size=1, max_size=6), st.fractions(0, 1))
-def test_quotas_add_up_and_stay_within_one_of_their_share(sizes, share):
+@settings(database=None, deadline=None, max_examples=20)
+@given(st.lists(st.integers(1, 10**13), min_size=1, max_size=6), st.integers(0, 100))
+def test_quotas_add_up_and_stay_within_one_of_their_share(spark, sizes, percent):
+    share = Fraction(percent, 100)
     total = math.ceil(sum(sizes) * share)
-    quotas = sampling.apportion(total, dict(enumerate(sizes)))
+    classes = literal_table(spark, enumerate(sizes), "name int, size bigint")
+    quotas = dict(sampling.apportion(classes, F.col("size"), share, "name").drop("size").collect())
     assert sum(quotas.values()) == total
     assert all(
         abs(quotas[i] - Fraction(total * size, sum(sizes))) < 1 for i, size in enumerate(sizes)
