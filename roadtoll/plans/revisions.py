@@ -17,7 +17,7 @@ def upsert_accident_revisions(
     """
     accident, revisions = load_tables(spark, data_dir, "accident", "accident_revision")
     table = open_accident_store(accident, f"{output_folder(spark, output_dir)}/current_accidents")
-    changes = pin(effective_revisions(revisions, table.read()).drop("replaced"))
+    changes = pin(effective_revisions(revisions, table).drop("replaced"))
     if not changes.isEmpty():
         table.upsert(changes, table.last_batch() + 1)
     return table.read().drop("revised_at")

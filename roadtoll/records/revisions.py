@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.operators.joins import join_lookup
 from roadtoll.sources.incremental import KeyedTable
 from roadtoll.workspace import pin
 
@@ -28,18 +27,19 @@ def open_accident_store(accidents: DataFrame, path: str) -> KeyedTable:
     return table
 
 
-def effective_revisions(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newest message about each crash, if it is newer than the stored record.
+def effective_revisions(
+    messages: DataFrame, store: KeyedTable, before: int | None = None
+) -> DataFrame:
+    """The newest message about each crash, if it is newer than the record stored before a batch.
 
-    Returns the columns of ``stored``, and the record that it displaces in the struct ``replaced``,
-    which is null for a new crash. The stored table is read once and, for a batch of usual size,
-    not shuffled.
+    Returns the columns of the store, and the record that it displaces in the struct ``replaced``,
+    which is null for a new crash. Only the parts of the store that hold those crashes are read.
     """
-    record, version = F.struct(*stored.columns), F.struct(*VERSION)
+    record, version = F.struct(*store.columns), F.struct(*VERSION)
     newest = pin(
         messages.groupBy("accident_no").agg(F.max_by(record, version).alias("new")).select("new.*")
     )
-    standing = join_lookup(stored, newest.select("accident_no"), ["accident_no"], "inner").select(
+    standing = store.look_up(newest, before).select(
         "accident_no", record.alias("replaced"), version.alias("stored_version")
     )
     return (

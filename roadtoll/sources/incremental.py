@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from roadtoll import filesystem
 from roadtoll.operators.joins import join_lookup
 from roadtoll.operators.small_tables import literal_table
+from roadtoll.session import shuffle_partitions
 
 BATCH = "batch"
+BUCKET = "bucket"
 
 
 class BatchTable:
@@ -28,25 +30,30 @@ class BatchTable:
         numbers = map(int, filesystem.child_names(self._spark, f"{self._path}/_finished"))
         return sorted(number for number in numbers if before is None or number < before)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
+    def append(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         marker = f"{self._path}/_finished/{batch}"
         if not filesystem.exists(self._spark, marker):
-            rows.select(*self._columns).write.parquet(self._folder(batch), mode="overwrite")
+            writer = rows.select(*self._columns, *partition_by).write.partitionBy(*partition_by)
+            writer.save(self.folder(batch), "parquet", "overwrite", partitionOverwriteMode="static")
             filesystem.touch(self._spark, marker)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their ``BATCH`` number."""
         batches = self.batches() if batches is None else batches
-        if not batches:
+        return self.read_folders([self.folder(batch) for batch in batches])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some batches' folders, or in some of their subfolders."""
+        if not folders:
             return literal_table(self._spark, [], self._schema.toDDL())
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*map(self._folder, batches))
+        return reader.parquet(*folders).select(*self._schema.names)
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The newest batch alone, for tables in which each batch is a whole new version."""
         return self.read(self.batches(before)[-1:]).drop(BATCH)
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
         return f"{self._path}/{BATCH}={batch}"
 
 
@@ -54,15 +61,18 @@ class KeyedTable:
     """A table with one current row per key, in which a later batch replaces an earlier one.
 
     A batch writes only the rows that it changes, and reading lays those over the last snapshot.
-    A new snapshot every ``snapshot_every`` batches keeps that cheap.
+    A new snapshot every ``snapshot_every`` batches keeps that cheap. Snapshots are laid out in
+    buckets by key, as many as the session that creates the table has shuffle partitions, so looking
+    up a few keys opens only a few files.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: str, snapshot_every: int = 16
     ):
+        self._spark, self._layout = spark, f"{path}/_buckets"
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
         self._changes = BatchTable(spark, f"{path}/changes", schema)
-        self._columns, self._key, self._snapshot_every = schema.names, key, snapshot_every
+        self.columns, self._key, self._snapshot_every = schema.names, key, snapshot_every
 
     def last_batch(self) -> int | None:
         return max([*self._snapshots.batches(), *self._changes.batches()], default=None)
@@ -71,23 +81,58 @@ class KeyedTable:
         """Update and insert ``rows``, one per key. Repeating a stored batch changes nothing."""
         last = self.last_batch()
         if last is None:
-            self._snapshots.append(rows, batch)
+            self._write_snapshot(rows, batch)
         elif batch > last:
             self._changes.append(rows, batch)
             if len(self._parts()[1]) >= self._snapshot_every:
-                self._snapshots.append(self.read(), batch)
+                self._write_snapshot(self.read(), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""
         snapshot, changes = self._parts(before)
-        rows = self._snapshots.read(snapshot)
+        return self._overlay(self._snapshots.read(snapshot), changes)
+
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, for only the distinct keys of ``wanted``, which is read twice."""
+        snapshot, changes = self._parts(before)
+        folders = []
+        for folder in map(self._snapshots.folder, snapshot):
+            buckets = wanted.select(self._bucket()).distinct().collect()
+            touched = {f"{BUCKET}={number}" for (number,) in buckets}
+            present = touched.intersection(filesystem.child_names(self._spark, folder))
+            folders = [f"{folder}/{name}" for name in sorted(present)]
+        rows = self._overlay(self._snapshots.read_folders(folders), changes)
+        return join_lookup(rows, wanted.select(self._key), [self._key], "inner")
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that neither the current rows nor a repeat of the last batch depend on."""
+        snapshot, _ = self._parts(before=self.last_batch())
+        return [
+            table.folder(batch)
+            for needed in snapshot
+            for table, end in ((self._snapshots, needed), (self._changes, needed + 1))
+            for batch in table.batches(before=end)
+        ]
+
+    def _write_snapshot(self, rows: DataFrame, batch: int) -> None:
+        bucketed = rows.withColumn(BUCKET, self._bucket()).repartition(BUCKET)
+        self._snapshots.append(bucketed, batch, [BUCKET])
+
+    def _bucket(self) -> Column:
+        """The number of buckets is fixed when it is first needed, and kept with the table."""
+        if not filesystem.child_names(self._spark, self._layout):
+            filesystem.touch(self._spark, f"{self._layout}/{shuffle_partitions(self._spark)}")
+        (count,) = filesystem.child_names(self._spark, self._layout)
+        return F.pmod(F.xxhash64(self._key), F.lit(int(count)))
+
+    def _overlay(self, rows: DataFrame, changes: Sequence[int]) -> DataFrame:
         if changes:
             newest_first = Window.partitionBy(self._key).orderBy(F.desc(BATCH))
             changed = self._changes.read(changes)
             unchanged = join_lookup(rows, changed.select(self._key), [self._key], "left_anti")
             newest = changed.withColumn(BATCH, F.row_number().over(newest_first))
             rows = unchanged.unionByName(newest.where(F.col(BATCH) == 1))
-        return rows.select(*self._columns)
+        return rows.select(*self.columns)
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the batches of changes since."""

@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from roadtoll.functions import crash
 from roadtoll.functions.numeric import sum_or_zero
-from roadtoll.operators.joins import join_lookup
 from roadtoll.records.accidents import count_by_hour_of_week, weigh_deaths
 from roadtoll.records.revisions import INITIAL_BATCH, effective_revisions, open_accident_store
 from roadtoll.sources.incremental import BatchTable, KeyedTable
@@ -57,15 +56,19 @@ def stream_unprotected_ratio(
 ) -> DataFrame:
     """Keep each crash's head count, deaths and unprotected share current as its people arrive.
 
-    A batch writes only the crashes that it touches to the keyed table ``live_head_counts``.
+    A batch reads and writes only the crashes that it touches, under ``live_head_counts``. The
+    first run copies the crashes' severities there, and later runs keep to that copy.
     """
     path = f"{output_folder(spark, output_dir)}/live_head_counts"
     schema = StructType.fromDDL(_HEAD_COUNT_COLUMNS)
     table = KeyedTable(spark, f"{path}/table", schema, key="accident_no")
-    severities = load_table(spark, data_dir, "accident").select("accident_no", "severity")
+    accident = load_table(spark, data_dir, "accident").select("accident_no", "severity")
+    severities = KeyedTable(spark, f"{path}/severities", accident.schema, key="accident_no")
+    severities.upsert(accident, INITIAL_BATCH)
 
     def store(updated: DataFrame, batch: int) -> None:
-        table.upsert(join_lookup(severities, updated, ["accident_no"], "inner"), batch)
+        updated = pin(updated)
+        table.upsert(updated.join(severities.look_up(updated), "accident_no"), batch)
 
     head_counts = (
         stream_table(spark, data_dir, "person", files_per_batch)
@@ -102,7 +105,7 @@ def stream_revised_toll(
     tolls.append(opening, INITIAL_BATCH)
 
     def revise(messages: DataFrame, batch: int) -> None:
-        revisions = pin(effective_revisions(messages, records.read(before=batch)))
+        revisions = pin(effective_revisions(messages, records, before=batch))
         entries = (
             tolls.read_latest(before=batch)
             .unionByName(_toll_entries(revisions, sign=1))

@@ -38,3 +38,21 @@ def test_later_batches_replace_rows_across_snapshots(spark, batch, tmp_path):
     assert sorted(
         path.name for path in tmp_path.glob("snapshots/batch=*")
     ) == ["batch=0", "batch=3"]
+    assert [folder.removeprefix(str(tmp_path)) for folder in table.superseded_folders()] == [
+        "/snapshots/batch=0",
+        *(f"/changes/batch={number}" for number in (1, 2, 3)),
+    ]
+
+
+def test_looking_up_a_few_keys_opens_only_their_buckets(spark, batch, tmp_path, configure):
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), "key")
+    table.upsert(batch(**{f"k{number}": number for number in range(200)}), 0)
+    configure("spark.sql.shuffle.partitions", "3")
+    found = table.look_up(batch(k7=None))
+    assert found.collect() == [("k7", 7)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 8)
+
+    table.upsert(batch(k7=-7, k8=-8, new=1), 1)
+    wanted = batch(k7=None, k9=None, new=None, absent=None)
+    assert dict(table.look_up(wanted).collect()) == {"k7": -7, "k9": 9, "new": 1}
+    assert dict(table.look_up(wanted, before=1).collect()) == {"k7": 7, "k9": 9}
