@@ -4,6 +4,8 @@ A result that is read more than once is stored there, not in executor memory, so
 executor never loses it and never changes it.
 """
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting out, because only there do all tasks see the same
-    temporary folder.
+    temporary folder. That folder is removed when the process ends.
     """
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup_lock:
@@ -35,7 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
 def _local_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    return tempfile.mkdtemp(prefix="roadtoll-")
+    folder = tempfile.mkdtemp(prefix="roadtoll-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
