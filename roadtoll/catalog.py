@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from roadtoll import plans, streaming
+from roadtoll.records.cleaning import Cleaning
 
 Job = Callable[..., DataFrame]
 
@@ -34,5 +35,11 @@ def writes_files(job: Job) -> bool:
     return "output_dir" in inspect.signature(job).parameters
 
 
+def default_cleaning(job: Job) -> Cleaning | None:
+    """How the job cleans records unless it is told otherwise, if it can be told."""
+    parameter = inspect.signature(job).parameters.get("cleaning")
+    return parameter and parameter.default
+
+
 def purpose(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]

@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +11,21 @@ from roadtoll.session import build_session
 from roadtoll.workspace import remove_scratch
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
-    """Run a job by name and save its result as Parquet under ``<output_dir>/results/<name>``."""
+def run_job(
+    spark: SparkSession, name: str, data_dir: str, output_dir: str, **cleaning
+) -> DataFrame:
+    """Run a job by name and save its result as Parquet under ``<output_dir>/results/<name>``.
+
+    Keyword arguments replace fields of the job's ``Cleaning``.
+    """
     jobs = catalog.all_jobs()
     if name not in jobs:
         raise ValueError(f"Unknown job {name!r}.")
     options = {"output_dir": output_dir} if catalog.writes_files(jobs[name]) else {}
+    if cleaning:
+        if catalog.default_cleaning(jobs[name]) is None:
+            raise ValueError(f"The job {name} takes no options for cleaning.")
+        options["cleaning"] = replace(catalog.default_cleaning(jobs[name]), **cleaning)
     path = f"{output_dir}/results/{name}"
     jobs[name](spark, data_dir, **options).write.parquet(path, mode="overwrite")
     return spark.read.parquet(path)
@@ -41,15 +51,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument(
         "--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE"
     )
+    run.add_argument("--cleaned", help="an output folder of preprocess_all for an analysis to read")
+    run.add_argument("--require", nargs="+", help="the columns that make a person a complete case")
     options = parser.parse_args(arguments)
 
     if options.command == "list":
         for name, job in jobs.items():
             print(f"{name:28}{catalog.purpose(job)}")
         return
+    cleaning = {"saved_dir": options.cleaned, "required_person_columns": options.require}
+    given = {name: value for name, value in cleaning.items() if value is not None}
     spark = build_session(options.master, dict(options.conf))
     try:
-        run_job(spark, options.job, options.data_dir, options.output_dir).show()
+        run_job(spark, options.job, options.data_dir, options.output_dir, **given).show()
     finally:
         remove_scratch(spark)
         spark.stop()

@@ -28,6 +28,7 @@ SEVERITY_WEIGHTS = {"no_persons_killed": 3, "no_persons_inj_2": 2, "no_persons_i
 FATAL_INJURY = 1
 DRIVER_ROAD_USER = 2
 DRIVER_SEAT = "D"
+PEDESTRIAN_SEAT = "NA"
 NON_MOTORISED_ROAD_USERS = (1, 6, 9)
 
 # Cells of the person table that stand for "no value".

@@ -40,6 +40,13 @@ class Contingency:
         totals = self.cells.groupBy("table").agg(F.sum("observed").alias("n"))
         return self.cells.join(F.broadcast(totals), "table")
 
+    def split_by(self, column: str, count: int) -> "Contingency":
+        """A table of its own for each value, from 0 below ``count``, that divides the cells."""
+        table = F.col("table") * count + F.col(column)
+        tables = self.tables.withColumn(column, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        cells = self.cells.withColumn("table", table).drop(column)
+        return Contingency(cells, tables.withColumn("table", table))
+
     def describe(self, measures: DataFrame, counts: Sequence[str]) -> DataFrame:
         """A row per table. A table without cells has null measures, and 0 in ``counts``."""
         described = self.tables.join(F.broadcast(measures), "table", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def all_present(columns: Iterable[Column | str]) -> Column:
-    return reduce(operator.and_, map(F.isnotnull, columns))
+    return reduce(operator.and_, map(F.isnotnull, columns), F.lit(True))
 
 
 def complete_cases(df: DataFrame) -> DataFrame:

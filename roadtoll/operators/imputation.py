@@ -18,6 +18,9 @@ from roadtoll.workspace import pin
 
 MAX_FLAG_STATES = 100
 
+# The column that numbers the repetitions of a random analysis.
+RUN = "run"
+
 
 @dataclass(frozen=True)
 class FlagChances:
@@ -36,21 +39,31 @@ class FlagChances:
         return replace(self, chances={state: 1 - p for state, p in self.chances.items()})
 
 
-def learn_flag(df: DataFrame, column: str, weight: str, within: str | None = None) -> FlagChances:
+def learn_flag(
+    df: DataFrame, column: str, weight: str, within: str | None = None, runs: int | None = None
+) -> FlagChances:
     """The share of ones among the known rows, each of which stands for ``weight`` cases.
 
-    ``within`` names another flag whose states, null included, get a share each.
+    ``within`` names another flag whose states, null included, get a share each. With a number of
+    ``runs``, so does each value of the column ``RUN``.
     """
     state = F.lit(0) if within is None else F.coalesce(within, F.lit(-1))
+    if runs is not None:
+        state = state * runs + F.col(RUN)
     shares = (
         df.where(F.isnotnull(column))
         .groupBy(state.alias("_state"))
         .agg(F.sum(F.col(column) * F.col(weight)) / F.sum(weight))
     )
-    chances = dict(collect_at_most(shares, MAX_FLAG_STATES, f"states of {within}"))
+    chances = dict(collect_at_most(shares, MAX_FLAG_STATES * (runs or 1), f"states of {within}"))
     return FlagChances(column, state, chances)
 
 
+def for_each_run(df: DataFrame, runs: int) -> DataFrame:
+    """Every row once for each ``RUN`` from 0."""
+    return df.withColumn(RUN, F.explode(F.sequence(F.lit(0), F.lit(runs - 1))))
+
+
 def impute_from_group(df: DataFrame, column: str, group: str, name: str, seed: int) -> DataFrame:
     """Add ``name``: ``column``, or if that is null its value in a random row of the same group.
 

@@ -15,8 +15,9 @@ from roadtoll.operators.encoding import factorize
 from roadtoll.operators.filtering import complete_cases
 from roadtoll.operators.joins import join_parent
 from roadtoll.operators.neighbours import neighbour_information
-from roadtoll.records import persons, vehicles
-from roadtoll.records.balanced import PERSON_TRAITS, balanced_crashes_from_raw, balanced_people
+from roadtoll.records import vehicles
+from roadtoll.records.balanced import PERSON_TRAITS, balanced_people, load_balanced_crashes
+from roadtoll.records.cleaning import Cleaning
 from roadtoll.records.features import LABEL, recorded_crashes
 from roadtoll.sources.exports import write_report
 from roadtoll.sources.tables import load_table, load_tables
@@ -75,25 +76,30 @@ def mutual_information_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accident_associations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Relate circumstances to outcomes in a sample with as many lethal crashes as others.
 
     Writes the plain and the normalised matrix under ``accident_associations``.
     """
-    tables = load_tables(spark, data_dir, "accident", "person", "vehicle")
-    sample = balanced_crashes_from_raw(*tables)
+    sample = load_balanced_crashes(spark, data_dir, cleaning)
     return publish_crash_associations(sample, output_folder(spark, output_dir))
 
 
 def person_associations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Relate people's traits to their injuries in a sample with as many dead as survivors.
 
     Writes the plain and the normalised matrix under ``person_associations``.
     """
-    people = _cleaned_traits(spark, data_dir)
+    people = cleaning.persons(spark, data_dir, PERSON_TRAITS)
     return publish_person_associations(people, output_folder(spark, output_dir))
 
 
@@ -142,19 +148,22 @@ def knn_mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.select(F.col("x_name").alias("feature"), "n", "mi")
 
 
-def knn_accident_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_accident_associations(
+    spark: SparkSession, data_dir: str, cleaning: Cleaning = Cleaning()
+) -> DataFrame:
     """Give ``accident_associations`` by the nearest-neighbour estimator on category codes.
 
     Counting overrates predictors with many rare values, which this estimator does not.
     """
-    tables = load_tables(spark, data_dir, "accident", "person", "vehicle")
-    sample = balanced_crashes_from_raw(*tables)
+    sample = load_balanced_crashes(spark, data_dir, cleaning)
     return _neighbour_matrix(sample, ["accident_no"], CRASH_PREDICTORS, CRASH_OUTCOMES)
 
 
-def knn_person_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_person_associations(
+    spark: SparkSession, data_dir: str, cleaning: Cleaning = Cleaning()
+) -> DataFrame:
     """Give ``person_associations`` by the nearest-neighbour estimator on category codes."""
-    sample = balanced_people(_cleaned_traits(spark, data_dir))
+    sample = balanced_people(cleaning.persons(spark, data_dir, PERSON_TRAITS))
     return _neighbour_matrix(sample, [COPY], PERSON_PREDICTORS, PERSON_OUTCOMES)
 
 
@@ -170,11 +179,6 @@ def publish_person_associations(cleaned_persons: DataFrame, folder: str) -> Data
     return _publish_matrices(sample, PERSON_PREDICTORS, PERSON_OUTCOMES, path)
 
 
-def _cleaned_traits(spark: SparkSession, data_dir: str) -> DataFrame:
-    person, vehicle = load_tables(spark, data_dir, "person", "vehicle")
-    return persons.clean(person, vehicle, PERSON_TRAITS)
-
-
 def _neighbour_matrix(
     sample: DataFrame, order: Sequence[str], predictors: Sequence[str], outcomes: Sequence[str]
 ) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions import crash
 from roadtoll.operators.encoding import factorize, with_inverse_frequency
-from roadtoll.operators.filtering import complete_cases
 from roadtoll.operators.scaling import numeric_columns, scale_to_range
 from roadtoll.records import accidents, features, persons, vehicles
 from roadtoll.records.balanced import marked_model_table
+from roadtoll.records.cleaning import Cleaning
 from roadtoll.sources.tables import load_table, load_tables
 
 
@@ -68,9 +68,8 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     vehicle = load_table(spark, data_dir, "vehicle")
     columns = numeric_columns(vehicle)
-    return scale_to_range(
-        vehicle, {name: name for name in columns}
-    ).select(*vehicles.VEHICLE_KEY, *columns)
+    scaled = scale_to_range(vehicle, {name: name for name in columns})
+    return scaled.select(*vehicles.VEHICLE_KEY, *columns)
 
 
 def factorize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +86,11 @@ def factorize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select(*vehicles.VEHICLE_KEY, *outputs.values())
 
 
-def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_features(
+    spark: SparkSession, data_dir: str, cleaning: Cleaning = Cleaning()
+) -> DataFrame:
     """Build the 48 model features from complete cases, and mark a class-balanced sample.
 
     Lethal crashes are rare, so ``in_sample`` keeps all of them and as many of the others.
     """
-    accident, person, vehicle, holiday = load_tables(
-        spark, data_dir, "accident", "person", "vehicle", "holiday"
-    )
-    people = persons.clean(person, vehicle, ["accident_no", "age_group", "sex"], complete_only=True)
-    return marked_model_table(complete_cases(accidents.clean(accident, holiday)), people)
+    return marked_model_table(*cleaning.model_inputs(spark, data_dir))

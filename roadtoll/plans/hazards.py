@@ -14,8 +14,8 @@ from roadtoll.operators.joins import join_parent
 from roadtoll.operators.profiles import describe_groups
 from roadtoll.operators.sampling import balance_classes
 from roadtoll.operators.scaling import scale_to_range
+from roadtoll.records.cleaning import Cleaning
 from roadtoll.records.features import HAZARD_ATTRIBUTES, motorists_in_fatal_crashes
-from roadtoll.records.persons import with_imputed_flags
 from roadtoll.sources.exports import write_clusters
 from roadtoll.sources.tables import load_table, load_tables
 from roadtoll.workspace import output_folder, stage
@@ -43,7 +43,12 @@ def hazard_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return motorists_in_fatal_crashes(accident, recorded)
 
 
-def hazard_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def hazard_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaning: Cleaning = Cleaning(),
+) -> DataFrame:
     """Cluster people in fatal crashes by speed zone and protection, and export each cluster.
 
     Few people are unprotected, so both classes are cut to the same size first. The people left
@@ -51,19 +56,23 @@ def hazard_clusters(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes the clusters' rows and profiles, and the elbow curve, under ``hazard_clusters``.
     """
-    population = _imputed_population(spark, data_dir)
+    population = cleaning.motorists(spark, data_dir)
     return publish_hazard_clusters(population, output_folder(spark, output_dir))
 
 
-def hazard_cluster_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
+def hazard_cluster_elbow(
+    spark: SparkSession, data_dir: str, cleaning: Cleaning = Cleaning()
+) -> DataFrame:
     """Show how closely 1 to 14 clusters fit the people that ``hazard_clusters`` keeps."""
-    points = _balanced_points(_imputed_population(spark, data_dir))
+    points = _balanced_points(cleaning.motorists(spark, data_dir))
     return elbow_table(spark, fit_kmeans(points, _scaled(SPEED_AND_PROTECTION), ELBOW_RANGE, SEED))
 
 
-def hazard_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def hazard_cluster_profiles(
+    spark: SparkSession, data_dir: str, cleaning: Cleaning = Cleaning()
+) -> DataFrame:
     """Describe who is in each of the ``hazard_clusters``, and how severe their crashes were."""
-    points = _balanced_points(_imputed_population(spark, data_dir))
+    points = _balanced_points(cleaning.motorists(spark, data_dir))
     labelled = _label(points, _scaled(SPEED_AND_PROTECTION), HAZARD_CLUSTERS)
     return describe_groups(labelled, "cluster", HAZARD_ATTRIBUTES)
 
@@ -135,12 +144,6 @@ def publish_crash_type_clusters(accidents: DataFrame, folder: str) -> DataFrame:
     return labelled
 
 
-def _imputed_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    accident, person, vehicle = load_tables(spark, data_dir, "accident", "person", "vehicle")
-    traits = {name: F.col(name) for name in (*_PERSON_KEY, "sex", "age_group", "road_user_type")}
-    return motorists_in_fatal_crashes(accident, with_imputed_flags(person, vehicle, traits))
-
-
 def _balanced_points(population: DataFrame) -> DataFrame:
     """Add scaled speed and protection for a balanced sample of people, and null for the rest."""
     people = number_copies(population)

@@ -1,12 +1,27 @@
 """Jobs that check delivered CSV extracts and load them into typed tables."""
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtoll import codes
 from roadtoll.concurrency import run_together
+from roadtoll.operators.filtering import all_present
+from roadtoll.plans.preprocessing import clean_persons
+from roadtoll.records.cleaning import Cleaning
 from roadtoll.sources import extracts
 from roadtoll.sources.tables import load_delivered_lines, load_table
+from roadtoll.sources.text_fields import NULL_TOKENS
 from roadtoll.workspace import output_folder
 
+# The usual lists take the pedestrians' seat code for a missing value.
+KEEPING_PEDESTRIANS = Cleaning(
+    required_person_columns=("sex", "age_group", "road_user_type", "inj_level"),
+    null_tokens=[token for token in NULL_TOKENS if token != codes.PEDESTRIAN_SEAT],
+    placeholders=[token for token in codes.PERSON_PLACEHOLDERS if token != codes.PEDESTRIAN_SEAT],
+)
+
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each delivered file's header and its blank, good and bad lines, before loading it.
@@ -26,31 +41,65 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_accident_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    null_tokens: Collection[str] = NULL_TOKENS,
 ) -> DataFrame:
     """Load the accident extracts into ``accident.parquet`` and quarantine malformed lines."""
-    return _ingest(spark, data_dir, output_dir, "accident")
+    return _ingest(spark, data_dir, output_dir, "accident", null_tokens)
 
 
 def ingest_person_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    null_tokens: Collection[str] = NULL_TOKENS,
 ) -> DataFrame:
     """Load the person extracts into ``person.parquet`` and quarantine malformed lines."""
-    return _ingest(spark, data_dir, output_dir, "person")
+    return _ingest(spark, data_dir, output_dir, "person", null_tokens)
 
 
 def ingest_vehicle_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    null_tokens: Collection[str] = NULL_TOKENS,
 ) -> DataFrame:
     """Load the vehicle extracts into ``vehicle.parquet`` and quarantine malformed lines."""
-    return _ingest(spark, data_dir, output_dir, "vehicle")
+    return _ingest(spark, data_dir, output_dir, "vehicle", null_tokens)
 
 
-def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, dataset: str) -> DataFrame:
+def clean_delivered_persons(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaning: Cleaning = KEEPING_PEDESTRIANS,
+) -> DataFrame:
+    """Load and clean the delivered people, and return those who have the required columns.
+
+    Pedestrians have no seat or vehicle, so the usual complete cases lose them all. By default this
+    job keeps their seat code and requires only sex, age, kind of road user and injury. It writes
+    what loading people and vehicles writes, and ``person`` and ``person_complete`` as CSV.
+    """
+    folder = output_folder(spark, output_dir)
+    load = partial(_ingest, spark, data_dir, folder, null_tokens=cleaning.null_tokens)
+    run_together(spark, [partial(load, "person"), partial(load, "vehicle")])
+    cleaned = clean_persons(spark, folder, folder, cleaning=cleaning)
+    return cleaned.where(all_present(cleaning.required_person_columns))
+
+
+def _ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    dataset: str,
+    null_tokens: Collection[str],
+) -> DataFrame:
     """Every non-empty data line ends up in the table or in ``quarantine/<dataset>``."""
     folder = output_folder(spark, output_dir)
     lines = load_delivered_lines(spark, data_dir)
-    table = extracts.parse_lines(lines, dataset)
+    table = extracts.parse_lines(lines, dataset, null_tokens)
     malformed = extracts.malformed_lines(lines, dataset)
     run_together(
         spark,

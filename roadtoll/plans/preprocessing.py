@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from roadtoll import codes
 from roadtoll.concurrency import run_together
-from roadtoll.operators.filtering import complete_cases
+from roadtoll.operators.filtering import all_present
 from roadtoll.operators.imputation import impute_from_group
 from roadtoll.operators.small_tables import literal_table
 from roadtoll.records import accidents, holidays, persons, vehicles
+from roadtoll.records.cleaning import Cleaning
 from roadtoll.sources.csv_files import read_written_csv, write_csv
 from roadtoll.sources.tables import load_table, load_tables
 from roadtoll.workspace import output_folder
@@ -33,12 +34,17 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return holidays.calendar(load_table(spark, data_dir, "holiday"))
 
 
-def clean_vehicles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_vehicles(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaning: Cleaning = Cleaning(),
+) -> DataFrame:
     """Standardise body styles and restore missing vehicle types.
 
     Writes ``vehicle`` and ``vehicle_complete`` as CSV.
     """
-    return _clean_and_publish(spark, data_dir, output_dir, "vehicle")
+    return _clean_and_publish(spark, data_dir, output_dir, "vehicle", cleaning)
 
 
 def clean_persons(
@@ -46,6 +52,7 @@ def clean_persons(
     data_dir: str,
     output_dir: str | None = None,
     invert_protection: bool = False,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Null out placeholders, and derive or impute who was enclosed and who was unprotected.
 
@@ -53,18 +60,22 @@ def clean_persons(
     against the known shares, as a worst case.
     """
     return _clean_and_publish(
-        spark, data_dir, output_dir, "person", invert_protection=invert_protection
+        spark, data_dir, output_dir, "person", cleaning, invert_protection=invert_protection
     )
 
 
 def clean_accidents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, city: str = codes.HOME_CITY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    city: str = codes.HOME_CITY,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Repair weekday numbers, and flag public holidays and intersections.
 
     Writes ``accident`` and ``accident_complete`` as CSV.
     """
-    return _clean_and_publish(spark, data_dir, output_dir, "accident", city=city)
+    return _clean_and_publish(spark, data_dir, output_dir, "accident", cleaning, city=city)
 
 
 def preprocess_all(
@@ -72,9 +83,11 @@ def preprocess_all(
     data_dir: str,
     output_dir: str | None = None,
     tasks: Sequence[str] = tuple(CLEANING_TASKS),
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Clean all three tables, publish each in full and as complete cases, and count what landed.
 
+    The analyses can start from the output folder, given as ``Cleaning(saved_dir=...)``.
     An unknown name among ``tasks`` is rejected before anything is written.
     """
     unknown = sorted(set(tasks) - set(CLEANING_TASKS))
@@ -83,11 +96,11 @@ def preprocess_all(
     folder = output_folder(spark, output_dir)
 
     def run(task: str) -> list[tuple]:
-        schema = _clean_and_publish(spark, data_dir, folder, task).schema
+        schema = _clean_and_publish(spark, data_dir, folder, task, cleaning).schema
         names = (task, f"{task}_complete")
         tables = [read_written_csv(spark, f"{folder}/{name}", schema) for name in names]
         *written, read = run_together(
-            spark, (table.count for table in [*tables, load_table(spark, data_dir, task)])
+            spark, (table.count for table in [*tables, *cleaning.raw(spark, data_dir, task)])
         )
         return [(name, read, rows, len(schema)) for name, rows in zip(names, written, strict=True)]
 
@@ -154,16 +167,24 @@ def impute_by_group(
 
 
 def _clean_and_publish(
-    spark: SparkSession, data_dir: str, output_dir: str | None, task: str, **options
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    task: str,
+    cleaning: Cleaning,
+    **options,
 ) -> DataFrame:
     clean, inputs = CLEANING_TASKS[task]
-    cleaned = clean(*load_tables(spark, data_dir, *inputs), **options)
+    if task == "person":
+        options["placeholders"] = cleaning.placeholders
+    cleaned = clean(*cleaning.raw(spark, data_dir, *inputs), **options)
+    complete = cleaned.where(all_present(cleaning.required_columns(task)))
     folder = output_folder(spark, output_dir)
     run_together(
         spark,
         [
             partial(write_csv, cleaned, f"{folder}/{task}"),
-            partial(write_csv, complete_cases(cleaned), f"{folder}/{task}_complete"),
+            partial(write_csv, complete, f"{folder}/{task}_complete"),
         ],
     )
     return cleaned

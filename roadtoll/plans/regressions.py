@@ -8,7 +8,8 @@ from roadtoll.operators.diagnostics import STATISTICS, diagnose
 from roadtoll.operators.filtering import complete_cases
 from roadtoll.operators.ranking import union_labelled
 from roadtoll.operators.regression import Fit, coefficient_table, fit_least_squares
-from roadtoll.records.balanced import balanced_crashes_from_raw
+from roadtoll.records.balanced import load_balanced_crashes
+from roadtoll.records.cleaning import Cleaning
 from roadtoll.records.features import recorded_crashes
 from roadtoll.sources.tables import load_tables
 from roadtoll.workspace import stage
@@ -48,19 +49,25 @@ def trend_bootstrap_band(spark: SparkSession, data_dir: str, resamples: int = 10
     return trends.bootstrap_bands(points, resamples)
 
 
-def fatal_ratio_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def fatal_ratio_regression(
+    spark: SparkSession, data_dir: str, cleaning: Cleaning = Cleaning()
+) -> DataFrame:
     """Fit the predictors together and singly, on as many lethal crashes as others."""
-    return compare_models(_balanced_crashes(spark, data_dir))
+    return compare_models(load_balanced_crashes(spark, data_dir, cleaning))
 
 
-def balanced_ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def balanced_ols_diagnostics(
+    spark: SparkSession, data_dir: str, cleaning: Cleaning = Cleaning()
+) -> DataFrame:
     """Give the full summary of the regression on the balanced sample, tests of normality too."""
-    return diagnose_regression(_balanced_crashes(spark, data_dir))
+    return diagnose_regression(load_balanced_crashes(spark, data_dir, cleaning))
 
 
-def balanced_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def balanced_trend_line(
+    spark: SparkSession, data_dir: str, cleaning: Cleaning = Cleaning()
+) -> DataFrame:
     """Fit a line per predictor, with its 95% band, on the balanced sample."""
-    return lines_per_predictor(_balanced_crashes(spark, data_dir))
+    return lines_per_predictor(load_balanced_crashes(spark, data_dir, cleaning))
 
 
 def compare_models(sample: DataFrame) -> DataFrame:
@@ -98,7 +105,3 @@ def _fit_both(crashes: DataFrame) -> Fit:
 
 def _all_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return recorded_crashes(*load_tables(spark, data_dir, "accident", "person"))
-
-
-def _balanced_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return balanced_crashes_from_raw(*load_tables(spark, data_dir, "accident", "person", "vehicle"))

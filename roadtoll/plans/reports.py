@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from roadtoll import codes
 from roadtoll.functions import crash
 from roadtoll.functions.numeric import sum_or_zero
-from roadtoll.operators.joins import join_parent
 from roadtoll.operators.ordering import number_sorted_rows
 from roadtoll.operators.ranking import top_k
 from roadtoll.records import persons
 from roadtoll.records.holidays import with_holiday_flag
+from roadtoll.records.vehicles import VEHICLE_KEY
 from roadtoll.sources.exports import rounded_for_publication, write_sorted_groups
 from roadtoll.sources.tables import load_table, load_tables
 from roadtoll.workspace import output_folder
@@ -48,13 +48,20 @@ def death_rates_by_protection(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     accident, person, vehicle = load_tables(spark, data_dir, "accident", "person", "vehicle")
     speed_zones = accident.where(crash.has_speed_limit()).select("accident_no", "speed_zone")
-    classified = persons.classify(person, vehicle)
     when_protected = F.max(F.when(F.col("unprotected") == 0, F.col("death_rate")))
     baseline = when_protected.over(Window.partitionBy("speed_zone", "in_metal_box"))
+    totals = [F.sum(name).alias(name) for name in ("persons", "deaths")]
+    # People are added up before each join, so a crash with very many weighs no more than any other.
+    alike = person.groupBy(*VEHICLE_KEY, "road_user_type_desc", "helmet_belt_worn").agg(
+        F.count("*").alias("persons"), F.sum(crash.died()).alias("deaths")
+    )
     return (
-        join_parent(classified, speed_zones, ["accident_no"], key_source=person)
+        persons.classify(alike, vehicle, has_hot_keys=False)
+        .groupBy("accident_no", *persons.FLAGS)
+        .agg(*totals)
+        .join(speed_zones, "accident_no")
         .groupBy("speed_zone", *persons.FLAGS)
-        .agg(F.count("*").alias("persons"), F.sum(crash.died()).alias("deaths"))
+        .agg(*totals)
         .withColumn("death_rate", F.col("deaths") / F.col("persons"))
         .withColumn("relative_risk", F.try_divide("death_rate", baseline))
     )

@@ -19,6 +19,7 @@ from roadtoll.plans import (
 )
 from roadtoll.records.balanced import balanced_crashes, marked_model_table, split_sample
 from roadtoll.records.features import motorists_in_fatal_crashes
+from roadtoll.sources.tables import input_signature
 from roadtoll.workspace import output_folder
 
 # Steps by name that do not depend on each other, and a reader of an earlier step's result.
@@ -30,10 +31,14 @@ def run_full_study(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Clean the tables once, then run the association, model and clustering jobs on the results.
 
     Each job's result is saved under ``results``, beside the files that the job itself publishes.
-    A later run with the same ``output_dir`` skips the jobs that finished, so new data needs a new
-    folder. Returns each job's ``status`` ("ran" or "skipped") and the size of its result.
+    A later run with the same ``output_dir`` skips the jobs that finished, and refuses to if the
+    input files have changed. Returns each job's ``status`` ("ran" or "skipped") and its row count.
     """
     folder = output_folder(spark, output_dir)
+    signature = input_signature(spark, data_dir, "accident", "person", "vehicle", "holiday")
+    if filesystem.child_names(spark, f"{folder}/_input") not in ([], [signature]):
+        raise ValueError(f"{folder} holds a study of other input files. Choose a new folder.")
+    filesystem.touch(spark, f"{folder}/_input/{signature}")
 
     def saved(job: str) -> DataFrame:
         return spark.read.parquet(f"{folder}/results/{job}")

@@ -4,7 +4,7 @@ Deaths are rare, and would be drowned out in the whole table. Each sample keeps
 many other cases, drawn at random.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.functions import crash
@@ -13,6 +13,7 @@ from roadtoll.operators.sampling import assign_splits, undersample
 from roadtoll.operators.trees import Examples
 from roadtoll.records import persons
 from roadtoll.records.accidents import ACCIDENT_KEY
+from roadtoll.records.cleaning import Cleaning
 from roadtoll.records.features import LABEL, crash_variables, model_table
 from roadtoll.workspace import stage
 
@@ -23,13 +24,12 @@ def balanced_crashes(accidents: DataFrame, cleaned_persons: DataFrame) -> DataFr
     """The crash variables, with imputed protection, of a sample of the crashes that have people."""
     variables = crash_variables(accidents, cleaned_persons, F.col("unprotected"))
     with_people = stage(variables.where(F.isnotnull("unprotected_ratio")))
-    return undersample(with_people, LABEL, ACCIDENT_KEY).where("in_sample").drop("in_sample")
+    return _staged_sample(undersample(with_people, LABEL, ACCIDENT_KEY))
 
 
-def balanced_crashes_from_raw(
-    accidents: DataFrame, raw_persons: DataFrame, raw_vehicles: DataFrame
-) -> DataFrame:
-    return balanced_crashes(accidents, persons.clean(raw_persons, raw_vehicles, ACCIDENT_KEY))
+def load_balanced_crashes(spark: SparkSession, data_dir: str, cleaning: Cleaning) -> DataFrame:
+    people = cleaning.persons(spark, data_dir, ACCIDENT_KEY)
+    return balanced_crashes(cleaning.accidents(spark, data_dir), people)
 
 
 def balanced_people(cleaned_persons: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def balanced_people(cleaned_persons: DataFrame) -> DataFrame:
     people = number_copies(
         cleaned_persons.select(*PERSON_TRAITS, *persons.FLAGS, crash.died().alias("dead"))
     )
-    return undersample(people, "dead", people.columns).where("in_sample").drop("in_sample")
+    return _staged_sample(undersample(people, "dead", people.columns))
 
 
 def marked_model_table(complete_accidents: DataFrame, complete_persons: DataFrame) -> DataFrame:
@@ -50,3 +50,7 @@ def split_sample(marked_table: DataFrame) -> Examples:
     """The marked rows, split 64/16/20 into train, validation and test."""
     sample = marked_table.where("in_sample").drop("in_sample")
     return Examples(stage(assign_splits(sample, LABEL, ACCIDENT_KEY)), LABEL, ACCIDENT_KEY)
+
+
+def _staged_sample(marked: DataFrame) -> DataFrame:
+    return stage(marked.where("in_sample").drop("in_sample"))

@@ -1,6 +1,6 @@
 """The variables that the statistics and the models work with."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from roadtoll.functions import crash
 from roadtoll.functions.parsing import band_upper_bound
 from roadtoll.functions.recoding import cyclic, flag, is_outside, named, one_hot
 from roadtoll.operators.filtering import all_present
-from roadtoll.operators.joins import join_parent
-from roadtoll.records.persons import shares_per_accident, unprotected_ratios
+from roadtoll.operators.joins import join_lookup, join_parent
+from roadtoll.records.persons import shares_per_accident, unprotected_ratios, with_imputed_flags
 
 LABEL = "is_lethal"
 
@@ -71,7 +71,7 @@ def encode(accidents: DataFrame) -> DataFrame:
 def model_table(
     complete_accidents: DataFrame,
     complete_persons: DataFrame,
-    keep: Sequence[str] = ("accident_no",),
+    keep: Sequence[Column | str] = ("accident_no",),
 ) -> DataFrame:
     """``MODEL_FEATURES`` and the label for each crash that has a valid time and some people."""
     has_valid_time = crash.crash_hour().isNotNull()
@@ -113,21 +113,43 @@ def motorists_in_fatal_crashes(accidents: DataFrame, persons: DataFrame) -> Data
 
     The persons must already have their ``unprotected`` flag.
     """
-    fatal_crashes = accidents.where(crash.is_fatal() & crash.has_speed_limit()).select(
+    motorists, crashes = persons.where(_is_motorist()), _fatal_crashes(accidents)
+    described = join_parent(motorists, crashes, ["accident_no"]).withColumns(_motorist_traits())
+    return described.select("accident_no", "person_id", *HAZARD_ATTRIBUTES)
+
+
+def imputed_motorists(
+    accidents: DataFrame,
+    raw_persons: DataFrame,
+    raw_vehicles: DataFrame,
+    placeholders: Collection[str] = codes.PERSON_PLACEHOLDERS,
+) -> DataFrame:
+    """``motorists_in_fatal_crashes`` from raw people. Nobody else's protection is drawn."""
+    crashes = _fatal_crashes(accidents)
+    marked = join_lookup(raw_persons, crashes, ["accident_no"])
+    keep = {name: F.col(name) for name in ("person_id", *crashes.columns)} | _motorist_traits()
+    wanted = F.isnotnull("severity") & _is_motorist()
+    imputed = with_imputed_flags(marked, raw_vehicles, keep, wanted, placeholders)
+    return imputed.select("accident_no", "person_id", *HAZARD_ATTRIBUTES)
+
+
+def _fatal_crashes(accidents: DataFrame) -> DataFrame:
+    return accidents.where(crash.is_fatal() & crash.has_speed_limit()).select(
         "accident_no",
         "speed_zone",
         "light_condition",
         "severity",
         crash.severity_index().alias("severity_index"),
     )
-    motorists = persons.where(
+
+
+def _motorist_traits() -> dict[str, Column]:
+    return {"max_age": band_upper_bound(F.col("age_group")), "is_male": flag(F.col("sex") == "M")}
+
+
+def _is_motorist() -> Column:
+    return (
         F.col("sex").isin("M", "F")
         & is_outside(F.col("road_user_type"), codes.NON_MOTORISED_ROAD_USERS)
-    )
-    return (
-        join_parent(motorists, fatal_crashes, ["accident_no"])
-        .withColumn("max_age", band_upper_bound(F.col("age_group")))
-        .withColumn("is_male", flag(F.col("sex") == "M"))
-        .where(F.col("max_age") != 0)
-        .select("accident_no", "person_id", *HAZARD_ATTRIBUTES)
+        & (_motorist_traits()["max_age"] != 0)
     )

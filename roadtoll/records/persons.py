@@ -4,7 +4,7 @@ Two flags describe how well a person was shielded. ``in_metal_box`` is 1 inside
 ``unprotected`` is 1 without a belt or helmet. Either is 2 where it is unknown.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,57 +15,63 @@ from roadtoll.functions import crash
 from roadtoll.functions.parsing import number
 from roadtoll.functions.randomness import fingerprint, uniform
 from roadtoll.functions.recoding import fill_blank, null_if_any, one_hot
-from roadtoll.operators.copies import COPIES, COPY, count_copies, write_out_copies
+from roadtoll.operators.copies import COPIES, COPY, number_copies
 from roadtoll.operators.filtering import all_present
-from roadtoll.operators.imputation import learn_flag
+from roadtoll.operators.imputation import RUN, for_each_run, learn_flag
 from roadtoll.operators.joins import join_parent
 from roadtoll.records.vehicles import VEHICLE_KEY, type_per_vehicle
 from roadtoll.sources.schemas import PERSON
+from roadtoll.workspace import stage
 
 FLAGS = ("in_metal_box", "unprotected")
 IMPUTATION_SEED = 42
 
-_FINGERPRINT = "_fingerprint"
+# With ``COPY``, this identifies a person who needs a draw. It is null for everyone else.
+FINGERPRINT = "_fingerprint"
 _WANTED = "_wanted"
 
 
-def text_repairs() -> dict[str, Column]:
+def text_repairs(placeholders: Collection[str] = codes.PERSON_PLACEHOLDERS) -> dict[str, Column]:
     """Every text column with placeholders as null, and with drivers put in the driver's seat."""
     text = {field.name: F.col(field.name) for field in PERSON if field.dataType == StringType()}
     is_driver = F.col("road_user_type") == codes.DRIVER_ROAD_USER
     text["seating_position"] = fill_blank(text["seating_position"], codes.DRIVER_SEAT, is_driver)
     del text["helmet_belt_worn"]
-    return {name: null_if_any(value, codes.PERSON_PLACEHOLDERS) for name, value in text.items()}
+    return {name: null_if_any(value, placeholders) for name, value in text.items()}
 
 
-def cleaned_columns() -> dict[str, Column]:
+def cleaned_columns(placeholders: Collection[str] = codes.PERSON_PLACEHOLDERS) -> dict[str, Column]:
     """What cleaning makes of each stored column."""
     stored = {name: F.col(name) for name in PERSON.names}
-    return {**stored, **text_repairs(), "helmet_belt_worn": number(stored["helmet_belt_worn"])}
+    belt_code = number(stored["helmet_belt_worn"])
+    return {**stored, **text_repairs(placeholders), "helmet_belt_worn": belt_code}
 
 
-def classify(persons: DataFrame, vehicles: DataFrame) -> DataFrame:
+def classify(persons: DataFrame, vehicles: DataFrame, has_hot_keys: bool = True) -> DataFrame:
     """Add ``vehicle_type`` and both flags as recorded, without imputing anything."""
-    return _with_recorded_flags(persons, vehicles, VEHICLE_KEY).fillna(codes.UNKNOWN, list(FLAGS))
+    flagged = _with_recorded_flags(persons, vehicles, VEHICLE_KEY, has_hot_keys)
+    return flagged.fillna(codes.UNKNOWN, list(FLAGS))
 
 
 def clean(
     persons: DataFrame,
     vehicles: DataFrame,
     columns: Sequence[str] = tuple(PERSON.names),
-    complete_only: bool = False,
+    required: Sequence[str] = (),
+    placeholders: Collection[str] = codes.PERSON_PLACEHOLDERS,
     invert_protection: bool = False,
 ) -> DataFrame:
     """The cleaned ``columns`` with both flags imputed. Fewer columns make the work lighter.
 
-    ``complete_only`` keeps the people who have no null in any cleaned column, asked for or not.
+    Only the people are kept who have no null in any ``required`` column, asked for or not.
     """
-    cleaned = cleaned_columns()
+    cleaned = cleaned_columns(placeholders)
     return with_imputed_flags(
         persons,
         vehicles,
         keep={name: cleaned[name] for name in columns},
-        wanted=all_present(cleaned.values()) if complete_only else None,
+        wanted=all_present(cleaned[name] for name in required if name not in FLAGS),
+        placeholders=placeholders,
         invert_protection=invert_protection,
     )
 
@@ -75,35 +81,81 @@ def with_imputed_flags(
     vehicles: DataFrame,
     keep: Mapping[str, Column],
     wanted: Column | None = None,
+    placeholders: Collection[str] = codes.PERSON_PLACEHOLDERS,
     invert_protection: bool = False,
     seed: int = IMPUTATION_SEED,
 ) -> DataFrame:
     """The ``keep`` columns of the ``wanted`` raw rows, and both flags with unknowns drawn.
 
+    A draw does not depend on what is kept or wanted, so every job sees the same value for the same
+    person. Only the people who need one are shuffled, to tell their copies apart.
+    """
+    recorded = recorded_flags(persons, vehicles, keep, wanted, placeholders)
+    uncertain = number_copies(recorded.where(F.isnotnull(FINGERPRINT)))
+    people = recorded.where(F.isnull(FINGERPRINT)).unionByName(uncertain, allowMissingColumns=True)
+    impute = flag_imputer(people, invert_protection, seed)
+    return impute(people.where(_WANTED)).select(*keep, *FLAGS)
+
+
+def recorded_flags(
+    persons: DataFrame,
+    vehicles: DataFrame,
+    keep: Mapping[str, Column],
+    wanted: Column | None = None,
+    placeholders: Collection[str] = codes.PERSON_PLACEHOLDERS,
+) -> DataFrame:
+    """Stage everyone's flags, null where unknown, with the ``keep`` columns of the ``wanted``.
+
+    The others only count towards the shares, so nothing else about them is stored.
+    """
+    repairs = text_repairs(placeholders)
+    link = {f"_{name}": repairs[name] for name in VEHICLE_KEY}
+    kept = {f"_kept_{name}": F.when(F.col(_WANTED), value) for name, value in keep.items()}
+    rows = persons.withColumn(_WANTED, F.lit(True) if wanted is None else wanted).withColumns(
+        {**link, **kept, FINGERPRINT: fingerprint(PERSON.names)}
+    )
+    # An unwanted row's enclosure still decides which share of protection it counts towards.
+    needs_draw = F.isnull("in_metal_box") | (F.col(_WANTED) & F.isnull("unprotected"))
+    return stage(
+        _with_recorded_flags(rows, vehicles, list(link)).select(
+            *(F.col(f"_kept_{name}").alias(name) for name in keep),
+            *FLAGS,
+            _WANTED,
+            F.when(needs_draw, F.col(FINGERPRINT)).alias(FINGERPRINT),
+        )
+    )
+
+
+def flag_imputer(
+    people: DataFrame,
+    invert_protection: bool = False,
+    seed: int = IMPUTATION_SEED,
+    runs: int | None = None,
+) -> Callable[[DataFrame], DataFrame]:
+    """Learn from all ``recorded_flags``, with copies numbered, how to fill those of any of them.
+
     Enclosure is drawn from everyone known. Protection is then drawn from the known people with
-    the same enclosure, or with ``invert_protection`` against them, as a worst case. A draw does
-    not depend on what is kept or wanted, so every job sees the same value for the same person.
+    the same enclosure, or with ``invert_protection`` against them, as a worst case. With a number
+    of ``runs``, the rows to fill need a ``RUN`` column, and each run has draws of its own.
     """
-    counted = count_copies(_imputation_inputs(persons, vehicles, keep, wanted))
-    enclosure_draw, protection_draw = (uniform([_FINGERPRINT, COPY], seed, name) for name in FLAGS)
-
-    enclosure = learn_flag(counted, "in_metal_box", weight=COPIES)
-    people = write_out_copies(counted)
-    drawn_enclosure = enclosure.fill(enclosure_draw)
-
-    # Only the few people of unknown enclosure have to be looked at one by one for this.
-    is_known = F.isnotnull("in_metal_box")
-    drawn = people.where(~is_known).withColumns({"in_metal_box": drawn_enclosure, COPIES: F.lit(1)})
-    everyone = counted.where(is_known).unionByName(drawn.drop(COPY))
-    protection = learn_flag(everyone, "unprotected", weight=COPIES, within="in_metal_box")
+    identity = [FINGERPRINT, COPY] if runs is None else [FINGERPRINT, COPY, RUN]
+    enclosure_draw, protection_draw = (uniform(identity, seed, name) for name in FLAGS)
+    singly = people.select(*FLAGS, FINGERPRINT, COPY, F.lit(1).alias(COPIES))
+    drawn_enclosure = learn_flag(singly, "in_metal_box", weight=COPIES).fill(enclosure_draw)
+
+    if runs is not None:
+        # Only the few people of unknown enclosure have to be looked at one by one in every run.
+        is_known = F.isnotnull("in_metal_box")
+        tallies = singly.where(is_known).groupBy(*FLAGS).agg(F.count("*").alias(COPIES))
+        singly = for_each_run(singly.where(~is_known).unionByName(tallies, True), runs)
+    enclosed = singly.withColumn("in_metal_box", drawn_enclosure)
+    protection = learn_flag(enclosed, "unprotected", COPIES, within="in_metal_box", runs=runs)
     if invert_protection:
         protection = protection.inverted()
 
-    return (
-        people.where(_WANTED)
-        .withColumn("in_metal_box", drawn_enclosure)
+    return lambda rows: (
+        rows.withColumn("in_metal_box", drawn_enclosure)
         .withColumn("unprotected", protection.fill(protection_draw))
-        .select(*keep, *FLAGS)
         .fillna(codes.UNKNOWN, list(FLAGS))
     )
 
@@ -127,32 +179,15 @@ def unprotected_ratios(persons: DataFrame, unprotected: Column) -> DataFrame:
     return persons.groupBy("accident_no").agg(F.avg(unprotected).alias("unprotected_ratio"))
 
 
-def _with_recorded_flags(persons: DataFrame, vehicles: DataFrame, link: Sequence[str]) -> DataFrame:
+def _with_recorded_flags(
+    persons: DataFrame, vehicles: DataFrame, link: Sequence[str], has_hot_keys: bool = True
+) -> DataFrame:
     """Add ``vehicle_type`` and both flags, null where unknown. ``link`` holds the vehicle key."""
     own_evidence = persons.withColumns(
         {"in_metal_box": crash.enclosed_by_road_user(), "unprotected": crash.recorded_unprotected()}
     )
     types = type_per_vehicle(vehicles).toDF(*link, "vehicle_type")
-    return join_parent(own_evidence, types, link, "left").withColumn(
+    join = join_parent if has_hot_keys else DataFrame.join
+    return join(own_evidence, types, list(link), "left").withColumn(
         "in_metal_box", F.coalesce(crash.enclosed_by_vehicle(), "in_metal_box")
     )
-
-
-def _imputation_inputs(
-    persons: DataFrame, vehicles: DataFrame, keep: Mapping[str, Column], wanted: Column | None
-) -> DataFrame:
-    """Each row stripped of all that imputation does not need, so that many become identical."""
-    repairs = text_repairs()
-    link = {f"_{name}": repairs[name] for name in VEHICLE_KEY}
-    kept = {f"_kept_{name}": F.when(F.col(_WANTED), value) for name, value in keep.items()}
-    rows = persons.withColumn(_WANTED, F.lit(True) if wanted is None else wanted).withColumns(
-        {**link, **kept, _FINGERPRINT: fingerprint(PERSON.names)}
-    )
-    # An unwanted row's enclosure still decides which share of protection it counts towards.
-    needs_draw = F.isnull("in_metal_box") | (F.col(_WANTED) & F.isnull("unprotected"))
-    return _with_recorded_flags(rows, vehicles, list(link)).select(
-        *(F.col(f"_kept_{name}").alias(name) for name in keep),
-        *FLAGS,
-        _WANTED,
-        F.when(needs_draw, F.col(_FINGERPRINT)).alias(_FINGERPRINT),
-    )

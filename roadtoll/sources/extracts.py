@@ -4,6 +4,8 @@ The functions take a table of lines with ``file_name``, ``dataset``, ``line_no``
 so the work spreads evenly however much the files differ in size.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, dataset: str, null_tokens: Collection[str] = text_fields.NULL_TOKENS
+) -> DataFrame:
     """The dataset's well-formed data lines, typed by its declared schema."""
     columns = text_fields.typed_columns(F.col("fields"), CRASH_TABLES[dataset])
-    return _records(lines.where(F.col("dataset") == dataset)).select(*columns)
+    return _records(lines.where(F.col("dataset") == dataset), null_tokens).select(*columns)
 
 
 def malformed_lines(lines: DataFrame, dataset: str) -> DataFrame:
@@ -83,8 +87,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     return inferred.withColumn("position", column_name).withColumnRenamed("position", "column_name")
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    fields = text_fields.with_nulls(csv_text.split_record(F.col("text")))
+def _records(lines: DataFrame, null_tokens: Collection[str] = text_fields.NULL_TOKENS) -> DataFrame:
+    fields = text_fields.with_nulls(csv_text.split_record(F.col("text")), null_tokens)
     return (
         lines.where(_is_data() & _is_well_formed())
         .select("dataset", _text().alias("text"))

@@ -1,13 +1,27 @@
 import math
+from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from roadtoll.operators import metrics
+from roadtoll.operators.studies import in_splits
+from roadtoll.operators.trees import TrainingSet
 from roadtoll.plans import classification
 from roadtoll.plans.features import model_features
 from roadtoll.plans.features_sql import UNSAMPLED_MODEL_FEATURES
+from roadtoll.records.balanced import split_sample
 from roadtoll.records.features import LABEL, MODEL_FEATURES, RECORDED_FEATURES
-from tests.support import balanced_accuracy, brute_force_information, connect, csv_rows
+from tests.support import (
+    balanced_accuracy,
+    brute_force_information,
+    brute_force_neighbour_information,
+    complete_row,
+    connect,
+    csv_rows,
+    make_data_dir,
+)
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +91,13 @@ def test_the_forest_study_refits_the_best_pair_of_the_search(spark, small_dir, s
     assert [row for row in search if row.is_best] == [best]
     assert (best.train_rows, best.validation_rows) == (sizes["train"], sizes["validation"])
 
+    examples = split_sample(model_features(spark, small_dir))
+    vectors = TrainingSet(in_splits(examples, "train"), MODEL_FEATURES)
+    scores = {row[:2]: row.f1_score for row in search}
+    for setting in {(5, 20), (7, 20), (10, 40), best[:2]}:
+        predicted = vectors.fit_forest(*setting).predict(in_splits(examples, "validation").rows)
+        assert scores[setting] == metrics.evaluate(predicted, LABEL, F.lit(True)).first().f1_score
+
     study = classification.forest_study(spark, small_dir, str(tmp_path)).first()
     assert (study.max_depth, study.num_trees) == best[:2] and len(set(study.features)) == 25
     assert study.test_rows == sizes["test"]
@@ -129,9 +150,47 @@ def test_the_saved_forest_beats_the_speed_rule_on_unseen_crashes(spark, large_di
     assert balanced_accuracy(unseen.is_lethal, unseen.prediction) > by_speed
 
 
-def test_neighbour_ranking_puts_speed_near_the_top(spark, small_dir):
-    ranking = classification.knn_feature_ranking(
-        spark, small_dir
-    ).toPandas().sort_values("feature_rank")
+def test_neighbour_ranking_agrees_with_brute_force(spark, small_dir, sample):
+    ranking = classification.knn_feature_ranking(spark, small_dir).sort("feature_rank").toPandas()
     assert list(ranking.feature_rank) == list(range(1, 26)) and ranking.mi.is_monotonic_decreasing
     assert "speed_zone" in list(ranking.feature[:5])
+
+    generator, labels = np.random.default_rng(0), sample.is_lethal.to_numpy()
+    for feature, mi in zip(ranking.feature[:10], ranking.mi, strict=False):
+        jittered = sample[feature].to_numpy() + 1e-7 * generator.normal(size=(20, len(sample)))
+        estimates = [brute_force_neighbour_information(values, labels) for values in jittered]
+        assert mi == pytest.approx(np.mean(estimates), abs=0.02), feature
+
+
+def test_the_configured_study_follows_its_settings(spark, tiny_dir, tmp_path):
+    forest, tree = sorted(classification.configured_study(spark, tiny_dir, str(tmp_path)).collect())
+    assert tree[1:4] == forest[1:4] and tree.eligible_rows > model_features(spark, tiny_dir).count()
+    assert (len(tree.features), tree.num_trees, len(forest.features)) == (12, None, 20)
+    for study, tried in ((tree, 10), (forest, 6)):
+        assert_scores_follow_from_counts(study.asDict())
+        search = csv_rows(tmp_path / f"configured_study/{study.model}/search")
+        (best,) = (row for row in search if row["is_best"] == "true")
+        assert len(search) == tried and int(best["max_depth"]) == study.max_depth
+    settings = [tuple(row.values()) for row in csv_rows(tmp_path / "configured_study/settings")]
+    assert {("tree", "folds", "5"), ("forest", "estimator", "neighbour_information")} < {*settings}
+
+
+def test_the_backtest_knows_nothing_of_the_year_that_it_tests(spark, tmp_path, empty_dir):
+    # Fast, dark crashes of many people kill until 2022, when the rule turns round.
+    kinds = [(2019, 0, 0, 9), (2020, 1, 1, 30), (2020, 0, 0, 90), (2021, 1, 1, 5), (2021, 0, 0, 40)]
+    kinds += [(2022, 0, 1, 300), (2022, 1, 0, 200)]
+    cases = [kind[:3] for kind in kinds for _ in range(kind[3])]
+    signs = ("speed_zone", "light_condition", "no_persons", "no_of_vehicles")
+    crashes = [
+        complete_row("accident", accident_no=f"C{number}")
+        | {"accident_date": date(year, 1, 1), "no_persons_killed": killed}
+        | dict.fromkeys(signs, severe)
+        for number, (year, severe, killed) in enumerate(cases)
+    ]
+    people = [complete_row("person", accident_no=crash["accident_no"]) for crash in crashes]
+    data_dir = make_data_dir(tmp_path, accident=crashes, person=people)
+    assert sorted(classification.yearly_backtest(spark, data_dir).collect()) == [
+        (2021, 60, 45, 5, 5, 0, 0, 40, 1.0, 1.0, 1.0),
+        (2022, 70, 500, 300, 0, 300, 200, 0, 0.0, 0.0, 0.0),
+    ]
+    assert classification.yearly_backtest(spark, empty_dir).isEmpty()

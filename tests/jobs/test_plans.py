@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from roadtoll.plans import audits, features, hazards, preprocessing, reports, samples
+from roadtoll.plans import audits, features, hazards, preprocessing, profiling, reports, samples
 
 
 @pytest.fixture
@@ -60,3 +60,13 @@ def test_filters_reach_both_scans_of_a_join(plan_of):
 def test_a_top_list_needs_no_full_sort(plan_of):
     plan = plan_of(reports.worst_locations)
     assert "TakeOrderedAndProject" in plan and shuffles(plan) == 1
+
+
+def test_death_rates_scan_each_table_once(plan_of):
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", plan_of(reports.death_rates_by_protection))
+    assert sorted(scanned) == ["accident", "person", "vehicle"]
+
+
+@pytest.mark.parametrize("job", [profiling.approx_group_medians, profiling.approx_distinct_counts])
+def test_sketches_keep_the_splits_of_the_scan(plan_of, job):
+    assert not re.search(r"^\(\d+\) Coalesce", plan_of(job), re.MULTILINE)

@@ -7,6 +7,7 @@ from roadtoll.operators.filtering import complete_cases
 from roadtoll.plans import preprocessing
 from roadtoll.plans.preprocessing_sql import UNIMPUTED_PERSONS
 from roadtoll.records import persons, vehicles
+from roadtoll.records.cleaning import Cleaning
 from roadtoll.sources.csv_files import read_written_csv
 from roadtoll.sources.tables import load_table, load_tables
 from tests.support import assert_same_rows, connect, make_data_dir, within_chance
@@ -57,10 +58,28 @@ def test_draws_depend_on_neither_the_row_order_nor_what_is_asked_for(spark, awkw
     full, narrow = persons.clean(person, vehicle), ["accident_no", *persons.FLAGS]
     reordered = persons.clean(person.repartition(5), vehicle, ["accident_no"])
     assert_same_rows(reordered.collect(), full.select(*narrow).collect())
-    complete = persons.clean(person, vehicle, ["accident_no"], complete_only=True)
+    complete = persons.clean(person, vehicle, ["accident_no"], required=person.columns)
     assert_same_rows(complete.collect(), complete_cases(full).select(*narrow).collect())
 
 
+def test_only_people_who_need_a_draw_are_shuffled_and_only_wanted_ones_stored(
+    spark, tiny_dir, monkeypatch
+):
+    given = {}
+
+    def watch(name: str):
+        step = getattr(persons, name)
+        monkeypatch.setattr(persons, name, lambda rows: step(given.setdefault(name, rows)))
+
+    watch("stage")
+    watch("number_copies")
+    motorists = Cleaning().motorists(spark, tiny_dir).select("accident_no", "person_id")
+    stored = given["stage"].select("accident_no", "person_id").dropna("all")
+    assert_same_rows(stored.collect(), motorists.collect())
+    numbered = given["number_copies"].select(*persons.FLAGS).collect()
+    assert numbered and all(None in tuple(flags) for flags in numbered)
+
+
 def test_cleaning_vehicles_twice_changes_nothing_more(spark, awkward_dir):
     once = vehicles.clean(load_table(spark, awkward_dir, "vehicle"))
     assert vehicles.clean(once).exceptAll(once).isEmpty()

@@ -3,13 +3,14 @@
 import numpy as np
 import pytest
 
-from roadtoll.plans import associations, profiling, regressions
+from roadtoll.plans import associations, profiling, regressions, stability
 from roadtoll.plans.shared_sql import IS_LETHAL, RECORDED_CRASHES
-from roadtoll.records.balanced import balanced_crashes_from_raw
-from roadtoll.sources.tables import load_tables
+from roadtoll.records.balanced import load_balanced_crashes
+from roadtoll.records.cleaning import Cleaning
 from tests.support import (
     brute_force_information,
     brute_force_neighbour_information,
+    complete_row,
     connect,
     csv_rows,
     make_data_dir,
@@ -18,8 +19,7 @@ from tests.support import (
 
 @pytest.fixture(scope="module")
 def balanced(spark, small_dir):
-    tables = load_tables(spark, small_dir, "accident", "person", "vehicle")
-    return balanced_crashes_from_raw(*tables).toPandas()
+    return load_balanced_crashes(spark, small_dir, Cleaning()).toPandas()
 
 
 @pytest.fixture(scope="module")
@@ -186,3 +186,37 @@ def test_approx_distinct_counts(spark, request, data):
         sql = f"SELECT count({column}), count(DISTINCT {column}) FROM {table}"
         values, distinct = connection.execute(sql).fetchone()
         assert (non_null_rows, estimate) == (values, pytest.approx(distinct, rel=0.03))
+
+
+def test_stability_agrees_with_repeating_the_analyses_one_by_one(spark, tmp_path):
+    # One passenger per crash, as (died, belt code, crashes). Code 9 has to be imputed.
+    kinds = [(1, "2", 10), (1, "9", 20), (0, "1", 50), (0, "2", 20), (0, "9", 30)]
+    cases = [(died, belt) for died, belt, count in kinds for _ in range(count)]
+    crashes, people = [], []
+    for number, (died, belt) in enumerate(cases):
+        crashes.append(complete_row("accident", accident_no=f"C{number}", no_persons_killed=died))
+        person = {"inj_level": 4 - 3 * died, "helmet_belt_worn": belt, "accident_no": f"C{number}"}
+        people.append(complete_row("person", road_user_type_desc="Passengers", **person))
+    data_dir = make_data_dir(tmp_path, accident=crashes, person=people)
+    spread = stability.association_stability(spark, data_dir, runs=200)
+    found = {row[:3]: row for row in spread.collect()}
+
+    def one_run(generator) -> float:
+        sample = cases[:30] + [cases[i] for i in 30 + generator.permutation(100)[:30]]
+        chances = {"1": 0, "2": 1, "9": 30 / 80}
+        drawn = [(generator.random() < chances[belt], died) for died, belt in sample]
+        return brute_force_information(drawn)[0]
+
+    expected = np.array([one_run(np.random.default_rng(seed)) for seed in range(2000)])
+    assert len(found) == 25 and {row[3:5] for row in found.values()} == {(200, 60)}
+    for pair in (("accident", "unprotected_ratio", "is_lethal"), ("person", "unprotected", "dead")):
+        assert found[pair].mean_mi == pytest.approx(expected.mean(), abs=0.3 * expected.std())
+        assert found[pair].std_mi == pytest.approx(expected.std(), rel=0.3)
+        assert found[pair].top_share == pytest.approx((expected > 1e-12).mean(), abs=0.05)
+    # Nothing tells about a constant, so the first predictor by name always comes top.
+    assert found["accident", "accident_type", "severity"][5:] == (0, 0, None, None, 1)
+
+
+def test_stability_is_undefined_without_records(spark, empty_dir):
+    rows = stability.association_stability(spark, empty_dir).collect()
+    assert [row[3:] for row in rows] == [(30, 0, None, None, None, None, 0)] * 25

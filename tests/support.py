@@ -4,6 +4,7 @@ import csv
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -35,6 +36,17 @@ def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table])), path)
 
 
+def complete_row(table: str, **values) -> dict:
+    """A row with the given values, and with the same filler in each other column of a type."""
+    by_type = {"string": "x", "date": date(2020, 1, 1)}
+    # Cleaning would null these if they held just any text.
+    by_name = {"accident_time": "9:00:00", "day_week_desc": "Monday", "helmet_belt_worn": "1"}
+    return {
+        field.name: by_name.get(field.name, by_type.get(field.dataType.typeName(), 1))
+        for field in TABLES[table]
+    } | values
+
+
 def make_data_dir(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A data folder with the given rows. The other tables are there but empty."""
     for name in TABLES:
