@@ -24,7 +24,7 @@ UNICODE_ESCAPES = re.compile(
     r"|%u[0-9A-Fa-f]{4}"
     r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,10});"
     # Invisible characters, then other forms of ASCII: spaces, full width and mathematical.
-    r"|[\x00\xAD\u200B-\u200D\u2060\uFEFF]"
+    r"|[\x00\xAD\u200B-\u200D\u2060\uFEFF]+"
     r"|[\xA0\u3000\uFF01-\uFF5E\U0001D400-\U0001D7FF]"
 )
 # Either alphabet, long enough for the shortest secret, and perhaps wrapped after full lines.
@@ -40,6 +40,10 @@ COMPRESSED_STARTS = re.compile(
 )
 FEED_BYTES = 64
 
+BINARY = re.compile(r"[\uDC80-\uDCFF]")
+# Text amid binary data, if it is long enough for the shortest secret.
+READABLE_RUNS = re.compile(r"[^\uDC80-\uDCFF]{14,}")
+
 
 class Piece(NamedTuple):
     """A stretch of a layer, and the stretch of its parent that it was decoded from."""
@@ -82,6 +86,12 @@ class Layer:
 
 def unwrap(layer: Layer, max_bytes: int) -> Iterator[Layer]:
     """The layers one decoding below this one. Decompression stops soon after ``max_bytes``."""
+    if layer.parent is not None:
+        yield from _decompressed_streams(layer, max_bytes)
+        if BINARY.search(layer.text):
+            for run in READABLE_RUNS.finditer(layer.text):
+                yield Layer(run[0], layer.path, layer, [Piece(0, 0, run.start(), run.start())])
+            return
     yield from _unescaped(layer, "url", PERCENT_ESCAPES, _from_percent)
     yield from _unescaped(layer, "unicode", UNICODE_ESCAPES, _from_unicode_escape)
     for run in BASE64_RUNS.finditer(layer.text):
@@ -91,8 +101,6 @@ def unwrap(layer: Layer, max_bytes: int) -> Iterator[Layer]:
             whole = aligned[:-1] if len(aligned) % 4 == 1 else aligned
             content = binascii.a2b_base64(whole + "=" * (-len(whole) % 4))
             yield layer.child("base64", content, *run.span())
-    if layer.parent is not None:
-        yield from _decompressed_streams(layer, max_bytes)
 
 
 def _decompressed_streams(layer: Layer, max_bytes: int) -> Iterator[Layer]:
@@ -125,7 +133,7 @@ def _from_percent(escapes: str) -> str:
 
 
 def _from_unicode_escape(escape: str) -> str:
-    if len(escape) == 1:
+    if escape[0] not in "\\%&":
         plain = unicodedata.normalize("NFKC", escape)
         return plain if plain.isprintable() else ""
     if len(escape) == 2:
