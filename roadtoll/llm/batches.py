@@ -13,11 +13,14 @@ from pyspark.sql.types import StructType
 
 from roadtoll.llm.arrays import bounded_slices
 from roadtoll.llm.texts import Texts
+from roadtoll.workspace import stage
 
 # A task's working memory is a small multiple of this, or of its longest text if that is longer.
 CHUNK_BYTES = 512 * 1024
 CHUNK_ROWS = 1024
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Fields = Mapping[str, Iterable]
 
 
@@ -26,6 +29,17 @@ def unused_name(hint: str) -> str:
     return f"{hint}_{uuid.uuid4().int % 10**12}"
 
 
+def stage_and_release(df: DataFrame) -> DataFrame:
+    """Stage a table, and have Spark free the disk of the shuffles behind it at once."""
+    settings = df.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return stage(df)
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def text_bytes(text: Column | str) -> Column:
     """The UTF-8 bytes of a text, none for a null."""
     text = F.col(text) if isinstance(text, str) else text
@@ -68,14 +82,17 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 
 
 def unnest(results: DataFrame, struct: str) -> DataFrame:
-    """Put the fields of a struct column first in its place, but for those that a result replaces."""
+    """Put the fields of a struct column first, but for those that a result replaces."""
     others = [name for name in results.columns if name != struct]
     fields = [name for name in results.schema[struct].dataType.names if name.lower() not in others]
     return results.select(*(F.col(struct)[name].alias(name) for name in fields), *others)
 
 
 def from_texts(
-    docs: DataFrame, text_col: str, function: Callable[[Iterator[Texts]], Iterator[Fields]], ddl: str
+    docs: DataFrame,
+    text_col: str,
+    function: Callable[[Iterator[Texts]], Iterator[Fields]],
+    ddl: str,
 ) -> DataFrame:
     """The rows, any number of them, that ``function`` makes of each partition's texts."""
     schema = arrow_schema(ddl)

@@ -26,6 +26,7 @@ from roadtoll.llm.arrays import bounded_slices, chain_hashes, offsets_of, owners
 from roadtoll.llm.batches import (
     arrow_schema,
     map_whole_groups,
+    stage_and_release,
     text_bytes,
     text_chunks,
     text_digest,
@@ -81,7 +82,7 @@ def remove_repeats(
         .agg(F.collect_set(F.struct("start", "end")).alias(spans))
     )
     return (
-        join_lookup(keyed, found.withColumn(spans, merge_spans(spans)), [key])
+        join_parent(keyed, found.withColumn(spans, merge_spans(spans)), [key], "left")
         .withColumn(spans, F.coalesce(spans, F.array()))
         .withColumns(
             {
@@ -112,8 +113,8 @@ def _repeated_spans(
         .where("shared")
         .select("anchor")
     )
-    cuts = stage(join_lookup(cuts.drop("recurs"), shared_anchors, ["anchor"], "inner"))
-    segments = stage(_distinct_segments(cuts, strings))
+    cuts = stage_and_release(join_parent(cuts.drop("recurs"), shared_anchors, ["anchor"]))
+    segments = stage_and_release(_distinct_segments(cuts, strings))
 
     crowded = pin(segments.groupBy("anchor").count().where(F.col("count") > max_segments))
     if len(anchor_lengths) == 1 or crowded.isEmpty():
@@ -127,12 +128,12 @@ def _repeated_spans(
         )
 
     by_segment = spans.groupBy("segment").agg(F.collect_set(F.struct("start", "end")).alias("all"))
-    by_segment = by_segment.select("segment", merge_spans("all").alias("spans"))
-    offset = F.col("start")
+    by_segment = stage_and_release(by_segment.select("segment", merge_spans("all").alias("spans")))
+    in_source = ((F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "end"))
     return (
-        join_lookup(cuts, by_segment, ["segment"], "inner")
+        join_parent(cuts, by_segment, ["segment"])
         .withColumn("span", F.explode("spans"))
-        .select("source", *((offset + F.col("span")[edge]).alias(edge) for edge in ("start", "end")))
+        .select("source", *in_source)
     )
 
 
@@ -212,11 +213,12 @@ def _distinct_segments(cuts: DataFrame, strings: DataFrame) -> DataFrame:
         .toDF("source", "segments")
     )
     return (
-        join_lookup(strings.select("source", "content"), wanted, ["source"], "inner")
+        strings.select("source", "content")
+        .dropDuplicates(["source"])
+        .join(wanted, "source")
         .select("content", F.inline("segments"))
         .withColumn("content", F.substring("content", F.col("start") + 1, F.col("length")))
         .select("anchor", "segment", "weight", "content")
-        .distinct()
     )
 
 
