@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.arrays import chain_hashes, dense_ids, find, offsets_of
+from roadtoll.llm.arrays import chain_hashes, dense_ids, find
 from roadtoll.llm.batches import from_texts
 from roadtoll.llm.texts import Texts
 from roadtoll.workspace import pin
@@ -60,7 +60,7 @@ def token_streams(chunks: Iterator[Texts]) -> Iterator[TokenStream]:
     parts: list[TokenStream] = []
     for texts in chunks:
         parts.append(TokenStream.of(texts))
-        if offsets_of([len(part.tokens) for part in parts])[-1] >= STREAM_TOKENS:
+        if sum(len(part.tokens) for part in parts) >= STREAM_TOKENS:
             stream, parts = TokenStream.joined(parts), []
             yield stream
     if parts:
