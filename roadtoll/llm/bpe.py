@@ -67,8 +67,10 @@ def encode_texts(docs: DataFrame, vocabulary: Broadcast, text_col: str = "text")
     return with_fields(docs, per_text(encode, text_col, "token_ids array<int>, n_tokens long"))
 
 
-def decode_tokens(docs: DataFrame, vocabulary: Broadcast, ids_col: str = "token_ids") -> DataFrame:
-    """Add the text that the ids stand for, special tokens included, as ``decoded``.
+def decode_tokens(
+    docs: DataFrame, vocabulary: Broadcast, ids_col: str = "token_ids", output_col: str = "decoded"
+) -> DataFrame:
+    """Add the text that the ids stand for, special tokens included.
 
     Null and unknown ids are skipped, a null list is empty, and broken UTF-8 becomes U+FFFD.
     """
@@ -78,7 +80,7 @@ def decode_tokens(docs: DataFrame, vocabulary: Broadcast, ids_col: str = "token_
         chunks = bounded_slices(counts, CHUNK_BYTES, CHUNK_ROWS)
         return pa.concat_arrays([_codec(vocabulary).decode(id_lists[rows]) for rows in chunks])
 
-    return docs.withColumn("decoded", F.arrow_udf(decode, "string")(ids_col))
+    return docs.withColumn(output_col, F.arrow_udf(decode, "string")(ids_col))
 
 
 def read_vocabulary(path: str) -> dict:
