@@ -41,8 +41,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the BPE ``token_ids`` of each text, and ``n_tokens``."""
-    return bpe.encode_texts(docs, bpe.load_vocabulary(spark))
+    """Add each text's BPE ``token_ids``, ``n_tokens``, and whether its decoding ``round_trips``."""
+    vocabulary, decoded = bpe.load_vocabulary(spark), unused_name("decoded")
+    encoded = bpe.encode_texts(docs, vocabulary)
+    checked = bpe.decode_tokens(encoded, vocabulary, output_col=decoded)
+    round_trips = F.col(decoded) == F.coalesce("text", F.lit(""))
+    return checked.withColumn("round_trips", round_trips).drop(decoded)
 
 
 STAGES = [
@@ -50,7 +54,7 @@ STAGES = [
     ("simhash_near_dedup", keep_one_of_each_group),
     ("benchmark_decontamination", drop_benchmark_leaks),
     ("secret_scan", mask_secrets),
-    ("bpe_encoding", tokenize),
+    ("bpe_round_trip", tokenize),
 ]
 
 
