@@ -224,8 +224,7 @@ def _tickets_at_cuts(candidates: DataFrame, cut_count: int) -> DataFrame:
     in_range = F.row_number().over(Window.partitionBy(_CLASS, "_cut").orderBy(_ORDER))
     per_cut = (F.max(F.when(F.col("_cut") == cut, F.col(_ORDER))) for cut in range(cut_count))
     return (
-        candidates.repartition(_CLASS)
-        .withColumn("_found", in_range == F.col("_place"))
+        candidates.withColumn("_found", in_range == F.col("_place"))
         .where("_found")
         .groupBy(_CLASS)
         .agg(F.array(*per_cut).alias(_STARTS))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadtoll.concurrency import run_together
 from roadtoll.functions import crash
 from roadtoll.functions.numeric import denoise
+from roadtoll.functions.randomness import fingerprint
 from roadtoll.functions.recoding import flag
 from roadtoll.operators.association import count_pairs, mutual_information
 from roadtoll.operators.copies import number_copies
@@ -52,8 +53,8 @@ def association_stability(spark: SparkSession, data_dir: str, runs: int = 30) ->
         return _spread(samples, associations.CRASH_PREDICTORS, associations.CRASH_OUTCOMES, runs)
 
     def of_people() -> DataFrame:
-        candidates = for_each_run(people.withColumn("dead", crash.died()), runs)
-        marked = undersample(candidates, "dead", people.columns, trial=RUN)
+        labelled = people.withColumns({"dead": crash.died(), "key": fingerprint(people.columns)})
+        marked = undersample(for_each_run(labelled, runs), "dead", ["key"], trial=RUN)
         samples = impute(marked.where("in_sample"))
         return _spread(samples, associations.PERSON_PREDICTORS, associations.PERSON_OUTCOMES, runs)
 

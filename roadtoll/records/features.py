@@ -10,7 +10,7 @@ from roadtoll.functions import crash
 from roadtoll.functions.parsing import band_upper_bound
 from roadtoll.functions.recoding import cyclic, flag, is_outside, named, one_hot
 from roadtoll.operators.filtering import all_present
-from roadtoll.operators.joins import join_lookup, join_parent
+from roadtoll.operators.joins import join_parent
 from roadtoll.records.persons import shares_per_accident, unprotected_ratios, with_imputed_flags
 
 LABEL = "is_lethal"
@@ -126,10 +126,11 @@ def imputed_motorists(
 ) -> DataFrame:
     """``motorists_in_fatal_crashes`` from raw people. Nobody else's protection is drawn."""
     crashes = _fatal_crashes(accidents)
-    marked = join_lookup(raw_persons, crashes, ["accident_no"])
     keep = {name: F.col(name) for name in ("person_id", *crashes.columns)} | _motorist_traits()
     wanted = F.isnotnull("severity") & _is_motorist()
-    imputed = with_imputed_flags(marked, raw_vehicles, keep, wanted, placeholders)
+    imputed = with_imputed_flags(
+        raw_persons, raw_vehicles, keep, wanted, placeholders, crashes=crashes
+    )
     return imputed.select("accident_no", "person_id", *HAZARD_ATTRIBUTES)
 
 

@@ -5,6 +5,7 @@ Two flags describe how well a person was shielded. ``in_metal_box`` is 1 inside
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from roadtoll.functions.recoding import fill_blank, null_if_any, one_hot
 from roadtoll.operators.copies import COPIES, COPY, number_copies
 from roadtoll.operators.filtering import all_present
 from roadtoll.operators.imputation import RUN, for_each_run, learn_flag
-from roadtoll.operators.joins import join_parent
+from roadtoll.operators.joins import join_lookup, join_parent
 from roadtoll.records.vehicles import VEHICLE_KEY, type_per_vehicle
 from roadtoll.sources.schemas import PERSON
 from roadtoll.workspace import stage
@@ -49,7 +50,8 @@ def cleaned_columns(placeholders: Collection[str] = codes.PERSON_PLACEHOLDERS) -
 
 def classify(persons: DataFrame, vehicles: DataFrame, has_hot_keys: bool = True) -> DataFrame:
     """Add ``vehicle_type`` and both flags as recorded, without imputing anything."""
-    flagged = _with_recorded_flags(persons, vehicles, VEHICLE_KEY, has_hot_keys)
+    join = join_parent if has_hot_keys else DataFrame.join
+    flagged = _with_recorded_flags(persons, vehicles, VEHICLE_KEY, join)
     return flagged.fillna(codes.UNKNOWN, list(FLAGS))
 
 
@@ -84,13 +86,14 @@ def with_imputed_flags(
     placeholders: Collection[str] = codes.PERSON_PLACEHOLDERS,
     invert_protection: bool = False,
     seed: int = IMPUTATION_SEED,
+    crashes: DataFrame | None = None,
 ) -> DataFrame:
     """The ``keep`` columns of the ``wanted`` raw rows, and both flags with unknowns drawn.
 
     A draw does not depend on what is kept or wanted, so every job sees the same value for the same
     person. Only the people who need one are shuffled, to tell their copies apart.
     """
-    recorded = recorded_flags(persons, vehicles, keep, wanted, placeholders)
+    recorded = recorded_flags(persons, vehicles, keep, wanted, placeholders, crashes)
     uncertain = number_copies(recorded.where(F.isnotnull(FINGERPRINT)))
     people = recorded.where(F.isnull(FINGERPRINT)).unionByName(uncertain, allowMissingColumns=True)
     impute = flag_imputer(people, invert_protection, seed)
@@ -103,21 +106,24 @@ def recorded_flags(
     keep: Mapping[str, Column],
     wanted: Column | None = None,
     placeholders: Collection[str] = codes.PERSON_PLACEHOLDERS,
+    crashes: DataFrame | None = None,
 ) -> DataFrame:
     """Stage everyone's flags, null where unknown, with the ``keep`` columns of the ``wanted``.
 
-    The others only count towards the shares, so nothing else about them is stored.
+    The others only count towards the shares, so nothing else about them is stored. ``keep`` and
+    ``wanted`` may also use the columns of ``crashes``, which are null for anyone in another crash.
     """
     repairs = text_repairs(placeholders)
     link = {f"_{name}": repairs[name] for name in VEHICLE_KEY}
     kept = {f"_kept_{name}": F.when(F.col(_WANTED), value) for name, value in keep.items()}
-    rows = persons.withColumn(_WANTED, F.lit(True) if wanted is None else wanted).withColumns(
-        {**link, **kept, FINGERPRINT: fingerprint(PERSON.names)}
-    )
+    linked = persons.withColumns({**link, FINGERPRINT: fingerprint(PERSON.names)})
+    rows = linked if crashes is None else join_lookup(linked, crashes, ["accident_no"])
+    rows = rows.withColumn(_WANTED, F.lit(True) if wanted is None else wanted).withColumns(kept)
+    join = partial(join_parent, key_source=linked)
     # An unwanted row's enclosure still decides which share of protection it counts towards.
     needs_draw = F.isnull("in_metal_box") | (F.col(_WANTED) & F.isnull("unprotected"))
     return stage(
-        _with_recorded_flags(rows, vehicles, list(link)).select(
+        _with_recorded_flags(rows, vehicles, list(link), join).select(
             *(F.col(f"_kept_{name}").alias(name) for name in keep),
             *FLAGS,
             _WANTED,
@@ -180,14 +186,13 @@ def unprotected_ratios(persons: DataFrame, unprotected: Column) -> DataFrame:
 
 
 def _with_recorded_flags(
-    persons: DataFrame, vehicles: DataFrame, link: Sequence[str], has_hot_keys: bool = True
+    persons: DataFrame, vehicles: DataFrame, link: Sequence[str], join: Callable[..., DataFrame]
 ) -> DataFrame:
     """Add ``vehicle_type`` and both flags, null where unknown. ``link`` holds the vehicle key."""
     own_evidence = persons.withColumns(
         {"in_metal_box": crash.enclosed_by_road_user(), "unprotected": crash.recorded_unprotected()}
     )
     types = type_per_vehicle(vehicles).toDF(*link, "vehicle_type")
-    join = join_parent if has_hot_keys else DataFrame.join
     return join(own_evidence, types, list(link), "left").withColumn(
         "in_metal_box", F.coalesce(crash.enclosed_by_vehicle(), "in_metal_box")
     )
