@@ -255,6 +255,24 @@ def test_equally_bad_places_rank_by_number_and_uncoded_ones_not_at_all(run):
     expect(run(reports.worst_locations), (5, 1, 2, 1, 8), (7, 2, 1, 1, 8))
 
 
+def test_a_column_is_blamed_alone_only_for_rows_with_no_other_null(spark, tmp_path):
+    changes = [{}, {"sex": " "}, {"sex": "NK"}, {"sex": "NK"}, {"sex": None, "ejected_code": None}]
+    data_dir = make_data_dir(
+        tmp_path,
+        accident=[complete_row("accident", day_of_week=None)],
+        person=[complete_row("person", **change) for change in changes],
+    )
+    losses = audits.complete_case_loss(spark, data_dir)
+    expect(
+        losses.where("null_rows > 0 OR column_name IN ('day_of_week', 'unprotected', 'lamps')"),
+        ("accident", "day_of_week", 1, 1, 0, 0),
+        ("person", "sex", 5, 2, 3, 2),
+        ("person", "ejected_code", 5, 2, 1, 0),
+        ("person", "unprotected", 5, 2, 0, 0),
+        ("vehicle", "lamps", 0, 0, 0, 0),
+    )
+
+
 def test_votes_for_features_break_ties_by_name_and_then_by_first_choice(spark, tmp_path):
     # In 2020 only speed tells the lethal crash apart, and in 2021 only the light.
     crashes = records(
