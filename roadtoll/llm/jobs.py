@@ -159,3 +159,20 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(item_names, ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        predict_languages,
+        group_near_duplicates,
+        cut_repeated_passages,
+        score_with_suffix_tree,
+        scan_for_secrets,
+        encode_and_decode,
+        classify_quality,
+        archive_pages,
+        judge_by_host,
+        find_benchmark_leaks,
+    )
+}
