@@ -11,7 +11,7 @@ import math
 import os
 import unicodedata
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Sized
 
 import ahocorasick
 import numpy as np
@@ -36,8 +36,8 @@ PIECES = regex.compile(
 # Vocabulary files write these bytes as themselves, and the others as U+0100 and up.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-MAX_CACHED_PIECES = 300_000
-MAX_CACHED_PIECE_CHARS = 40
+MAX_REMEMBERED = 300_000
+MAX_REMEMBERED_LENGTH = 40
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -131,25 +131,29 @@ def _characters_too_new() -> str:
 
 
 def _codec(vocabulary: Broadcast) -> "Codec":
-    """A worker keeps its broadcast values between tasks, and with them the codec and its cache."""
+    """A worker keeps its broadcast values between tasks, and with them the codec and its memos."""
     if "codec" not in vocabulary.value:
         vocabulary.value["codec"] = Codec(**vocabulary.value)
     return vocabulary.value["codec"]
 
 
-class PieceCache(dict):
-    """The packed ids of recent pieces. It starts afresh when it is full."""
+class Memo(dict):
+    """Results of a function for short arguments.
 
-    def __init__(self, encode_piece: Callable[[str], list[int]]):
-        self.encode_piece = encode_piece
+    When it is full, the later half goes. What is frequent tends to have come up early.
+    """
+
+    def __init__(self, function: Callable):
+        self.function = function
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", self.encode_piece(piece)).tobytes()
-        if len(self) >= MAX_CACHED_PIECES:
-            self.clear()
-        if len(piece) <= MAX_CACHED_PIECE_CHARS:
-            self[piece] = packed
-        return packed
+    def __missing__(self, argument: Sized):
+        result = self.function(argument)
+        if len(self) >= MAX_REMEMBERED:
+            for _ in range(MAX_REMEMBERED // 2):
+                self.popitem()
+        if len(argument) <= MAX_REMEMBERED_LENGTH:
+            self[argument] = result
+        return result
 
 
 class Codec:
@@ -170,7 +174,8 @@ class Codec:
         self.special, self.too_new = special, frozenset(too_new)
         spelled_out = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
         self.special_pattern = regex.compile(f"({spelled_out or '(?!)'})")
-        self.cache = PieceCache(self.encode_piece)
+        self.packed_ids = Memo(lambda piece: array("i", self.encode_piece(piece)).tobytes())
+        self.may_follow = Memo(lambda pair: self.compatible(*pair))
 
         contents = {token_id: content.encode() for content, token_id in special.items()}
         for token_id in tokens.keys() - contents.keys():
@@ -195,13 +200,14 @@ class Codec:
 
     def encode_piece(self, piece: str) -> list[int]:
         """Store the last token of every prefix, then follow them back from the end."""
-        last_tokens: list[tuple[int, int]] = []
+        last_tokens, settled, may_follow = [], 0, self.may_follow
         for end, match in self.automaton.iter(piece.encode().decode("latin-1")):
-            if end == len(last_tokens):
+            if end == settled:
                 token_id, length = match
-                if length > end or self.compatible(last_tokens[end - length][0], token_id):
+                if length > end or may_follow[last_tokens[end - length][0], token_id]:
                     last_tokens.append(match)
-        token_ids, end = [], len(last_tokens)
+                    settled += 1
+        token_ids, end = [], settled
         while end:
             token_id, length = last_tokens[end - 1]
             token_ids.append(token_id)
@@ -220,7 +226,7 @@ class Codec:
             if part in self.special:
                 packed.append(array("i", [self.special[part]]).tobytes())
             else:
-                packed += map(self.cache.__getitem__, self.split(part))
+                packed += map(self.packed_ids.__getitem__, self.split(part))
         return np.frombuffer(b"".join(packed), np.int32)
 
     def decode(self, id_lists: pa.ListArray) -> pa.StringArray:
