@@ -52,19 +52,33 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(read_vocabulary(path))
 
 
-def encode_texts(docs: DataFrame, vocabulary: Broadcast, text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame,
+    vocabulary: Broadcast,
+    text_col: str = "text",
+    packed: bool = False,
+    decoded_col: str | None = None,
+) -> DataFrame:
     """Add the ``token_ids`` of each text and their number, ``n_tokens``.
 
-    No special token is added, but one that is spelled out in a text gets its id.
+    No special token is added, but one that is spelled out in a text gets its id. The ids are an
+    array, or if ``packed`` a binary of little-endian 32-bit integers. ``decoded_col`` names a
+    column for their decoding, which saves the second Python worker of ``decode_tokens``.
     """
+    fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
 
-    def encode(texts: Texts) -> dict[str, pa.Array]:
-        encoded = list(map(_codec(vocabulary).encode, texts.decoded()))
+    def encode(texts: Texts) -> dict:
+        codec = _codec(vocabulary)
+        encoded = list(map(codec.encode, texts.decoded()))
         counts = [len(ids) for ids in encoded]
-        token_ids = pa.ListArray.from_arrays(offsets_of(counts), np.concatenate(encoded))
-        return {"token_ids": token_ids, "n_tokens": counts}
-
-    return with_fields(docs, per_text(encode, text_col, "token_ids array<int>, n_tokens long"))
+        id_lists = pa.ListArray.from_arrays(offsets_of(counts), np.concatenate(encoded))
+        token_ids = [ids.astype("<u4").tobytes() for ids in encoded] if packed else id_lists
+        decoded = {decoded_col: codec.decode(id_lists)} if decoded_col else {}
+        return {"token_ids": token_ids, "n_tokens": counts, **decoded}
+
+    if decoded_col:
+        fields += f", `{decoded_col}` string"
+    return with_fields(docs, per_text(encode, text_col, fields))
 
 
 def decode_tokens(

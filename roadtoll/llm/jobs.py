@@ -5,9 +5,6 @@ can be compared cheaply. Call the operators themselves to get those outputs. The
 leave out a fixed fold of the documents and mark it ``held_out``, so that they can be evaluated.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,17 +91,12 @@ def encode_and_decode(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
     """The number of BPE tokens of each text, and digests of their ids and of their decoding."""
-
-    def digests(id_lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
+    docs = read_table(spark, data_dir, "documents")
     vocabulary = bpe.load_vocabulary(spark, tokenizer_path)
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_tokens(encoded, vocabulary).select(
+    return bpe.encode_texts(docs, vocabulary, packed=True, decoded_col="decoded").select(
         "doc_id",
         "n_tokens",
-        F.arrow_udf(digests, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
