@@ -51,6 +51,11 @@ def text_digest(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(text_bytes(text), 256), 1, 32))
 
 
+def row_digest(id_col: str, text_col: str) -> Column:
+    """16 bytes that only rows of equal id and equal text share."""
+    return text_digest(F.concat(text_digest(text_col), text_bytes(F.col(id_col).cast("string"))))
+
+
 def text_chunks(column: pa.Array) -> Iterator[tuple[slice, Texts]]:
     """The values of a ``text_bytes`` column in chunks, each with the rows that it covers."""
     for rows in bounded_slices(pc.binary_length(column).to_numpy(), CHUNK_BYTES, CHUNK_ROWS):

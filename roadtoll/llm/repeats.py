@@ -26,10 +26,10 @@ from roadtoll.llm.arrays import bounded_slices, chain_hashes, offsets_of, owners
 from roadtoll.llm.batches import (
     arrow_schema,
     map_whole_groups,
+    row_digest,
     stage_and_release,
     text_bytes,
     text_chunks,
-    text_digest,
     unused_name,
 )
 from roadtoll.llm.spans import bytes_outside, merge_spans, total_length
@@ -70,8 +70,7 @@ def remove_repeats(
         raise ValueError("The minimum length and the number of segments must be positive.")
     key, spans = unused_name("source"), unused_name("spans")
     content = text_bytes(text_col)
-    name = text_bytes(F.col(id_col).cast("string"))
-    keyed = docs.withColumn(key, text_digest(F.concat(text_digest(content), name)))
+    keyed = docs.withColumn(key, row_digest(id_col, text_col))
 
     strings = keyed.select(
         F.col(key).alias("source"), content.alias("content"), F.lit(1).cast("long").alias("weight")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.llm import golay
 from roadtoll.llm.arrays import offsets_of
-from roadtoll.llm.batches import map_whole_groups, per_text, text_digest, unused_name, with_fields
+from roadtoll.llm.batches import map_whole_groups, per_text, row_digest, unused_name, with_fields
 from roadtoll.llm.components import LINK_FIELDS, connected_components, star_links, unite
 from roadtoll.llm.texts import Texts
 from roadtoll.operators.joins import join_lookup, join_parent
@@ -78,16 +78,13 @@ def drop_near_duplicates(
     Null ids come last. Among rows of equal id the texts' digests decide, and of rows with equal id
     and text any one stays.
     """
-    identity = F.struct(
-        F.isnull(id_col).alias("unnamed"),
-        F.col(id_col).alias("name"),
-        text_digest(text_col).alias("digest"),
-    )
-    key = unused_name("identity")
-    keyed = docs.withColumn(key, identity)
-    groups = near_duplicate_groups(keyed, key, text_col, shingle_words, max_distance)
-    winners = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return keyed.dropDuplicates([key]).join(winners, key, "left_semi").drop(key)
+    key = unused_name("digest")
+    keyed = docs.withColumn(key, row_digest(id_col, text_col))
+    rank = F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("name"), key)
+    ranked = keyed.select(rank.alias("rank"), F.col(text_col).alias("text"))
+    groups = near_duplicate_groups(ranked, "rank", "text", shingle_words, max_distance)
+    winners = groups.select(F.col("component_id")[key].alias(key)).distinct()
+    return keyed.dropDuplicates([key]).join(winners, key).drop(key)
 
 
 def group_fingerprints(
