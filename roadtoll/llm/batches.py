@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ from roadtoll.workspace import stage
 CHUNK_BYTES = 512 * 1024
 CHUNK_ROWS = 1024
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Fields = Mapping[str, Iterable]
@@ -29,6 +30,15 @@ def unused_name(hint: str) -> str:
     return f"{hint}_{uuid.uuid4().int % 10**12}"
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on send Python 4 MB at a time, unless the session has a limit of its own.
+
+    Spark's default suits short rows. With texts, every worker would come to hold hundreds of MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4m")
+
+
 def stage_and_release(df: DataFrame) -> DataFrame:
     """Stage a table, and have Spark free the disk of the shuffles behind it at once."""
     settings = df.sparkSession.conf
