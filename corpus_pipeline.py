@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.llm import bpe, decontamination, language, secret_scan, simhash
-from roadtoll.llm.batches import unused_name
+from roadtoll.llm.batches import prefer_small_batches, unused_name
 from roadtoll.llm.jobs import read_table
 from roadtoll.workspace import stage
 
@@ -19,6 +19,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     If no document has a language there is nothing to recognise, and none is kept.
     """
+    prefer_small_batches(spark)
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
@@ -42,11 +43,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each text's BPE ``token_ids``, ``n_tokens``, and whether its decoding ``round_trips``."""
-    vocabulary, decoded = bpe.load_vocabulary(spark), unused_name("decoded")
-    encoded = bpe.encode_texts(docs, vocabulary)
-    checked = bpe.decode_tokens(encoded, vocabulary, output_col=decoded)
+    prefer_small_batches(spark)
+    decoded = unused_name("decoded")
+    encoded = bpe.encode_texts(docs, bpe.load_vocabulary(spark), decoded_col=decoded)
     round_trips = F.col(decoded) == F.coalesce("text", F.lit(""))
-    return checked.withColumn("round_trips", round_trips).drop(decoded)
+    return encoded.withColumn("round_trips", round_trips).drop(decoded)
 
 
 STAGES = [
