@@ -64,6 +64,9 @@ def encode_texts(
     No special token is added, but one that is spelled out in a text gets its id. The ids are an
     array, or if ``packed`` a binary of little-endian 32-bit integers. ``decoded_col`` names a
     column for their decoding, which saves the second Python worker of ``decode_tokens``.
+
+    A null or empty text has no tokens, and none is truncated. Every row is kept, and input columns
+    with the results' names are replaced.
     """
     fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
 

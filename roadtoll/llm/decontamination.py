@@ -65,7 +65,9 @@ def find_contamination(
     Words are runs of ASCII letters, digits and other scripts' characters, with A-Z in lower case.
     Adds ``n_words``, ``n_hit`` for the words inside any occurrence, their ``hit_spans`` (start,
     end) in words, the sorted distinct ``item_ids``, and ``contaminated``. An item with no words
-    matches nothing. One with a null id still hits words, but is not listed.
+    matches nothing. One with a null id still hits words, but is not listed. A null text has no
+    words, and without items nothing is hit. Each row, repeated or not, gets a row, and results
+    replace kept columns of their names.
     """
     windows = stage(_item_windows(items, item_id_col, item_text_col, matching))
     distinct = windows.drop("item_id").dropDuplicates(["window"])

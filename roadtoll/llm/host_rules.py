@@ -54,6 +54,8 @@ def apply_host_rules(
     ``n_repeat_words``, the words in eight-word windows that occur twice. ``base_failed`` marks a
     text that is too short, as an empty one is, or too repetitive. A document is kept unless it or
     its host fails. One with no host is judged alone, and a rate that equals the limit passes.
+    A null text is empty, repeated rows count each time, and results replace kept columns of their
+    names.
     """
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (

@@ -126,7 +126,9 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, its ``family``, and a ``score`` from 0 to 1 for how clear both votes were.
 
-    A text that is null or has no letter is ``und``, with no family and a score of 0.
+    A text that is null or has no letter is ``und``, with no family and a score of 0. A tied vote
+    goes to the first option by name. Every row is kept, texts count whole, and input columns with
+    the results' names are replaced.
     """
     text = F.when(_has_letter(text_col), F.col(text_col))
     fields = "lang_pred string, score double, family string"
@@ -136,7 +138,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 def keep_identified(
     docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.4
 ) -> DataFrame:
-    """The rows, unchanged, whose language is determined with a score of ``min_score`` or more."""
+    """The rows, unchanged, whose language is determined with a score of ``min_score`` or more.
+
+    Null and empty texts go. Repeated rows share one fate, and no column is touched.
+    """
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return identify_language(rows, model).where(accepted).select("row.*")

@@ -143,7 +143,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1, and ``predicted``, which is 1 from 0.5 up.
 
-    Empty texts are scored like any other, and null is a value of its own in metadata.
+    A null text is empty and is scored like any other, and null is a value of its own in metadata.
+    Every row is kept, texts count whole, and input columns with the results' names are replaced.
     """
 
     def score(column: pa.Array, metadata: pa.Array) -> pa.Array:

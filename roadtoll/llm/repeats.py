@@ -65,6 +65,9 @@ def remove_repeats(
     ``removed_spans`` (start, end) in UTF-8 bytes and ``kept_bytes``, which is binary because a
     cut can fall inside a character. Ids only serve to spread copies of a text over the tasks.
     No task merges more than ``max_segments`` segments of one anchor.
+
+    A null text is empty, and a text shorter than ``min_bytes`` stays whole. Every row is kept, and
+    input columns with the results' names are replaced.
     """
     if min_bytes < 1 or max_segments < 1:
         raise ValueError("The minimum length and the number of segments must be positive.")

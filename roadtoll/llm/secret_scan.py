@@ -44,7 +44,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", max_expansion: int = 6
 
     Spans cover the whole match, count code points from 0 and leave the end out. They are in order
     of start, then of kind as in ``KINDS``. A secret in plain sight has no layers, and one inside
-    base64 or compressed data gets the span of that whole run.
+    base64 or compressed data gets the span of that whole run. A null or empty text has no findings.
+    Every row is kept, and an input column named ``secrets`` is replaced.
 
     A text may unwrap to ``max_expansion`` times its length, and to four million characters in any
     case. What goes beyond that, such as a decompression bomb, is reported with the kind ``opaque``.

@@ -59,6 +59,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a
     component is named by the smallest id that links lead to, or null if it has only null ids.
+    Null and empty texts have the fingerprint 0 and link like any other. Each row, repeated or not,
+    gets a row, and other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     fingerprints = with_fingerprints(texts, "text", shingle_words).drop("text")

@@ -171,8 +171,9 @@ def score_texts(
 ) -> DataFrame:
     """Each document's id, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-    The score is the log10 probability of the text, and the base score that by the root alone. An
-    empty text has one token, its end. A model that saw no text scores everything 0.
+    The score is the log10 probability of the text, and the base score that by the root alone. A
+    null or empty text has one token, its end. A model that saw no text scores everything 0. Each
+    row, repeated or not, gets a row, and other columns are ignored.
     """
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
     # Texts travel in numbered streams. One row of each, with no shard, lists its ids.

@@ -44,6 +44,7 @@ def write_archives(
     Of the rows with one payload of ``min_payload_bytes`` or more, that with the smallest id is a
     response and the others are revisits of it. Null ids come last, URLs break ties, and of repeated
     rows only one is the response. A null payload is empty, and a null URL is ``about:blank``.
+    Other columns are ignored, and an empty table gives a folder with no records.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     capture = F.struct(
