@@ -24,17 +24,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the one row with the smallest ``doc_id``."""
+    """Of each group of near duplicates, keep the one row with the smallest ``doc_id``.
+
+    Null ids come last, and texts with no words are one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the texts that share ten words in a row with an item of the ``benchmark`` table."""
+    """Drop the texts that share ten words in a row with an item of the ``benchmark`` table.
+
+    A shorter item has to occur whole. Null and empty texts stay, as does everything without items.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask the secrets in every text, and recount ``n_chars`` for the texts that change."""
+    """Mask the secrets in every text, and recount ``n_chars`` for the texts that change.
+
+    Every row stays, and a null text stays null.
+    """
     before = unused_name("before")
     masked = secret_scan.redact_secrets(docs.withColumn(before, F.col("text")))
     n_chars = F.when(F.col("text") != F.col(before), F.length("text")).otherwise(F.col("n_chars"))
@@ -42,7 +51,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add each text's BPE ``token_ids``, ``n_tokens``, and whether its decoding ``round_trips``."""
+    """Add each text's BPE ``token_ids``, ``n_tokens``, and whether its decoding ``round_trips``.
+
+    A null text has no tokens. Input columns with those names are replaced.
+    """
     prefer_small_batches(spark)
     decoded = unused_name("decoded")
     encoded = bpe.encode_texts(docs, bpe.load_vocabulary(spark), decoded_col=decoded)
