@@ -6,7 +6,7 @@ them. Each machine is fitted in a task of its own, and predicting needs no shuff
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -42,6 +42,8 @@ FEATURES = 1 << FEATURE_BITS
 
 # Each training text is also shown as an excerpt of this many characters, for short texts' sake.
 EXCERPT_CHARS = 30
+# And it is shown with this share of a rival text mixed in, so that mixed texts go by majority.
+RIVAL_SHARE = 0.35
 SVM_EPOCHS = 12
 # A text that lies on a machine's margin gets a confidence of 0.98 from it.
 CONFIDENCE_SLOPE = 4.0
@@ -182,6 +184,14 @@ def fit_linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.n
     return weights
 
 
+def _blends(features: np.ndarray, signs: np.ndarray) -> Iterator[np.ndarray]:
+    """The features that each text would have if part of it came from a text of the other sign."""
+    rivals = {sign: np.flatnonzero(signs != sign) for sign in (1, -1)}
+    for row, sign in enumerate(signs):
+        pair = features[[row, rivals[sign].take(row, mode="wrap")]].astype(np.float64)
+        yield np.sqrt([1 - RIVAL_SHARE, RIVAL_SHARE] @ pair**2).astype(features.dtype)
+
+
 def _has_letter(text_col: str) -> Column:
     return F.col(text_col).rlike(r"\p{L}")
 
@@ -209,7 +219,10 @@ def _fit_machines(
     def fit(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in ("ticket", "label", "view")])
         features = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float16)
-        weights = fit_linear_svm(features.reshape(-1, FEATURES), rows["sign"].to_numpy(), cost)
+        features, signs = features.reshape(-1, FEATURES), rows["sign"].to_numpy()
+        whole = np.flatnonzero(rows["view"].to_numpy() == 0)
+        features = np.vstack([features, *_blends(features[whole], signs[whole])])
+        weights = fit_linear_svm(features, np.append(signs, signs[whole]), cost)
         return pa.table({"contest": rows["contest"][:1], "weights": [weights.tobytes()]})
 
     middle = F.greatest(F.lit(1), ((F.length("text") - EXCERPT_CHARS) / 2).cast("int"))

@@ -1,3 +1,5 @@
+from itertools import permutations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +52,15 @@ def test_the_whole_text_counts(spark, model):
     assert identify_language(text_table(spark, [(1, text)]), model).first().lang_pred == "fr"
 
 
+def test_a_mixed_text_gets_the_language_of_most_of_it(spark, small_dir):
+    model = fit_language_model(jobs.read_table(spark, small_dir, "documents").where("doc_id < 600"))
+    unseen = sorted(read_rows(small_dir, "documents", "doc_id", "lang", "text"))[600:]
+    texts = {code: " ".join(text for _, lang, text in unseen if lang == code) for code in SYLLABLES}
+    rows = [(b, f"{texts[a][:1400]} {texts[b][:2600]}") for a, b in permutations(texts, 2)]
+    found = identify_language(literal_table(spark, rows, "truth string, text string"), model)
+    assert found.where("truth != lang_pred").isEmpty()
+
+
 def test_texts_without_a_letter_are_undetermined_and_dropped(spark, model):
     docs = with_clashing_columns(text_table(spark, ODD_TEXTS), "score", "lang_pred")
     for row in identify_language(docs, model).collect():
