@@ -46,7 +46,7 @@ ODD_TEXTS = [
     (4, "one"),
     (5, "Two WORDS"),
     (6, "1234 !!! 5678"),
-    (7, "É é K 日本語\x00のテキスト 😀\x1c\u0085 <|endoftext|> end"),
+    (7, "É é \N{KELVIN SIGN} 日本語\x00のテキスト 😀\x1c\u0085 <|endoftext|> end"),
     (8, prose(8)),
     (8, prose(8)),
     (8, prose(9)),
