@@ -12,6 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -164,14 +165,14 @@ def ngram_features(texts: Texts) -> np.ndarray:
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
-def fit_linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
+def fit_linear_svm(features: Sequence[np.ndarray], signs: np.ndarray, cost: float) -> np.ndarray:
     """Weights that minimise the regularised squared hinge loss, both signs counting equally.
 
     This is dual coordinate descent (Hsieh et al., ICML 2008).
     """
     class_sizes = np.where(signs > 0, np.sum(signs > 0), np.sum(signs < 0))
     softness = class_sizes / (cost * len(signs))
-    weights, duals = np.zeros(features.shape[1]), np.zeros(len(signs))
+    weights, duals = np.zeros(len(features[0])), np.zeros(len(signs))
     generator = np.random.default_rng(0)
     for _ in range(SVM_EPOCHS):
         for row in generator.permutation(len(signs)):
@@ -184,12 +185,12 @@ def fit_linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.n
     return weights
 
 
-def _blends(features: np.ndarray, signs: np.ndarray) -> Iterator[np.ndarray]:
+def _blends(features: Sequence[np.ndarray], signs: np.ndarray) -> Iterator[np.ndarray]:
     """The features that each text would have if part of it came from a text of the other sign."""
     rivals = {sign: np.flatnonzero(signs != sign) for sign in (1, -1)}
     for row, sign in enumerate(signs):
-        pair = features[[row, rivals[sign].take(row, mode="wrap")]].astype(np.float64)
-        yield np.sqrt([1 - RIVAL_SHARE, RIVAL_SHARE] @ pair**2).astype(features.dtype)
+        pair = np.array([features[row], features[rivals[sign].take(row, mode="wrap")]], np.float64)
+        yield np.sqrt([1 - RIVAL_SHARE, RIVAL_SHARE] @ pair**2).astype(features[row].dtype)
 
 
 def _has_letter(text_col: str) -> Column:
@@ -217,11 +218,13 @@ def _fit_machines(
         return {"vector": [row.tobytes() for row in ngram_features(texts).astype(np.float16)]}
 
     def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("ticket", "label", "view")])
-        features = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float16)
-        features, signs = features.reshape(-1, FEATURES), rows["sign"].to_numpy()
-        whole = np.flatnonzero(rows["view"].to_numpy() == 0)
-        features = np.vstack([features, *_blends(features[whole], signs[whole])])
+        sort_keys = [(name, "ascending") for name in ("ticket", "label", "view")]
+        order = pc.sort_indices(rows, sort_keys).to_numpy()
+        # The vectors are most of the task's memory, so they stay in Arrow's buffers.
+        features = [np.frombuffer(rows["vector"][row].as_buffer(), np.float16) for row in order]
+        signs, views = (rows[name].to_numpy()[order] for name in ("sign", "view"))
+        whole = np.flatnonzero(views == 0)
+        features += _blends([features[row] for row in whole], signs[whole])
         weights = fit_linear_svm(features, np.append(signs, signs[whole]), cost)
         return pa.table({"contest": rows["contest"][:1], "weights": [weights.tobytes()]})
 
