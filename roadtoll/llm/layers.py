@@ -15,18 +15,29 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote_plus
 
 import zstandard
 
-PERCENT_ESCAPES = re.compile(r"%[0-7][0-9A-Fa-f]|(?:%[89A-Fa-f][0-9A-Fa-f])+")
+PERCENT_ESCAPES = re.compile(
+    r"%[0-7][0-9A-Fa-f]|%[89A-Fa-f][0-9A-Fa-f](?:%[89A-Fa-f][0-9A-Fa-f])*"
+    # Forms write a space as a plus, which is also a base64 digit unless it is beside ":" or "=".
+    r"|\+(?<!\+\+)\+*+(?=%3[ADad])|\+(?<=%3[ADad]\+)\+*"
+)
 UNICODE_ESCAPES = re.compile(
-    r"\\(?:u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|u\{[0-9A-Fa-f]{1,6}\}|x[0-9A-Fa-f]{2}|[\\/\"'])"
+    r"\\(?:u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|u\{[0-9A-Fa-f]{1,6}\}|x[0-9A-Fa-f]{2}|[\\/\"'nrt])"
     r"|%u[0-9A-Fa-f]{4}"
     r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,10});"
     # Invisible characters, then other forms of ASCII: spaces, full width and mathematical.
     r"|[\x00\xAD\u200B-\u200D\u2060\uFEFF]+"
     r"|[\xA0\u3000\uFF01-\uFF5E\U0001D400-\U0001D7FF]"
 )
+CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
+
+# A plain word, a space and a letter. No decoding puts that space inside a secret or a base64 run.
+WORD_GAP = re.compile(r" [^\W\d_]++[.,]? (?=[^\W\d_])")
+STRETCH_CHARS = 1000
+
 # Either alphabet, long enough for the shortest secret, and perhaps wrapped after full lines.
 BASE64_RUNS = re.compile(
     r"(?<![\w+/-])[\w+/-]{19,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+={0,2}", re.ASCII
@@ -104,32 +115,48 @@ def unwrap(layer: Layer, max_bytes: int) -> Iterator[Layer]:
 
 
 def _decompressed_streams(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    content = layer.text.encode(errors="surrogateescape")
+    content, start, counted = layer.text.encode(errors="surrogateescape"), 0, 0
+
+    def characters(first: int, end: int) -> int:
+        return len(content[first:end].decode(errors="surrogateescape"))
+
     for found in COMPRESSED_STARTS.finditer(content):
         inflated, used = _inflate(found.lastgroup, memoryview(content)[found.start() :], max_bytes)
         if inflated:
-            prefixes = (content[: found.start() + size] for size in (0, used))
-            start, end = (len(prefix.decode(errors="surrogateescape")) for prefix in prefixes)
+            start, counted = start + characters(counted, found.start()), found.start()
+            end = start + characters(counted, counted + used)
             yield layer.child(found.lastgroup, inflated, start, min(end, len(layer.text)))
 
 
 def _unescaped(
     layer: Layer, encoding: str, escapes: re.Pattern, decode: Callable[[str], str]
 ) -> Iterator[Layer]:
-    """The layer with its escapes, if any, decoded in place, as a secret may be partly escaped."""
-    parts, pieces, position = [], [Piece(0, 0, 0, 0)], 0
-    for escape in escapes.finditer(layer.text):
-        parts += [layer.text[position : escape.start()], decode(escape[0])]
-        start = pieces[-1].end + len(parts[-2])
-        pieces.append(Piece(start, start + len(parts[-1]), *escape.span()))
-        position = escape.end()
-    if parts:
-        text = "".join([*parts, layer.text[position:]])
-        yield Layer(text, (*layer.path, encoding), layer, pieces)
+    """Each stretch that has escapes, decoded in place, as a secret may be partly escaped."""
+    if not escapes.search(layer.text):
+        return
+    for position, end in _stretches(layer.text):
+        parts, pieces = [], [Piece(0, 0, position, position)]
+        for escape in escapes.finditer(layer.text, position, end):
+            parts += [layer.text[position : escape.start()], decode(escape[0])]
+            start = pieces[-1].end + len(parts[-2])
+            pieces.append(Piece(start, start + len(parts[-1]), *escape.span()))
+            position = escape.end()
+        if parts:
+            text = "".join([*parts, layer.text[position:end]])
+            yield Layer(text, (*layer.path, encoding), layer, pieces)
+
+
+def _stretches(text: str) -> Iterator[tuple[int, int]]:
+    """Spans that can be decoded apart, so that a deep nesting does not copy the whole text."""
+    start = 0
+    while gap := WORD_GAP.search(text, start + STRETCH_CHARS):
+        yield start, gap.end()
+        start = gap.end()
+    yield start, len(text)
 
 
 def _from_percent(escapes: str) -> str:
-    return bytes.fromhex(escapes.replace("%", "")).decode(errors="surrogateescape")
+    return unquote_plus(escapes, errors="surrogateescape")
 
 
 def _from_unicode_escape(escape: str) -> str:
@@ -137,11 +164,11 @@ def _from_unicode_escape(escape: str) -> str:
         plain = unicodedata.normalize("NFKC", escape)
         return plain if plain.isprintable() else ""
     if len(escape) == 2:
-        return escape[1]
+        return CONTROL_ESCAPES.get(escape[1], escape[1])
     if escape[0] == "&":
         return html.unescape(escape)
     if escape[1] == "x":
-        return _from_percent(escape[2:])
+        return _from_percent("%" + escape[2:])
     code = int(escape[2:].strip("{}"), 16)
     return "\ufffd" if 0xD800 <= code < 0xE000 or code > 0x10FFFF else chr(code)
 
