@@ -1,6 +1,9 @@
 """Parquet tables that grow one batch at a time and tolerate a stop at any moment."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,6 +60,65 @@ class BatchTable:
         return f"{self._path}/{BATCH}={batch}"
 
 
+class LogTable:
+    """An append-only table that stays cheap to read, however many batches it has had.
+
+    Batches land under ``table``. Every ``merge_every`` of them are copied into one part under
+    ``merged``, in the order of the key, and so in turn are those parts. The folders that a read
+    opens, and the times that a row is copied, grow with the logarithm of the number of batches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: str, merge_every: int = 16
+    ):
+        if merge_every < 2:
+            raise ValueError("A merge needs at least two parts.")
+        self._spark, self._path, self._schema = spark, path, schema
+        self._key, self._merge_every = key, merge_every
+
+    def batches(self, before: int | None = None) -> list[int]:
+        return self._level(0).batches(before)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the next batch. Repeating the last one only finishes a merge that was cut short."""
+        self._level(0).append(rows, batch)
+        for level in count():
+            parts = self._parts().get(level)
+            if parts is None:
+                return
+            if len(parts) >= self._merge_every:
+                merged = self._level(level).read(parts).orderBy(self._key)
+                self._level(level + 1).append(merged, parts[-1])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those that came before a batch."""
+        levels = (self._level(level).read(parts) for level, parts in self._parts(before).items())
+        return reduce(DataFrame.unionByName, levels).drop(BATCH)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that neither ``read`` nor a repeat of the last batch depends on."""
+        last = max(self.batches(), default=None)
+        return [
+            self._level(level).folder(batch)
+            for level, needed in self._parts(before=last).items()
+            for batch in self._level(level).batches(before=last)
+            if batch not in needed
+        ]
+
+    def _level(self, level: int) -> BatchTable:
+        folder = f"merged/{level}" if level else "table"
+        return BatchTable(self._spark, f"{self._path}/{folder}", self._schema)
+
+    def _parts(self, before: int | None = None) -> dict[int, list[int]]:
+        """Each level's parts that no higher level holds. A part has its last batch's number."""
+        top = len(filesystem.child_names(self._spark, f"{self._path}/merged"))
+        parts, covered = {}, -math.inf
+        for level in range(top, -1, -1):
+            parts[level] = [n for n in self._level(level).batches(before) if n > covered]
+            covered = max(parts[level], default=covered)
+        return parts
+
+
 class KeyedTable:
     """A table with one current row per key, in which a later batch replaces an earlier one.
 
@@ -122,8 +184,8 @@ class KeyedTable:
         """The number of buckets is fixed when it is first needed, and kept with the table."""
         if not filesystem.child_names(self._spark, self._layout):
             filesystem.touch(self._spark, f"{self._layout}/{shuffle_partitions(self._spark)}")
-        (count,) = filesystem.child_names(self._spark, self._layout)
-        return F.pmod(F.xxhash64(self._key), F.lit(int(count)))
+        (buckets,) = filesystem.child_names(self._spark, self._layout)
+        return F.pmod(F.xxhash64(self._key), F.lit(int(buckets)))
 
     def _overlay(self, rows: DataFrame, changes: Sequence[int]) -> DataFrame:
         if changes:

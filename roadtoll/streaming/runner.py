@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.sources.incremental import BatchTable
+from roadtoll.sources.incremental import LogTable
 from roadtoll.workspace import pin
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -36,25 +36,25 @@ def catch_up(
 
 
 def append_first_copies(stream: DataFrame, key: str, path: str) -> DataFrame:
-    """Append each ``key`` of the stream once to ``<path>/table``, and return that table.
+    """Append each ``key`` of the stream once to a ``LogTable`` at ``path``, and return its rows.
 
     Rows with the same key must be identical. The table itself is the record of what has been
     seen: a copy may come after any delay, so stream state would grow for ever, and it would also
     send all copies of a row to one task.
     """
-    table = BatchTable(stream.sparkSession, f"{path}/table", stream.schema)
+    table = LogTable(stream.sparkSession, path, stream.schema, key)
 
     def append(rows: DataFrame, batch: int) -> None:
-        rows, earlier = rows.distinct(), table.batches(before=batch)
-        if earlier:
+        rows = rows.distinct()
+        if table.batches(before=batch):
             rows = pin(rows)
             # The bounds let Parquet skip the part of the history that cannot hold these keys.
             in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
-            rows = rows.join(table.read(earlier).where(in_range), key, "left_anti")
+            rows = rows.join(table.read(before=batch).where(in_range), key, "left_anti")
         table.append(rows, batch)
 
     catch_up(stream, append, path)
-    return table.read().select(*stream.columns)
+    return table.read()
 
 
 @contextmanager

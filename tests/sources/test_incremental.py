@@ -1,8 +1,11 @@
+import shutil
+
 import pytest
 from pyspark.sql.types import StructType
 
 from roadtoll.operators.small_tables import literal_table
-from roadtoll.sources.incremental import BatchTable, KeyedTable
+from roadtoll.sources.incremental import BatchTable, KeyedTable, LogTable
+from roadtoll.streaming.runner import append_first_copies
 
 COLUMNS = "key string, value int"
 
@@ -23,6 +26,46 @@ def test_a_half_written_batch_is_invisible_and_a_finished_one_is_final(spark, ba
     assert table.read_latest(before=1).collect() == [("a", 1)]
 
 
+def test_a_log_merges_its_batches_and_needs_no_superseded_folder(spark, batch, tmp_path):
+    table = LogTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), "key", merge_every=2)
+    assert (table.read().count(), table.superseded_folders()) == (0, [])
+    rows = [(f"k{number}", number) for number in range(7)]
+    for key, number in rows:
+        table.append(batch(**{key: number}), number)
+        for folder in table.superseded_folders():
+            shutil.rmtree(folder, ignore_errors=True)
+        table.append(batch(repeated=0), number)
+        assert sorted(table.read().collect()) == rows[: number + 1]
+        assert sorted(table.read(before=number).collect()) == rows[:number]
+    opened = {name.split(str(tmp_path))[1].rpartition("/")[0] for name in table.read().inputFiles()}
+    assert opened == {"/merged/2/batch=3", "/merged/1/batch=5", "/table/batch=6"}
+
+
+def test_a_merge_that_was_cut_short_is_invisible_and_then_redone(spark, batch, tmp_path):
+    schema = StructType.fromDDL(COLUMNS)
+    for number, rows in enumerate([batch(a=1), batch()]):
+        BatchTable(spark, str(tmp_path / "table"), schema).append(rows, number)
+    batch(leftover=0).write.parquet(str(tmp_path / "merged/1/batch=1"))
+    table = LogTable(spark, str(tmp_path), schema, "key", merge_every=2)
+    assert table.read().collect() == [("a", 1)]
+    table.append(batch(), 1)
+    assert table.read().collect() == [("a", 1)]
+    assert all("/merged/" in name for name in table.read().inputFiles())
+
+
+def test_a_stream_recognises_copies_of_merged_rows(spark, batch, tmp_path):
+    inbox = str(tmp_path / "inbox")
+
+    def catch_up_with(rows):
+        rows.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(inbox, mode="append")
+        stream = spark.readStream.schema(COLUMNS).option("maxFilesPerTrigger", 1).parquet(inbox)
+        return append_first_copies(stream, "key", str(tmp_path / "out"))
+
+    early = {f"k{number}": number for number in range(16)}
+    assert all("/merged/" in name for name in catch_up_with(batch(**early)).inputFiles())
+    assert sorted(catch_up_with(batch(k3=3, z=0)).collect()) == [*sorted(early.items()), ("z", 0)]
+
+
 def test_later_batches_replace_rows_across_snapshots(spark, batch, tmp_path):
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), "key", snapshot_every=3)
     assert table.read().count() == 0
