@@ -11,7 +11,7 @@ import math
 import os
 import unicodedata
 from array import array
-from collections.abc import Callable, Sized
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
@@ -36,8 +36,10 @@ PIECES = regex.compile(
 # Vocabulary files write these bytes as themselves, and the others as U+0100 and up.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+# Every worker keeps the ids of this many short pieces (45 MB), and this many pair tests (8 MB).
 MAX_REMEMBERED = 300_000
 MAX_REMEMBERED_LENGTH = 40
+PAIR_SLOTS = 1_000_003
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -101,7 +103,7 @@ def decode_tokens(
 
 
 def read_vocabulary(path: str) -> dict:
-    """The tokens, merges and special tokens of a file. A token has a character for each byte."""
+    """A file's tokens by id, merges and special tokens. A token has a character for each byte."""
     with open(path, encoding="utf-8") as file:
         settings = json.load(file)
     _check_supported(settings)
@@ -113,8 +115,8 @@ def read_vocabulary(path: str) -> dict:
     if not set(map(chr, range(256))) <= set(tokens.values()):
         raise ValueError("The vocabulary must have a token for every byte.")
     return {
-        "tokens": tokens,
-        "merges": [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
+        "tokens": pa.array([tokens.get(token_id, "") for token_id in range(max(tokens) + 1)]),
+        "merges": np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs]),
         "special": {token["content"]: token["id"] for token in settings["added_tokens"]},
         "too_new": _characters_too_new(),
     }
@@ -163,7 +165,7 @@ class Memo(dict):
     def __init__(self, function: Callable):
         self.function = function
 
-    def __missing__(self, argument: Sized):
+    def __missing__(self, argument: str):
         result = self.function(argument)
         if len(self) >= MAX_REMEMBERED:
             for _ in range(MAX_REMEMBERED // 2):
@@ -176,10 +178,11 @@ class Memo(dict):
 class Codec:
     """Encodes and decodes with what ``read_vocabulary`` returns."""
 
-    def __init__(self, tokens: dict, merges: list, special: dict, too_new: str):
+    def __init__(self, tokens: pa.StringArray, merges: np.ndarray, special: dict, too_new: str):
+        tokens, merges = tokens.to_pylist(), merges.tolist()
         self.merge_ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
         # The rank and the two parts of the merge that makes each token that BPE can produce.
-        self.made_by = {token_id: (-1, -1, -1) for token_id in tokens if len(tokens[token_id]) == 1}
+        self.made_by = {i: (-1, -1, -1) for i, token in enumerate(tokens) if len(token) == 1}
         for rank, (left, right, merged) in enumerate(merges):
             if self.made_by.keys() >= {left, right} and self.compatible(left, right, rank):
                 self.made_by[merged] = rank, left, right
@@ -192,11 +195,12 @@ class Codec:
         spelled_out = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
         self.special_pattern = regex.compile(f"({spelled_out or '(?!)'})")
         self.packed_ids = Memo(lambda piece: array("i", self.encode_piece(piece)).tobytes())
-        self.may_follow = Memo(lambda pair: self.compatible(*pair))
+        self.pair_tests = array("q", [-1]) * PAIR_SLOTS
 
         contents = {token_id: content.encode() for content, token_id in special.items()}
-        for token_id in tokens.keys() - contents.keys():
-            contents[token_id] = tokens[token_id].encode("latin-1")
+        for token_id, token in enumerate(tokens):
+            if token_id not in contents:
+                contents[token_id] = token.encode("latin-1")
         self.contents = pa.array([contents.get(i, b"") for i in range(max(contents) + 2)])
 
     def compatible(self, left: int, right: int, before: float = math.inf) -> bool:
@@ -215,13 +219,22 @@ class Codec:
                 return True
         return False
 
+    def may_follow(self, left: int, right: int) -> bool:
+        """``compatible``, through a table in which each slot keeps its latest pair and verdict."""
+        pair = left << 31 | right
+        slot = pair % PAIR_SLOTS
+        known = self.pair_tests[slot]
+        if known >> 1 != pair:
+            known = self.pair_tests[slot] = pair << 1 | self.compatible(left, right)
+        return known & 1 == 1
+
     def encode_piece(self, piece: str) -> list[int]:
         """Store the last token of every prefix, then follow them back from the end."""
         last_tokens, settled, may_follow = [], 0, self.may_follow
         for end, match in self.automaton.iter(piece.encode().decode("latin-1")):
             if end == settled:
                 token_id, length = match
-                if length > end or may_follow[last_tokens[end - length][0], token_id]:
+                if length > end or may_follow(last_tokens[end - length][0], token_id):
                     last_tokens.append(match)
                     settled += 1
         token_ids, end = [], settled
