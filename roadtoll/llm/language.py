@@ -71,6 +71,27 @@ class Vote:
         return np.array(self.options, object)[winners], confidence[np.arange(len(wins)), winners]
 
 
+@dataclass(frozen=True)
+class SparseVectors(Sequence):
+    """Half-precision feature vectors that take up room only for the features that they have."""
+
+    packed: Sequence[bytes]
+
+    @staticmethod
+    def pack(vector: np.ndarray) -> bytes:
+        at = np.flatnonzero(vector)
+        return at.astype(np.uint16).tobytes() + vector[at].astype(np.float16).tobytes()
+
+    def __len__(self) -> int:
+        return len(self.packed)
+
+    def __getitem__(self, row: int) -> np.ndarray:
+        at, values = np.frombuffer(self.packed[row], np.uint16).reshape(2, -1)
+        vector = np.zeros(FEATURES, np.uint16)
+        vector.put(at, values)
+        return vector.view(np.float16)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A vote among the families, and for each family a vote among its languages."""
@@ -215,16 +236,17 @@ def _fit_machines(
     )
 
     def pack_features(texts: Texts) -> dict[str, list[bytes]]:
-        return {"vector": [row.tobytes() for row in ngram_features(texts).astype(np.float16)]}
+        return {"vector": list(map(SparseVectors.pack, ngram_features(texts)))}
 
     def fit(rows: pa.Table) -> pa.Table:
         sort_keys = [(name, "ascending") for name in ("ticket", "label", "view")]
         order = pc.sort_indices(rows, sort_keys).to_numpy()
         # The vectors are most of the task's memory, so they stay in Arrow's buffers.
-        features = [np.frombuffer(rows["vector"][row].as_buffer(), np.float16) for row in order]
+        packed = [rows["vector"][row].as_buffer() for row in order]
         signs, views = (rows[name].to_numpy()[order] for name in ("sign", "view"))
         whole = np.flatnonzero(views == 0)
-        features += _blends([features[row] for row in whole], signs[whole])
+        blends = _blends(SparseVectors([packed[row] for row in whole]), signs[whole])
+        features = SparseVectors([*packed, *map(SparseVectors.pack, blends)])
         weights = fit_linear_svm(features, np.append(signs, signs[whole]), cost)
         return pa.table({"contest": rows["contest"][:1], "weights": [weights.tobytes()]})
 
