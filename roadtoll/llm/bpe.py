@@ -7,8 +7,8 @@ that is compatible with the last token before it. No merge is ever replayed.
 """
 
 import json
-import math
 import os
+import re
 import unicodedata
 from array import array
 from collections.abc import Callable
@@ -30,9 +30,10 @@ from roadtoll.llm.texts import Texts
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # How a byte-level tokenizer cuts text into the pieces that it encodes one by one.
-PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+# L, N and S stand for letters, numbers and white space.
+PIECES = "'(?:s|t|re|ve|m|ll|d)| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+CHARACTER_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+BASIC_PLANE_END, UNICODE_END = 0x10000, 0x110000
 # Vocabulary files write these bytes as themselves, and the others as U+0100 and up.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -40,6 +41,8 @@ PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 MAX_REMEMBERED = 300_000
 MAX_REMEMBERED_LENGTH = 40
 PAIR_SLOTS = 1_000_003
+# The rank of a pair that is never merged.
+NEVER = 2**30 - 1
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -118,7 +121,7 @@ def read_vocabulary(path: str) -> dict:
         "tokens": pa.array([tokens.get(token_id, "") for token_id in range(max(tokens) + 1)]),
         "merges": np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs]),
         "special": {token["content"]: token["id"] for token in settings["added_tokens"]},
-        "too_new": _characters_too_new(),
+        "classes": _class_ranges(),
     }
 
 
@@ -137,18 +140,37 @@ def _check_supported(settings: dict) -> None:
         raise ValueError("Only plain byte-level BPE tokenizers are supported.")
 
 
-def _characters_too_new() -> str:
+def _class_ranges() -> dict[str, list[tuple[int, int]]]:
+    """The code points of each character class, as ranges that exclude their ends."""
+    code_points = np.arange(UNICODE_END, dtype="<u4").tobytes()
+    everything = code_points.decode("utf-32-le", errors="surrogatepass")
+    known = everything.translate(dict.fromkeys(map(ord, _characters_too_new(everything)), "?"))
+    return {
+        name: [run.span() for run in regex.finditer(f"{members}+", known)]
+        for name, members in CHARACTER_CLASSES.items()
+    }
+
+
+def _characters_too_new(characters: str) -> str:
     """Letters and numbers of Unicode versions that ``regex`` knows and ``tokenizers`` does not.
 
     To get that library's ids they have to be split off like punctuation.
     """
-    everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
-    alphanumeric = "".join(regex.findall(r"[\p{L}\p{N}]+", everything))
+    alphanumeric = "".join(regex.findall(r"[\p{L}\p{N}]+", characters))
     recent = "".join(char for char in alphanumeric if unicodedata.category(char) == "Cn")
     without_known = pre_tokenizers.Split(Regex(r"[\p{L}\p{N}]+"), "removed")
     return "".join(piece for piece, _ in without_known.pre_tokenize_str(recent))
 
 
+def _piece_pattern(classes: dict, limit: int) -> re.Pattern:
+    """``PIECES`` for texts whose code points are all below ``limit``."""
+    members = {
+        name: "".join(rf"\U{start:08x}-\U{end - 1:08x}" for start, end in ranges if start < limit)
+        for name, ranges in classes.items()
+    }
+    return re.compile(PIECES.format(**members))
+
+
 def _codec(vocabulary: Broadcast) -> "Codec":
     """A worker keeps its broadcast values between tasks, and with them the codec and its memos."""
     if "codec" not in vocabulary.value:
@@ -178,20 +200,30 @@ class Memo(dict):
 class Codec:
     """Encodes and decodes with what ``read_vocabulary`` returns."""
 
-    def __init__(self, tokens: pa.StringArray, merges: np.ndarray, special: dict, too_new: str):
-        tokens, merges = tokens.to_pylist(), merges.tolist()
-        self.merge_ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        # The rank and the two parts of the merge that makes each token that BPE can produce.
-        self.made_by = {i: (-1, -1, -1) for i, token in enumerate(tokens) if len(token) == 1}
-        for rank, (left, right, merged) in enumerate(merges):
-            if self.made_by.keys() >= {left, right} and self.compatible(left, right, rank):
-                self.made_by[merged] = rank, left, right
-        self.automaton = ahocorasick.Automaton()
-        for token_id in self.made_by:
-            self.automaton.add_word(tokens[token_id], (token_id, len(tokens[token_id])))
+    def __init__(self, tokens: pa.StringArray, merges: np.ndarray, special: dict, classes: dict):
+        tokens, self.size = tokens.to_pylist(), len(tokens)
+        lefts, rights, results = merges.reshape(-1, 3).T.tolist()
+        pairs = (left * self.size + right for left, right in zip(lefts, rights, strict=True))
+        self.merge_ranks = {pair: rank for rank, pair in enumerate(pairs)}
+        # Pair tests jump about in these, so they are flat arrays that fit a processor's cache:
+        # the two parts of each merge, and the merge that makes each token (-1 for a single byte).
+        self.lefts, self.rights = array("i", lefts), array("i", rights)
+        self.made_by = array("i", [-1]) * self.size
+        reachable = {token_id for token_id, token in enumerate(tokens) if len(token) == 1}
+        for rank, (left, right, merged) in enumerate(zip(lefts, rights, results, strict=True)):
+            if reachable >= {left, right} and self.compatible(left, right, rank):
+                self.made_by[merged] = rank
+                reachable.add(merged)
+        self.lengths = array("i", map(len, tokens))
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token_id in reachable:
+            self.automaton.add_word(tokens[token_id], token_id)
         self.automaton.make_automaton()
 
-        self.special, self.too_new = special, frozenset(too_new)
+        # ``re`` looks up the basic plane in a bitmap, but tries the ranges above it one by one.
+        self.basic_pieces = _piece_pattern(classes, BASIC_PLANE_END)
+        self.any_pieces = _piece_pattern(classes, UNICODE_END)
+        self.special = special
         spelled_out = "|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
         self.special_pattern = regex.compile(f"({spelled_out or '(?!)'})")
         self.packed_ids = Memo(lambda piece: array("i", self.encode_piece(piece)).tobytes())
@@ -203,25 +235,25 @@ class Codec:
                 contents[token_id] = token.encode("latin-1")
         self.contents = pa.array([contents.get(i, b"") for i in range(max(contents) + 2)])
 
-    def compatible(self, left: int, right: int, before: float = math.inf) -> bool:
+    def compatible(self, left: int, right: int, before: int = NEVER) -> bool:
         """Whether no merge of a rank below ``before`` reaches across the join of two tokens.
 
         Their merges are undone from the latest. Of two equal merges the left one comes first.
         """
-        while self.merge_ranks.get((left, right), math.inf) >= before:
-            left_rank, _, left_edge = self.made_by[left]
-            right_rank, right_edge, _ = self.made_by[right]
+        rank_of, made_by, size = self.merge_ranks.get, self.made_by, self.size
+        while rank_of(left * size + right, NEVER) >= before:
+            left_rank, right_rank = made_by[left], made_by[right]
             if left_rank > right_rank:
-                left, before = left_edge, left_rank
+                left, before = self.rights[left_rank], left_rank
             elif right_rank >= 0:
-                right, before = right_edge, right_rank + 1
+                right, before = self.lefts[right_rank], right_rank + 1
             else:
                 return True
         return False
 
     def may_follow(self, left: int, right: int) -> bool:
         """``compatible``, through a table in which each slot keeps its latest pair and verdict."""
-        pair = left << 31 | right
+        pair = left * self.size + right
         slot = pair % PAIR_SLOTS
         known = self.pair_tests[slot]
         if known >> 1 != pair:
@@ -229,26 +261,28 @@ class Codec:
         return known & 1 == 1
 
     def encode_piece(self, piece: str) -> list[int]:
-        """Store the last token of every prefix, then follow them back from the end."""
-        last_tokens, settled, may_follow = [], 0, self.may_follow
-        for end, match in self.automaton.iter(piece.encode().decode("latin-1")):
+        """Store the last token of every prefix, then follow them back from the end.
+
+        Matches come longest first and one of them must fit, so a single byte needs no test.
+        """
+        last_tokens, starts, settled = [], [], 0
+        lengths, may_follow = self.lengths, self.may_follow
+        for end, token_id in self.automaton.iter(piece.encode().decode("latin-1")):
             if end == settled:
-                token_id, length = match
-                if length > end or may_follow(last_tokens[end - length][0], token_id):
-                    last_tokens.append(match)
+                start = end + 1 - lengths[token_id]
+                if start == 0 or start == end or may_follow(last_tokens[start - 1], token_id):
+                    last_tokens.append(token_id)
+                    starts.append(start)
                     settled += 1
         token_ids, end = [], settled
         while end:
-            token_id, length = last_tokens[end - 1]
-            token_ids.append(token_id)
-            end -= length
+            token_ids.append(last_tokens[end - 1])
+            end = starts[end - 1]
         return token_ids[::-1]
 
     def split(self, text: str) -> list[str]:
-        if text.isascii() or self.too_new.isdisjoint(text):
-            return PIECES.findall(text)
-        masked = "".join("?" if char in self.too_new else char for char in text)
-        return [text[slice(*piece.span())] for piece in PIECES.finditer(masked)]
+        in_basic_plane = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
+        return (self.basic_pieces if in_basic_plane else self.any_pieces).findall(text)
 
     def encode(self, text: str) -> np.ndarray:
         packed: list[bytes] = []
