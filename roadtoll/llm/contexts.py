@@ -2,8 +2,11 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +81,21 @@ class ContextTree:
     def __len__(self) -> int:
         return len(self.keys)
 
+    @cached_property
+    def latest(self) -> np.ndarray:
+        """For each context, its ancestor of one token."""
+        found = np.arange(len(self))
+        while (longer := self.depths[found] > 1).any():
+            found[longer] = self.parents[found[longer]]
+        return found
+
+    def with_suffixes(self, chosen: np.ndarray) -> np.ndarray:
+        """Marks for the ``chosen`` contexts, their ancestors and the root."""
+        marks = chosen | (self.depths == 0)
+        for _ in range(self.depths.max()):
+            marks[self.parents[marks]] = True
+        return marks
+
     def locate(self, stream: TokenStream, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each token, its symbol and the longest allowed context that precedes it.
 
@@ -85,7 +103,7 @@ class ContextTree:
         context. Any other token is its own symbol.
         """
         at, keys = stream.one_token_contexts()
-        found = find(self.keys, keys)
+        found = self._numbers(keys)
         own = np.roll(found, -1)
         symbols = np.where(own >= 0, own, stream.tokens.view(np.int64))
         states, depth = np.full(len(at), ROOT, np.int32), 1
@@ -93,9 +111,13 @@ class ContextTree:
             usable = (found >= 0) & allowed[found]
             states[at[usable]] = found[usable]
             at, keys, _ = stream.lengthen(at[usable], keys[usable], depth)
-            found, depth = find(self.keys, keys), depth + 1
+            found, depth = self._numbers(keys), depth + 1
         return symbols, states
 
+    def _numbers(self, keys: np.ndarray) -> np.ndarray:
+        """Like ``find``, by a hash table, which is faster for many keys in no order."""
+        return pc.index_in(keys, pa.array(self.keys)).fill_null(-1).to_numpy()
+
 
 def frequent_contexts(
     docs: DataFrame, text_col: str, max_depth: int, min_share: float, min_count: int

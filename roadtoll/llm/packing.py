@@ -8,31 +8,52 @@ import struct
 import numpy as np
 import zstandard
 
+# Values from here up, such as hashes, are set apart, so that they do not widen their whole column.
+WIDE = 2**32 - 1
+
 
 def pack(ascending: np.ndarray, *others: np.ndarray) -> bytes:
-    """Compress columns of equal length and no negative values. The first should be sorted."""
-    first = ascending.astype("<u8")
-    columns = [np.diff(first, prepend=np.uint64(0)), *(other.astype("<u8") for other in others)]
-    widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
-    parts = [struct.pack("<IB", len(first), len(columns)), bytes(widths)]
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(len(first) * sum(widths))
-    for column, width in zip(columns, widths, strict=True):
+    """Compress 64-bit columns of equal length. The first should be sorted."""
+    steps = ascending.astype(np.uint64)
+    steps[1:] -= steps[:-1].copy()
+    pieces = []
+    for column in (steps, *(other.astype(np.uint64) for other in others)):
+        wide, narrow = np.flatnonzero(column >= WIDE), column.astype(np.uint32)
+        if len(wide):
+            narrow += 1
+            narrow[wide] = 0
+        pieces += [narrow, column[wide]]
+    header, parts = [bytes([len(pieces)])], []
+    widths = [(int(piece.max(initial=0)).bit_length() + 7) // 8 for piece in pieces]
+    size = sum(len(piece) * width for piece, width in zip(pieces, widths, strict=True))
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(size)
+    for piece, width in zip(pieces, widths, strict=True):
+        header.append(struct.pack("<IB", len(piece), width))
         # Bytes of equal significance resemble each other, so each lot gets its own entropy code.
-        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
-            parts.append(compressor.compress(plane.tobytes()))
+        # That gains little for values of full width, which are hashes or fractions.
+        planes = ((piece >> shift).astype(np.uint8) for shift in range(0, 8 * width, 8))
+        for block in planes if width < 8 else [piece.astype("<u8").view(np.uint8)]:
+            parts.append(compressor.compress(block))
             parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*parts, compressor.flush()])
+    return b"".join([*header, *parts, compressor.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The columns that were packed, as the rows of an array of longs."""
-    length, count = struct.unpack_from("<IB", packed)
-    widths = packed[5 : 5 + count]
-    planes = np.frombuffer(zstandard.decompress(packed[5 + count :]), np.uint8)
-    planes = iter(planes.reshape(sum(widths), length))
-    columns = np.zeros((count, length), np.int64)
-    for column, width in zip(columns, widths, strict=True):
-        for shift in range(0, 8 * width, 8):
-            column |= next(planes).astype(np.int64) << shift
+    header_end = 1 + 5 * packed[0]
+    rest = np.frombuffer(zstandard.decompress(packed[header_end:]), np.uint8)
+    pieces = []
+    for length, width in struct.iter_unpack("<IB", packed[1:header_end]):
+        own, rest = rest[: length * width], rest[length * width :]
+        if width < 8:
+            planes, own = own.reshape(width, length), np.zeros(8 * length, np.uint8)
+            for place, plane in enumerate(planes):
+                own[place::8] = plane
+        pieces.append(own.view("<i8"))
+    columns = np.array(pieces[::2], np.int64)
+    for column, wide in zip(columns, pieces[1::2], strict=True):
+        if len(wide):
+            column -= 1
+            column[np.flatnonzero(column < 0)] = wide
     np.cumsum(columns[0], out=columns[0])
     return columns

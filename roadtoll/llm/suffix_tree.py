@@ -1,16 +1,22 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, Machine Learning 1996).
 
-A context is a candidate if it is frequent, and is retained if the words after it diverge from those
-after its parent. Each word is scored in the state of the longest retained suffix of its history.
-
-The tree has a bounded size and goes to every task. The counts of what follows each context, of
-which none is dropped, grow with the corpus and stay in a table of shards. A shard has all that it
-takes to smooth its counts, so scoring sends each token to one shard and sums the answers by text.
+A context is a candidate if it occurs a fixed number of times, and is retained if the words after it
+diverge from those after its parent. Each word is scored in the state of the longest retained suffix
+of its history.
+
+The tree grows with the corpus, and is kept in two tables. The *trunk* is the few contexts so
+frequent that they could crowd a task: every task has their keys, and their counts are spread over
+``shards`` by the next symbol. All other contexts are in ``branches``, with their counts, by a hash
+of the context. Scoring sends a token to its branch, if it may have one, and from there to one shard
+of the trunk, and sums the answers by text. Where a context is kept changes no score.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +24,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.arrays import chain_hashes, find, owners_of, run_starts
-from roadtoll.llm.batches import arrow_schema, from_texts, text_bytes, text_chunks
+from roadtoll.llm.arrays import chain_hashes, dense_ids, owners_of, run_starts
+from roadtoll.llm.batches import (
+    arrow_schema,
+    from_texts,
+    stage_and_release,
+    text_bytes,
+    text_chunks,
+)
+from roadtoll.llm.bloom import BloomFilter
+from roadtoll.llm.branches import Branches, beyond_trunk
 from roadtoll.llm.contexts import (
     ROOT,
     TOKEN_BIT,
@@ -29,90 +43,43 @@ from roadtoll.llm.contexts import (
     token_streams,
 )
 from roadtoll.llm.packing import pack, unpack
+from roadtoll.llm.smoothing import DIVERGENCE_UNIT, Shard, Smoother, divergence_terms
 from roadtoll.llm.texts import Texts
 from roadtoll.operators.joins import join_lookup
-from roadtoll.workspace import stage
 
+# A context that precedes this share of all tokens is in the trunk.
+TRUNK_SHARE = 1e-5
 TOKENS_PER_SHARD = 2_000_000
 MIN_SHARDS = 64
+# Branches are grown from single occurrences, which take more room than the trunk's counts.
+BRANCH_SHARDS_PER_SHARD = 2
 # A shard that gets more than this many times its share of the tokens is copied to several tasks.
 CROWDED_SHARD = 2
+# A shard answers about this many requests at a time.
+LOT_SIZE = 1 << 18
+# A large corpus is shuffled in several passes, each of which frees its disk before the next.
+MIN_TOKENS_PER_PASS = 5_000_000
+COUNTING_PASSES = 2
+SCORING_PASSES = 4
 
 # Logarithms are summed as multiples of this, so that no sum depends on the order of its terms.
 LOG_UNIT = 2.0**-32
 
 
-@dataclass(frozen=True)
-class Shard:
-    """How often each of some ``symbols`` follows each context. ``keys`` number those pairs."""
-
-    symbols: np.ndarray
-    keys: np.ndarray
-    counts: np.ndarray
-
-    @staticmethod
-    def unpacked(packed: bytes) -> "Shard":
-        symbols, contexts, counts = unpack(packed)
-        firsts = run_starts(symbols)
-        numbers = owners_of(np.diff(firsts, append=len(symbols)))
-        return Shard(symbols[firsts], numbers << 32 | contexts, counts)
-
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol and the context of each count."""
-        return self.symbols[self.keys >> 32], self.keys & 0xFFFFFFFF
-
-    def count(self, symbols: np.ndarray, contexts: np.ndarray | int) -> np.ndarray:
-        found = find(self.keys, find(self.symbols, symbols) << 32 | contexts)
-        counts = np.zeros(len(found), np.int64)
-        counts[found >= 0] = self.counts[found[found >= 0]]
-        return counts
-
-
-@dataclass(frozen=True)
-class Smoother:
-    """Discounted counts, topped up from the parent's distribution and at the root by adding one."""
-
-    tree: ContextTree
-    totals: np.ndarray
-    successors: np.ndarray
-    discount: float
-    strength: float
-
-    def token_counts(self, shard: Shard, symbols: np.ndarray) -> np.ndarray:
-        """A frequent token is spread over the shards, but it occurs as often as its own context."""
-        counts, rare = self.totals.take(symbols, mode="clip"), symbols >= TOKEN_BIT
-        counts[rare] = shard.count(symbols[rare], ROOT)
-        return counts
-
-    def add_one(self, counts: np.ndarray) -> np.ndarray:
-        return (counts + 1) / (self.totals[ROOT] + self.successors[ROOT] + 1)
-
-    def probabilities(
-        self, shard: Shard, symbols: np.ndarray, states: np.ndarray, left_out: int = 0
-    ) -> np.ndarray:
-        """P(symbol | state), if ``left_out`` occurrences of each pair had not been counted."""
-        result, weights = np.zeros(len(symbols)), np.ones(len(symbols))
-        at = np.flatnonzero(states)
-        states = states[at]
-        while len(at):
-            counts = shard.count(symbols[at], states) - left_out
-            successors = self.successors[states] - left_out * (counts == 0)
-            scale = weights[at] / (self.totals[states] - left_out + self.strength)
-            result[at] += scale * np.maximum(counts - self.discount, 0)
-            weights[at] = scale * (self.strength + self.discount * successors)
-            states = self.tree.parents[states]
-            at, states = at[states != ROOT], states[states != ROOT]
-        return result + weights * self.add_one(self.token_counts(shard, symbols) - left_out)
-
-
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """``retained`` marks the tree's states, and ``shards`` has their packed next-symbol counts."""
+    """``retained`` marks the trunk's states, and ``shards`` has their packed next-symbol counts.
+
+    ``branches`` has all other states, and their keys pass ``branch_filter``.
+    """
 
     smoother: Smoother
     retained: np.ndarray
     shards: DataFrame
     shard_count: int
+    branches: DataFrame
+    branch_filter: BloomFilter
+    max_depth: int
 
     @property
     def token_count(self) -> int:
@@ -123,7 +90,7 @@ def fit_suffix_tree(
     docs: DataFrame,
     text_col: str = "text",
     max_depth: int = 4,
-    min_share: float = 1e-5,
+    min_share: float = 0.0,
     min_count: int = 5,
     min_divergence: float = 3.0,
     discount: float = 0.9,
@@ -131,16 +98,20 @@ def fit_suffix_tree(
 ) -> SuffixTreeModel:
     """Learn from every text. Tokens are its words, with A-Z in lower case, and then an end.
 
-    A candidate has up to ``max_depth`` tokens, and precedes ``min_share`` of all tokens and at
-    least ``min_count``. It is retained, with its suffixes, if its Kullback-Leibler divergence from
-    its parent, times its count, is ``min_divergence`` nats or more. Each occurrence is left out of
-    its own estimate, so that the noise in sparse counts does not pass for divergence.
+    A candidate has up to ``max_depth`` tokens and precedes at least ``min_count`` tokens, and also
+    ``min_share`` of them all if that is given. It is retained, with its suffixes, if its
+    Kullback-Leibler divergence from its parent, times its count, is ``min_divergence`` nats or
+    more. Each occurrence is left out of its own estimate, so that the noise in sparse counts does
+    not pass for divergence.
     """
-    if not (max_depth >= 1 and min_share > 0 and 0 <= discount <= 1 and strength > 0):
-        raise ValueError("Depth, share and strength must be positive, and the discount 0 to 1.")
-    tree, token_count = frequent_contexts(docs, text_col, max_depth, min_share, min_count)
-    shard_count = max(MIN_SHARDS, math.ceil(token_count / TOKENS_PER_SHARD))
-    shards = stage(_count_successors(docs, text_col, tree, shard_count))
+    if not (max_depth >= 1 and 0 <= min_share <= 1 and 0 <= discount <= 1 and strength > 0):
+        raise ValueError("Depth and strength must be positive, and share and discount 0 to 1.")
+    tree, token_count = frequent_contexts(docs, text_col, max_depth, TRUNK_SHARE, min_count)
+    enough = max(token_count * min_share, min_count)
+    shard_count = _shard_count(token_count)
+    shards, grown = _count_successors(docs, text_col, tree, max_depth, enough, token_count)
+    fair_share = CROWDED_SHARD * max(token_count, 1) / shard_count
+    shards = shards.withColumn("lanes", F.ceil(F.col("tokens") / fair_share))
 
     def tally(shard: Shard) -> tuple[np.ndarray, ...]:
         symbols, contexts = shard.pairs()
@@ -149,21 +120,26 @@ def fit_suffix_tree(
     totals, successors = _sum_by_context(shards, len(tree), tally, 2)
     successors[ROOT] += np.count_nonzero(tree.depths == 1)
     smoother = Smoother(tree, totals, successors, discount, strength)
-    candidates = (totals >= max(token_count * min_share, min_count)) & (tree.depths > 0)
+    candidates = (totals >= enough) & (tree.depths > 0)
 
-    def divergence_terms(shard: Shard) -> tuple[np.ndarray, ...]:
+    def terms(shard: Shard) -> tuple[np.ndarray, ...]:
         symbols, contexts = shard.pairs()
         tested = candidates[contexts]
         symbols, contexts = symbols[tested], contexts[tested]
         own = smoother.probabilities(shard, symbols, contexts, left_out=1)
         parents = smoother.probabilities(shard, symbols, tree.parents[contexts], left_out=1)
-        return contexts, shard.counts[tested] * np.rint(1e4 * np.log(own / parents))
+        return contexts, divergence_terms(shard.counts[tested], own, parents)
 
-    (divergences,) = _sum_by_context(shards, len(tree), divergence_terms, 1) / 1e4
+    (divergences,) = _sum_by_context(shards, len(tree), terms, 1) * DIVERGENCE_UNIT
     retained = candidates & (divergences >= min_divergence)
-    for _ in range(max_depth):
-        retained[tree.parents[retained]] = True
-    return SuffixTreeModel(smoother, retained, shards, shard_count)
+    branches = stage_and_release(_prune(grown, smoother, shards, shard_count, min_divergence))
+    anchors = branches.select(F.explode("anchors").alias("anchor")).distinct().toArrow()
+    retained[anchors["anchor"].to_numpy()] = True
+    branch_filter = BloomFilter.of(branches.select(F.explode("keys").alias("key")), "key")
+    retained = tree.with_suffixes(retained)
+    return SuffixTreeModel(
+        smoother, retained, shards, shard_count, branches, branch_filter, max_depth
+    )
 
 
 def score_texts(
@@ -176,78 +152,139 @@ def score_texts(
     row, repeated or not, gets a row, and other columns are ignored.
     """
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
-    # Texts travel in numbered streams. One row of each, with no shard, lists its ids.
-    message = f"shard int, stream long, packed binary, ids array<{id_type}>"
-    requests = _requests(docs, id_col, text_col, model, message)
-
-    fair_share = CROWDED_SHARD * max(model.token_count, 1) / model.shard_count
-    shards = model.shards.withColumn("lanes", F.ceil(F.col("tokens") / fair_share))
-    lane = F.pmod(F.xxhash64("stream"), F.coalesce("lanes", F.lit(1)))
-    routed = join_lookup(requests, shards.select("shard", "lanes"), ["shard"]).select(
-        *requests.columns, F.when(F.isnull("shard"), F.col("stream")).otherwise(lane).alias("lane")
-    )
-    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    replies = (
-        shards.select("shard", "packed", each_lane.alias("lane"))
-        .unionByName(routed, allowMissingColumns=True)
-        .repartition("shard", "lane")
-        .sortWithinPartitions("shard", F.asc_nulls_first("stream"))
-        .mapInArrow(_answerer(model.smoother, arrow_schema(message)), message)
-    )
+    # Texts travel in numbered streams. One row of each, with no branch or shard, lists its ids.
+    message = f"branch int, shard int, stream long, packed binary, ids array<{id_type}>"
     scores = f"id {id_type}, n_tokens long, n_known long, base_score double, score double"
-    return replies.groupBy("stream").applyInArrow(_add_up, scores).withColumnRenamed("id", id_col)
+    texts = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
+
+    def score(number: int, passes: int) -> DataFrame:
+        part = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number)
+        requests = _through_branches(_requests(part, model, message), model)
+        replies = _ask_shards(requests, model.shards, _scorer(model.smoother))
+        return replies.groupBy("stream").applyInArrow(_add_up, scores)
+
+    return _in_passes(score, SCORING_PASSES, model.token_count).withColumnRenamed("id", id_col)
+
+
+def _shard_count(token_count: int) -> int:
+    return max(MIN_SHARDS, math.ceil(token_count / TOKENS_PER_SHARD))
+
+
+def _in_passes(part: Callable[[int, int], DataFrame], most: int, token_count: int) -> DataFrame:
+    """The union of all parts. Each is made from its own number and the number of passes."""
+    passes = min(max(token_count // MIN_TOKENS_PER_PASS, 1), most)
+    parts = [stage_and_release(part(number, passes)) for number in range(passes)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _deal(destinations: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each destination with the positions that have it."""
+    if len(destinations):
+        order = np.argsort(destinations, kind="stable")
+        for at in np.split(order, run_starts(destinations[order])[1:]):
+            yield int(destinations[at[0]]), at
+
+
+def _by_hash(hashes: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
+    return _deal(((hashes >> np.uint64(32)) % count).astype(np.min_scalar_type(count)))
+
+
+def _by_branch(keys: np.ndarray, shard_count: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard of branches with the positions of the ``keys`` that start a branch in it."""
+    return _by_hash(keys, shard_count * BRANCH_SHARDS_PER_SHARD)
 
 
 def _by_shard(
-    stream: TokenStream, tree: ContextTree, allowed: np.ndarray, shard_count: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each shard with the sorted symbols and states of its tokens, and the tokens' positions.
+    tree: ContextTree, symbols: np.ndarray, states: np.ndarray, salts: np.ndarray, shard_count: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard of the trunk with the positions of its tokens, in order of symbol and state."""
+    for shard, at in _by_hash(_routes(tree, symbols, states, salts), shard_count):
+        yield shard, _in_order(at, symbols, states)
+
+
+def _in_order(at: np.ndarray, symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
+    return at[np.argsort(np.unique(symbols[at], return_inverse=True)[1] << 32 | states[at])]
+
+
+def _routes(
+    tree: ContextTree, symbols: np.ndarray, states: np.ndarray, salts: np.ndarray
+) -> np.ndarray:
+    """The hash that decides each token's shard of the trunk.
 
     All counts of a rare token are in one shard. A frequent token is spread by the token before it,
-    which a context shares with all its ancestors but the root.
+    which a context shares with all its ancestors but the root. In the root's state any shard can
+    answer for it, so there it is spread by its salt.
     """
-    symbols, states = tree.locate(stream, allowed)
-    routes = chain_hashes(stream.tokens, np.roll(stream.tokens, 1) * (symbols < TOKEN_BIT))
-    shards = ((routes >> np.uint64(32)) % shard_count).astype(np.min_scalar_type(shard_count))
-    order = np.argsort(shards, kind="stable")
-    for at in np.split(order, run_starts(shards[order])[1:]):
-        at = at[np.argsort(np.unique(symbols[at], return_inverse=True)[1] << 32 | states[at])]
-        yield int(shards[at[0]]), symbols[at], states[at], at
+    before = np.where(states == ROOT, salts, tree.latest[states]) * (symbols < TOKEN_BIT)
+    return chain_hashes(symbols.view(np.uint64), before.view(np.uint64))
 
 
 def _count_successors(
-    docs: DataFrame, text_col: str, tree: ContextTree, shard_count: int
-) -> DataFrame:
-    """Count each token under its longest context, and add the shorter ones shard by shard."""
-
-    def count(chunks: Iterator[Texts]) -> Iterator[dict]:
-        everything = np.ones(len(tree), bool)
-        for stream in token_streams(chunks):
-            parts = {}
-            for shard, symbols, states, _ in _by_shard(stream, tree, everything, shard_count):
-                firsts = run_starts(symbols, states)
-                counts = np.diff(firsts, append=len(symbols))
-                parts[shard] = pack(symbols[firsts], states[firsts], counts)
-            yield {"shard": list(parts), "packed": list(parts.values())}
+    docs: DataFrame, text_col: str, tree: ContextTree, depth: int, enough: float, token_count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The counts of the trunk by shard, and by shard of branches those of all other candidates."""
+    message = "branch int, shard int, packed binary"
+    fields = f"{message}, tokens long"
+    schema, shard_count = arrow_schema(fields), _shard_count(token_count)
+
+    def messages(stream: TokenStream, number: int, passes: int) -> Iterator[tuple]:
+        symbols, states = tree.locate(stream, np.ones(len(tree), bool))
+        for shard, at in _by_hash(_routes(tree, symbols, states, np.roll(symbols, 1)), shard_count):
+            if shard % passes == number:
+                at = _in_order(at, symbols, states)
+                firsts = run_starts(symbols[at], states[at])
+                counts = np.diff(firsts, append=len(at))
+                yield None, shard, pack(symbols[at[firsts]], states[at[firsts]], counts)
+        older = np.full((len(states), depth), ROOT)
+        steps = beyond_trunk(tree, stream, symbols, states, depth)
+        for step, (at, added, keys) in enumerate(steps):
+            older[at, step] = added
+            if step == 0:
+                dealt = [(branch, at[part]) for branch, part in _by_branch(keys, shard_count)]
+        for branch, at in dealt:
+            if branch % passes == number:
+                at = at[np.argsort(states[at])]
+                yield branch, None, pack(states[at], symbols[at], *older.take(at, axis=0).T)
 
     def merge(rows: pa.Table) -> pa.Table:
-        symbols, contexts, counts = np.hstack([unpack(p) for p in rows["packed"].to_pylist()])
-        distinct = np.sort(symbols)
-        distinct = distinct[run_starts(distinct)]
-        levels = [_sum_by_key(np.searchsorted(distinct, symbols) << 32 | contexts, counts)]
-        tokens = int(counts.sum())
-        del symbols, contexts, counts
-        while len(levels[-1][0]):
-            keys, counts = levels[-1]
-            contexts = keys & 0xFFFFFFFF
-            inner = contexts != ROOT
-            levels.append(((keys - contexts + tree.parents[contexts])[inner], counts[inner]))
-        shard = Shard(distinct, *_sum_by_key(*map(np.concatenate, zip(*levels, strict=True))))
-        packed = pack(*shard.pairs(), shard.counts)
-        return pa.table({"shard": rows["shard"][:1], "tokens": [tokens], "packed": [packed]})
-
-    partial = from_texts(docs, text_col, count, "shard int, packed binary")
-    return partial.groupBy("shard").applyInArrow(merge, "shard int, tokens long, packed binary")
+        (row,), parts = rows.slice(0, 1).to_pylist(), rows["packed"].to_pylist()
+        if row["branch"] is None:
+            merged, row["tokens"] = _merge_counts(tree, parts)
+        else:
+            merged = Branches.grown(tree, np.hstack([unpack(part) for part in parts]), enough)
+        return pa.Table.from_pylist([row | {"packed": merged.packed()}], schema)
+
+    def count(number: int, passes: int) -> DataFrame:
+        def send(chunks: Iterator[Texts]) -> Iterator[dict]:
+            for stream in token_streams(chunks):
+                rows = list(messages(stream, number, passes))
+                yield {name: [row[i] for row in rows] for i, name in enumerate(schema.names[:3])}
+
+        partial = from_texts(docs, text_col, send, message)
+        return partial.groupBy("branch", "shard").applyInArrow(merge, fields)
+
+    counted = _in_passes(count, COUNTING_PASSES, token_count)
+    return (
+        counted.where(F.isnotnull("shard")).select("shard", "tokens", "packed"),
+        counted.where(F.isnotnull("branch")).select("branch", "packed"),
+    )
+
+
+def _merge_counts(tree: ContextTree, parts: list[bytes]) -> tuple[Shard, int]:
+    """From counts under each token's longest context, those under all, and the number of tokens."""
+    symbols, contexts, counts = np.hstack([unpack(p) for p in parts])
+    distinct = np.sort(symbols)
+    distinct = distinct[run_starts(distinct)]
+    levels = [_sum_by_key(np.searchsorted(distinct, symbols) << 32 | contexts, counts)]
+    tokens = int(counts.sum())
+    del symbols, contexts, counts
+    while len(levels[-1][0]):
+        keys, counts = levels[-1]
+        contexts = keys & 0xFFFFFFFF
+        inner = contexts != ROOT
+        levels.append(((keys - contexts + tree.parents[contexts])[inner], counts[inner]))
+    keys, counts = _sum_by_key(*map(np.concatenate, zip(*levels, strict=True)))
+    return Shard(distinct, keys, counts), tokens
 
 
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -279,66 +316,221 @@ def _sum_by_context(
     return sums
 
 
-def _requests(
-    docs: DataFrame, id_col: str, text_col: str, model: SuffixTreeModel, message: str
+def _prune(
+    grown: DataFrame, smoother: Smoother, shards: DataFrame, shard_count: int, min_divergence: float
 ) -> DataFrame:
-    tree, retained, shard_count = model.smoother.tree, model.retained, model.shard_count
+    """The retained part of each shard of branches, with its contexts' ``keys`` and ``anchors``.
+
+    Only repeated pairs need their probability in the trunk. Once a single occurrence is left out,
+    its context has only a share of the parent's probability to give it, so that cancels.
+    """
+    message = "shard int, stream long, packed binary"
     schema = arrow_schema(message)
+    fields = "branch int, packed binary, keys array<long>, anchors array<long>"
+    result_schema = arrow_schema(fields)
+
+    def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            branches = Branches.unpacked(row["packed"])
+            pairs = np.flatnonzero(branches.following.counts > 1)
+            symbols, contexts = (column[pairs] for column in branches.following.pairs())
+            states, sender = branches.anchors[contexts], {"stream": row["branch"]}
+            rows = [
+                sender | {"shard": shard, "packed": pack(symbols[at], states[at], pairs[at])}
+                for shard, at in _by_shard(smoother.tree, symbols, states, contexts, shard_count)
+            ]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    def answer(shard: Shard, requests: Iterator[dict]) -> Iterator[list[dict]]:
+        for row in requests:
+            symbols, states, pairs = unpack(row["packed"])
+            chances = smoother.probabilities(shard, symbols, states, left_out=1)
+            order = np.argsort(pairs)
+            yield [row | {"packed": pack(pairs[order], chances[order].view(np.int64))}]
+
+    def prune(own: pa.Table, replies: pa.Table) -> pa.Table:
+        branches = Branches.unpacked(own["packed"][0].as_py())
+        at_anchors = np.ones(len(branches.following.counts))
+        for packed in replies["packed"]:
+            pairs, chances = unpack(packed.as_py())
+            at_anchors[pairs] = chances.view(np.float64)
+        kept = branches.pruned(branches.divergences(smoother, at_anchors) >= min_divergence)
+        keys, anchors = kept.tree.keys[1:].view(np.int64), np.unique(kept.anchors[1:])
+        return pa.table([own["branch"], [kept.packed()], [keys], [anchors]], schema=result_schema)
+
+    replies = _ask_shards(grown.mapInArrow(request, message), shards, answer)
+    replies = replies.select(F.col("stream").cast("int").alias("branch"), "packed")
+    return grown.groupBy("branch").cogroup(replies.groupBy("branch")).applyInArrow(prune, fields)
+
+
+def _requests(texts: DataFrame, model: SuffixTreeModel, message: str) -> DataFrame:
+    """For each token its symbol, its state in the trunk and its text, and for a branch its keys."""
+    tree, retained, shard_count = model.smoother.tree, model.retained, model.shard_count
+    depth, wanted, schema = model.max_depth, model.branch_filter, arrow_schema(message)
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list = []
 
         def chunks() -> Iterator[Texts]:
             for batch in batches:
-                for rows, texts in text_chunks(batch["text"]):
+                for rows, chunk in text_chunks(batch["text"]):
                     ids.extend(batch["id"][rows].to_pylist())
-                    yield texts
+                    yield chunk
 
         first_number = TaskContext.get().partitionId() << 32
         for number, stream in enumerate(token_streams(chunks()), first_number):
             owners = owners_of(stream.counts)
             rows = [{"packed": pack(np.arange(len(ids)), stream.counts), "ids": ids}]
-            for shard, symbols, states, at in _by_shard(stream, tree, retained, shard_count):
-                rows.append({"shard": shard, "packed": pack(symbols, states, owners[at])})
+            symbols, states = tree.locate(stream, retained)
+            steps = list(beyond_trunk(tree, stream, symbols, states, depth, wanted))
+            branching = steps[0][0]
+            keys = np.full((depth, len(branching)), ROOT, np.uint64)
+            for step, (at, _, found) in zip(keys, steps, strict=True):
+                step[np.searchsorted(branching, at)] = found
+            for branch, part in _by_branch(keys[0], shard_count):
+                part = part[np.argsort(keys[0, part])]
+                at = branching[part]
+                packed = pack(*keys[:, part], symbols[at], states[at], owners[at])
+                rows.append({"branch": branch, "packed": packed})
+            symbols, states, owners, salts = (
+                np.delete(column, branching)
+                for column in (symbols, states, owners, np.roll(symbols, 1))
+            )
+            for shard, at in _by_shard(tree, symbols, states, salts, shard_count):
+                rows.append({"shard": shard, "packed": pack(symbols[at], states[at], owners[at])})
             yield pa.RecordBatch.from_pylist([row | {"stream": number} for row in rows], schema)
             ids.clear()
 
     # In a fixed order, a task that is run again makes the same streams as it did before.
-    texts = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
     return texts.sortWithinPartitions("id", F.xxhash64("text")).mapInArrow(request, message)
 
 
-def _answerer(smoother: Smoother, schema: pa.Schema) -> Callable:
-    """A task function for messages in which each shard's counts precede its requests."""
+def _through_branches(requests: DataFrame, model: SuffixTreeModel) -> DataFrame:
+    """Turn the requests to branches into requests to the trunk.
 
-    def sums_by_text(shard: Shard, packed: bytes) -> bytes:
-        symbols, states, owners = unpack(packed)
-        counts = smoother.token_counts(shard, symbols)
-        chances = (smoother.add_one(counts), smoother.probabilities(shard, symbols, states))
-        terms = [counts > 0, *(np.rint(np.log10(chance) / -LOG_UNIT) for chance in chances)]
-        sums = np.zeros((len(terms), owners.max() + 1), np.int64)
-        for total, column in zip(sums, terms, strict=True):
-            np.add.at(total, owners, column.astype(np.int64))
-        used = np.flatnonzero(sums.any(axis=0))
-        return pack(used, *sums[:, used])
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        no_counts, current = Shard(*np.zeros((3, 0), np.int64)), {}
-        for batch in batches:
-            replies = []
-            for (row,) in (batch.slice(index, 1).to_pylist() for index in range(len(batch))):
-                if row["stream"] is None:
-                    current = {row["shard"]: Shard.unpacked(row["packed"])}
-                elif row["shard"] is None:
-                    replies.append(row)
-                else:
-                    shard = current.get(row["shard"], no_counts)
-                    replies.append(row | {"packed": sums_by_text(shard, row["packed"])})
-            yield pa.RecordBatch.from_pylist(replies, schema)
+    To each token's symbol, state and text these add its stream, the part of its probability that
+    comes from the branch, and the weight that is left for the trunk.
+    """
+    trunk, shard_count, depth = model.smoother, model.shard_count, model.max_depth
+
+    def forward(packed: bytes | None, requests: Iterator[dict]) -> Iterator[list[dict]]:
+        # The filter can let a token through to a shard that has no branch.
+        branches = Branches.unpacked(packed) if packed else Branches.none()
+        smoother = branches.smoother(trunk)
+        for row, lot in _lots(requests, _with_stream):
+            contexts = branches.longest(lot[:depth].view(np.uint64))
+            symbols, states = lot[depth : depth + 2]
+            parts = smoother.above_root(branches.following, symbols, contexts)
+            columns = np.vstack([lot[depth:], *(part.view(np.int64) for part in parts)])
+            yield [
+                {"shard": shard, "stream": row["branch"], "packed": pack(*columns[:, at])}
+                for shard, at in _by_shard(trunk.tree, symbols, states, lot[0], shard_count)
+            ]
+
+    first_lane = F.lit(0).cast("long")
+    lane = F.when(F.isnull("branch"), F.col("stream")).otherwise(first_lane)
+    branches = model.branches.select("branch", "packed", first_lane.alias("lane"))
+    return _serve(branches, requests.withColumn("lane", lane), "branch", forward)
+
+
+def _scorer(smoother: Smoother) -> Callable:
+    """What a shard does with requests: it tells each stream the sums for its texts."""
+
+    def read(row: dict) -> np.ndarray:
+        columns = unpack(row["packed"])
+        if len(columns) > 3:
+            return columns
+        # These tokens came straight from their stream, so the trunk has all the weight.
+        rest = np.array([row["stream"], *np.array([0.0, 1.0]).view(np.int64)])
+        return np.vstack([columns, np.broadcast_to(rest[:, None], columns.shape)])
+
+    def answer(shard: Shard, requests: Iterator[dict]) -> Iterator[list[dict]]:
+        for row, lot in _lots(requests, read):
+            (symbols, states, owners, streams), (own, weights) = lot[:4], lot[4:].view(np.float64)
+            counts = smoother.token_counts(shard, symbols)
+            in_trunk = smoother.probabilities(shard, symbols, states)
+            chances = (smoother.add_one(counts), own + weights * in_trunk)
+            terms = [counts > 0, *(np.rint(np.log10(chance) / -LOG_UNIT) for chance in chances)]
+            texts = dense_ids(dense_ids(streams) << 32 | owners)
+            sums = np.zeros((2 + len(terms), texts.max() + 1), np.int64)
+            sums[0, texts], sums[1, texts] = streams, owners
+            for total, column in zip(sums[2:], terms, strict=True):
+                np.add.at(total, texts, column.astype(np.int64))
+            sums = sums[:, np.argsort(sums[1])]
+            yield [
+                {"shard": row["shard"], "stream": stream, "packed": pack(*sums[1:, at])}
+                for stream, at in _deal(sums[0])
+            ]
 
     return answer
 
 
+def _ask_shards(requests: DataFrame, shards: DataFrame, answer: Callable) -> DataFrame:
+    """Have each ``Shard`` of the trunk ``answer`` its requests, a crowded one in several lanes."""
+
+    def load_and_answer(packed: bytes | None, rows: Iterator[dict]) -> Iterator[list[dict]]:
+        shard = Shard.unpacked(packed) if packed else Shard(*np.zeros((3, 0), np.int64))
+        return answer(shard, rows)
+
+    lane = F.pmod(F.xxhash64("stream"), F.coalesce("lanes", F.lit(1)))
+    routed = join_lookup(requests, shards.select("shard", "lanes"), ["shard"]).select(
+        *requests.columns, F.when(F.isnull("shard"), F.col("stream")).otherwise(lane).alias("lane")
+    )
+    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    copies = shards.select("shard", "packed", each_lane.alias("lane"))
+    return _serve(copies, routed, "shard", load_and_answer)
+
+
+def _serve(tables: DataFrame, requests: DataFrame, key: str, answer: Callable) -> DataFrame:
+    """Bring requests to the packed table of their key and lane, and return the rows of ``answer``.
+
+    It gets the table, or None if there is none, and the requests. Rows with no key pass through.
+    """
+    message = requests.drop("lane").schema.toNullable().toDDL()
+    schema = arrow_schema(message)
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in groupby(_rows(batches), itemgetter(key)):
+            table = None
+            for is_table, alike in groupby(rows, lambda row: row["stream"] is None):
+                if is_table:
+                    table = next(alike)["packed"]
+                    continue
+                replies = ([row] for row in alike) if number is None else answer(table, alike)
+                yield from (pa.RecordBatch.from_pylist(part, schema) for part in replies)
+
+    return (
+        tables.unionByName(requests, allowMissingColumns=True)
+        .repartition(key, "lane")
+        .sortWithinPartitions(key, F.asc_nulls_first("stream"))
+        .mapInArrow(serve, message)
+    )
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for index in range(len(batch)):
+            yield from batch.slice(index, 1).to_pylist()
+
+
+def _with_stream(row: dict) -> np.ndarray:
+    columns = unpack(row["packed"])
+    return np.vstack([columns, np.full(columns.shape[1], row["stream"])])
+
+
+def _lots(rows: Iterator[dict], read: Callable) -> Iterator[tuple[dict, np.ndarray]]:
+    """The columns of consecutive rows, joined to about ``LOT_SIZE``, with the last of the rows."""
+    parts, size = [], 0
+    for row in rows:
+        parts.append(read(row))
+        size += parts[-1].shape[1]
+        if size >= LOT_SIZE:
+            lot, parts, size = np.hstack(parts), [], 0
+            yield row, lot
+    if parts:
+        yield row, np.hstack(parts)
+
+
 def _add_up(messages: pa.Table) -> pa.Table:
     is_roster = messages["shard"].is_null()
     roster = messages.filter(is_roster)

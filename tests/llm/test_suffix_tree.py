@@ -1,13 +1,15 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roadtoll.llm import contexts, jobs
+from roadtoll.llm import contexts, jobs, suffix_tree
+from roadtoll.llm.bloom import BloomFilter
 from roadtoll.llm.packing import pack, unpack
 from roadtoll.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.llm.corpus import (
@@ -113,6 +115,34 @@ def test_scores_equal_those_of_the_plain_model(
     assert scores == pytest.approx([plain_model.score(phrases(seed)) for seed in range(260)])
 
 
+def test_a_rare_context_is_retained_however_large_the_corpus(spark):
+    # Made up for the test: six telling phrases, which are under one in 100,000 of the tokens.
+    texts = ["filler " * 10_000] * 80 + ["seldom seen"] * 6
+    plain = PlainSuffixTree(texts, max_depth=4, min_share=0, min_count=5, min_divergence=3.0)
+    assert ("seldom",) in plain.states
+    model = fit_suffix_tree(text_table(spark, list(enumerate(texts))))
+    (row,) = score_texts(text_table(spark, [(0, "seldom seen")]), model).collect()
+    assert row.score == pytest.approx(plain.score("seldom seen"))
+
+
+@pytest.mark.parametrize(
+    ("trunk_share", "pass_tokens"), [(1e-5, 10**6), (0.02, 3000), (0.2, 10**6), (1.0, 10**6)]
+)
+def test_the_trunk_and_the_passes_change_no_score(spark, trunk_share, pass_tokens, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "MIN_TOKENS_PER_PASS", pass_tokens)
+    monkeypatch.setattr(suffix_tree, "TRUNK_SHARE", trunk_share)
+    texts = [*map(phrases, range(260)), None, "", "unseen words"]
+    plain = PlainSuffixTree(texts[:200], max_depth=4, min_share=0, min_count=5, min_divergence=3.0)
+    docs = text_table(spark, list(enumerate(texts))).repartition(3)
+    model = fit_suffix_tree(docs.where("doc_id < 200"))
+    in_branches = sum(len(row["keys"]) for row in model.branches.collect())
+    assert model.retained.sum() + in_branches == len(plain.states)
+    passes_all = BloomFilter(np.full(1024, 2**64 - 1, np.uint64))
+    for variant in (model, replace(model, branch_filter=passes_all)):
+        scores = [row.score for row in sorted(score_texts(docs, variant).collect())]
+        assert scores == pytest.approx(list(map(plain.score, texts)))
+
+
 def test_the_job_counts_only_training_documents(spark, corpus_dir):
     docs = read_rows(corpus_dir, "documents", "doc_id", "text")
     docs = [(doc_id, in_fold(doc_id, 7, 2), tokens_of(text)) for doc_id, text in docs]
