@@ -19,6 +19,12 @@ def owners_of(sizes: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(sizes)), sizes)
 
 
+def ranges_of(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each start and size, that many consecutive numbers, all in one array."""
+    offsets = offsets_of(sizes)
+    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The first row, and each row that differs from the one before it in any column."""
     is_first = np.ones(len(columns[0]), bool)

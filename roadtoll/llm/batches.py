@@ -72,6 +72,13 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[slice, Texts]]:
         yield rows, Texts(column[rows].to_pylist())
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Large rows one by one, so that only one at a time is copied into Python."""
+    for batch in batches:
+        for index in range(len(batch)):
+            yield from batch.slice(index, 1).to_pylist()
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

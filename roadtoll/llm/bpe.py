@@ -51,10 +51,14 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     The default is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. Truncation,
     padding and post-processing are ignored. Settings that would change the ids are refused.
     """
-    if path is None and "TOKENIZER_DIR" not in os.environ:
+    return spark.sparkContext.broadcast(read_vocabulary(path or tokenizer_file(DEFAULT_VOCABULARY)))
+
+
+def tokenizer_file(name: str) -> str:
+    """The path of a file in the folder that ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
         raise ValueError("Give the path of a tokenizer file, or set TOKENIZER_DIR.")
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return spark.sparkContext.broadcast(read_vocabulary(path))
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encode_texts(
