@@ -5,23 +5,32 @@ can be compared cheaply. Call the operators themselves to get those outputs. The
 leave out a fixed fold of the documents and mark it ``held_out``, so that they can be evaluated.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.llm import (
+    alignment,
     bpe,
     decontamination,
+    encoders,
     host_rules,
     language,
+    manifest,
     quality_model,
     repeats,
     secret_scan,
+    sequences,
     simhash,
     suffix_tree,
     warc,
 )
 from roadtoll.workspace import scratch_path
 
+# The columns that a document's leaf in the manifest vouches for, in the order they are hashed.
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -153,6 +162,58 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pack_documents(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, and its checksum."""
+    docs = read_table(spark, data_dir, "documents")
+    tokenizer = encoders.load_byte_tokenizer(spark, tokenizer_path)
+    packing = sequences.Packing(max_tokens=2048, separator_id=1)
+    return sequences.pack_sequences(docs, tokenizer, packing=packing, packed=True).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def audit_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a Merkle manifest by language, and a drill of its proof.
+
+    For the drill, one document in three is presented with A-Z in lower case. Exactly those that
+    this changes must fail to verify.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    presented = {"text": F.when(held_out(3, 0), lowered).otherwise(F.col("text"))}
+    return manifest.build_manifest(docs, MANIFEST_FIELDS, presented=presented).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def align_tokenizers(
+    spark: SparkSession, data_dir: str, path_a: str | None = None, path_b: str | None = None
+) -> DataFrame:
+    """How each text's byte-level BPE and SentencePiece tokens line up, and how typically."""
+    corpus = alignment.align_corpus(
+        read_table(spark, data_dir, "documents"),
+        encoders.load_byte_tokenizer(spark, path_a, prefix=" ", special_tokens=False),
+        encoders.load_piece_tokenizer(spark, path_b),
+    )
+    scores = alignment.score_documents(corpus, alignment.count_pairs(corpus))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return scores.withColumn("groups_sha256", digest).drop("groups")
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -166,5 +227,8 @@ JOBS = {
         archive_pages,
         judge_by_host,
         find_benchmark_leaks,
+        pack_documents,
+        audit_manifest,
+        align_tokenizers,
     )
 }
