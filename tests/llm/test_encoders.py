@@ -1,5 +1,3 @@
-import json
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +6,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from roadtoll.llm.encoders import load_byte_tokenizer, load_piece_tokenizer
 from tests.llm.tokenizing import byte_ids
 
-FRAGMENTS = ["'s", "'LL", " ", "  ", "\n", "\xa0", "\x1c", " ", "a", "é", "7", "<|endoftext|>"]
+FRAGMENTS = ["'s", "'LL", " ", "  ", "\n", "\xa0", "\x1c", "\u2028", "a", "é", "7", "<|endoftext|>"]
 TEXTS = st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=5))).map("".join)
 
 
@@ -46,7 +44,7 @@ def test_ids_need_not_follow_the_merges_and_tokens_need_not_be_reachable(spark,
     library = Tokenizer(models.BPE({token: n for n, token in enumerate(tokens)}, merges))
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     path = tmp_path / "tokenizer.json"
-    path.write_text(json.dumps(json.loads(library.to_str())))
+    library.save(str(path))
     texts = ["abc", "bcab abcabc"]
     encoded = load_byte_tokenizer(spark, str(path)).encoder().encode(texts)
     assert [ids.tolist() for ids in encoded] == [library.encode(text).ids for text in texts]

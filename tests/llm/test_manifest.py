@@ -80,7 +80,7 @@ def test_the_job_matches_plain_trees_and_fails_just_the_changed_texts(spark, req
 @pytest.mark.parametrize("shape", [Shape(2, 2), Shape(3, 1), Shape(8, 1)], ids=str)
 def test_groups_of_every_size_span_several_tiers(spark, as_if_large, shape):
     # By UTF-16 code units the last two names would be in the other order.
-    names = [None, "", "Z", "a", "b", "c", "d", "é", "￿", "😀"]
+    names = [None, "", "Z", "a", "b", "c", "d", "é", "\uffff", "😀"]
     sizes = [2, 1, 8, 9, 65, 16, 17, 3, 4, 5]
     langs = [name for name, size in zip(names, sizes, strict=True) for _ in range(size)]
     rows = [(n * 37 % 101 - 50, lang, f"text {n % 7}") for n, lang in enumerate(langs)]
