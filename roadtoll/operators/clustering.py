@@ -1,52 +1,62 @@
-"""Euclidean k-means.
+"""Euclidean k-means, in Spark SQL alone.
 
-Rows are first reduced to distinct points with weights, which changes nothing about the result. All
-numbers of clusters and all restarts then advance together: each step of the k-means++ start and
-each of Lloyd's iterations is one aggregation over the points, of which only the centres come back.
+Rows are first reduced to distinct points with weights, which changes nothing about the result. A
+few rounds of oversampling then draw a pool of candidates (k-means||; Bahmani et al., VLDB 2012),
+from which every *run*, that is every restart for every number of clusters, takes its first centres.
+All runs advance together: each of Lloyd's iterations is one aggregation of the points against the
+centres of the runs that still move. Only candidates and centres ever reach the application.
 """
 
+import json
 import math
-import sys
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from roadtoll.functions.numeric import add_up, round_half_even
-from roadtoll.functions.randomness import ticket
+from roadtoll.functions.numeric import add_up, finite, round_half_even
+from roadtoll.functions.randomness import uniform
 from roadtoll.operators.small_tables import literal_table
 from roadtoll.workspace import pin
 
-# Task code travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ELBOW_RANGE = range(1, 15)
+# Gaps below an elbow curve's chord tie if they agree to this many decimals.
+BEND_DECIMALS = 9
 
 POINTS_PER_PARTITION = 20_000
 RESTARTS = 10
-# After this many iterations only the best restart for each number of clusters goes on.
-TRIAL_ITERATIONS = 6
-MAX_ITERATIONS = 300
+MAX_ITERATIONS = 1000
+
+SEEDING_ROUNDS = 3
+# A round draws this many candidates, or twice the greatest number of clusters if that is more.
+CANDIDATES_PER_ROUND = 32
+# Each first centre is the best of this many draws from the pool.
+DRAWS_PER_CENTRE = 4
 
 # Centres keep this many bits. The rest depend on the order in which the points were added up.
 _CENTRE_BITS = 40
 
+Centres = list[list[float]]
+
+
+class NotConvergedError(RuntimeError):
+    """Some centres were still moving at the limit of iterations."""
+
 
 @dataclass(frozen=True)
 class Clustering:
-    """Centres in ascending order, the rows they cover, and those rows' summed squared distance."""
+    """Centres in ascending order, the rows nearest to each, and their summed squared distance."""
 
-    centres: list[list[float]]
-    rows: int
+    centres: Centres
+    sizes: list[int]
     inertia: float
 
+    @property
+    def rows(self) -> int:
+        return sum(self.sizes)
+
 
 def fit_kmeans(
     df: DataFrame,
@@ -54,39 +64,49 @@ def fit_kmeans(
     cluster_counts: Iterable[int],
     seed: int,
     restarts: int = RESTARTS,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> dict[int, Clustering]:
-    """Cluster the rows once for each number of clusters. Rows with a null feature are ignored.
+    """For each number of clusters, the first of ``fit_restarts`` that has the least inertia."""
+    runs = fit_restarts(df, features, cluster_counts, seed, restarts, max_iterations)
+    return {k: min(fits, key=lambda fit: _rounded(fit.inertia)) for k, fits in runs.items()}
+
 
-    No cluster is left empty. There are fewer only if there are fewer distinct points, and so none
-    without rows.
+def fit_restarts(
+    df: DataFrame,
+    features: Sequence[str],
+    cluster_counts: Iterable[int],
+    seed: int,
+    restarts: int = RESTARTS,
+    max_iterations: int = MAX_ITERATIONS,
+) -> dict[int, list[Clustering]]:
+    """Cluster the rows ``restarts`` times for each number of clusters, each time to convergence.
+
+    Rows with a null or infinite feature are ignored. No cluster is left empty. There are fewer only
+    if there are fewer distinct points, and so none without rows. Raises ``NotConvergedError`` if a
+    run needs more than ``max_iterations``.
     """
-    points, cluster_counts = _distinct_points(df, features, seed), list(cluster_counts)
-    starts: list[list] = [[] for _ in range(restarts)]
-    for _ in range(max(cluster_counts)):
-        drawn = _draw_next_centres(points, starts)
-        if not drawn:
-            break
-        starts = [[*start, drawn[restart]] for restart, start in enumerate(starts)]
-    if not starts[0]:
-        return dict.fromkeys(cluster_counts, Clustering([], 0, 0.0))
-
-    def best_run(k: int) -> tuple[int, int]:
-        runs = ((k, restart) for restart in range(restarts))
-        return min(runs, key=lambda run: _rounded(fits[run].inertia))
-
-    fits: dict[tuple[int, int], Clustering] = {}
-    moving = {(k, n): sorted(start[:k]) for k in cluster_counts for n, start in enumerate(starts)}
-    for iteration in range(1, MAX_ITERATIONS + 1):
-        steps = dict(zip(moving, _iterate(points, list(moving.values())), strict=True))
-        fits |= {run: fit for run, (fit, _) in steps.items()}
-        moving = {
-            run: moved
-            for run, (fit, moved) in steps.items()
-            if moved != fit.centres and (iteration < TRIAL_ITERATIONS or run == best_run(run[0]))
-        }
-        if not moving:
-            break
-    return {k: fits[best_run(k)] for k in cluster_counts}
+    cluster_counts = list(cluster_counts)
+    if min(cluster_counts, default=0) < 1 or restarts < 1:
+        raise ValueError("There must be at least one cluster and one start.")
+    points = _distinct_points(df, features)
+    pool = _oversample(points, max(CANDIDATES_PER_ROUND, 2 * max(cluster_counts)), seed)
+    if not len(pool):
+        return {k: [Clustering([], [], 0.0)] * restarts for k in cluster_counts}
+
+    weights = _rows_nearest(points, pool)
+    generators = (np.random.default_rng([seed % 2**64, restart]) for restart in range(restarts))
+    starts = [_draw_start(pool, weights, max(cluster_counts), each) for each in generators]
+    runs = {(k, n): sorted(start[:k]) for k in cluster_counts for n, start in enumerate(starts)}
+    fits = _converge(points, runs, pool, max_iterations)
+    return {k: [fits[k, restart] for restart in range(restarts)] for k in cluster_counts}
+
+
+def bend_of(clusterings: Mapping[int, Clustering]) -> int:
+    """The least k whose inertia lies farthest below the line from the curve's start to its end."""
+    counts = sorted(clusterings)
+    inertias = np.array([clusterings[k].inertia for k in counts])
+    chord = np.interp(counts, [counts[0], counts[-1]], inertias[[0, -1]])
+    return counts[np.round(chord - inertias, BEND_DECIMALS).argmax()]
 
 
 def elbow_table(spark: SparkSession, clusterings: Mapping[int, Clustering]) -> DataFrame:
@@ -128,101 +148,128 @@ def assign_nearest(
     )
 
 
-def _distinct_points(df: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
-    """Each ``point`` with its ``weight`` and a random ``ticket``, laid out by the data alone."""
-    values = df.select(*(F.col(name).cast("double") for name in features)).dropna()
-    point = F.array(*features).alias("point")
-    points = pin(values.groupBy(point).agg(F.count("*").alias("weight")))
+def _distinct_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The axes ``x0``, ``x1``, ... and the ``weight`` of each point, laid out by the data alone."""
+    axes = [f"x{number}" for number in range(len(features))]
+    values = df.select(*(finite(F.col(name).cast("double")) for name in features)).toDF(*axes)
+    points = pin(values.dropna().groupBy(*axes).agg(F.count("*").alias("weight")))
     partitions = points.count() // POINTS_PER_PARTITION + 1
-    laid_out = (
-        points.withColumn("ticket", ticket(["point"], seed, "k-means"))
-        .repartition(partitions, "ticket")
-        .sortWithinPartitions("ticket")
-    )
+    laid_out = points.repartition(partitions, *axes).sortWithinPartitions(*axes)
     # A checkpoint forgets its partitioning, and a known single partition needs no shuffle.
     return pin(laid_out).coalesce(partitions)
 
 
-def _summarise(points: DataFrame, summary: Callable[..., Iterator[tuple]], ddl: str) -> DataFrame:
-    """The rows that ``summary`` makes of each batch's coordinates, weights and tickets."""
-    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(ddl)))
+def _oversample(points: DataFrame, per_round: int, seed: int) -> np.ndarray:
+    """Points drawn in proportion to their weight and their squared distance from earlier rounds'.
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            coordinates = batch["point"].flatten().to_numpy().reshape(len(batch), -1)
-            rows = summary(coordinates, batch["weight"].to_numpy(), batch["ticket"].to_numpy())
-            yield pa.RecordBatch.from_struct_array(pa.array(list(rows), row_type))
-
-    return points.mapInArrow(apply, ddl)
+    The points race with exponential waiting times, so a round is a plain top-k. A candidate cannot
+    be drawn again, so a short round means that every point is one.
+    """
+    axes, pool = points.columns[:-1], []
+    for number in range(SEEDING_ROUNDS):
+        odds = F.col("weight") * (F.col("nearest.distance") if pool else 1)
+        wait = F.try_divide(-F.log1p(-uniform(axes, seed, f"k-means {number}")), odds)
+        runners = _with_nearest_candidate(points, pool).select(wait.alias("wait"), *axes)
+        winners = runners.orderBy(F.asc_nulls_last("wait"), *axes).take(per_round)
+        pool += [point for wait, *point in winners if wait is not None]
+        if len(pool) < (number + 1) * per_round:
+            break
+    return np.array(pool)
+
+
+def _rows_nearest(points: DataFrame, pool: np.ndarray) -> np.ndarray:
+    """How many rows each candidate stands for."""
+    labelled = _with_nearest_candidate(points, pool.tolist())
+    counts = dict(labelled.groupBy("nearest.label").sum("weight").collect())
+    return np.array([counts.get(label, 0) for label in range(len(pool))])
+
+
+def _with_nearest_candidate(points: DataFrame, pool: Centres) -> DataFrame:
+    distance = _distance_sql(points, "at", 0)
+    nearest = f"array_min(transform(pool, (at, label) -> struct({distance} AS distance, label)))"
+    return points.withColumn("pool", _constant(pool)).withColumn("nearest", F.expr(nearest))
+
+
+def _draw_start(
+    pool: np.ndarray, weights: np.ndarray, count: int, generator: np.random.Generator
+) -> Centres:
+    """Greedy k-means++ on the weighted candidates. The first k centres are a start for k."""
+    between = _squared_distances(pool, pool)
+    chosen = [generator.choice(len(pool), p=weights / weights.sum())]
+    while len(chosen) < count and (odds := weights * between[chosen].min(axis=0)).any():
+        drawn = generator.choice(len(pool), DRAWS_PER_CENTRE, p=odds / odds.sum())
+        chosen.append(drawn[np.minimum(odds, weights * between[drawn]).sum(axis=1).argmin()])
+    return pool[chosen].tolist()
+
+
+def _converge(
+    points: DataFrame, moving: dict[tuple, Centres], pool: np.ndarray, max_iterations: int
+) -> dict[tuple, Clustering]:
+    """Repeat Lloyd's iteration until every run's centres are the means of their clusters."""
+    fits: dict[tuple, Clustering] = {}
+    for _ in range(max_iterations):
+        runs, moving = moving, {}
+        totals = np.zeros((len(runs), max(map(len, runs.values())), 2 + pool.shape[1]))
+        for number, label, *sums in _cluster_totals(points, list(runs.values())).collect():
+            totals[number, label] = sums
+        for (run, centres), sums in zip(runs.items(), totals, strict=True):
+            sizes, inertia = sums[: len(centres), 0].astype(int), math.fsum(sums[:, 1])
+            # Any real move lowers the inertia, so this one was only rounding.
+            if run in fits and inertia >= fits[run].inertia and all(fits[run].sizes):
+                continue
+            fits[run] = Clustering(centres, sizes.tolist(), inertia)
+            filled = sums[np.flatnonzero(sizes)]
+            moved = _refilled(_rounded(filled[:, 2:] / filled[:, :1]), len(centres), pool)
+            if inertia and moved != centres:
+                moving[run] = moved
+        if not moving:
+            return fits
+    raise NotConvergedError(f"{len(moving)} runs still move after {max_iterations} iterations.")
 
 
-def _draw_next_centres(points: DataFrame, starts: Sequence[list]) -> dict[int, list[float]]:
-    """For each start, a point drawn in proportion to its weight and its squared distance.
+def _cluster_totals(points: DataFrame, runs: Sequence[Centres]) -> DataFrame:
+    """The rows, the inertia and the coordinate sums of each ``run`` and ``label``.
 
-    The points race with exponential waiting times, so the draw is a plain minimum. There is none
-    once every point is a centre.
+    The centres are data in the plan, so that all iterations share one piece of compiled code. A run
+    with fewer centres repeats its last one, whose copies lose every tie.
     """
-
-    def race(coordinates: np.ndarray, weights: np.ndarray, tickets: np.ndarray) -> Iterator[tuple]:
-        for restart, start in enumerate(starts):
-            odds = weights * (_squared_distances(coordinates, start).min(axis=1) if start else 1)
-            runners = np.flatnonzero(odds)
-            if len(runners):
-                draws = _uniform(tickets[runners], restart << 32 | len(start))
-                waits = -np.log(draws) / odds[runners]
-                yield restart, waits.min(), coordinates[runners[waits.argmin()]]
-
-    winners = _summarise(points, race, "restart int, wait double, point array<double>")
-    return dict(winners.groupBy("restart").agg(F.min_by("point", "wait")).collect())
-
-
-def _iterate(points: DataFrame, runs: Sequence[list]) -> Iterator[tuple[Clustering, list]]:
-    """For each list of centres: how well it fits, and where one of Lloyd's iterations moves it."""
-
-    def tally(coordinates: np.ndarray, weights: np.ndarray, _) -> Iterator[tuple]:
-        weighted = (coordinates * weights[:, None]).T
-        for run, centres in enumerate(runs):
-            distances = _squared_distances(coordinates, centres)
-            labels, nearest = distances.argmin(axis=1), distances.min(axis=1)
-            terms = (weights, weights * nearest, *weighted)
-            totals = np.array([np.bincount(labels, term, len(centres)) for term in terms])
-            worst_served = [nearest.max(), *coordinates[nearest.argmax()]]
-            yield from ((run, label, sums, worst_served) for label, sums in enumerate(totals.T))
-
-    sums = ", ".join(f"sum(totals[{index}])" for index in range(2 + len(runs[0][0])))
-    clusters = (
-        _summarise(points, tally, "run int, label int, totals array<double>, worst array<double>")
-        .groupBy("run", "label")
-        .agg(F.expr(f"array({sums})"), F.max("worst"))
+    axes, labels = points.columns[:-1], range(max(map(len, runs)))
+    table = [[x for label in labels for x in run[min(label, len(run) - 1)]] for run in runs]
+    distances = (f"{_distance_sql(points, 'at', n * len(axes))} AS d{n}" for n in labels)
+    least = f"least(d0, {', '.join(f'd{n}' for n in labels)})"
+    label = f"CASE distance {' '.join(f'WHEN d{n} THEN {n}' for n in labels)} END AS label"
+    return (
+        points.select("*", F.posexplode(_constant(table)).alias("run", "at"))
+        .selectExpr("*", *distances)
+        .selectExpr("*", f"{least} AS distance")
+        .groupBy("run", F.expr(label))
+        .agg(*(F.expr(f"sum(weight * {term})") for term in (1, "distance", *axes)))
     )
-    totals_of, worst_of = defaultdict(list), {}
-    for run, _, totals, worst in sorted(clusters.collect()):
-        totals_of[run].append(totals)
-        worst_of[run] = worst[1:]
-    for run, centres in enumerate(runs):
-        rows, inertia = (math.fsum(totals[index] for totals in totals_of[run]) for index in (0, 1))
-        # A centre that wins no point starts again from the point that is worst served.
-        moved = [
-            [_rounded(total / weight) for total in totals] if weight else worst_of[run]
-            for weight, _, *totals in totals_of[run]
-        ]
-        # Sorted as they will be in the result, the centres break ties as ``assign_nearest`` does.
-        yield Clustering(centres, int(rows), inertia), sorted(moved) if inertia else centres
-
-
-def _squared_distances(coordinates: np.ndarray, centres: Sequence[Sequence[float]]) -> np.ndarray:
-    pairs = zip(coordinates.T, np.transpose(centres), strict=True)
-    return sum((values[:, None] - at) ** 2 for values, at in pairs)
-
-
-def _uniform(tickets: np.ndarray, draw: int) -> np.ndarray:
-    """Output number ``draw`` of the SplitMix64 generator that each ticket seeds, in (0, 1]."""
-    bits = tickets.view(np.uint64) + np.uint64(draw * 0x9E3779B97F4A7C15 % 2**64)
-    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
-    return ((bits >> 11) + 1) / 2**53
-
-
-def _rounded(value: float) -> float:
-    fraction, exponent = math.frexp(value)
-    return math.ldexp(round(math.ldexp(fraction, _CENTRE_BITS)), exponent - _CENTRE_BITS)
+
+
+def _refilled(means: np.ndarray, count: int, pool: np.ndarray) -> Centres:
+    """The next centres. One that has lost its points starts again at the farthest candidate."""
+    while len(means) < count:
+        means = np.vstack([means, pool[_squared_distances(means, pool).min(axis=0).argmax()]])
+    # Sorted as they will be in the result, the centres break ties as ``assign_nearest`` does.
+    return sorted(means.tolist())
+
+
+def _distance_sql(points: DataFrame, array: str, first: int) -> str:
+    """The squared distance of a point from the coordinates that start at an array's ``first``."""
+    gaps = (f"({axis} - get({array}, {n}))" for n, axis in enumerate(points.columns[:-1], first))
+    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+
+def _constant(table: Centres) -> Column:
+    """A nested literal. As JSON it takes one call to the JVM, not one for each number."""
+    return F.from_json(F.lit(json.dumps(table)), "array<array<double>>")
+
+
+def _squared_distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return sum((a[:, None] - b) ** 2 for a, b in zip(some.T, others.T, strict=True))
+
+
+def _rounded(values: np.ndarray | float) -> np.ndarray:
+    fractions, exponents = np.frexp(values)
+    return np.ldexp(np.rint(np.ldexp(fractions, _CENTRE_BITS)), exponents - _CENTRE_BITS)

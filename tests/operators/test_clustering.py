@@ -1,10 +1,20 @@
+import re
+
 import numpy as np
 import pytest
 
 from roadtoll.operators import clustering
-from roadtoll.operators.clustering import assign_nearest, elbow_table, fit_kmeans
+from roadtoll.operators.clustering import (
+    Clustering,
+    NotConvergedError,
+    assign_nearest,
+    bend_of,
+    elbow_table,
+    fit_kmeans,
+    fit_restarts,
+)
 from roadtoll.operators.small_tables import literal_table
-from tests.support import assert_converged
+from tests.support import assert_converged, assert_fixed_point
 
 AXES = ["x", "y"]
 
@@ -32,7 +42,7 @@ def test_planted_clusters_are_recovered(spark, monkeypatch):
 
 
 def test_equal_points_count_each_time_and_limit_the_clusters(spark):
-    table = table_of(spark, [(0.0, 0.0)] * 9 + [(10.0, 0.0), (None, 1.0)])
+    table = table_of(spark, [(0.0, 0.0)] * 9 + [(10.0, 0.0), (None, 1.0), (np.inf, 1.0)])
     fits = fit_kmeans(table, AXES, [1, 2, 5], seed=1)
     assert (fits[1].centres, fits[1].inertia) == ([[1.0, 0.0]], 90.0)
     assert fits[2] == fits[5] and len(fits[5].centres) == 2 and fits[5].inertia == 0
@@ -46,16 +56,80 @@ def test_labels_are_converged_even_on_a_grid_full_of_ties(spark):
 
 
 def test_a_centre_that_loses_all_its_points_starts_again(spark, monkeypatch):
-    def draw_badly(points, starts):
-        return {0: [[0.0, 0.0], [100.0, 0.0], [200.0, 0.0]][len(starts[0])]}
-
-    monkeypatch.setattr(clustering, "_draw_next_centres", draw_badly)
+    far_apart = [[0.0, 0.0], [100.0, 0.0], [200.0, 0.0]]
+    monkeypatch.setattr(clustering, "_draw_start", lambda *_: far_apart)
     points = np.array([(x, 0) for x in (0, 1, 5, 6, 20)], dtype=float)
     table = table_of(spark, points.tolist())
     fit = fit_kmeans(table, AXES, [3], seed=1, restarts=1)[3]
     assert_converged(points, assign_nearest(table, AXES, fit.centres).toPandas().cluster, 3)
 
 
+@pytest.fixture(scope="module")
+def cloud() -> np.ndarray:
+    """Points without any clusters, on which Lloyd's iterations settle slowly."""
+    return np.random.default_rng(0).normal(size=(600, 2))
+
+
+def test_every_restart_converges_and_the_best_is_kept(spark, cloud):
+    table = table_of(spark, cloud.tolist())
+    runs, best = (fit(table, AXES, [4, 7], seed=3) for fit in (fit_restarts, fit_kmeans))
+    for k, fits in runs.items():
+        assert [len(fit.centres) for fit in fits] == [k] * clustering.RESTARTS
+        for fit in fits:
+            assert_fixed_point(cloud, fit.centres, fit.sizes, fit.inertia)
+        assert best[k].inertia == pytest.approx(min(fit.inertia for fit in fits), rel=1e-11)
+    assert len({round(fit.inertia, 6) for fit in runs[7]}) > 1
+
+
+def test_reaching_the_limit_of_iterations_is_an_error(spark, cloud):
+    with pytest.raises(NotConvergedError, match="after 6 iterations"):
+        fit_kmeans(table_of(spark, cloud.tolist()), AXES, [7], seed=3, max_iterations=6)
+
+
+def test_a_few_rounds_seed_dozens_of_clusters_however_uneven(spark):
+    corners = [(1000.0 * x, 1000.0 * y) for x in range(8) for y in range(5)]
+    crowd = np.random.default_rng(0).normal(size=(3000, 2)).tolist()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "seeding")
+    try:
+        fit = fit_kmeans(table_of(spark, [*corners, *crowd]), AXES, [40], seed=1)[40]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(fit.sizes) == [1] * 39 + [3001]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("seeding")) < 20
+
+
+def test_the_curve_is_close_to_the_exact_optimum_on_a_line(spark):
+    values = np.sort(np.random.default_rng(2).exponential(size=150))
+    costs = {(i, j): values[i:j].var() * (j - i) for j in range(1, 151) for i in range(j)}
+    least = {j: costs[0, j] for j in range(1, 151)}
+    table = table_of(spark, [(x, 0.0) for x in values.tolist()])
+    for k, fit in fit_kmeans(table, AXES, clustering.ELBOW_RANGE, seed=1).items():
+        assert least[150] * (1 - 1e-9) <= fit.inertia <= least[150] * 1.15
+        least = {j: min(least[i] + costs[i, j] for i in range(k, j)) for j in range(k + 1, 151)}
+
+
+def test_an_iteration_is_one_compiled_aggregation_without_python_or_joins(spark, cloud, capsys):
+    points = clustering._distinct_points(table_of(spark, cloud.tolist()), AXES)
+    clustering._cluster_totals(points, [cloud[:3].tolist(), cloud[:14].tolist()]).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and not re.search("Python|Arrow|Join|Sort|lambda", plan)
+
+
+@pytest.mark.parametrize(
+    ("inertias", "bend"),
+    [([90, 50, 12, 9, 7], 3), ([4, 2, 1 - 1e-12, 0, 0], 2), ([3, 2, 1, 0], 1), ([0, 0, 0], 1)],
+)
+def test_the_bend_is_farthest_below_the_chord_and_ties_go_to_fewer_clusters(inertias, bend):
+    curve = {k: Clustering([], [], inertia) for k, inertia in enumerate(inertias, 1)}
+    assert bend_of(curve) == bend
+
+
+@pytest.mark.parametrize(("counts", "restarts"), [([], 1), ([0, 1], 1), ([1], 0)])
+def test_nothing_to_fit_is_refused(spark, counts, restarts):
+    with pytest.raises(ValueError, match="at least one"):
+        fit_kmeans(table_of(spark, []), AXES, counts, 1, restarts)
+
+
 def test_no_points(spark):
     table = table_of(spark, [(None, None)])
     fits = fit_kmeans(table, AXES, [1, 2], seed=1)

@@ -47,6 +47,18 @@ def complete_row(table: str, **values) -> dict:
     } | values
 
 
+def delivered_lines(**files: Sequence[Mapping | str]) -> list[dict]:
+    """``extract_line`` rows for a file of each dataset, from records or from lines as they are."""
+    rows = []
+    for dataset, records in files.items():
+        for line_no, record in enumerate(["header", *records], 1):
+            if not isinstance(record, str):
+                record = ",".join(str(record.get(name, "")) for name in TABLES[dataset].names)
+            place = {"file_name": f"{dataset}.csv", "dataset": dataset, "line_no": line_no}
+            rows.append({"line_id": len(rows), **place, "raw_line": record})
+    return rows
+
+
 def make_data_dir(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A data folder with the given rows. The other tables are there but empty."""
     for name in TABLES:
@@ -126,6 +138,16 @@ def assert_converged(points: np.ndarray, labels: Sequence[int], k: int) -> None:
     assert (distances[np.arange(len(points)), labels] <= distances.min(axis=1) + 1e-3).all()
 
 
+def assert_fixed_point(points: np.ndarray, centres: Sequence, sizes: list, inertia: float) -> None:
+    """Each centre is the mean of the points nearest to it, and the sizes and inertia are theirs."""
+    distances = ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
+    labels = distances.argmin(axis=1)
+    assert np.bincount(labels).tolist() == sizes and min(sizes) > 0
+    means = [points[labels == label].mean(axis=0) for label in range(len(centres))]
+    np.testing.assert_allclose(centres, means, atol=1e-9)
+    assert math.isclose(inertia, distances.min(axis=1).sum(), abs_tol=1e-9)
+
+
 def brute_force_neighbour_information(values: np.ndarray, labels: np.ndarray) -> float:
     """The three-neighbour estimate of mutual information, row by row."""
     harmonic = np.concatenate([[np.nan, 0], np.cumsum(1 / np.arange(1, len(values)))])
