@@ -24,6 +24,7 @@ def join_parent(
     keys: Sequence[str],
     how: str = "inner",
     key_source: DataFrame | None = None,
+    measure: bool = False,
 ) -> DataFrame:
     """Join two large tables, of which ``parents`` has one row, or a few, per key.
 
@@ -31,6 +32,9 @@ def join_parent(
     ``MAX_HOT_KEYS``, are broadcast to them. Spark's own skew handling does not apply when the
     parents come straight from an aggregation, and cannot split rows that one task has read.
     Hot keys are looked for in ``key_source``, if the children have a cheaper stand-in.
+
+    Set ``measure`` if a key's parents can be many or large. Those of the hot keys are then stored
+    and measured, and if they do not fit they are joined in a way that Spark's skew handling splits.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"The join type must be one of {JOIN_TYPES}, not {how!r}.")
@@ -40,8 +44,10 @@ def join_parent(
 
     is_cold = ~is_hot.eqNullSafe(True)
     cold = children.where(is_cold).join(parents, list(keys), how)
-    hot = children.where(is_hot).join(F.broadcast(parents.where(is_hot)), list(keys), how)
-    return cold.unionByName(hot)
+    hot_parents = pin(parents.where(is_hot)) if measure else parents.where(is_hot)
+    if not measure or _fits_broadcast(hot_parents):
+        hot_parents = F.broadcast(hot_parents)
+    return cold.unionByName(children.where(is_hot).join(hot_parents, list(keys), how))
 
 
 def join_lookup(
@@ -55,7 +61,7 @@ def join_lookup(
     lookup = pin(lookup)
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return join_parent(rows, lookup, keys, how)
+    return join_parent(rows, lookup, keys, how, measure=True)
 
 
 def _fits_broadcast(df: DataFrame) -> bool:

@@ -57,6 +57,19 @@ def test_a_lookup_is_broadcast_only_if_it_fits(as_if_large, children, parents, m
     assert "BroadcastHashJoin" in capsys.readouterr().out
 
 
+def test_hot_parents_that_do_not_fit_are_not_broadcast_either(
+    as_if_large, children, parents, configure, capsys
+):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    joined = join_lookup(children.withColumn("noise", F.rand(0)), parents, ["key"])
+    assert len(joined.collect()) == 16_000
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan and "skew=true" in plan
+
+
 def test_an_empty_lookup_matches_nothing(children, parents):
     assert join_lookup(children, parents.limit(0), ["key"], "inner").count() == 0
 
