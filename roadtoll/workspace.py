@@ -9,6 +9,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
 _scratch_paths: list[str] = []
+_recordings: ContextVar[tuple[list[str], ...]] = ContextVar("recordings", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,14 +54,30 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, which ``remove_scratch`` will clear."""
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    _scratch_paths.append(path)
+    for paths in (_scratch_paths, *_recordings.get()):
+        paths.append(path)
     return path
 
 
-def remove_scratch(spark: SparkSession) -> None:
-    """Delete what this process wrote to scratch paths. DataFrames built on them stop working."""
-    while _scratch_paths:
-        file_system, own_path = filesystem.resolve(spark, _scratch_paths.pop())
+@contextmanager
+def recording_scratch() -> Iterator[list[str]]:
+    """List the scratch paths that this thread takes inside, so that they can be removed early."""
+    paths: list[str] = []
+    token = _recordings.set((*_recordings.get(), paths))
+    try:
+        yield paths
+    finally:
+        _recordings.reset(token)
+
+
+def remove_scratch(spark: SparkSession, only: Collection[str] | None = None) -> None:
+    """Delete what this process wrote to scratch paths. DataFrames built on them stop working.
+
+    ``only`` narrows that down. A path that is no scratch path of this process is never touched.
+    """
+    for path in [path for path in _scratch_paths if only is None or path in only]:
+        _scratch_paths.remove(path)
+        file_system, own_path = filesystem.resolve(spark, path)
         file_system.delete(own_path, True)
 
 

@@ -45,3 +45,13 @@ def test_only_scratch_tables_are_removed(spark, monkeypatch):
     workspace.remove_scratch(spark)
     assert not Path(urlparse(staged_file).path).exists()
     assert spark.read.parquet(output).count() == 3
+
+
+def test_recorded_scratch_tables_can_be_removed_alone(spark, tmp_path):
+    earlier = workspace.stage(spark.range(3))
+    with workspace.recording_scratch() as paths:
+        recorded_file = workspace.stage(spark.range(3)).inputFiles()[0]
+    later = workspace.stage(spark.range(3))
+    workspace.remove_scratch(spark, only=[*paths, str(tmp_path)])
+    assert not Path(urlparse(recorded_file).path).exists()
+    assert earlier.count() == later.count() == 3 and tmp_path.exists()
