@@ -6,7 +6,8 @@ that order, its *prefix* (Xiao et al., WWW 2008). So only prefixes are joined to
 and position rule out more, and the words themselves are compared for the rest.
 
 Neither table has to be small: a Bloom filter of bounded size keeps nearly all of the corpus's
-shingles from leaving the scan, and the joins do the exact work.
+shingles from leaving the scan, and the joins do the exact work. Those that pass leave as *probes*,
+rows of a bounded size, so a long and repetitive text costs no more memory than any other.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,11 +15,30 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtoll.llm.arrays import GOLDEN, chain_hashes, offsets_of
-from roadtoll.llm.batches import from_texts, per_text, text_digest, unnest, unused_name, with_fields
+from roadtoll.llm.arrays import (
+    GOLDEN,
+    bounded_slices,
+    chain_hashes,
+    offsets_of,
+    ranges_of,
+    run_starts,
+)
+from roadtoll.llm.batches import (
+    CHUNK_BYTES,
+    arrow_schema,
+    from_texts,
+    per_text,
+    text_bytes,
+    text_chunks,
+    text_digest,
+    unnest,
+    unused_name,
+    with_fields,
+)
 from roadtoll.llm.bloom import BloomFilter
 from roadtoll.llm.spans import merge_spans, total_length
 from roadtoll.llm.texts import Texts, Words, byte_class
@@ -28,10 +48,9 @@ from roadtoll.workspace import pin, stage
 ALPHANUMERIC = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 
 WINDOW_FIELDS = "windows array<struct<words: array<binary>, shingles: array<long>>>"
-PROBE_FIELDS = (
-    "n_words long, "
-    "probes array<struct<shingle: long, position: long, first: long, context: array<binary>>>"
-)
+PROBE_FIELDS = "shingle long, lead int, context array<binary>, positions array<long>"
+# Equal probes are folded within a lot of this many.
+PROBES_PER_LOT = 8192
 
 
 @dataclass(frozen=True)
@@ -78,25 +97,26 @@ def find_contamination(
     prefixes = pin(_prefixes(shingles, frequencies, matching))
     wanted = BloomFilter.of(prefixes, "shingle")
 
-    def probe(texts: Texts) -> dict:
-        return _probes(texts, widths, wanted, matching.window_words)
+    rows = docs.select(F.struct(*keep).alias("row"), text_bytes(text_col).alias("text"))
+    scanned = stage(_scan(rows, widths, wanted, matching))
+    hits = stage(_verified_hits(scanned.where(F.isnotnull("shingle")), prefixes, matching))
 
-    rows = docs.select(F.struct(*keep).alias("row"), F.col(text_col).alias("text"))
-    probed = with_fields(rows, per_text(probe, "text", PROBE_FIELDS)).drop("text")
-    probed = stage(probed.withColumn("serial", F.monotonically_increasing_id()))
-
-    hits = stage(_verified_hits(probed, prefixes, matching))
+    # Spans and items are gathered apart, or every hit would be repeated for each of its items.
+    spans = hits.select("serial", F.explode("spans").alias("span"))
+    owners = windows.select("window", "item_id").distinct()
+    items_hit = join_lookup(hits.select("serial", "window").distinct(), owners, ["window"], "inner")
     by_document = (
-        join_lookup(hits, windows.select("window", "item_id").distinct(), ["window"], "inner")
+        spans.unionByName(items_hit, allowMissingColumns=True)
         .groupBy("serial")
         .agg(
-            F.collect_set(F.struct("start", "end")).alias("hit_spans"),
+            F.collect_set("span").alias("hit_spans"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
         .withColumn("hit_spans", merge_spans("hit_spans"))
     )
     found = (
-        probed.drop("probes")
+        scanned.where(F.isnotnull("n_words"))
+        .select("serial", "row", "n_words")
         .join(by_document, "serial", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids")})
         .withColumn("n_hit", total_length("hit_spans"))
@@ -135,9 +155,7 @@ def _shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
 
 def _stretches(values: pa.Array, starts: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """A list of consecutive values for each start and size."""
-    offsets = offsets_of(sizes)
-    at = np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
-    return pa.ListArray.from_arrays(offsets, values.take(at))
+    return pa.ListArray.from_arrays(offsets_of(sizes), values.take(ranges_of(starts, sizes)))
 
 
 def _item_windows(items: DataFrame, id_col: str, text_col: str, matching: Matching) -> DataFrame:
@@ -170,18 +188,14 @@ def _item_windows(items: DataFrame, id_col: str, text_col: str, matching: Matchi
 
 def _passing_shingles(
     words: Words, widths: Sequence[int], wanted: BloomFilter
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of each shingle that passes the filter, in order of position."""
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each width, the first word and the hash of each shingle that passes the filter."""
     word_hashes, remaining = words.hashes(), words.remaining
-    found = [np.zeros((2, 0), np.int64)]
     for width in widths:
         hashes = _shingle_hashes(word_hashes, width)
         at = np.flatnonzero(wanted.may_contain(hashes))
         at = at[remaining[at] >= width]
-        found.append(np.stack([at, hashes[at].view(np.int64)]))
-    at, hashes = np.hstack(found)
-    order = np.argsort(at, kind="stable")
-    return at[order], hashes[order]
+        yield width, at, hashes[at].view(np.int64)
 
 
 def _corpus_frequencies(
@@ -189,8 +203,9 @@ def _corpus_frequencies(
 ) -> DataFrame:
     def count(chunks: Iterator[Texts]) -> Iterator[dict]:
         for texts in chunks:
-            _, hashes = _passing_shingles(texts.lower().words(ALPHANUMERIC), widths, wanted)
-            yield dict(zip(("shingle", "seen"), np.unique(hashes, return_counts=True), strict=True))
+            for *_, hashes in _passing_shingles(texts.lower().words(ALPHANUMERIC), widths, wanted):
+                distinct, seen = np.unique(hashes, return_counts=True)
+                yield {"shingle": distinct, "seen": seen}
 
     return from_texts(docs, text_col, count, "shingle long, seen long")
 
@@ -213,39 +228,83 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame, matching: Matching) -
     )
 
 
-def _probes(texts: Texts, widths: Sequence[int], wanted: BloomFilter, window_words: int) -> dict:
-    """Each shingle that may be a prefix, with the words that a window around it could cover."""
-    words = texts.lower().words(ALPHANUMERIC)
-    at, hashes = _passing_shingles(words, widths, wanted)
-    owners = np.searchsorted(words.offsets, at, "right") - 1
-    text_starts = words.offsets[owners]
-    firsts = np.maximum(at - window_words + 1, text_starts)
-    sizes = np.minimum(at + window_words, words.offsets[owners + 1]) - firsts
-    contexts = _stretches(words.to_arrow(), firsts, sizes)
-    probes = pa.StructArray.from_arrays(
-        [hashes, at - text_starts, firsts - text_starts, contexts],
-        ["shingle", "position", "first", "context"],
-    )
-    offsets = np.searchsorted(at, words.offsets)
-    return {"n_words": words.counts, "probes": pa.ListArray.from_arrays(offsets, probes)}
-
-
-def _verified_hits(probed: DataFrame, prefixes: DataFrame, matching: Matching) -> DataFrame:
-    """The ``serial`` of the document, the ``window``, and the span of each occurrence."""
+def _scan(
+    rows: DataFrame, widths: Sequence[int], wanted: BloomFilter, matching: Matching
+) -> DataFrame:
+    """By each document's ``serial``, one row with its ``row`` and ``n_words``, and its probes."""
+    fields = f"serial long, {rows.select('row').schema.toNullable().toDDL()}, n_words long"
+    schema = arrow_schema(f"{fields}, {PROBE_FIELDS}")
+
+    def with_nulls(given: dict) -> pa.RecordBatch:
+        nulls = {field.name: pa.nulls(len(given["serial"]), field.type) for field in schema}
+        return pa.record_batch(nulls | given, schema)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in text_chunks(batch["text"]):
+                words = texts.lower().words(ALPHANUMERIC)
+                own = {name: batch[name][part] for name in ("serial", "row")}
+                yield with_nulls(own | {"n_words": words.counts})
+                for owners, probes in _probes(words, widths, wanted, matching):
+                    yield with_nulls(probes | {"serial": own["serial"].take(owners)})
+
+    numbered = rows.withColumn("serial", F.monotonically_increasing_id())
+    return numbered.mapInArrow(scan, f"{fields}, {PROBE_FIELDS}")
+
+
+def _probes(
+    words: Words, widths: Sequence[int], wanted: BloomFilter, matching: Matching
+) -> Iterator[tuple[np.ndarray, dict]]:
+    """Lot by lot, the text and the fields of each shingle that may be a prefix.
+
+    Its ``context`` is the words that a window around it could cover, of which ``lead`` come before
+    it. One probe stands for all ``positions`` of a text at which these are the same.
+    """
+    spelled = words.to_arrow()
+    for width, at, hashes in _passing_shingles(words, widths, wanted):
+        # A narrower shingle is a whole window.
+        reach = matching.window_words - width if width == matching.shingle_words else 0
+        owners = np.searchsorted(words.offsets, at, "right") - 1
+        firsts = np.maximum(at - reach, words.offsets[owners])
+        ends = np.minimum(at + width + reach, words.offsets[owners + 1])
+        sizes = words.edges[2 * ends - 1] - words.edges[2 * firsts]
+        for lot in bounded_slices(sizes, CHUNK_BYTES, PROBES_PER_LOT):
+            contexts = _stretches(spelled, firsts[lot], ends[lot] - firsts[lot])
+            numbers = pc.binary_join(contexts, pa.scalar(b" ", spelled.type)).dictionary_encode()
+            traits = np.stack([hashes[lot], at[lot] - firsts[lot], numbers.indices, owners[lot]])
+            order = np.lexsort(traits)
+            runs = run_starts(*traits[:, order])
+            shingles, leads, _, texts = traits[:, order[runs]]
+            positions = (at[lot] - words.offsets[owners[lot]])[order]
+            probes = {
+                "shingle": shingles,
+                "lead": leads,
+                "context": contexts.take(order[runs]),
+                "positions": pa.ListArray.from_arrays(np.append(runs, len(order)), positions),
+            }
+            yield texts, probes
+
+
+def _verified_hits(probes: DataFrame, prefixes: DataFrame, matching: Matching) -> DataFrame:
+    """The ``serial`` of a document, a ``window``, and the merged ``spans`` of some occurrences."""
     size, width = F.size("words"), _shingle_width(matching)
-    start = F.col("position") - F.col("offset")
-    long_enough = F.col("n_words") >= size
-    fits = (start >= 0) & (start + size <= F.col("n_words"))
+    # Where the window would start in the context, which is cut short only by the text's own ends.
+    start = F.col("lead") - F.col("offset")
+    long_enough = F.size("context") >= size
+    fits = (start >= 0) & (start + size <= F.size("context"))
 
     def in_place(number: Column) -> Column:
-        there = F.slice("context", (start - F.col("first") + number).cast("int"), width)
-        return there == F.slice("words", number, width)
+        return F.slice("context", start + number, width) == F.slice("words", number, width)
+
+    def span(position: Column) -> Column:
+        first = position - F.col("offset")
+        return F.struct(first.alias("start"), (first + size).alias("end"))
 
     matches = F.filter(F.sequence(F.lit(1), size - width + 1), in_place)
     contained = F.size(matches) >= F.col("needed")
-    probes = probed.select("serial", "n_words", F.inline("probes"))
     return (
         join_lookup(probes, prefixes, ["shingle"], "inner")
         .where(F.when(long_enough & fits, contained).eqNullSafe(True))
-        .select("serial", "window", start.alias("start"), (start + size).alias("end"))
+        .select("serial", "window", F.transform("positions", span).alias("spans"))
+        .withColumn("spans", merge_spans("spans"))
     )
