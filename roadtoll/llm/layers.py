@@ -2,30 +2,40 @@
 
 Every layer is a string. Bytes that are not UTF-8 are kept as surrogate escapes, so that a later
 decoder can still get at them.
+
+Compressed data can unpack to any size, so it comes as a series of overlapping *windows*, each a
+layer. The end of a window may cut through another compressed stream, which cannot be picked up in
+its middle. So a layer that is cut short has a *sequel*, from which such a stream is read on.
 """
 
 import binascii
 import bz2
+import codecs
 import html
 import lzma
 import re
 import unicodedata
 import zlib
 from bisect import bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, islice
 from typing import NamedTuple
 from urllib.parse import unquote_plus
 
 import zstandard
 
+# The groups are for an escape character that is escaped over and over. It is decoded in one step,
+# not in a layer for each time.
 PERCENT_ESCAPES = re.compile(
-    r"%[0-7][0-9A-Fa-f]|%[89A-Fa-f][0-9A-Fa-f](?:%[89A-Fa-f][0-9A-Fa-f])*"
+    r"%(25)++|%[0-7][0-9A-Fa-f]|%[89A-Fa-f][0-9A-Fa-f](?:%[89A-Fa-f][0-9A-Fa-f])*"
     # Forms write a space as a plus, which is also a base64 digit unless it is beside ":" or "=".
     r"|\+(?<!\+\+)\+*+(?=%3[ADad])|\+(?<=%3[ADad]\+)\+*"
 )
 UNICODE_ESCAPES = re.compile(
-    r"\\(?:u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|u\{[0-9A-Fa-f]{1,6}\}|x[0-9A-Fa-f]{2}|[\\/\"'nrt])"
+    r"&(amp;|#38;|#x26;)++|\\(x5[Cc]|u005[Cc])++"
+    r"|\\(?:u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|u\{[0-9A-Fa-f]{1,6}\}|x[0-9A-Fa-f]{2}|[\\/\"'nrt])"
     r"|%u[0-9A-Fa-f]{4}"
     r"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,10});"
     # Invisible characters, then other forms of ASCII: spaces, full width and mathematical.
@@ -33,6 +43,7 @@ UNICODE_ESCAPES = re.compile(
     r"|[\xA0\u3000\uFF01-\uFF5E\U0001D400-\U0001D7FF]"
 )
 CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
+LONGEST_ESCAPE = 12
 
 # A plain word, a space and a letter. No decoding puts that space inside a secret or a base64 run.
 WORD_GAP = re.compile(r" [^\W\d_]++[.,]? (?=[^\W\d_])")
@@ -42,6 +53,8 @@ STRETCH_CHARS = 1000
 BASE64_RUNS = re.compile(
     r"(?<![\w+/-])[\w+/-]{19,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+={0,2}", re.ASCII
 )
+BASE64_DIGITS = re.compile(r"[\w+/\r\n-]*", re.ASCII)
+OPEN_END = re.compile(r"\r?\n?\Z")
 TO_STANDARD_BASE64 = str.maketrans("-_", "+/", "\r\n=")
 
 # The bytes that each compressed format starts with.
@@ -50,6 +63,11 @@ COMPRESSED_STARTS = re.compile(
     rb"|(?P<xz>\xFD7zXZ\x00)|(?P<zstd>\x28\xB5\x2F\xFD)"
 )
 FEED_BYTES = 64
+BLOCK_BYTES = 1 << 16
+WINDOW_CHARS = 1 << 20
+OVERLAP_CHARS = 1 << 17
+# A secret can have any number of spaces inside, so these count as one towards the overlap.
+MANY_SPACES = re.compile(r" (?<!  ) {256,}")
 
 BINARY = re.compile(r"[\uDC80-\uDCFF]")
 # Text amid binary data, if it is long enough for the shortest secret.
@@ -65,85 +83,185 @@ class Piece(NamedTuple):
     source_end: int
 
 
-@dataclass(frozen=True)
-class Layer:
-    """Decoded text. What follows a piece, up to the next one, was copied from the parent."""
+@dataclass(frozen=True, eq=False)
+class Trace:
+    """Where a layer came from. What follows a piece, up to the next, was copied from the parent.
 
-    text: str
-    path: tuple[str, ...] = ()
-    parent: "Layer | None" = None
+    ``extent`` is the origin of the whole layer. A trace holds no text, so layers can be let go.
+    """
+
+    length: int
+    extent: tuple[int, int]
+    depth: int = 0
+    encoding: str | None = None
+    parent: "Trace | None" = None
     pieces: Sequence[Piece] = ()
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         """The span of the outermost text that a span of this layer was decoded from."""
-        layer = self
-        while layer.parent is not None:
-            start, end = layer.source_of(start)[0], layer.source_of(end - 1)[1]
-            layer = layer.parent
+        trace = self
+        while trace.parent is not None:
+            if (start, end) == (0, trace.length):
+                return trace.extent
+            (start, end), trace = _source_of(trace.pieces, start, end), trace.parent
         return start, end
 
-    def source_of(self, position: int) -> tuple[int, int]:
-        piece = self.pieces[bisect_right(self.pieces, position, key=lambda p: p.start) - 1]
-        if position < piece.end:
-            return piece.source_start, piece.source_end
-        copied = piece.source_end + position - piece.end
-        return copied, copied + 1
+    def path(self) -> tuple[str, ...]:
+        """The encodings around the layer, from the outside in."""
+        trace, encodings = self, []
+        while trace is not None:
+            encodings.append(trace.encoding)
+            trace = trace.parent
+        return tuple(filter(None, reversed(encodings)))
+
+
+class Sequel(NamedTuple):
+    """``read`` gives, block by block, how a layer goes on beyond the end of a ``window``."""
+
+    read: Callable[[], Iterator[str]]
+    window: object
+
+    def through(self, decode: Callable[[Iterable[str]], Iterator[str]], held: str) -> "Sequel":
+        """The sequel of a decoding that has ``held`` back the end of the layer."""
+        return Sequel(lambda: decode(chain([held], self.read())), self.window)
+
 
-    def child(self, encoding: str, content: bytes, start: int, end: int) -> "Layer":
+class Layer(NamedTuple):
+    text: str
+    trace: Trace
+    sequel: Sequel | None = None
+
+    @staticmethod
+    def outermost(text: str) -> "Layer":
+        return Layer(text, Trace(len(text), (0, len(text))))
+
+    def below(
+        self, encoding: str | None, text: str, pieces: Sequence[Piece], sequel: Sequel | None
+    ) -> "Layer":
+        extent = self.trace.origin(*_source_of(pieces, 0, len(text))) if text else (0, 0)
+        depth = self.trace.depth + bool(encoding)
+        return Layer(text, Trace(len(text), extent, depth, encoding, self.trace, pieces), sequel)
+
+    def child(
+        self, encoding: str, text: str, start: int, end: int, sequel: Sequel | None = None
+    ) -> "Layer":
         """A layer that stands for a stretch of this one as a whole."""
-        text = content.decode(errors="surrogateescape")
-        return Layer(text, (*self.path, encoding), self, [Piece(0, len(text), start, end)])
+        return self.below(encoding, text, [Piece(0, len(text), start, end)], sequel)
+
+    def sequel_after(self, end: int) -> Sequel | None:
+        return self.sequel if end == len(self.text) else None
 
 
-def unwrap(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    """The layers one decoding below this one. Decompression stops soon after ``max_bytes``."""
-    if layer.parent is not None:
-        yield from _decompressed_streams(layer, max_bytes)
-        if BINARY.search(layer.text):
-            for run in READABLE_RUNS.finditer(layer.text):
-                yield Layer(run[0], layer.path, layer, [Piece(0, 0, run.start(), run.start())])
+@dataclass(frozen=True)
+class Escapes:
+    encoding: str
+    pattern: re.Pattern
+    decode: Callable[[str], str]
+
+    def layers(self, layer: Layer) -> Iterator[Layer]:
+        """Each stretch that has escapes, decoded in place, as a secret may be partly escaped."""
+        if not self.pattern.search(layer.text):
             return
-    yield from _unescaped(layer, "url", PERCENT_ESCAPES, _from_percent)
-    yield from _unescaped(layer, "unicode", UNICODE_ESCAPES, _from_unicode_escape)
+        for start, end in _stretches(layer.text):
+            sequel = layer.sequel_after(end)
+            text, pieces, held = self._decoded(layer.text, start, end, goes_on=bool(sequel))
+            if len(pieces) > 1:
+                sequel = sequel and sequel.through(self._decoded_blocks, held)
+                yield layer.below(self.encoding, text, pieces, sequel)
+
+    def _decoded(self, text: str, position: int, end: int, goes_on: bool) -> tuple[str, list, str]:
+        """A stretch decoded, its pieces, and any end that is held back as it may be cut short."""
+        parts, pieces = [], [Piece(0, 0, position, position)]
+        limit = end - LONGEST_ESCAPE if goes_on else end
+        for escape in self.pattern.finditer(text, position, end):
+            if escape.start() >= limit:
+                break
+            plain = escape[0][0] if escape.lastindex else self.decode(escape[0])
+            parts += [text[position : escape.start()], plain]
+            start = pieces[-1].end + len(parts[-2])
+            pieces.append(Piece(start, start + len(plain), *escape.span()))
+            position = escape.end()
+        limit = max(position, limit)
+        return "".join([*parts, text[position:limit]]), pieces, text[limit:end]
+
+    def _decoded_blocks(self, blocks: Iterable[str]) -> Iterator[str]:
+        held = ""
+        for block in blocks:
+            text, _, held = self._decoded(held + block, 0, len(held) + len(block), goes_on=True)
+            yield text
+        yield self._decoded(held, 0, len(held), goes_on=False)[0]
+
+
+def unwrap(layer: Layer) -> Iterator[Layer]:
+    """The layers one decoding below this one, but for decompression. None is longer than it."""
+    if layer.trace.parent is not None and BINARY.search(layer.text):
+        for run in READABLE_RUNS.finditer(layer.text):
+            copied = [Piece(0, 0, run.start(), run.start())]
+            yield layer.below(None, run[0], copied, layer.sequel_after(run.end()))
+        return
+    for escapes in ESCAPES:
+        yield from escapes.layers(layer)
     for run in BASE64_RUNS.finditer(layer.text):
         digits = run[0].translate(TO_STANDARD_BASE64)
+        goes_on = layer.sequel and OPEN_END.match(layer.text, run.end())
         # Other letters may be stuck to the front, so any of four digits could be the first.
         for aligned in (digits[skipped:] for skipped in range(4)):
-            whole = aligned[:-1] if len(aligned) % 4 == 1 else aligned
-            content = binascii.a2b_base64(whole + "=" * (-len(whole) % 4))
-            yield layer.child("base64", content, *run.span())
+            whole = len(aligned) // 4 * 4 if goes_on else len(aligned)
+            sequel = layer.sequel.through(_base64_blocks, aligned[whole:]) if goes_on else None
+            yield layer.child("base64", _from_base64(aligned[:whole]), *run.span(), sequel)
 
 
-def _decompressed_streams(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    content, start, counted = layer.text.encode(errors="surrogateescape"), 0, 0
+def decompress(layer: Layer) -> Iterator[Layer]:
+    """The windows of each compressed stream that starts in a decoded layer, made one at a time."""
+    if layer.trace.parent is None:
+        return
+    content, start, counted = _as_bytes(layer.text), 0, 0
+    for found in COMPRESSED_STARTS.finditer(content):
+        kind, own, span = found.lastgroup, memoryview(content)[found.start() :], None
+        for text, sequel in _windows(partial(_inflated_text, kind, own, layer.sequel)):
+            if span is None:
+                start += len(_as_text(content[counted : found.start()]))
+                counted, used = found.start(), sum(size for _, size in _inflate(kind, [own]))
+                span = start, min(start + len(_as_text(own[:used])), len(layer.text))
+            yield layer.child(kind, text, *span, sequel)
+
+
+def _source_of(pieces: Sequence[Piece], start: int, end: int) -> tuple[int, int]:
+    def source(position: int) -> tuple[int, int]:
+        piece = pieces[bisect_right(pieces, position, key=lambda p: p.start) - 1]
+        if position < piece.end:
+            return piece.source_start, piece.source_end
+        copied = piece.source_end + position - piece.end
+        return copied, copied + 1
 
-    def characters(first: int, end: int) -> int:
-        return len(content[first:end].decode(errors="surrogateescape"))
+    return source(start)[0], source(end - 1)[1]
+
+
+def _as_bytes(text: str) -> bytes:
+    return text.encode(errors="surrogateescape")
+
+
+def _as_text(content: bytes | memoryview) -> str:
+    return str(content, errors="surrogateescape")
+
+
+def _from_base64(digits: str) -> str:
+    whole = digits[:-1] if len(digits) % 4 == 1 else digits
+    return _as_text(binascii.a2b_base64(whole + "=" * (-len(whole) % 4)))
 
-    for found in COMPRESSED_STARTS.finditer(content):
-        inflated, used = _inflate(found.lastgroup, memoryview(content)[found.start() :], max_bytes)
-        if inflated:
-            start, counted = start + characters(counted, found.start()), found.start()
-            end = start + characters(counted, counted + used)
-            yield layer.child(found.lastgroup, inflated, start, min(end, len(layer.text)))
-
-
-def _unescaped(
-    layer: Layer, encoding: str, escapes: re.Pattern, decode: Callable[[str], str]
-) -> Iterator[Layer]:
-    """Each stretch that has escapes, decoded in place, as a secret may be partly escaped."""
-    if not escapes.search(layer.text):
-        return
-    for position, end in _stretches(layer.text):
-        parts, pieces = [], [Piece(0, 0, position, position)]
-        for escape in escapes.finditer(layer.text, position, end):
-            parts += [layer.text[position : escape.start()], decode(escape[0])]
-            start = pieces[-1].end + len(parts[-2])
-            pieces.append(Piece(start, start + len(parts[-1]), *escape.span()))
-            position = escape.end()
-        if parts:
-            text = "".join([*parts, layer.text[position:end]])
-            yield Layer(text, (*layer.path, encoding), layer, pieces)
+
+def _base64_blocks(blocks: Iterable[str]) -> Iterator[str]:
+    """The decoding of the digits that some blocks start with."""
+    digits = ""
+    for block in blocks:
+        run = BASE64_DIGITS.match(block)[0]
+        digits += run.translate(TO_STANDARD_BASE64)
+        if run != block:
+            break
+        whole = len(digits) // 4 * 4
+        yield _from_base64(digits[:whole])
+        digits = digits[whole:]
+    yield _from_base64(digits)
 
 
 def _stretches(text: str) -> Iterator[tuple[int, int]]:
@@ -173,8 +291,36 @@ def _from_unicode_escape(escape: str) -> str:
     return "\ufffd" if 0xD800 <= code < 0xE000 or code > 0x10FFFF else chr(code)
 
 
-def _inflate(kind: str, content: memoryview, max_bytes: int) -> tuple[bytes, int]:
-    """As much as can be read of a stream that may be cut short or damaged, and the bytes used."""
+ESCAPES = (
+    Escapes("url", PERCENT_ESCAPES, _from_percent),
+    Escapes("unicode", UNICODE_ESCAPES, _from_unicode_escape),
+)
+
+
+def _windows(read: Callable[[], Iterator[str]]) -> Iterator[tuple[str, Sequel | None]]:
+    """Overlapping windows of a text. A sequel reads it anew, so nothing has to be buffered."""
+
+    def read_from(block: int) -> Iterator[str]:
+        return islice(read(), block, None)
+
+    held = ""
+    for number, block in enumerate(read()):
+        if len(held) >= WINDOW_CHARS:
+            yield held, Sequel(partial(read_from, number), object())
+            held = MANY_SPACES.sub(" ", held)[-OVERLAP_CHARS:]
+        held += block
+    if held:
+        yield held, None
+
+
+def _inflated_text(kind: str, content: memoryview, sequel: Sequel | None) -> Iterator[str]:
+    later = map(_as_bytes, sequel.read() if sequel else ())
+    blocks = (block for block, _ in _inflate(kind, chain([content], later)))
+    return codecs.iterdecode(blocks, "utf-8", "surrogateescape")
+
+
+def _inflate(kind: str, parts: Iterable[bytes | memoryview]) -> Iterator[tuple[bytes, int]]:
+    """All that can be read of a stream that may be damaged, in blocks, with the bytes they used."""
     decompressor = {
         "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
         "zlib": zlib.decompressobj,
@@ -182,14 +328,19 @@ def _inflate(kind: str, content: memoryview, max_bytes: int) -> tuple[bytes, int
         "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 27),
         "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
     }[kind]()
-    # Zstandard takes no limit, but one feed of it cannot grow beyond a few megabytes.
-    limit = () if kind == "zstd" else (max_bytes + 1,)
-    inflated, used = bytearray(), 0
-    while used < len(content) and not decompressor.eof and len(inflated) <= max_bytes:
-        feed = content[used : used + FEED_BYTES]
-        used += len(feed)
-        try:
-            inflated += decompressor.decompress(feed, *limit)
-        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-            break
-    return bytes(inflated), used - len(decompressor.unused_data)
+    # One feed of the other formats cannot grow beyond a few megabytes.
+    limit = (BLOCK_BYTES,) if kind in ("bzip2", "xz") else ()
+    for part in parts:
+        for feed in (part[at : at + FEED_BYTES] for at in range(0, len(part), FEED_BYTES)):
+            while True:
+                try:
+                    block = decompressor.decompress(feed, *limit)
+                except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+                    yield b"", len(feed)
+                    return
+                yield block, len(feed) - len(decompressor.unused_data)
+                if decompressor.eof:
+                    return
+                if not (limit and block):
+                    break
+                feed = b""

@@ -3,8 +3,11 @@
 A worklist holds the layers still to be looked at. Each is scanned, and whatever can be decoded in
 it joins the list, until nothing new turns up. Findings are mapped back to the original text. All
 of this happens within a document, so the scan needs no shuffle.
+
+Compressed data is scanned window by window, so its size costs time but no memory.
 """
 
+import math
 import re
 from collections import deque
 from collections.abc import Iterator
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.llm.batches import per_text, unused_name, with_fields
-from roadtoll.llm.layers import Layer, unwrap
+from roadtoll.llm.layers import Layer, Trace, decompress, unwrap
 from roadtoll.llm.texts import Texts
 
 # Each kind of secret: its pattern, the group that must be long enough, and how long.
@@ -30,7 +33,7 @@ DETECTORS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),
 }
-# An encoded stretch that was too large to unwrap, and so cannot be cleared.
+# An encoded stretch that a limit on expansion kept from being unwrapped, and so from being cleared.
 OPAQUE = "opaque"
 KINDS = (*DETECTORS, OPAQUE)
 
@@ -39,7 +42,9 @@ MIN_ALLOWANCE = 1 << 22
 SECRET_FIELDS = "secrets array<struct<kind: string, start: long, end: long, layers: array<string>>>"
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text", max_expansion: int = 64) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, text_col: str = "text", max_expansion: int | None = None
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and enclosing ``layers`` of each finding.
 
     Spans cover the whole match, count code points from 0 and leave the end out. They are in order
@@ -47,8 +52,9 @@ def find_secrets(docs: DataFrame, text_col: str = "text", max_expansion: int = 6
     base64 or compressed data gets the span of that whole run. A null or empty text has no findings.
     Every row is kept, and an input column named ``secrets`` is replaced.
 
-    A text may unwrap to ``max_expansion`` times its length, and to four million characters in any
-    case. What goes beyond that, such as a decompression bomb, is reported with the kind ``opaque``.
+    Every layer is scanned to its end. To bound the time that a hostile text can take, give
+    ``max_expansion``. A text may then unwrap to that many times its length, and to four million
+    characters in any case. What goes beyond that is reported with the kind ``opaque``.
     """
 
     def find(texts: Texts) -> dict[str, list]:
@@ -58,7 +64,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", max_expansion: int = 6
 
 
 def redact_secrets(
-    docs: DataFrame, text_col: str = "text", mask: str = "[REDACTED]", max_expansion: int = 64
+    docs: DataFrame,
+    text_col: str = "text",
+    mask: str = "[REDACTED]",
+    max_expansion: int | None = None,
 ) -> DataFrame:
     """Put one ``mask`` in place of each stretch that ``find_secrets`` reports. Nulls stay null."""
 
@@ -78,32 +87,44 @@ def redact_secrets(
     return docs.withColumn(text_col, F.coalesce(changed, text_col)).drop(changed)
 
 
-def scan(text: str, max_expansion: int = 64) -> list[tuple[str, int, int, tuple[str, ...]]]:
-    """The findings in one text, each under the fewest layers that reveal it."""
-    allowance = max(MIN_ALLOWANCE, max_expansion * len(text))
-    found: dict[tuple[str, int, int], tuple[str, ...]] = {}
-    worklist, seen = deque([Layer(text)]), set()
-    while worklist:
-        layer = worklist.popleft()
+def scan(text: str, max_expansion: int | None = None) -> list[tuple[str, int, int, tuple]]:
+    """The findings in one text, each under the fewest layers that revealed it."""
+    allowance = math.inf
+    if max_expansion is not None:
+        allowance = len(text) + max(MIN_ALLOWANCE, max_expansion * len(text))
+    found: dict[tuple[str, int, int], Trace] = {}
+    seen = set()
+    # A frame has a layer's identity, the windows still to come from it, and the worklist of one.
+    frames = [(None, iter(()), deque([Layer.outermost(text)]))]
+    while frames:
+        _, windows, worklist = frames[-1]
+        is_window = not worklist
+        layer = next(windows, None) if is_window else worklist.popleft()
+        if layer is None:
+            frames.pop()
+            continue
+        trace, content = layer.trace, layer.text.encode(errors="surrogateescape")
+        # The same content from the same place is a second route to one layer, unless it goes on
+        # differently. If it came out of itself, it is a cycle in any case.
+        identity = trace.extent, xxhash.xxh3_128_digest(content)
+        route = identity, layer.sequel and layer.sequel.window
+        if not content or route in seen or any(identity == frame[0] for frame in frames):
+            continue
+        seen.add(route)
+        if len(layer.text) > allowance:
+            found.setdefault((OPAQUE, *trace.extent), trace)
+            if is_window:
+                found.setdefault((OPAQUE, *trace.parent.extent), trace.parent)
+                frames.pop()
+            continue
+        allowance -= len(layer.text)
         for kind, start, end in _matches(layer.text):
-            found.setdefault((kind, *layer.origin(start, end)), layer.path)
-        # A character has up to four bytes, so a stream that is cut off exceeds the allowance.
-        for child in unwrap(layer, 4 * allowance):
-            if not child.text:
-                continue
-            origin = child.origin(0, len(child.text))
-            # The same content from the same place is a cycle, or a second route to one layer.
-            identity = origin, xxhash.xxh3_128_digest(child.text.encode(errors="surrogateescape"))
-            if identity in seen:
-                continue
-            seen.add(identity)
-            if len(child.text) + len(child.path) > allowance:
-                found.setdefault((OPAQUE, *origin), child.path)
-            else:
-                allowance -= len(child.text) + len(child.path)
-                worklist.append(child)
+            span = (kind, *trace.origin(start, end))
+            found[span] = min(found.get(span, trace), trace, key=lambda each: each.depth)
+        worklist.extend(unwrap(layer))
+        frames.append((identity, decompress(layer), deque()))
     spans = sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
-    return [(*span, found[span]) for span in spans]
+    return [(*span, found[span].path()) for span in spans]
 
 
 def _matches(text: str) -> Iterator[tuple[str, int, int]]:
