@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtoll.records.revisions import effective_revisions, open_accident_store
+from roadtoll.records.revisions import current_records, effective_revisions, open_accident_store
 from roadtoll.sources.tables import load_tables
-from roadtoll.workspace import output_folder, pin
+from roadtoll.workspace import output_folder
 
 
 def upsert_accident_revisions(
@@ -12,12 +12,12 @@ def upsert_accident_revisions(
 ) -> DataFrame:
     """Merge revisions into the stored table ``current_accidents``, and return that table.
 
-    The first run fills it from ``accident``. Every run then writes only the crashes that change.
+    The first run fills it from ``accident``. Every run then appends only the crashes that change.
     Revisions can come in any order, in any batches and more than once: the newest one stands.
     """
     accident, revisions = load_tables(spark, data_dir, "accident", "accident_revision")
     table = open_accident_store(accident, f"{output_folder(spark, output_dir)}/current_accidents")
-    changes = pin(effective_revisions(revisions, table).drop("replaced"))
+    changes = effective_revisions(revisions, table)
     if not changes.isEmpty():
-        table.upsert(changes, table.last_batch() + 1)
-    return table.read().drop("revised_at")
+        table.append(changes, table.last_batch() + 1)
+    return current_records(table).drop("revised_at")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.sources.incremental import KeyedTable
+from roadtoll.operators.joins import join_lookup
+from roadtoll.sources.incremental import BATCH, BatchTable, in_key_range, newest_per_key
 from roadtoll.workspace import pin
 
 # The later change wins, and among equally late ones the higher id.
@@ -13,7 +14,7 @@ VERSION = ("revised_at", "revision_id")
 INITIAL_BATCH = -1
 
 
-def open_accident_store(accidents: DataFrame, path: str) -> KeyedTable:
+def open_accident_store(accidents: DataFrame, path: str) -> BatchTable:
     """The versioned accident table at ``path``, filled from ``accidents`` if it is new.
 
     Those first rows have a null version, which every revision beats.
@@ -22,28 +23,45 @@ def open_accident_store(accidents: DataFrame, path: str) -> KeyedTable:
     initial = accidents.withColumns(
         {"revised_at": nothing.cast("timestamp_ntz"), "revision_id": nothing.cast("bigint")}
     )
-    table = KeyedTable(accidents.sparkSession, path, initial.schema, "accident_no")
-    table.upsert(initial, INITIAL_BATCH)
+    table = BatchTable(accidents.sparkSession, path, initial.schema)
+    table.append(initial, INITIAL_BATCH)
     return table
 
 
+def current_records(store: BatchTable) -> DataFrame:
+    """The newest record of each crash. Only the revised crashes' versions have to be compared."""
+    stored = store.read()
+    initial, revised = stored.where(F.col(BATCH) == INITIAL_BATCH), _revised(stored)
+    unrevised = initial.join(revised, "accident_no", "left_anti")
+    return unrevised.unionByName(newest_per_key(revised, "accident_no", VERSION)).drop(BATCH)
+
+
 def effective_revisions(
-    messages: DataFrame, store: KeyedTable, before: int | None = None
+    messages: DataFrame, store: BatchTable, before: int | None = None
 ) -> DataFrame:
-    """The newest message about each crash, if it is newer than the record stored before a batch.
+    """The newest message about each crash, if it is newer than all that were stored before a batch.
 
-    Returns the columns of the store, and the record that it displaces in the struct ``replaced``,
-    which is null for a new crash. Only the parts of the store that hold those crashes are read.
+    Returns the columns of the store. The accidents that the store started from are not read.
     """
-    record, version = F.struct(*store.columns), F.struct(*VERSION)
-    newest = pin(
-        messages.groupBy("accident_no").agg(F.max_by(record, version).alias("new")).select("new.*")
-    )
-    standing = store.look_up(newest, before).select(
-        "accident_no", record.alias("replaced"), version.alias("stored_version")
-    )
-    return (
+    newest = pin(newest_per_key(messages.select(*store.columns), "accident_no", VERSION))
+    if store.last_batch(before) == INITIAL_BATCH:
+        return newest
+    version = F.struct(*VERSION)
+    earlier = in_key_range(_revised(store.read(before)), newest, "accident_no")
+    standing = earlier.groupBy("accident_no").agg(F.max(version).alias("stored_version"))
+    return pin(
         newest.join(standing, "accident_no", "left")
-        .where(F.isnull("replaced.revision_id") | (version > F.col("stored_version")))
+        .where(F.isnull("stored_version") | (version > F.col("stored_version")))
         .drop("stored_version")
     )
+
+
+def replaced_records(revisions: DataFrame, store: BatchTable, before: int) -> DataFrame:
+    """The records that some ``effective_revisions`` displace. A new crash displaces none."""
+    stored = in_key_range(store.read(before), revisions, "accident_no")
+    versions = join_lookup(stored, revisions.select("accident_no"), ["accident_no"], "inner")
+    return newest_per_key(versions, "accident_no", VERSION)
+
+
+def _revised(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col(BATCH) > INITIAL_BATCH)

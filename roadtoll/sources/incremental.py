@@ -1,205 +1,61 @@
-"""Parquet tables that grow one batch at a time and tolerate a stop at any moment."""
+"""Parquet tables that grow one batch at a time and tolerate a stop at any moment.
+
+They are ordinary tables partitioned by batch number, which any Parquet reader can open. A row is
+updated by appending its new version, and ``newest_per_key`` gives the current ones.
+"""
 
-import math
 from collections.abc import Sequence
-from functools import reduce
-from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from roadtoll import filesystem
-from roadtoll.operators.joins import join_lookup
 from roadtoll.operators.small_tables import literal_table
-from roadtoll.session import shuffle_partitions
 
 BATCH = "batch"
-BUCKET = "bucket"
 
 
 class BatchTable:
     """An append-only table with a ``batch=<number>`` folder per batch.
 
-    A batch counts once its marker exists, and is never written again after that.
+    Batches come in ascending order. One counts once its marker exists, and is never written again
+    after that.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._spark, self._path, self._columns = spark, path, schema.names
+        self._spark, self._path, self.columns = spark, path, schema.names
         self._schema = StructType([*schema.toNullable(), StructField(BATCH, LongType())])
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished batches, ascending."""
+    def last_batch(self, before: int | None = None) -> int | None:
+        """The number of the newest finished batch, or of the newest before a given one."""
         numbers = map(int, filesystem.child_names(self._spark, f"{self._path}/_finished"))
-        return sorted(number for number in numbers if before is None or number < before)
+        return max((n for n in numbers if before is None or n < before), default=None)
 
-    def append(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
+    def append(self, rows: DataFrame, batch: int) -> None:
         marker = f"{self._path}/_finished/{batch}"
         if not filesystem.exists(self._spark, marker):
-            writer = rows.select(*self._columns, *partition_by).write.partitionBy(*partition_by)
-            writer.save(self.folder(batch), "parquet", "overwrite", partitionOverwriteMode="static")
+            rows.select(*self.columns).write.parquet(f"{self._path}/{BATCH}={batch}", "overwrite")
             filesystem.touch(self._spark, marker)
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all, with their ``BATCH`` number."""
-        batches = self.batches() if batches is None else batches
-        return self.read_folders([self.folder(batch) for batch in batches])
-
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some batches' folders, or in some of their subfolders."""
-        if not folders:
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those before one, with their ``BATCH`` number."""
+        last = self.last_batch(before)
+        if last is None:
             return literal_table(self._spark, [], self._schema.toDDL())
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*folders).select(*self._schema.names)
+        return self._spark.read.schema(self._schema).parquet(self._path).where(F.col(BATCH) <= last)
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The newest batch alone, for tables in which each batch is a whole new version."""
-        return self.read(self.batches(before)[-1:]).drop(BATCH)
+        return self.read(before).where(F.col(BATCH) == self.last_batch(before)).drop(BATCH)
 
-    def folder(self, batch: int) -> str:
-        return f"{self._path}/{BATCH}={batch}"
 
+def newest_per_key(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """For each key, the row that is greatest in the ``version`` columns. Nulls there are least."""
+    newest = F.max_by(F.struct(*rows.columns), F.struct(*version)).alias("newest")
+    return rows.groupBy(key).agg(newest).select("newest.*")
 
-class LogTable:
-    """An append-only table that stays cheap to read, however many batches it has had.
 
-    Batches land under ``table``. Every ``merge_every`` of them are copied into one part under
-    ``merged``, in the order of the key, and so in turn are those parts. The folders that a read
-    opens, and the times that a row is copied, grow with the logarithm of the number of batches.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: str, merge_every: int = 16
-    ):
-        if merge_every < 2:
-            raise ValueError("A merge needs at least two parts.")
-        self._spark, self._path, self._schema = spark, path, schema
-        self._key, self._merge_every = key, merge_every
-
-    def batches(self, before: int | None = None) -> list[int]:
-        return self._level(0).batches(before)
-
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add the next batch. Repeating the last one only finishes a merge that was cut short."""
-        self._level(0).append(rows, batch)
-        for level in count():
-            parts = self._parts().get(level)
-            if parts is None:
-                return
-            if len(parts) >= self._merge_every:
-                merged = self._level(level).read(parts).orderBy(self._key)
-                self._level(level + 1).append(merged, parts[-1])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those that came before a batch."""
-        levels = (self._level(level).read(parts) for level, parts in self._parts(before).items())
-        return reduce(DataFrame.unionByName, levels).drop(BATCH)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither ``read`` nor a repeat of the last batch depends on."""
-        last = max(self.batches(), default=None)
-        return [
-            self._level(level).folder(batch)
-            for level, needed in self._parts(before=last).items()
-            for batch in self._level(level).batches(before=last)
-            if batch not in needed
-        ]
-
-    def _level(self, level: int) -> BatchTable:
-        folder = f"merged/{level}" if level else "table"
-        return BatchTable(self._spark, f"{self._path}/{folder}", self._schema)
-
-    def _parts(self, before: int | None = None) -> dict[int, list[int]]:
-        """Each level's parts that no higher level holds. A part has its last batch's number."""
-        top = len(filesystem.child_names(self._spark, f"{self._path}/merged"))
-        parts, covered = {}, -math.inf
-        for level in range(top, -1, -1):
-            parts[level] = [n for n in self._level(level).batches(before) if n > covered]
-            covered = max(parts[level], default=covered)
-        return parts
-
-
-class KeyedTable:
-    """A table with one current row per key, in which a later batch replaces an earlier one.
-
-    A batch writes only the rows that it changes, and reading lays those over the last snapshot.
-    A new snapshot every ``snapshot_every`` batches keeps that cheap. Snapshots are laid out in
-    buckets by key, as many as the session that creates the table has shuffle partitions, so looking
-    up a few keys opens only a few files.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: str, snapshot_every: int = 16
-    ):
-        self._spark, self._layout = spark, f"{path}/_buckets"
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self._changes = BatchTable(spark, f"{path}/changes", schema)
-        self.columns, self._key, self._snapshot_every = schema.names, key, snapshot_every
-
-    def last_batch(self) -> int | None:
-        return max([*self._snapshots.batches(), *self._changes.batches()], default=None)
-
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Update and insert ``rows``, one per key. Repeating a stored batch changes nothing."""
-        last = self.last_batch()
-        if last is None:
-            self._write_snapshot(rows, batch)
-        elif batch > last:
-            self._changes.append(rows, batch)
-            if len(self._parts()[1]) >= self._snapshot_every:
-                self._write_snapshot(self.read(), batch)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
-        snapshot, changes = self._parts(before)
-        return self._overlay(self._snapshots.read(snapshot), changes)
-
-    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for only the distinct keys of ``wanted``, which is read twice."""
-        snapshot, changes = self._parts(before)
-        folders = []
-        for folder in map(self._snapshots.folder, snapshot):
-            buckets = wanted.select(self._bucket()).distinct().collect()
-            touched = {f"{BUCKET}={number}" for (number,) in buckets}
-            present = touched.intersection(filesystem.child_names(self._spark, folder))
-            folders = [f"{folder}/{name}" for name in sorted(present)]
-        rows = self._overlay(self._snapshots.read_folders(folders), changes)
-        return join_lookup(rows, wanted.select(self._key), [self._key], "inner")
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither the current rows nor a repeat of the last batch depend on."""
-        snapshot, _ = self._parts(before=self.last_batch())
-        return [
-            table.folder(batch)
-            for needed in snapshot
-            for table, end in ((self._snapshots, needed), (self._changes, needed + 1))
-            for batch in table.batches(before=end)
-        ]
-
-    def _write_snapshot(self, rows: DataFrame, batch: int) -> None:
-        bucketed = rows.withColumn(BUCKET, self._bucket()).repartition(BUCKET)
-        self._snapshots.append(bucketed, batch, [BUCKET])
-
-    def _bucket(self) -> Column:
-        """The number of buckets is fixed when it is first needed, and kept with the table."""
-        if not filesystem.child_names(self._spark, self._layout):
-            filesystem.touch(self._spark, f"{self._layout}/{shuffle_partitions(self._spark)}")
-        (buckets,) = filesystem.child_names(self._spark, self._layout)
-        return F.pmod(F.xxhash64(self._key), F.lit(int(buckets)))
-
-    def _overlay(self, rows: DataFrame, changes: Sequence[int]) -> DataFrame:
-        if changes:
-            newest_first = Window.partitionBy(self._key).orderBy(F.desc(BATCH))
-            changed = self._changes.read(changes)
-            unchanged = join_lookup(rows, changed.select(self._key), [self._key], "left_anti")
-            newest = changed.withColumn(BATCH, F.row_number().over(newest_first))
-            rows = unchanged.unionByName(newest.where(F.col(BATCH) == 1))
-        return rows.select(*self.columns)
-
-    def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the batches of changes since."""
-        snapshots = self._snapshots.batches(before)
-        if not snapshots:
-            return [], []
-        newest = snapshots[-1]
-        return [newest], [batch for batch in self._changes.batches(before) if batch > newest]
+def in_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows between a batch's least and greatest key. Parquet can skip the others."""
+    return stored.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))

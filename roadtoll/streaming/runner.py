@@ -1,12 +1,12 @@
 """Running a stream until it has caught up, so that every row takes effect exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadtoll.sources.incremental import LogTable
+from roadtoll.session import default_settings
+from roadtoll.sources.incremental import BATCH, BatchTable, in_key_range
 from roadtoll.workspace import pin
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -36,35 +36,25 @@ def catch_up(
 
 
 def append_first_copies(stream: DataFrame, key: str, path: str) -> DataFrame:
-    """Append each ``key`` of the stream once to a ``LogTable`` at ``path``, and return its rows.
+    """Append each ``key`` of the stream once to ``<path>/table``, and return all its rows.
 
     Rows with the same key must be identical. The table itself is the record of what has been
     seen: a copy may come after any delay, so stream state would grow for ever, and it would also
     send all copies of a row to one task.
     """
-    table = LogTable(stream.sparkSession, path, stream.schema, key)
+    table = BatchTable(stream.sparkSession, f"{path}/table", stream.schema)
 
     def append(rows: DataFrame, batch: int) -> None:
         rows = rows.distinct()
-        if table.batches(before=batch):
+        if table.last_batch(before=batch) is not None:
             rows = pin(rows)
-            # The bounds let Parquet skip the part of the history that cannot hold these keys.
-            in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
-            rows = rows.join(table.read(before=batch).where(in_range), key, "left_anti")
+            rows = rows.join(in_key_range(table.read(before=batch), rows, key), key, "left_anti")
         table.append(rows, batch)
 
     catch_up(stream, append, path)
-    return table.read()
+    return table.read().drop(BATCH)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Keep the state of streams started inside in RocksDB, unless the session says otherwise."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return default_settings(spark, _STATE_ON_DISK)

@@ -7,8 +7,13 @@ from pyspark.sql.types import StructType
 from roadtoll.functions import crash
 from roadtoll.functions.numeric import sum_or_zero
 from roadtoll.records.accidents import count_by_hour_of_week, weigh_deaths
-from roadtoll.records.revisions import INITIAL_BATCH, effective_revisions, open_accident_store
-from roadtoll.sources.incremental import BatchTable, KeyedTable
+from roadtoll.records.revisions import (
+    INITIAL_BATCH,
+    effective_revisions,
+    open_accident_store,
+    replaced_records,
+)
+from roadtoll.sources.incremental import BATCH, BatchTable, in_key_range, newest_per_key
 from roadtoll.sources.tables import load_table, stream_table
 from roadtoll.streaming.runner import catch_up, state_on_disk
 from roadtoll.workspace import output_folder, pin
@@ -56,19 +61,18 @@ def stream_unprotected_ratio(
 ) -> DataFrame:
     """Keep each crash's head count, deaths and unprotected share current as its people arrive.
 
-    A batch reads and writes only the crashes that it touches, under ``live_head_counts``. The
-    first run copies the crashes' severities there, and later runs keep to that copy.
+    Under ``live_head_counts``, a batch appends the crashes that it touches to ``changes``. Once the
+    stream has caught up, ``table`` gets the newest row of each crash.
     """
     path = f"{output_folder(spark, output_dir)}/live_head_counts"
     schema = StructType.fromDDL(_HEAD_COUNT_COLUMNS)
-    table = KeyedTable(spark, f"{path}/table", schema, key="accident_no")
+    changes = BatchTable(spark, f"{path}/changes", schema)
     accident = load_table(spark, data_dir, "accident").select("accident_no", "severity")
-    severities = KeyedTable(spark, f"{path}/severities", accident.schema, key="accident_no")
-    severities.upsert(accident, INITIAL_BATCH)
 
     def store(updated: DataFrame, batch: int) -> None:
         updated = pin(updated)
-        table.upsert(updated.join(severities.look_up(updated), "accident_no"), batch)
+        severities = in_key_range(accident, updated, "accident_no")
+        changes.append(updated.join(severities, "accident_no"), batch)
 
     head_counts = (
         stream_table(spark, data_dir, "person", files_per_batch)
@@ -83,7 +87,9 @@ def stream_unprotected_ratio(
     )
     with state_on_disk(spark):
         catch_up(head_counts, store, path, mode="update")
-    return table.read()
+    current = newest_per_key(changes.read(), "accident_no", [BATCH]).drop(BATCH)
+    current.write.parquet(f"{path}/table", mode="overwrite")
+    return spark.read.schema(schema).parquet(f"{path}/table")
 
 
 def stream_revised_toll(
@@ -105,13 +111,13 @@ def stream_revised_toll(
     tolls.append(opening, INITIAL_BATCH)
 
     def revise(messages: DataFrame, batch: int) -> None:
-        revisions = pin(effective_revisions(messages, records, before=batch))
+        revisions = effective_revisions(messages, records, before=batch)
         entries = (
             tolls.read_latest(before=batch)
             .unionByName(_toll_entries(revisions, sign=1))
-            .unionByName(_toll_entries(revisions.select("replaced.*"), sign=-1))
+            .unionByName(_toll_entries(replaced_records(revisions, records, batch), sign=-1))
         )
-        records.upsert(revisions, batch)
+        records.append(revisions, batch)
         tolls.append(_net_toll(entries), batch)
 
     catch_up(stream_table(spark, data_dir, "accident_revision", files_per_batch), revise, path)

@@ -92,7 +92,7 @@ def test_revisions_can_be_applied_in_any_order_and_twice(spark, awkward_dir, tmp
         pq.write_table(batch, tmp_path / "accident_revision.parquet")
         table = revisions.upsert_accident_revisions(spark, str(tmp_path), str(tmp_path / "out"))
     assert_matches_sql(table, revisions_sql.UPSERT_ACCIDENT_REVISIONS, awkward_dir)
-    assert len(list(tmp_path.glob("out/current_accidents/changes/batch=*"))) == 2
+    assert len(list(tmp_path.glob("out/current_accidents/batch=[0-9]*"))) == 2
 
 
 def test_a_resumed_scorer_keeps_its_model_and_agrees_with_batch_scoring(spark, large_dir, tmp_path):

@@ -1,10 +1,8 @@
-import shutil
-
 import pytest
 from pyspark.sql.types import StructType
 
 from roadtoll.operators.small_tables import literal_table
-from roadtoll.sources.incremental import BatchTable, KeyedTable, LogTable
+from roadtoll.sources.incremental import BATCH, BatchTable, in_key_range, newest_per_key
 from roadtoll.streaming.runner import append_first_copies
 
 COLUMNS = "key string, value int"
@@ -26,34 +24,17 @@ def test_a_half_written_batch_is_invisible_and_a_finished_one_is_final(spark, ba
     assert table.read_latest(before=1).collect() == [("a", 1)]
 
 
-def test_a_log_merges_its_batches_and_needs_no_superseded_folder(spark, batch, tmp_path):
-    table = LogTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), "key", merge_every=2)
-    assert (table.read().count(), table.superseded_folders()) == (0, [])
-    rows = [(f"k{number}", number) for number in range(7)]
-    for key, number in rows:
-        table.append(batch(**{key: number}), number)
-        for folder in table.superseded_folders():
-            shutil.rmtree(folder, ignore_errors=True)
-        table.append(batch(repeated=0), number)
-        assert sorted(table.read().collect()) == rows[: number + 1]
-        assert sorted(table.read(before=number).collect()) == rows[:number]
-    opened = {name.split(str(tmp_path))[1].rpartition("/")[0] for name in table.read().inputFiles()}
-    assert opened == {"/merged/2/batch=3", "/merged/1/batch=5", "/table/batch=6"}
-
-
-def test_a_merge_that_was_cut_short_is_invisible_and_then_redone(spark, batch, tmp_path):
-    schema = StructType.fromDDL(COLUMNS)
-    for number, rows in enumerate([batch(a=1), batch()]):
-        BatchTable(spark, str(tmp_path / "table"), schema).append(rows, number)
-    batch(leftover=0).write.parquet(str(tmp_path / "merged/1/batch=1"))
-    table = LogTable(spark, str(tmp_path), schema, "key", merge_every=2)
-    assert table.read().collect() == [("a", 1)]
-    table.append(batch(), 1)
-    assert table.read().collect() == [("a", 1)]
-    assert all("/merged/" in name for name in table.read().inputFiles())
+def test_a_batch_that_was_cut_short_is_hidden_behind_finished_ones(spark, batch, tmp_path):
+    table = BatchTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS))
+    assert table.read_latest().count() == 0
+    table.append(batch(a=1), 0)
+    batch(leftover=0).write.parquet(str(tmp_path / "batch=1"))
+    assert table.read().collect() == [("a", 1, 0)]
+    table.append(batch(b=2), 1)
+    assert sorted(spark.read.parquet(str(tmp_path)).collect()) == [("a", 1, 0), ("b", 2, 1)]
 
 
-def test_a_stream_recognises_copies_of_merged_rows(spark, batch, tmp_path):
+def test_a_stream_recognises_copies_many_batches_later(spark, batch, tmp_path):
     inbox = str(tmp_path / "inbox")
 
     def catch_up_with(rows):
@@ -62,40 +43,34 @@ def test_a_stream_recognises_copies_of_merged_rows(spark, batch, tmp_path):
         return append_first_copies(stream, "key", str(tmp_path / "out"))
 
     early = {f"k{number}": number for number in range(16)}
-    assert all("/merged/" in name for name in catch_up_with(batch(**early)).inputFiles())
+    assert dict(catch_up_with(batch(**early)).collect()) == early
     assert sorted(catch_up_with(batch(k3=3, z=0)).collect()) == [*sorted(early.items()), ("z", 0)]
 
 
-def test_later_batches_replace_rows_across_snapshots(spark, batch, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), "key", snapshot_every=3)
-    assert table.read().count() == 0
+def test_later_batches_replace_rows_and_earlier_states_stay_readable(spark, batch, tmp_path):
+    table = BatchTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS))
+
+    def current(before: int | None = None) -> list:
+        return sorted(newest_per_key(table.read(before), "key", [BATCH]).drop(BATCH).collect())
+
     history = [{}]
     for number, changes in enumerate(
         [{"a": 1, "b": 1}, {"a": 2}, {"a": 3, "c": 3}, {}, {"b": None}]
     ):
-        table.upsert(batch(**changes), number)
-        table.upsert(batch(repeated=0), number)
+        table.append(batch(**changes), number)
+        table.append(batch(repeated=0), number)
         history.append({**history[-1], **changes})
-        assert sorted(table.read().collect()) == sorted(history[-1].items())
-    assert dict(table.read(before=2).collect()) == history[2]
-    assert sorted(
-        path.name for path in tmp_path.glob("snapshots/batch=*")
-    ) == ["batch=0", "batch=3"]
-    assert [folder.removeprefix(str(tmp_path)) for folder in table.superseded_folders()] == [
-        "/snapshots/batch=0",
-        *(f"/changes/batch={number}" for number in (1, 2, 3)),
-    ]
-
-
-def test_looking_up_a_few_keys_opens_only_their_buckets(spark, batch, tmp_path, configure):
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), "key")
-    table.upsert(batch(**{f"k{number}": number for number in range(200)}), 0)
-    configure("spark.sql.shuffle.partitions", "3")
-    found = table.look_up(batch(k7=None))
-    assert found.collect() == [("k7", 7)]
-    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 8)
-
-    table.upsert(batch(k7=-7, k8=-8, new=1), 1)
-    wanted = batch(k7=None, k9=None, new=None, absent=None)
-    assert dict(table.look_up(wanted).collect()) == {"k7": -7, "k9": 9, "new": 1}
-    assert dict(table.look_up(wanted, before=1).collect()) == {"k7": 7, "k9": 9}
+        assert current() == sorted(history[-1].items())
+    assert dict(current(before=2)) == history[2]
+
+
+def test_the_batch_and_the_key_range_prune_the_scan(spark, batch, tmp_path, capsys):
+    table = BatchTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS))
+    table.append(batch(a=1, c=1, e=1), 0)
+    table.append(batch(c=2), 1)
+    found = in_key_range(table.read(before=1), batch(b=None, d=None), "key")
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "<= 0)]" in plan and "GreaterThanOrEqual(key,b), LessThanOrEqual(key,d)" in plan
+    assert found.collect() == [("c", 1, 0)]
+    assert in_key_range(table.read(), batch(), "key").isEmpty()
