@@ -27,25 +27,31 @@ from roadtoll.plans import associations
 from roadtoll.records import persons
 from roadtoll.records.accidents import ACCIDENT_KEY
 from roadtoll.records.balanced import PERSON_TRAITS
+from roadtoll.records.cleaning import Cleaning
 from roadtoll.records.features import LABEL, crash_variables
-from roadtoll.sources.tables import load_tables
 from roadtoll.workspace import stage
 
 Imputer = Callable[[DataFrame], DataFrame]
 
 
-def association_stability(spark: SparkSession, data_dir: str, runs: int = 30) -> DataFrame:
+def association_stability(
+    spark: SparkSession, data_dir: str, runs: int = 30, cleaning: Cleaning = Cleaning()
+) -> DataFrame:
     """Repeat the balanced association matrices, each time with new imputations and samples.
 
     Gives each pair's mean and standard deviation over the runs, and ``top_share``: how often the
-    predictor told most about its outcome. Ties go to the first predictor by name.
+    predictor told most about its outcome. Ties go to the first predictor by name. It needs the raw
+    tables, because saved ones no longer show what was imputed.
     """
     if runs < 1:
         raise ValueError("There must be at least one run.")
-    accident, person, vehicle = load_tables(spark, data_dir, "accident", "person", "vehicle")
-    cleaned = persons.cleaned_columns()
+    if cleaning.saved_dir:
+        raise ValueError("Saved tables are already imputed, so they cannot be imputed again.")
+    accident, person, vehicle = cleaning.raw(spark, data_dir, "accident", "person", "vehicle")
+    cleaned = persons.cleaned_columns(cleaning.placeholders)
     keep = {name: cleaned[name] for name in (*ACCIDENT_KEY, *PERSON_TRAITS)}
-    people = number_copies(persons.recorded_flags(person, vehicle, keep))
+    recorded = persons.recorded_flags(person, vehicle, keep, placeholders=cleaning.placeholders)
+    people = number_copies(recorded)
     impute = persons.flag_imputer(people, runs=runs)
 
     def of_crashes() -> DataFrame:
