@@ -1,4 +1,8 @@
-"""Jobs that cluster fatal crashes, and the drivers, riders and passengers in them."""
+"""Jobs that cluster fatal crashes, and the drivers, riders and passengers in them.
+
+The jobs that export take the number of clusters as ``k``. With ``k=None`` they use the number at
+the bend of the elbow curve. A ``seed`` starts the clustering, and leaves the sample as it is.
+"""
 
 from collections.abc import Sequence
 
@@ -8,15 +12,15 @@ from pyspark.sql import functions as F
 from roadtoll import codes
 from roadtoll.functions import crash
 from roadtoll.functions.numeric import denoise
-from roadtoll.operators.clustering import ELBOW_RANGE, assign_nearest, elbow_table, fit_kmeans
+from roadtoll.operators.clustering import assign_nearest
 from roadtoll.operators.copies import COPY, number_copies
 from roadtoll.operators.joins import join_parent
 from roadtoll.operators.profiles import describe_groups
 from roadtoll.operators.sampling import balance_classes
 from roadtoll.operators.scaling import scale_to_range
+from roadtoll.plans.clusters import Points
 from roadtoll.records.cleaning import Cleaning
 from roadtoll.records.features import HAZARD_ATTRIBUTES, motorists_in_fatal_crashes
-from roadtoll.sources.exports import write_clusters
 from roadtoll.sources.tables import load_table, load_tables
 from roadtoll.workspace import output_folder, stage
 
@@ -48,6 +52,8 @@ def hazard_clusters(
     data_dir: str,
     output_dir: str | None = None,
     cleaning: Cleaning = Cleaning(),
+    k: int | None = HAZARD_CLUSTERS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Cluster people in fatal crashes by speed zone and protection, and export each cluster.
 
@@ -57,23 +63,25 @@ def hazard_clusters(
     Writes the clusters' rows and profiles, and the elbow curve, under ``hazard_clusters``.
     """
     population = cleaning.motorists(spark, data_dir)
-    return publish_hazard_clusters(population, output_folder(spark, output_dir))
+    return publish_hazard_clusters(population, output_folder(spark, output_dir), k, seed)
 
 
 def hazard_cluster_elbow(
-    spark: SparkSession, data_dir: str, cleaning: Cleaning = Cleaning()
+    spark: SparkSession, data_dir: str, cleaning: Cleaning = Cleaning(), seed: int = SEED
 ) -> DataFrame:
     """Show how closely 1 to 14 clusters fit the people that ``hazard_clusters`` keeps."""
-    points = _balanced_points(cleaning.motorists(spark, data_dir))
-    return elbow_table(spark, fit_kmeans(points, _scaled(SPEED_AND_PROTECTION), ELBOW_RANGE, SEED))
+    return balanced_points(cleaning.motorists(spark, data_dir)).elbow(seed)
 
 
 def hazard_cluster_profiles(
-    spark: SparkSession, data_dir: str, cleaning: Cleaning = Cleaning()
+    spark: SparkSession,
+    data_dir: str,
+    cleaning: Cleaning = Cleaning(),
+    k: int = HAZARD_CLUSTERS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Describe who is in each of the ``hazard_clusters``, and how severe their crashes were."""
-    points = _balanced_points(cleaning.motorists(spark, data_dir))
-    labelled = _label(points, _scaled(SPEED_AND_PROTECTION), HAZARD_CLUSTERS)
+    labelled = balanced_points(cleaning.motorists(spark, data_dir)).clustered(k, seed)
     return describe_groups(labelled, "cluster", HAZARD_ATTRIBUTES)
 
 
@@ -82,21 +90,26 @@ def hazard_age_clusters(
     data_dir: str,
     attributes: Sequence[str] = ("speed_zone", "max_age", "unprotected"),
     k: int = HAZARD_CLUSTERS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Cluster people in fatal crashes by speed zone, age and protection, as recorded."""
     known = hazard_population(spark, data_dir).where(F.col("unprotected") != codes.UNKNOWN)
-    return _with_clusters(known.select(*_PERSON_KEY, *attributes), attributes, k)
+    return _scaled_points(known.select(*_PERSON_KEY, *attributes), attributes).clustered(k, seed)
 
 
 def crash_type_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int | None = CRASH_TYPE_CLUSTERS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Cluster fatal crashes by speed zone, crash type and severity index, and export each.
 
-    Writes the clusters' rows and profiles under ``crash_type_clusters``.
+    Writes the clusters' rows and profiles, and the elbow curve, under ``crash_type_clusters``.
     """
     accident = load_table(spark, data_dir, "accident")
-    return publish_crash_type_clusters(accident, output_folder(spark, output_dir))
+    return publish_crash_type_clusters(accident, output_folder(spark, output_dir), k, seed)
 
 
 def assign_clusters(
@@ -117,20 +130,36 @@ def assign_clusters(
     return nearest.select(*_PERSON_KEY, *SPEED_AND_PROTECTION, "cluster", distance)
 
 
-def publish_hazard_clusters(population: DataFrame, folder: str) -> DataFrame:
+def publish_hazard_clusters(
+    population: DataFrame, folder: str, k: int | None = HAZARD_CLUSTERS, seed: int = SEED
+) -> DataFrame:
     """``hazard_clusters`` for people whose protection is already imputed."""
-    points, coordinates = _balanced_points(population), _scaled(SPEED_AND_PROTECTION)
-    clusterings = fit_kmeans(points, coordinates, ELBOW_RANGE, SEED)
-    nearest = assign_nearest(points, coordinates, clusterings[HAZARD_CLUSTERS].centres)
-    labelled = stage(nearest.select(*population.columns, COPY, "cluster"))
-    elbow = elbow_table(population.sparkSession, clusterings)
-    youngest_first = ["max_age", *_PERSON_KEY, COPY]
-    write_clusters(labelled, HAZARD_ATTRIBUTES, youngest_first, f"{folder}/hazard_clusters", elbow)
-    return labelled.drop(COPY)
+    published = balanced_points(population).publish(f"{folder}/hazard_clusters", k, seed)
+    return published.labelled.drop(COPY)
 
 
-def publish_crash_type_clusters(accidents: DataFrame, folder: str) -> DataFrame:
+def publish_crash_type_clusters(
+    accidents: DataFrame, folder: str, k: int | None = CRASH_TYPE_CLUSTERS, seed: int = SEED
+) -> DataFrame:
     """``crash_type_clusters`` for any accident table."""
+    return crash_points(accidents).publish(f"{folder}/crash_type_clusters", k, seed).labelled
+
+
+def balanced_points(population: DataFrame) -> Points:
+    """Everyone, with scaled speed and protection for a balanced sample and null for the rest."""
+    people, coordinates = number_copies(population), _scaled(SPEED_AND_PROTECTION)
+    marked = stage(balance_classes(people, "unprotected", people.columns, SEED))
+    sampled = (
+        F.when(F.col("in_sample"), F.col(name)).alias(scaled)
+        for name, scaled in zip(SPEED_AND_PROTECTION, coordinates, strict=True)
+    )
+    rows = scale_to_range(marked.select(*people.columns, *sampled), {n: n for n in coordinates})
+    youngest_first = ["max_age", *_PERSON_KEY, COPY]
+    return Points(rows, coordinates, HAZARD_ATTRIBUTES, youngest_first)
+
+
+def crash_points(accidents: DataFrame) -> Points:
+    """The fatal crashes that have a speed limit, a type and a severity index."""
     attributes = ("speed_zone", "accident_type", "severity_index")
     crashes = (
         accidents.where(crash.is_fatal() & crash.has_speed_limit())
@@ -138,32 +167,13 @@ def publish_crash_type_clusters(accidents: DataFrame, folder: str) -> DataFrame:
         .select("accident_no", *attributes)
         .dropna()
     )
-    labelled = stage(_with_clusters(crashes, attributes, CRASH_TYPE_CLUSTERS))
-    order = [*attributes, "accident_no"]
-    write_clusters(labelled, attributes, order, f"{folder}/crash_type_clusters")
-    return labelled
+    return _scaled_points(crashes, attributes)
 
 
-def _balanced_points(population: DataFrame) -> DataFrame:
-    """Add scaled speed and protection for a balanced sample of people, and null for the rest."""
-    people = number_copies(population)
-    marked = stage(balance_classes(people, "unprotected", people.columns, SEED))
-    coordinates = {
-        scaled: F.when(F.col("in_sample"), F.col(name))
-        for name, scaled in zip(SPEED_AND_PROTECTION, _scaled(SPEED_AND_PROTECTION), strict=True)
-    }
-    return scale_to_range(marked.withColumns(coordinates), {name: name for name in coordinates})
-
-
-def _with_clusters(rows: DataFrame, attributes: Sequence[str], k: int) -> DataFrame:
+def _scaled_points(rows: DataFrame, attributes: Sequence[str]) -> Points:
     coordinates = _scaled(attributes)
-    points = scale_to_range(stage(rows), dict(zip(attributes, coordinates, strict=True)))
-    return _label(points, coordinates, k).select(*rows.columns, "cluster")
-
-
-def _label(points: DataFrame, coordinates: Sequence[str], k: int) -> DataFrame:
-    centres = fit_kmeans(points, coordinates, [k], SEED)[k].centres
-    return assign_nearest(points, coordinates, centres)
+    scaled = scale_to_range(stage(rows), dict(zip(attributes, coordinates, strict=True)))
+    return Points(scaled, coordinates, attributes, [*attributes, "accident_no"])
 
 
 def _scaled(attributes: Sequence[str]) -> list[str]:

@@ -2,6 +2,9 @@
 
 An hour of the week is a point on two circles, the clock and the week, so that Saturday night lies
 beside Sunday morning. Its deaths are a fifth coordinate, scaled to the same range.
+
+The jobs that export take the number of clusters as ``k``. With ``k=None`` they use the number at
+the bend of the elbow curve.
 """
 
 from collections.abc import Mapping
@@ -12,12 +15,12 @@ from pyspark.sql import functions as F
 
 from roadtoll.concurrency import run_together
 from roadtoll.functions.recoding import cyclic, recode
-from roadtoll.operators.clustering import ELBOW_RANGE, assign_nearest, elbow_table, fit_kmeans
 from roadtoll.operators.profiles import describe_groups
 from roadtoll.operators.ranking import union_labelled
 from roadtoll.operators.scaling import scale_to_range
+from roadtoll.plans.clusters import Points
 from roadtoll.records.accidents import count_by_hour_of_week, weigh_deaths
-from roadtoll.sources.exports import rounded_for_publication, write_clusters
+from roadtoll.sources.exports import rounded_for_publication
 from roadtoll.sources.tables import load_table
 from roadtoll.workspace import output_folder, pin
 
@@ -39,36 +42,41 @@ def death_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_of(load_table(spark, data_dir, "accident"))
 
 
-def time_cluster_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_cluster_elbow(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Show how closely 1 to 14 clusters fit the hours of the week, for weighted and raw deaths."""
     grid = death_grid(spark, data_dir)
     measures = {"weighted": "weighted_deaths", "raw": "deaths"}
-
-    def curve(measure: str) -> DataFrame:
-        return elbow_table(spark, fit_kmeans(grid, _coordinates(measure), ELBOW_RANGE, SEED))
-
-    curves = run_together(spark, (partial(curve, measure) for measure in measures.values()))
-    return union_labelled(dict(zip(measures, curves, strict=True)), "measure")
+    fits = (partial(hour_points(grid, measure).elbow, seed) for measure in measures.values())
+    return union_labelled(dict(zip(measures, run_together(spark, fits), strict=True)), "measure")
 
 
 def weighted_time_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int | None = WEIGHTED_CLUSTERS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Group the hours of the week into nine clusters by weighted deaths, and export each.
 
     Writes the clusters' rows and profiles, and the elbow curve, under ``weighted_time_clusters``.
     """
-    return publish_weighted(death_grid(spark, data_dir), output_folder(spark, output_dir))
+    return publish_weighted(death_grid(spark, data_dir), output_folder(spark, output_dir), k, seed)
 
 
 def unweighted_time_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int | None = UNWEIGHTED_CLUSTERS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Group the hours of the week into three clusters by raw deaths, and export each.
 
     Writes the clusters' rows and profiles, and the elbow curve, under ``unweighted_time_clusters``.
     """
-    return publish_unweighted(death_grid(spark, data_dir), output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    return publish_unweighted(death_grid(spark, data_dir), folder, k, seed)
 
 
 def merged_time_clusters(
@@ -76,21 +84,26 @@ def merged_time_clusters(
     data_dir: str,
     output_dir: str | None = None,
     merges: Mapping[int, int] = CLUSTER_MERGES,
+    k: int | None = WEIGHTED_CLUSTERS,
+    seed: int = MERGED_SEED,
 ) -> DataFrame:
     """Find and export nine clusters by weighted deaths, then fold them into fewer groups.
 
-    ``merges`` is an analyst's choice, made after looking at the clusters. Writes the clusters' rows
-    and profiles, and the elbow curve, under ``merged_time_clusters``.
+    ``merges`` is an analyst's choice, made after looking at the clusters. A cluster that it leaves
+    out is a group of its own. Writes the clusters' rows and profiles, and the elbow curve, under
+    ``merged_time_clusters``.
     """
-    return publish_merged(death_grid(spark, data_dir), output_folder(spark, output_dir), merges)
+    folder = output_folder(spark, output_dir)
+    return publish_merged(death_grid(spark, data_dir), folder, merges, k, seed)
 
 
-def time_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_cluster_profiles(
+    spark: SparkSession, data_dir: str, k: int = WEIGHTED_CLUSTERS, seed: int = SEED
+) -> DataFrame:
     """Describe the hours, weekdays and weighted deaths in each of the nine weighted clusters."""
-    grid, coordinates = death_grid(spark, data_dir), _coordinates("weighted_deaths")
-    (clustering,) = fit_kmeans(grid, coordinates, [WEIGHTED_CLUSTERS], SEED).values()
-    labelled = rounded_for_publication(assign_nearest(grid, coordinates, clustering.centres))
-    return describe_groups(labelled, "cluster", ["hour", "day_of_week", "weighted_deaths"])
+    points = hour_points(death_grid(spark, data_dir), "weighted_deaths")
+    labelled = rounded_for_publication(points.clustered(k, seed))
+    return describe_groups(labelled, "cluster", points.columns)
 
 
 def grid_of(accidents: DataFrame) -> DataFrame:
@@ -103,33 +116,35 @@ def grid_of(accidents: DataFrame) -> DataFrame:
     return scale_to_range(pin(placed), scaled, low=-1.0, high=1.0)
 
 
-def publish_weighted(grid: DataFrame, folder: str) -> DataFrame:
+def hour_points(grid: DataFrame, measure: str) -> Points:
+    """The hours of the week on both circles, with ``deaths`` or ``weighted_deaths``."""
+    coordinates = ["day_sin", "day_cos", "hour_sin", "hour_cos", f"scaled_{measure}"]
+    columns = ["hour", "day_of_week", measure]
+    latest_first = [F.desc("day_of_week"), F.desc("hour")]
+    return Points(grid.select(*columns, *coordinates), coordinates, columns, latest_first)
+
+
+def publish_weighted(
+    grid: DataFrame, folder: str, k: int | None = WEIGHTED_CLUSTERS, seed: int = SEED
+) -> DataFrame:
     path = f"{folder}/weighted_time_clusters"
-    return _publish(grid, "weighted_deaths", WEIGHTED_CLUSTERS, SEED, path)
+    return hour_points(grid, "weighted_deaths").publish(path, k, seed).labelled
 
 
-def publish_unweighted(grid: DataFrame, folder: str) -> DataFrame:
-    return _publish(grid, "deaths", UNWEIGHTED_CLUSTERS, SEED, f"{folder}/unweighted_time_clusters")
+def publish_unweighted(
+    grid: DataFrame, folder: str, k: int | None = UNWEIGHTED_CLUSTERS, seed: int = SEED
+) -> DataFrame:
+    path = f"{folder}/unweighted_time_clusters"
+    return hour_points(grid, "deaths").publish(path, k, seed).labelled
 
 
 def publish_merged(
-    grid: DataFrame, folder: str, merges: Mapping[int, int] = CLUSTER_MERGES
+    grid: DataFrame,
+    folder: str,
+    merges: Mapping[int, int] = CLUSTER_MERGES,
+    k: int | None = WEIGHTED_CLUSTERS,
+    seed: int = MERGED_SEED,
 ) -> DataFrame:
     path = f"{folder}/merged_time_clusters"
-    labelled = _publish(grid, "weighted_deaths", WEIGHTED_CLUSTERS, MERGED_SEED, path)
+    labelled = hour_points(grid, "weighted_deaths").publish(path, k, seed).labelled
     return labelled.withColumn("merged_cluster", recode(F.col("cluster"), merges))
-
-
-def _coordinates(measure: str) -> list[str]:
-    return ["day_sin", "day_cos", "hour_sin", "hour_cos", f"scaled_{measure}"]
-
-
-def _publish(grid: DataFrame, measure: str, k: int, seed: int, path: str) -> DataFrame:
-    coordinates, columns = _coordinates(measure), ["hour", "day_of_week", measure]
-    clusterings = fit_kmeans(grid, coordinates, ELBOW_RANGE, seed)
-    nearest = assign_nearest(grid, coordinates, clusterings[k].centres)
-    labelled = pin(nearest.select(*columns, "cluster"))
-    latest_first = [F.desc("day_of_week"), F.desc("hour")]
-    elbow = elbow_table(grid.sparkSession, clusterings)
-    write_clusters(labelled, columns, latest_first, path, elbow)
-    return labelled

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from roadtoll.plans import hazards, time_clusters
+from roadtoll.plans.cluster_study import elbow_cluster_study
 from roadtoll.plans.hazards_sql import HAZARD_POPULATION
 from roadtoll.plans.shared_sql import SEVERITY_INDEX
 from roadtoll.plans.time_clusters_sql import DEATH_GRID
@@ -13,7 +14,15 @@ from roadtoll.records import persons
 from roadtoll.records.features import HAZARD_ATTRIBUTES
 from roadtoll.sources.exports import PROFILE_KEYS
 from roadtoll.sources.tables import load_tables
-from tests.support import assert_converged, assert_same_rows, connect, csv_rows, make_data_dir
+from tests.support import (
+    assert_converged,
+    assert_fixed_point,
+    assert_same_rows,
+    complete_row,
+    connect,
+    csv_rows,
+    make_data_dir,
+)
 
 CLOCKS = ["day_sin", "day_cos", "hour_sin", "hour_cos"]
 
@@ -162,3 +171,63 @@ def test_thousands_of_distinct_crashes_are_clustered_as_well_as_a_few(spark, tmp
     assert len(np.unique(points, axis=0)) > 5000
     assert_converged(points, found.cluster, 7)
     assert len(set(zip(found.cluster, found.severity_index // 100, strict=True))) == 7
+
+
+def test_the_study_exports_each_clustering_at_the_bend_of_its_curve(spark, small_dir, tmp_path):
+    summaries = elbow_cluster_study(spark, small_dir, str(tmp_path)).collect()
+    studies = {row.study: row for row in summaries}
+    grid = connect(small_dir).sql(DEATH_GRID).df()
+    people = hazards.hazard_clusters(spark, small_dir).toPandas().dropna(subset="cluster")
+    crashes = hazards.crash_type_clusters(spark, small_dir).toPandas().iloc[:, 1:-1]
+    subjects = {
+        name: (grid[["hour", "day_of_week", measure]], grid[[*CLOCKS, f"scaled_{measure}"]].values)
+        for name, measure in {"weighted": "weighted_deaths", "raw": "deaths"}.items()
+    } | {
+        "hazard": (people[[*HAZARD_ATTRIBUTES]], scaled(people[["speed_zone", "unprotected"]])),
+        "crash_type": (crashes, scaled(crashes)),
+    }
+    orders = {"hazard": (["max_age"], False), "crash_type": (list(crashes), False)}
+    assert studies.keys() == subjects.keys()
+    for name, (rows, points) in subjects.items():
+        _, count, inertias, k, centres, sizes = studies[name]
+        assert count == len(points) and inertias[0] == pytest.approx(points.var(0).sum() * count)
+        gaps = np.linspace(inertias[0], inertias[-1], 14) - inertias
+        assert k == len(centres) == gaps.argmax() + 1
+        assert_fixed_point(points, centres, sizes, inertias[k - 1])
+
+        folder = tmp_path / "elbow_cluster_study" / name
+        labels = ((points[:, None] - np.array(centres)) ** 2).sum(axis=2).argmin(axis=1)
+        order = orders.get(name, (["day_of_week", "hour"], True))
+        assert_exported(folder, rows.assign(cluster=labels), list(rows), *order)
+        assert [float(row["inertia"]) for row in csv_rows(folder / "elbow")] == inertias
+
+
+def test_each_study_can_be_set_and_a_smaller_k_leaves_nothing_stale(spark, tiny_dir, tmp_path):
+    def run(**choices) -> dict:
+        rows = elbow_cluster_study(spark, tiny_dir, str(tmp_path), **choices).collect()
+        return {row.study: row for row in rows}
+
+    first, second = run(k={"raw": 20}), run(k={"raw": 2}, seed={"weighted": 7})
+    assert (first["raw"].k, len(first["raw"].inertias), second["raw"].k) == (20, 14, 2)
+    written = tmp_path.glob("elbow_cluster_study/raw/*/cluster=*")
+    assert Counter(path.name for path in written) == {"cluster=0": 2, "cluster=1": 2}
+    assert first["weighted"].inertias != second["weighted"].inertias
+    assert all(first[name] == second[name] for name in ("hazard", "crash_type"))
+    with pytest.raises(ValueError, match="hazards"):
+        run(k={"hazards": 3})
+
+
+def test_one_point_is_one_cluster_and_a_study_without_points_has_no_row(spark, tmp_path):
+    data_dir = make_data_dir(tmp_path, accident=[complete_row("accident", accident_time=None)])
+    found = elbow_cluster_study(spark, data_dir, k={"crash_type": 5}).collect()
+    assert found == [("crash_type", 1, [0.0] * 14, 1, [[0.0, 0.0, 0.0]], [1])]
+
+
+def test_a_job_takes_its_number_of_clusters_from_the_caller_or_the_bend(spark, tiny_dir, tmp_path):
+    merged = time_clusters.merged_time_clusters(spark, tiny_dir, merges={1: 0}, k=11, seed=5)
+    assert {row[-2:] for row in merged.collect()} == {(n, 0 if n == 1 else n) for n in range(11)}
+
+    labelled = hazards.crash_type_clusters(spark, tiny_dir, str(tmp_path), k=None).toPandas()
+    inertias = [float(row["inertia"]) for row in csv_rows(tmp_path / "crash_type_clusters/elbow")]
+    gaps = np.linspace(inertias[0], inertias[-1], 14) - inertias
+    assert labelled.cluster.nunique() == gaps.argmax() + 1
