@@ -1,6 +1,6 @@
 """Jobs that check delivered CSV extracts and load them into typed tables."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,23 +89,36 @@ def clean_delivered_persons(
     return cleaned.where(all_present(cleaning.required_person_columns))
 
 
-def _ingest(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
+def save_delivered(
+    lines: DataFrame,
     dataset: str,
+    folder: str,
     null_tokens: Collection[str],
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Every non-empty data line ends up in the table or in ``quarantine/<dataset>``."""
-    folder = output_folder(spark, output_dir)
-    lines = load_delivered_lines(spark, data_dir)
-    table = extracts.parse_lines(lines, dataset, null_tokens)
+    """Put every non-empty data line in ``<dataset>.parquet`` or in ``quarantine/<dataset>``.
+
+    Returns the saved table, which starts with the lines' ``keep`` columns.
+    """
+    spark, path = lines.sparkSession, f"{folder}/{dataset}.parquet"
+    table = extracts.parse_lines(lines, dataset, null_tokens, keep)
     malformed = extracts.malformed_lines(lines, dataset)
     run_together(
         spark,
         [
-            lambda: table.write.parquet(f"{folder}/{dataset}.parquet", mode="overwrite"),
+            lambda: table.write.parquet(path, mode="overwrite"),
             lambda: malformed.write.parquet(f"{folder}/quarantine/{dataset}", mode="overwrite"),
         ],
     )
-    return load_table(spark, folder, dataset)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def _ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    dataset: str,
+    null_tokens: Collection[str],
+) -> DataFrame:
+    lines = load_delivered_lines(spark, data_dir)
+    return save_delivered(lines, dataset, output_folder(spark, output_dir), null_tokens)

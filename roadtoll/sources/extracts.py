@@ -4,7 +4,7 @@ The functions take a table of lines with ``file_name``, ``dataset``, ``line_no``
 so the work spreads evenly however much the files differ in size.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all CSV files under ``folder``. A file's name must mention its dataset."""
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
     # A large file is read in blocks by several tasks, each of which keeps its block in order.
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_id"))
     lines = text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.regexp_extract("_metadata.file_name", "|".join(CRASH_TABLES), 0).alias("dataset"),
@@ -31,16 +31,19 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     line_no = (F.col("lines_before") + HEADER_LINE).cast("int").alias("line_no")
     return number_rows(lines, ["place"], "lines_before", by=["file_name"]).select(
-        "file_name", "dataset", line_no, "raw_line"
+        "place.line_id", "file_name", "dataset", line_no, "raw_line"
     )
 
 
 def parse_lines(
-    lines: DataFrame, dataset: str, null_tokens: Collection[str] = text_fields.NULL_TOKENS
+    lines: DataFrame,
+    dataset: str,
+    null_tokens: Collection[str] = text_fields.NULL_TOKENS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The dataset's well-formed data lines, typed by its declared schema."""
+    """The ``keep`` columns of the dataset's well-formed data lines, and their typed fields."""
     columns = text_fields.typed_columns(F.col("fields"), CRASH_TABLES[dataset])
-    return _records(lines.where(F.col("dataset") == dataset), null_tokens).select(*columns)
+    return _records(lines.where(F.col("dataset") == dataset), null_tokens).select(*keep, *columns)
 
 
 def malformed_lines(lines: DataFrame, dataset: str) -> DataFrame:
@@ -91,8 +94,8 @@ def _records(lines: DataFrame, null_tokens: Collection[str] = text_fields.NULL_T
     fields = text_fields.with_nulls(csv_text.split_record(F.col("text")), null_tokens)
     return (
         lines.where(_is_data() & _is_well_formed())
-        .select("dataset", _text().alias("text"))
-        .select("dataset", fields.alias("fields"))
+        .withColumn("text", _text())
+        .withColumn("fields", fields)
     )
 
 
