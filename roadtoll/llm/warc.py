@@ -1,17 +1,21 @@
 """Web archives that store each payload once, and refer to it from every other capture.
 
 Only headers are shuffled, by payload digest, to choose the originals and to resolve the revisits.
-Files are written and read through Spark, so they can lie in any store that it reaches, and a task
-that is run again leaves no second copy of its records.
+Each task names and writes its own files. One that is run again writes the same records under the
+same names, and so leaves no second copy.
 """
 
 import base64
+import math
+import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from itertools import islice
 
 import pyarrow as pa
+import pyarrow.fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +40,8 @@ def write_archives(
     url_col: str = "url",
     payload_col: str = "html",
     min_payload_bytes: int = 0,
-    records_per_file: int = 2000,
+    records_per_file: int = 50_000,
+    bytes_per_file: int = 128 << 20,
     captured_at: datetime | None = None,
 ) -> None:
     """Write a record with fresh headers for each row, as ``*.warc.gz`` files in a new folder.
@@ -45,14 +50,22 @@ def write_archives(
     response and the others are revisits of it. Null ids come last, URLs break ties, and of repeated
     rows only one is the response. A null payload is empty, and a null URL is ``about:blank``.
     Other columns are ignored, and an empty table gives a folder with no records.
+
+    A file ends at ``records_per_file``, or once its payloads reach ``bytes_per_file`` before
+    compression. In a store that Spark reaches but Arrow does not, Spark's committer takes over,
+    and names the same kind of files ``part-*.txt``.
     """
+    if min(records_per_file, bytes_per_file) < 1:
+        raise ValueError("A file must have room for a record.")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     capture = F.struct(
         F.isnull(id_col).alias("unnamed"),
         F.col(id_col).alias("id"),
         F.coalesce(url_col, F.lit("about:blank")).alias("url"),
     )
-    payload = text_bytes(payload_col)
+    payload, spark = text_bytes(payload_col), pages.sparkSession
+    if filesystem.exists(spark, path):
+        raise FileExistsError(f"{path} already exists.")
     rows = pages.select(
         F.unhex(F.sha1(payload)).alias("digest"),
         capture.alias("capture"),
@@ -74,15 +87,15 @@ def write_archives(
         "WARC-Refers-To-Date": F.when(is_revisit, date),
     }
     named = (F.make_valid_utf8(value).alias(name) for name, value in headers.items())
-    # The text writer passes bytes through. Its separator supplies the last byte of each record.
-    (
-        records.select("digest", "size", "payload", *named)
-        .mapInArrow(_format_batches, "record binary")
-        .select(F.col("record").cast("string"))
-        .write.option("maxRecordsPerFile", records_per_file)
-        .text(path, compression="none", lineSep=warc_format.MEMBER_END)
-    )
-    _name_as_archives(pages.sparkSession, path)
+    in_order = records.sortWithinPartitions("capture", "digest", "serial")
+    ready = in_order.select("digest", "size", "payload", *named)
+    if store := _open_in_arrow(spark, path):
+        _write_from_tasks(ready, *store, records_per_file, bytes_per_file)
+        filesystem.touch(spark, f"{path}/_SUCCESS")
+    else:
+        mean_size = rows.agg(F.avg("size")).first()[0] or 1
+        records_per_file = min(records_per_file, math.ceil(bytes_per_file / mean_size))
+        _write_by_committer(ready, path, records_per_file)
 
 
 def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
@@ -100,7 +113,7 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) ->
                 while some := list(islice(rows, RECORDS_PER_BATCH)):
                     yield pa.RecordBatch.from_pylist(some, schema)
 
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="{*.warc,*.warc.gz,part-*.txt}")
     records = files.select("path", "content").mapInArrow(parse, RECORD_FIELDS)
     return records if with_payloads else records.drop("payload")
 
@@ -125,7 +138,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisits = stage(join_parent(revisits, by_name, ["payload_digest", "refers_to_record"], "left"))
     refers_to = F.when(F.isnull("named"), F.col("first.page_id")).otherwise(F.col("named.page_id"))
     resolved = (
-        join_parent(revisits, by_digest, ["payload_digest"], "left")
+        join_parent(revisits, by_digest, ["payload_digest"], "left", measure=True)
         .withColumns({"refers_to": refers_to} | {name: F.col("first")[name] for name in restored})
         .drop("first", "named")
     )
@@ -173,26 +186,67 @@ def _record_id(capture: str, serial: Column, date: str) -> Column:
     )
 
 
-def _format_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def without_last_byte(row: dict) -> bytes:
-        size, payload = row.pop("size"), row.pop("payload") or b""
-        row["WARC-Payload-Digest"] = "sha1:" + base64.b32encode(row.pop("digest")).decode()
-        return warc_format.format_record(row, payload, size)[:-1]
-
+def _formatted(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, int]]:
+    """Each row's compressed record, and the size of the payload that it holds."""
     for batch in batches:
         for start in range(0, len(batch), RECORDS_PER_BATCH):
-            rows = batch.slice(start, RECORDS_PER_BATCH).to_pylist()
-            yield pa.record_batch({"record": [without_last_byte(row) for row in rows]})
-
-
-def _name_as_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files that the text writer has just made the extension that other tools expect."""
-    for name in filesystem.child_names(spark, folder):
-        if name.startswith("part-") and name.endswith(".txt"):
-            file_system, written = filesystem.resolve(spark, f"{folder}/{name}")
-            _, archive = filesystem.resolve(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
-            if not file_system.rename(written, archive):
-                raise OSError(f"Could not rename {name} in {folder}.")
+            for row in batch.slice(start, RECORDS_PER_BATCH).to_pylist():
+                size, payload = row.pop("size"), row.pop("payload") or b""
+                row["WARC-Payload-Digest"] = "sha1:" + base64.b32encode(row.pop("digest")).decode()
+                yield warc_format.format_record(row, payload, size), len(payload)
+
+
+def _open_in_arrow(spark: SparkSession, path: str) -> tuple[pyarrow.fs.FileSystem, str] | None:
+    """Make a folder through Spark, and give Arrow's store and path for it if Arrow can see it."""
+    file_system, folder = filesystem.resolve(spark, path)
+    file_system.mkdirs(folder)
+    uri = re.sub("^s3a:", "s3:", file_system.makeQualified(folder).toUri().toASCIIString())
+    try:
+        store, name = pyarrow.fs.FileSystem.from_uri(uri)
+        is_seen = store.get_file_info(name).type == pyarrow.fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return None
+    return (store, name) if is_seen else None
+
+
+def _write_from_tasks(
+    ready: DataFrame, store: pyarrow.fs.FileSystem, folder: str, max_records: int, max_bytes: int
+) -> None:
+    def fill(records: Iterator[tuple[bytes, int]]) -> bytearray:
+        content, total = bytearray(), 0
+        for record, size in islice(records, max_records):
+            content += record
+            if (total := total + size) >= max_bytes:
+                break
+        return content
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, records = TaskContext.get(), _formatted(batches)
+        for number, content in enumerate(iter(lambda: fill(records), b"")):
+            name = f"{folder}/part-{task.partitionId():06}-{number:04}.warc.gz"
+            # An object appears whole or not at all, but a file has to be moved into its place.
+            is_file = store.type_name in ("local", "hdfs")
+            draft = f"{folder}/.attempt-{task.taskAttemptId()}" if is_file else name
+            with store.open_output_stream(draft, compression=None) as stream:
+                stream.write(content)
+            if is_file:
+                store.move(draft, name)
+            yield pa.record_batch({"name": [name]})
+
+    ready.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
+def _write_by_committer(ready: DataFrame, path: str, max_records: int) -> None:
+    """The text writer passes bytes through. Its separator supplies the last byte of each record."""
+
+    def without_last_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record[:-1] for record, _ in _formatted(batches))
+        while some := list(islice(records, RECORDS_PER_BATCH)):
+            yield pa.record_batch({"record": some})
+
+    lines = ready.mapInArrow(without_last_bytes, "record binary").selectExpr("string(record)")
+    writer = lines.write.mode("append").option("maxRecordsPerFile", max_records)
+    writer.text(path, compression="none", lineSep=warc_format.MEMBER_END)
 
 
 def _record_rows(file_name: str, content: bytes, with_payloads: bool) -> Iterator[dict]:

@@ -4,9 +4,9 @@ import hashlib
 import zlib
 
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import PythonException
 
-from roadtoll.llm import jobs, warc_format
+from roadtoll.llm import jobs, warc, warc_format
 from roadtoll.llm.warc import read_archives, resolve_revisits, write_archives
 from roadtoll.operators.small_tables import literal_table
 from tests.llm.corpus import read_rows, with_clashing_columns
@@ -77,6 +77,36 @@ def test_files_hold_one_gzip_member_for_each_record_and_each_payload_once(archiv
     assert sum(b"identical-payload-digest" in record for record in records) == 6
 
 
+def files_in(folder) -> dict[str, bytes]:
+    return {path.name: path.read_bytes() for path in folder.iterdir() if "SUCCESS" not in path.name}
+
+
+def test_tasks_that_run_again_leave_no_copy_and_files_roll_by_size(spark, tmp_path, monkeypatch):
+    write, attempts = warc._write_from_tasks, []
+
+    def write_twice(*arguments):
+        for _ in range(2):
+            write(*arguments)
+            attempts.append(files_in(tmp_path / "né w"))
+
+    monkeypatch.setattr(warc, "_write_from_tasks", write_twice)
+    pages = pages_table(spark, [(number, "u", f"{number:100}") for number in range(60)])
+    write_archives(pages.repartition(3, "page_id"), str(tmp_path / "né w"), bytes_per_file=500)
+    assert attempts[0] == attempts[1] and all(name.endswith(".warc.gz") for name in attempts[1])
+    sizes = [len(list(warc_format.parse_records(content))) for content in attempts[1].values()]
+    assert (sum(sizes), max(sizes)) == (60, 5)
+
+
+def test_a_store_that_only_spark_reaches_gets_the_same_records(spark, archive_dir, tmp_path):
+    link = "fs.viewfs.mounttable.archives.link./mounted"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    path = "viewfs://archives/mounted/new"
+    write_archives(pages_table(spark), path)
+    found, expected = (read_archives(spark, str(folder)) for folder in (path, archive_dir))
+    timeless = ["record_type", "page_id", "url", "payload_digest", "payload"]
+    assert_same_rows(found.select(*timeless).collect(), expected.select(*timeless).collect())
+
+
 def test_a_very_large_record_still_ends_in_the_separator():
     payload = b"x" * (17 << 20)
     record = warc_format.format_record({"WARC-Type": "response"}, payload, len(payload))
@@ -93,7 +123,7 @@ def test_payloads_below_the_minimum_are_always_stored(spark, tmp_path, as_if_lar
 
 
 def test_existing_archives_are_never_overwritten(spark, archive_dir):
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_archives(pages_table(spark, []), str(archive_dir))
 
 
