@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.llm.arrays import owners_of, sigmoid
 from roadtoll.llm.batches import per_text, with_fields
-from roadtoll.llm.sampling import sample_per_label
+from roadtoll.llm.sampling import MAX_LABELS, sample_per_label
 from roadtoll.llm.texts import Texts, byte_class
 from roadtoll.operators.small_tables import literal_table
 
@@ -48,6 +48,7 @@ RIVAL_SHARE = 0.35
 SVM_EPOCHS = 12
 # A text that lies on a machine's margin gets a confidence of 0.98 from it.
 CONFIDENCE_SLOPE = 4.0
+MAX_MODEL_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -120,26 +121,34 @@ def fit_language_model(
     families: Mapping[str, Sequence[str]] = FAMILIES,
     rows_per_language: int = 1000,
     cost: float = 1.0,
+    max_languages: int = MAX_LABELS,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> LanguageModel:
     """Learn the languages of ``label_col`` from at most ``rows_per_language`` whole texts each.
 
     Rows with no label or no letter teach nothing, and copies of a text count once. A language
     that ``families`` does not list is a family of its own. With nothing to learn from, the model
     calls every text undetermined. ``cost`` is the machines' penalty for margin violations.
+
+    Every task gets the whole model, which has a machine for each pair of families and each pair of
+    relatives. It is an error if that exceeds ``max_model_bytes``, or the labels ``max_languages``.
     """
     labelled = docs.select(
         F.col(label_col).cast("string").alias("label"),
         F.col(text_col).alias("text"),
         F.xxhash64(text_col).alias("ticket"),
     ).where(F.col("label").isNotNull() & _has_letter("text"))
-    sample, languages = sample_per_label(labelled, rows_per_language)
+    sample, languages = sample_per_label(labelled, rows_per_language, max_languages)
 
     family_of = {code: family for family, codes in families.items() for code in codes}
     members: dict[str, list[str]] = {}
     for language in sorted(languages):
         members.setdefault(family_of.get(language, language), []).append(language)
+    members = dict(sorted(members.items()))
     ballots = [members, *({code: [code] for code in codes} for codes in members.values())]
     contests = [pair for ballot in ballots for pair in combinations(ballot.values(), 2)]
+    if 8 * FEATURES * len(contests) > max_model_bytes:
+        raise ValueError(f"{len(contests)} machines are too many. Group the languages in families.")
 
     weights = _fit_machines(sample, contests, rows_per_language, cost)
     ends = np.cumsum([math.comb(len(ballot), 2) for ballot in ballots])
@@ -150,9 +159,9 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, its ``family``, and a ``score`` from 0 to 1 for how clear both votes were.
 
-    A text that is null or has no letter is ``und``, with no family and a score of 0. A tied vote
-    goes to the first option by name. Every row is kept, texts count whole, and input columns with
-    the results' names are replaced.
+    A text that is null or has no letter is ``und``, with no family and a score of 0. Of options
+    with equally many wins, that with the best closest contest is chosen, and then the first by
+    name. Every row is kept, texts count whole, and columns with the results' names are replaced.
     """
     text = F.when(_has_letter(text_col), F.col(text_col))
     fields = "lang_pred string, score double, family string"

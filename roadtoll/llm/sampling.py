@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.operators.small_tables import collect_at_most, literal_table
 
-# A classifier has weights for every label, so a column with more than this is not a label.
+# A classifier has weights for every label, so more than this suggests the wrong column.
 MAX_LABELS = 250
 
 # The first cut keeps this many times the rows wanted, to allow for chance and estimation error.
@@ -13,17 +13,19 @@ MARGIN = 1.5
 TICKET_RANGE = 2**53
 
 
-def sample_per_label(rows: DataFrame, max_rows: int) -> tuple[DataFrame, dict]:
+def sample_per_label(
+    rows: DataFrame, max_rows: int, max_labels: int = MAX_LABELS
+) -> tuple[DataFrame, dict]:
     """At most ``max_rows`` rows of each ``label``, and about how many each had to choose from.
 
     Rows are chosen by ``ticket``, a 64-bit hash, and numbered from 1 in ``rank``. Rows of equal
     label and ticket count as one. A filter in the scan cuts every label down to little more than
-    the bound first, so no label is shuffled or sorted whole.
+    the bound first, so no label is shuffled or sorted whole. More than ``max_labels`` are an error.
     """
     if max_rows < 1:
         raise ValueError("A sample needs at least one row for each label.")
     counts = rows.groupBy("label").agg(F.approx_count_distinct("ticket"))
-    sizes = dict(collect_at_most(counts, MAX_LABELS, "labels"))
+    sizes = dict(collect_at_most(counts, max_labels, "labels"))
     cutoffs = literal_table(
         rows.sparkSession,
         [(label, TICKET_RANGE * (MARGIN * max_rows + 50) / size) for label, size in sizes.items()],

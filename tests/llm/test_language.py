@@ -1,4 +1,7 @@
-from itertools import permutations
+import math
+import re
+from collections import Counter
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -6,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.llm import jobs
 from roadtoll.llm.language import (
+    Vote,
     fit_language_model,
     fit_linear_svm,
     identify_language,
@@ -36,6 +40,54 @@ def model(spark):
     return fit_language_model(labelled(spark, SYLLABLES))
 
 
+def plain_features(text: str) -> dict[int, float]:
+    content = re.sub(rb"[^a-z\x80-\xFF]", b"\0", f" {text} ".encode().lower())
+    trigrams, counts = Counter(zip(content, content[1:], content[2:], strict=False)), Counter()
+    for (before, letter, after), seen in trigrams.items():
+        for gram in ((0, 0, letter, 0), (1, 0, letter, after), (2, before, letter, after)):
+            counts[int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 20] += seen * bool(letter)
+    return {cell: math.sqrt(seen / counts.total()) for cell, seen in counts.items()}
+
+
+def plain_vote(vote: Vote, features: dict[int, float]) -> tuple[str, float]:
+    margins = {option: [] for option in vote.options}
+    for (first, second), weights in zip(combinations(vote.options, 2), vote.weights, strict=True):
+        margins[first].append(sum(weights[cell] * value for cell, value in features.items()))
+        margins[second].append(-margins[first][-1])
+    winner = max(margins, key=lambda name: (sum(m > 0 for m in margins[name]), min(margins[name])))
+    return winner, 1 / (1 + math.exp(-4 * min(margins[winner])))
+
+
+def test_the_job_matches_features_and_votes_worked_out_one_by_one(spark, corpus_dir):
+    training = jobs.read_table(spark, corpus_dir, "documents").where(~jobs.held_out(5, 0))
+    model, expected = fit_language_model(training), []
+    for doc_id, text in read_rows(corpus_dir, "documents", "doc_id", "text"):
+        outcome = ("und", 0.0, None)
+        if any(map(str.isalpha, text or "")):
+            features = plain_features(text)
+            family, first = plain_vote(model.family_vote, features)
+            code, second = plain_vote(model.language_votes[family], features)
+            outcome = (code, round(first * second, 9), family)
+        expected.append((doc_id, in_fold(doc_id, 5, 0), *outcome))
+    assert_same_rows(jobs.predict_languages(spark, corpus_dir).collect(), expected)
+
+
+def test_a_tied_vote_goes_by_the_closest_contest_and_then_by_name():
+    # The margins of a over b, a over c and b over c. In each row every option wins equally often.
+    margins = np.array([[1.0, -3.0, 2.0], [2.0, -3.0, 1.0], [1.0, -1.0, 1.0], [0.0, 0.0, 0.0]])
+    winners, _ = Vote(("a", "b", "c"), np.eye(3)).decide(margins)
+    assert winners.tolist() == ["b", "c", "a", "a"]
+
+
+def test_the_limits_on_labels_and_on_the_model_are_the_callers(spark):
+    rows = [(f"text {number}", f"l{number}") for number in range(251)]
+    docs = literal_table(spark, rows, "text string, lang string")
+    with pytest.raises(ValueError, match="at most 250 labels"):
+        fit_language_model(docs)
+    with pytest.raises(ValueError, match="31375 machines"):
+        fit_language_model(docs, max_languages=251)
+
+
 def test_families_are_decided_first_and_then_their_own_languages(model):
     assert model.family_vote.options == ("germanic", "romance")
     assert [vote.options for vote in model.language_votes.values()] == [("de", "en"), ("es", "fr")]
