@@ -7,11 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadtoll.llm import jobs
-from roadtoll.llm.host_rules import apply_host_rules, domain_of, fit_beta_prior
+from roadtoll.llm.host_rules import Rules, apply_host_rules, domain_of, fit_beta_prior
 from roadtoll.llm.measures import measure
 from roadtoll.llm.texts import Texts
 from roadtoll.operators.small_tables import literal_table
-from tests.llm.corpus import prose, read_rows, with_clashing_columns, words_of
+from tests.llm.corpus import make_corpus_dir, prose, read_rows, with_clashing_columns, words_of
 from tests.support import assert_same_rows, evaluate
 
 FRAGMENTS = ["a ", "a a a a ", "b\n", "\n", " ", "\r\n", "é#", "< >"]
@@ -59,6 +59,26 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_one_gets_the_benefit(spark,
     assert kept == {host: good for host, (good, _) in hosts.items() if "Spam" not in str(host)}
 
 
+def test_the_job_rejects_a_host_by_its_shrunk_rate(spark, tmp_path):
+    failures = {"a": 1, "b": 2, "c": 3, "d": 6, "e": 8}
+    # Of ten pages each. Their mean rate is 0.4, and they vary 34 / 9.6 times as much as by chance.
+    # That makes the prior as strong as 9 / (34 / 9.6 - 1) - 1 = 2.541 pages.
+    rates = {host: (bad + 0.4 * 2.541) / 12.541 for host, bad in failures.items()}
+    pages = [(host, n < bad) for host, bad in failures.items() for n in range(10)]
+    docs = [(n, prose(n, 30) + "#" * 9 * bad, "en", host) for n, (host, bad) in enumerate(pages)]
+    judged = sorted(jobs.judge_by_host(spark, make_corpus_dir(tmp_path, documents=docs)).collect())
+    assert [row.host_failure_rate for row in judged] == pytest.approx([rates[h] for h, _ in pages])
+    assert [(row.base_failed, row.kept) for row in judged] == [(False, h < "d") for h, _ in pages]
+
+
+@pytest.mark.parametrize(("limit", "kept"), [(0.5, 2), (0.499, 0)])
+def test_a_rate_that_equals_the_limit_passes(spark, limit, kept):
+    rows = [(host, prose(0, words)) for host in "ab" for words in (19, 20)]
+    docs = literal_table(spark, rows, "source string, text string")
+    rules = Rules(max_host_failure_rate=limit)
+    assert apply_host_rules(docs, keep=["source"], rules=rules).where("kept").count() == kept
+
+
 def test_the_prior_is_recovered_from_the_hosts(spark):
     generator = np.random.default_rng(0)
     sizes = generator.integers(1, 80, 5000)
