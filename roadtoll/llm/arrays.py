@@ -59,6 +59,13 @@ def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return scrambled
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """SplitMix64's finaliser, in which every bit of an unsigned value affects every other."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
+
+
 def bounded_slices(sizes: np.ndarray, max_size: int, max_count: int) -> Iterator[slice]:
     """Cut pieces into stretches within both bounds. A piece that is too large stands alone."""
     offsets, start = offsets_of(sizes), 0

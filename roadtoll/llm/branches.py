@@ -5,13 +5,12 @@ that lengthen it. No branch is very frequent, so one task can count all of its o
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from roadtoll.llm.arrays import chain_hashes, dense_ids, find, run_starts
-from roadtoll.llm.bloom import BloomFilter
 from roadtoll.llm.contexts import END_TOKEN, ROOT, ContextTree, TokenStream
 from roadtoll.llm.packing import pack, unpack
 from roadtoll.llm.smoothing import DIVERGENCE_UNIT, Shard, Smoother, divergence_terms
@@ -23,21 +22,21 @@ def beyond_trunk(
     symbols: np.ndarray,
     states: np.ndarray,
     max_depth: int,
-    wanted: BloomFilter | None = None,
+    wanted: Callable[[int, np.ndarray], np.ndarray | slice],
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Lengthen each token's state step by step, for as long as the result may be ``wanted``.
+    """Lengthen each token's state step by step, for as long as the result is ``wanted``.
 
-    Each step gives the positions that get that far, the symbols added, and the contexts' keys.
+    That function picks from the keys of a step, given its number. Each step gives the positions
+    that get that far, the symbols added, and the contexts' keys.
     """
     at, depths, keys = np.arange(len(states)), trunk.depths[states], trunk.keys[states]
-    for _ in range(max_depth):
+    for step in range(max_depth):
         inside = (depths == 0) | (stream.tokens[at - depths] != END_TOKEN)
         more = np.flatnonzero(inside & (depths < max_depth))
         at, depths = at[more], depths[more] + 1
         keys = chain_hashes(keys[more], symbols[at - depths].view(np.uint64))
-        if wanted is not None:
-            passing = np.flatnonzero(wanted.may_contain(keys))
-            at, depths, keys = at[passing], depths[passing], keys[passing]
+        passing = wanted(step, keys)
+        at, depths, keys = at[passing], depths[passing], keys[passing]
         yield at, symbols[at - depths], keys
 
 

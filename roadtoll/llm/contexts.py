@@ -7,12 +7,13 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.arrays import chain_hashes, dense_ids, find
+from roadtoll.llm.arrays import GOLDEN, chain_hashes, dense_ids, find, scramble
 from roadtoll.llm.batches import from_texts
-from roadtoll.llm.texts import Texts
+from roadtoll.llm.texts import Texts, Words
 from roadtoll.workspace import pin
 
 ROOT = 0
@@ -36,7 +37,7 @@ class TokenStream:
     @staticmethod
     def of(texts: Texts) -> "TokenStream":
         words = texts.lower().words()
-        hashes = words.hashes() >> np.uint64(2) | np.uint64(TOKEN_BIT)
+        hashes = word_hashes(words) >> np.uint64(2) | np.uint64(TOKEN_BIT)
         return TokenStream(np.insert(hashes, words.offsets[1:], END_TOKEN), words.counts + 1)
 
     @staticmethod
@@ -55,7 +56,22 @@ class TokenStream:
         """
         inside = self.tokens[at - depth] != END_TOKEN
         at, keys = at[inside], keys[inside]
-        return at, chain_hashes(keys, self.tokens[at - depth - 1]), keys
+        return at, chain_hashes(keys, self.tokens[at - (depth + 1)]), keys
+
+
+def word_hashes(words: Words) -> np.ndarray:
+    """An unsigned hash of each word. Up to 16 bytes are read as two numbers, without a loop."""
+    starts, ends, sizes = words.edges[::2], words.edges[1::2], words.sizes
+    from_each_byte = np.ndarray(len(words.data), "<u8", words.data + bytes(7), strides=1)
+    spare_bits = (8 * np.maximum(8 - sizes, 0)).view(np.uint64)
+    hashes = scramble(from_each_byte[starts] << spare_bits) + sizes.view(np.uint64) * GOLDEN
+    longer = np.flatnonzero(sizes > 8)
+    hashes[longer] = scramble(hashes[longer] ^ from_each_byte[ends[longer] - 8])
+    longest = longer[sizes[longer] > 16]
+    spans = zip(starts[longest].tolist(), ends[longest].tolist(), strict=True)
+    digests = (xxhash.xxh3_64_intdigest(words.data[start:end]) for start, end in spans)
+    hashes[longest] = np.fromiter(digests, np.uint64, len(longest))
+    return hashes
 
 
 def token_streams(chunks: Iterator[Texts]) -> Iterator[TokenStream]:
@@ -107,10 +123,13 @@ class ContextTree:
         own = np.roll(found, -1)
         symbols = np.where(own >= 0, own, stream.tokens.view(np.int64))
         states, depth = np.full(len(at), ROOT, np.int32), 1
+        # A context that is not found has the number -1.
+        allowed = np.append(allowed, False)
         while len(at):
-            usable = (found >= 0) & allowed[found]
-            states[at[usable]] = found[usable]
-            at, keys, _ = stream.lengthen(at[usable], keys[usable], depth)
+            usable = np.flatnonzero(allowed.take(found))
+            at = at[usable]
+            states[at] = found[usable]
+            at, keys, _ = stream.lengthen(at, keys[usable], depth)
             found, depth = self._numbers(keys), depth + 1
         return symbols, states
 
@@ -139,14 +158,15 @@ def frequent_contexts(
                 seen = np.bincount(ids)
                 example = np.zeros(len(seen), np.int64)
                 example[ids] = np.arange(len(ids))
-                common = seen >= size * min_share / 2
+                is_common = seen >= size * min_share / 2
+                common, going_on = np.flatnonzero(is_common), np.flatnonzero(is_common[ids])
                 yield {
                     "key": keys[example[common]].view(np.int64),
                     "parent": parents[example[common]].view(np.int64),
-                    "depth": np.full(common.sum(), depth),
+                    "depth": np.full(len(common), depth),
                     "seen": seen[common],
                 }
-                at, keys, parents = stream.lengthen(at[common[ids]], keys[common[ids]], depth)
+                at, keys, parents = stream.lengthen(at[going_on], keys[going_on], depth)
 
     counts = pin(
         from_texts(docs, text_col, count, "key long, parent long, depth int, seen long")

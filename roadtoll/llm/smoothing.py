@@ -21,8 +21,9 @@ class Shard:
     counts: np.ndarray
 
     @staticmethod
-    def unpacked(packed: bytes) -> "Shard":
-        return Shard.of(*unpack(packed))
+    def unpacked(packed: bytes | None) -> "Shard":
+        """A shard to which no token was sent has no counts."""
+        return Shard.of(*(unpack(packed) if packed else np.zeros((3, 0), np.int64)))
 
     @staticmethod
     def of(symbols: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> "Shard":
@@ -38,11 +39,13 @@ class Shard:
         """The symbol and the context of each count."""
         return self.symbols[self.keys >> 32], self.keys & 0xFFFFFFFF
 
-    def count(self, symbols: np.ndarray, contexts: np.ndarray | int) -> np.ndarray:
-        found = find(self.keys, find(self.symbols, symbols) << 32 | contexts)
-        counts = np.zeros(len(found), np.int64)
-        counts[found >= 0] = self.counts[found[found >= 0]]
-        return counts
+    def root_keys(self, symbols: np.ndarray) -> np.ndarray:
+        """The key of each symbol after the root. Adding a context gives its key after that."""
+        return find(self.symbols, symbols) << 32
+
+    def count(self, keys: np.ndarray) -> np.ndarray:
+        found = find(self.keys, keys)
+        return self.counts[found] * (found >= 0) if len(self.keys) else np.zeros_like(found)
 
 
 @dataclass(frozen=True)
@@ -57,8 +60,8 @@ class Smoother:
 
     def token_counts(self, shard: Shard, symbols: np.ndarray) -> np.ndarray:
         """A frequent token is spread over the shards, but it occurs as often as its own context."""
-        counts, rare = self.totals.take(symbols, mode="clip"), symbols >= TOKEN_BIT
-        counts[rare] = shard.count(symbols[rare], ROOT)
+        counts, rare = self.totals.take(symbols, mode="clip"), np.flatnonzero(symbols >= TOKEN_BIT)
+        counts[rare] = shard.count(shard.root_keys(symbols[rare]))
         return counts
 
     def add_one(self, counts: np.ndarray) -> np.ndarray:
@@ -77,15 +80,16 @@ class Smoother:
         """What all contexts but the root add to each probability, and the weight left for it."""
         result, weights = np.zeros(len(symbols)), np.ones(len(symbols))
         at = np.flatnonzero(states)
-        states = states[at]
+        states, root_keys = states[at], shard.root_keys(symbols)
         while len(at):
-            counts = shard.count(symbols[at], states) - left_out
+            counts = shard.count(root_keys[at] | states) - left_out
             successors = self.successors[states] - left_out * (counts == 0)
             scale = weights[at] / (self.totals[states] - left_out + self.strength)
             result[at] += scale * np.maximum(counts - self.discount, 0)
             weights[at] = scale * (self.strength + self.discount * successors)
             states = self.tree.parents[states]
-            at, states = at[states != ROOT], states[states != ROOT]
+            inner = np.flatnonzero(states != ROOT)
+            at, states = at[inner], states[inner]
         return result, weights
 
 

@@ -15,8 +15,6 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +22,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.arrays import chain_hashes, dense_ids, owners_of, run_starts
+from roadtoll.llm.arrays import (
+    chain_hashes,
+    dense_ids,
+    offsets_of,
+    owners_of,
+    run_starts,
+    scramble,
+)
 from roadtoll.llm.batches import (
     arrow_schema,
     from_texts,
+    rows_of,
     stage_and_release,
     text_bytes,
     text_chunks,
@@ -43,9 +49,10 @@ from roadtoll.llm.contexts import (
     token_streams,
 )
 from roadtoll.llm.packing import pack, unpack
+from roadtoll.llm.routing import Answer, Route, lots, relay, serve, spread
 from roadtoll.llm.smoothing import DIVERGENCE_UNIT, Shard, Smoother, divergence_terms
 from roadtoll.llm.texts import Texts
-from roadtoll.operators.joins import join_lookup
+from roadtoll.workspace import pin
 
 # A context that precedes this share of all tokens is in the trunk.
 TRUNK_SHARE = 1e-5
@@ -55,8 +62,9 @@ MIN_SHARDS = 64
 BRANCH_SHARDS_PER_SHARD = 2
 # A shard that gets more than this many times its share of the tokens is copied to several tasks.
 CROWDED_SHARD = 2
-# A shard answers about this many requests at a time.
-LOT_SIZE = 1 << 18
+# Which shards the scored texts crowd is seen in a sample, which only decides how work is spread.
+LOAD_SAMPLE = 0.01
+MIN_SIGHTINGS = 100
 # A large corpus is shuffled in several passes, each of which frees its disk before the next.
 MIN_TOKENS_PER_PASS = 5_000_000
 COUNTING_PASSES = 2
@@ -65,6 +73,38 @@ SCORING_PASSES = 4
 # Logarithms are summed as multiples of this, so that no sum depends on the order of its terms.
 LOG_UNIT = 2.0**-32
 
+MESSAGE = "branch int, shard int, sender long, packed binary"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The routes to the shards of the trunk and to those of the branches."""
+
+    trunk: Route
+    branches: Route
+
+    @staticmethod
+    def for_tokens(token_count: int) -> "Layout":
+        shards = max(MIN_SHARDS, _tasks(token_count))
+        return Layout(Route("shard", shards), Route("branch", shards * BRANCH_SHARDS_PER_SHARD))
+
+    def shards_of(
+        self, tree: ContextTree, symbols: np.ndarray, states: np.ndarray, salts: np.ndarray
+    ) -> np.ndarray:
+        """Each token's shard of the trunk.
+
+        All counts of a rare token are in one shard. A frequent token is spread by the token before
+        it, which a context shares with all its ancestors but the root. In the root's state any
+        shard can answer for it, so there it is spread by its salt.
+        """
+        before = np.where(states == ROOT, salts, tree.latest.take(states)) * (symbols < TOKEN_BIT)
+        return self.trunk.addresses(chain_hashes(symbols.view(np.uint64), before.view(np.uint64)))
+
+    def to_trunk(self, tree: ContextTree, salts: np.ndarray, *columns: np.ndarray) -> list[dict]:
+        """The parcels for entries that start with a symbol and a state."""
+        shards = self.shards_of(tree, *columns[:2], salts)
+        return self.trunk.parcels(shards, columns, _pair_order(*columns[:2]))
+
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
@@ -76,7 +116,7 @@ class SuffixTreeModel:
     smoother: Smoother
     retained: np.ndarray
     shards: DataFrame
-    shard_count: int
+    layout: Layout
     branches: DataFrame
     branch_filter: BloomFilter
     max_depth: int
@@ -108,9 +148,9 @@ def fit_suffix_tree(
         raise ValueError("Depth and strength must be positive, and share and discount 0 to 1.")
     tree, token_count = frequent_contexts(docs, text_col, max_depth, TRUNK_SHARE, min_count)
     enough = max(token_count * min_share, min_count)
-    shard_count = _shard_count(token_count)
+    layout = Layout.for_tokens(token_count)
     shards, grown = _count_successors(docs, text_col, tree, max_depth, enough, token_count)
-    fair_share = CROWDED_SHARD * max(token_count, 1) / shard_count
+    fair_share = CROWDED_SHARD * max(token_count, 1) / layout.trunk.size
     shards = shards.withColumn("lanes", F.ceil(F.col("tokens") / fair_share))
 
     def tally(shard: Shard) -> tuple[np.ndarray, ...]:
@@ -132,14 +172,12 @@ def fit_suffix_tree(
 
     (divergences,) = _sum_by_context(shards, len(tree), terms, 1) * DIVERGENCE_UNIT
     retained = candidates & (divergences >= min_divergence)
-    branches = stage_and_release(_prune(grown, smoother, shards, shard_count, min_divergence))
+    branches = stage_and_release(_prune(grown, smoother, shards, layout, min_divergence))
     anchors = branches.select(F.explode("anchors").alias("anchor")).distinct().toArrow()
     retained[anchors["anchor"].to_numpy()] = True
     branch_filter = BloomFilter.of(branches.select(F.explode("keys").alias("key")), "key")
     retained = tree.with_suffixes(retained)
-    return SuffixTreeModel(
-        smoother, retained, shards, shard_count, branches, branch_filter, max_depth
-    )
+    return SuffixTreeModel(smoother, retained, shards, layout, branches, branch_filter, max_depth)
 
 
 def score_texts(
@@ -152,22 +190,28 @@ def score_texts(
     row, repeated or not, gets a row, and other columns are ignored.
     """
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
-    # Texts travel in numbered streams. One row of each, with no branch or shard, lists its ids.
-    message = f"branch int, shard int, stream long, packed binary, ids array<{id_type}>"
+    # Texts travel in numbered streams, whose sums go to a home. So does a roster of their ids.
+    message = f"{MESSAGE}, home int, roster int, ids array<{id_type}>"
     scores = f"id {id_type}, n_tokens long, n_known long, base_score double, score double"
     texts = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
+    lanes, token_count = _estimate_loads(texts, model)
+    layout, homes = model.layout, Route("home", max(MIN_SHARDS, _tasks(token_count)))
+    forward, answer = _forwarder(model), _scorer(model.smoother, homes)
 
     def score(number: int, passes: int) -> DataFrame:
         part = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number)
-        requests = _through_branches(_requests(part, model, message), model)
-        replies = _ask_shards(requests, model.shards, _scorer(model.smoother))
-        return replies.groupBy("stream").applyInArrow(_add_up, scores)
+        tasks = _tasks(max(token_count, model.token_count) / passes)
+        requests = _requests(part, model, homes, message)
+        requests = serve(model.branches, lanes, requests, layout.branches, forward, tasks)
+        replies = relay(serve(model.shards, lanes, requests, layout.trunk, answer, tasks), homes)
+        at_home = spread(replies.withColumn("home", F.coalesce("home", "roster")), tasks, "home")
+        return at_home.groupBy("home").applyInArrow(_add_up, scores)
 
-    return _in_passes(score, SCORING_PASSES, model.token_count).withColumnRenamed("id", id_col)
+    return _in_passes(score, SCORING_PASSES, token_count).withColumnRenamed("id", id_col)
 
 
-def _shard_count(token_count: int) -> int:
-    return max(MIN_SHARDS, math.ceil(token_count / TOKENS_PER_SHARD))
+def _tasks(token_count: float) -> int:
+    return math.ceil(token_count / TOKENS_PER_SHARD)
 
 
 def _in_passes(part: Callable[[int, int], DataFrame], most: int, token_count: int) -> DataFrame:
@@ -177,74 +221,38 @@ def _in_passes(part: Callable[[int, int], DataFrame], most: int, token_count: in
     return reduce(DataFrame.unionByName, parts)
 
 
-def _deal(destinations: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each destination with the positions that have it."""
-    if len(destinations):
-        order = np.argsort(destinations, kind="stable")
-        for at in np.split(order, run_starts(destinations[order])[1:]):
-            yield int(destinations[at[0]]), at
-
-
-def _by_hash(hashes: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
-    return _deal(((hashes >> np.uint64(32)) % count).astype(np.min_scalar_type(count)))
-
-
-def _by_branch(keys: np.ndarray, shard_count: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard of branches with the positions of the ``keys`` that start a branch in it."""
-    return _by_hash(keys, shard_count * BRANCH_SHARDS_PER_SHARD)
-
-
-def _by_shard(
-    tree: ContextTree, symbols: np.ndarray, states: np.ndarray, salts: np.ndarray, shard_count: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard of the trunk with the positions of its tokens, in order of symbol and state."""
-    for shard, at in _by_hash(_routes(tree, symbols, states, salts), shard_count):
-        yield shard, _in_order(at, symbols, states)
-
-
-def _in_order(at: np.ndarray, symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
-    return at[np.argsort(np.unique(symbols[at], return_inverse=True)[1] << 32 | states[at])]
-
-
-def _routes(
-    tree: ContextTree, symbols: np.ndarray, states: np.ndarray, salts: np.ndarray
-) -> np.ndarray:
-    """The hash that decides each token's shard of the trunk.
-
-    All counts of a rare token are in one shard. A frequent token is spread by the token before it,
-    which a context shares with all its ancestors but the root. In the root's state any shard can
-    answer for it, so there it is spread by its salt.
-    """
-    before = np.where(states == ROOT, salts, tree.latest[states]) * (symbols < TOKEN_BIT)
-    return chain_hashes(symbols.view(np.uint64), before.view(np.uint64))
+def _pair_order(symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """One number that nearly always sorts by symbol and then by state. No result depends on it."""
+    return np.where(symbols < TOKEN_BIT, symbols << 24, symbols & -(1 << 24)) | states
 
 
 def _count_successors(
     docs: DataFrame, text_col: str, tree: ContextTree, depth: int, enough: float, token_count: int
 ) -> tuple[DataFrame, DataFrame]:
     """The counts of the trunk by shard, and by shard of branches those of all other candidates."""
-    message = "branch int, shard int, packed binary"
-    fields = f"{message}, tokens long"
-    schema, shard_count = arrow_schema(fields), _shard_count(token_count)
-
-    def messages(stream: TokenStream, number: int, passes: int) -> Iterator[tuple]:
-        symbols, states = tree.locate(stream, np.ones(len(tree), bool))
-        for shard, at in _by_hash(_routes(tree, symbols, states, np.roll(symbols, 1)), shard_count):
-            if shard % passes == number:
-                at = _in_order(at, symbols, states)
-                firsts = run_starts(symbols[at], states[at])
-                counts = np.diff(firsts, append=len(at))
-                yield None, shard, pack(symbols[at[firsts]], states[at[firsts]], counts)
-        older = np.full((len(states), depth), ROOT)
-        steps = beyond_trunk(tree, stream, symbols, states, depth)
-        for step, (at, added, keys) in enumerate(steps):
-            older[at, step] = added
-            if step == 0:
-                dealt = [(branch, at[part]) for branch, part in _by_branch(keys, shard_count)]
-        for branch, at in dealt:
-            if branch % passes == number:
-                at = at[np.argsort(states[at])]
-                yield branch, None, pack(states[at], symbols[at], *older.take(at, axis=0).T)
+    fields = "branch int, shard int, packed binary, tokens long"
+    schema, names = arrow_schema(fields), arrow_schema(MESSAGE).names
+    layout = Layout.for_tokens(token_count)
+
+    def counts(symbols: np.ndarray, states: np.ndarray, in_pass: Callable) -> list[dict]:
+        shards = layout.shards_of(tree, symbols, states, np.roll(symbols, 1))
+        at = in_pass(shards)
+        at = at.take(np.argsort(_pair_order(symbols.take(at), states.take(at))))
+        symbols, states = symbols.take(at), states.take(at)
+        firsts = run_starts(symbols, states)
+        columns = symbols.take(firsts), states.take(firsts), np.diff(firsts, append=len(at))
+        return layout.trunk.parcels(shards.take(at.take(firsts)), columns)
+
+    def occurrences(
+        stream: TokenStream, symbols: np.ndarray, states: np.ndarray, in_pass: Callable
+    ) -> list[dict]:
+        def wanted(step: int, keys: np.ndarray) -> np.ndarray | slice:
+            return slice(None) if step else in_pass(layout.branches.addresses(keys))
+
+        (at, added, keys), *steps = beyond_trunk(tree, stream, symbols, states, depth, wanted)
+        older = (_filled_in(at, reached, more) for reached, more, _ in steps)
+        columns = states.take(at), symbols.take(at), added, *older
+        return layout.branches.parcels(layout.branches.addresses(keys), columns, columns[0])
 
     def merge(rows: pa.Table) -> pa.Table:
         (row,), parts = rows.slice(0, 1).to_pylist(), rows["packed"].to_pylist()
@@ -255,13 +263,18 @@ def _count_successors(
         return pa.Table.from_pylist([row | {"packed": merged.packed()}], schema)
 
     def count(number: int, passes: int) -> DataFrame:
+        def in_pass(addresses: np.ndarray) -> np.ndarray:
+            return np.flatnonzero(addresses % passes == number)
+
         def send(chunks: Iterator[Texts]) -> Iterator[dict]:
             for stream in token_streams(chunks):
-                rows = list(messages(stream, number, passes))
-                yield {name: [row[i] for row in rows] for i, name in enumerate(schema.names[:3])}
+                located = tree.locate(stream, np.ones(len(tree), bool))
+                rows = counts(*located, in_pass) + occurrences(stream, *located, in_pass)
+                yield {name: [row.get(name) for row in rows] for name in names}
 
-        partial = from_texts(docs, text_col, send, message)
-        return partial.groupBy("branch", "shard").applyInArrow(merge, fields)
+        partial = relay(from_texts(docs, text_col, send, MESSAGE), layout.trunk, layout.branches)
+        gathered = spread(partial, _tasks(token_count / passes), "branch", "shard")
+        return gathered.groupBy("branch", "shard").applyInArrow(merge, fields)
 
     counted = _in_passes(count, COUNTING_PASSES, token_count)
     return (
@@ -270,6 +283,13 @@ def _count_successors(
     )
 
 
+def _filled_in(at: np.ndarray, reached: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For ascending positions, the values of those that a later step ``reached``, else ``ROOT``."""
+    filled = np.full(at.max(initial=0) + 1, ROOT, values.dtype)
+    filled[reached] = values
+    return filled.take(at)
+
+
 def _merge_counts(tree: ContextTree, parts: list[bytes]) -> tuple[Shard, int]:
     """From counts under each token's longest context, those under all, and the number of tokens."""
     symbols, contexts, counts = np.hstack([unpack(p) for p in parts])
@@ -317,36 +337,30 @@ def _sum_by_context(
 
 
 def _prune(
-    grown: DataFrame, smoother: Smoother, shards: DataFrame, shard_count: int, min_divergence: float
+    grown: DataFrame, smoother: Smoother, shards: DataFrame, layout: Layout, min_divergence: float
 ) -> DataFrame:
     """The retained part of each shard of branches, with its contexts' ``keys`` and ``anchors``.
 
     Only repeated pairs need their probability in the trunk. Once a single occurrence is left out,
     its context has only a share of the parent's probability to give it, so that cancels.
     """
-    message = "shard int, stream long, packed binary"
-    schema = arrow_schema(message)
     fields = "branch int, packed binary, keys array<long>, anchors array<long>"
-    result_schema = arrow_schema(fields)
+    schema, result_schema = arrow_schema(MESSAGE), arrow_schema(fields)
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            branches = Branches.unpacked(row["packed"])
+        for row in rows_of(batches):
+            branches, sender = Branches.unpacked(row["packed"]), {"sender": row["branch"]}
             pairs = np.flatnonzero(branches.following.counts > 1)
             symbols, contexts = (column[pairs] for column in branches.following.pairs())
-            states, sender = branches.anchors[contexts], {"stream": row["branch"]}
-            rows = [
-                sender | {"shard": shard, "packed": pack(symbols[at], states[at], pairs[at])}
-                for shard, at in _by_shard(smoother.tree, symbols, states, contexts, shard_count)
-            ]
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    def answer(shard: Shard, requests: Iterator[dict]) -> Iterator[list[dict]]:
-        for row in requests:
-            symbols, states, pairs = unpack(row["packed"])
+            states, homes = branches.anchors[contexts], np.full(len(pairs), row["branch"])
+            parcels = layout.to_trunk(smoother.tree, contexts, symbols, states, pairs, homes)
+            yield pa.RecordBatch.from_pylist([sender | parcel for parcel in parcels], schema)
+
+    def answer(packed: bytes | None, requests: Iterator[dict]) -> Iterator[list[dict]]:
+        shard = Shard.unpacked(packed)
+        for symbols, states, pairs, homes in lots(unpack(row["packed"]) for row in requests):
             chances = smoother.probabilities(shard, symbols, states, left_out=1)
-            order = np.argsort(pairs)
-            yield [row | {"packed": pack(pairs[order], chances[order].view(np.int64))}]
+            yield layout.branches.parcels(homes, [pairs, chances.view(np.int64)], pairs)
 
     def prune(own: pa.Table, replies: pa.Table) -> pa.Table:
         branches = Branches.unpacked(own["packed"][0].as_py())
@@ -358,15 +372,60 @@ def _prune(
         keys, anchors = kept.tree.keys[1:].view(np.int64), np.unique(kept.anchors[1:])
         return pa.table([own["branch"], [kept.packed()], [keys], [anchors]], schema=result_schema)
 
-    replies = _ask_shards(grown.mapInArrow(request, message), shards, answer)
-    replies = replies.select(F.col("stream").cast("int").alias("branch"), "packed")
-    return grown.groupBy("branch").cogroup(replies.groupBy("branch")).applyInArrow(prune, fields)
+    requests, tasks = grown.mapInArrow(request, MESSAGE), _tasks(smoother.totals[ROOT])
+    replies = relay(serve(shards, shards, requests, layout.trunk, answer, tasks), layout.branches)
+    own, answered = (spread(side, tasks, "branch").groupBy("branch") for side in (grown, replies))
+    return own.cogroup(answered).applyInArrow(prune, fields)
 
 
-def _requests(texts: DataFrame, model: SuffixTreeModel, message: str) -> DataFrame:
-    """For each token its symbol, its state in the trunk and its text, and for a branch its keys."""
-    tree, retained, shard_count = model.smoother.tree, model.retained, model.shard_count
-    depth, wanted, schema = model.max_depth, model.branch_filter, arrow_schema(message)
+def _locator(model: SuffixTreeModel) -> Callable[[TokenStream], tuple]:
+    """Gives a stream's symbols and states, the tokens that may have a branch, and its keys."""
+    tree, retained, depth = model.smoother.tree, model.retained, model.max_depth
+    may_contain = model.branch_filter.may_contain
+
+    def locate(stream: TokenStream) -> tuple:
+        symbols, states = tree.locate(stream, retained)
+        (branching, _, first_keys), *steps = beyond_trunk(
+            tree, stream, symbols, states, depth, lambda _, keys: np.flatnonzero(may_contain(keys))
+        )
+        later_keys = (_filled_in(branching, reached, keys) for reached, _, keys in steps)
+        return symbols, states, branching, [first_keys, *later_keys]
+
+    return locate
+
+
+def _estimate_loads(texts: DataFrame, model: SuffixTreeModel) -> tuple[DataFrame, int]:
+    """How many ``lanes`` each ``branch`` and ``shard`` needs for the texts, and about their tokens.
+
+    The training counts cannot tell, because a context that was rare there may be everywhere here.
+    """
+    locate, layout, tree = _locator(model), model.layout, model.smoother.tree
+
+    def count(chunks: Iterator[Texts]) -> Iterator[dict]:
+        for stream in token_streams(chunks):
+            symbols, states, _, keys = locate(stream)
+            shards = layout.shards_of(tree, symbols, states, np.roll(symbols, 1))
+            branches = layout.branches.addresses(keys[0])
+            for key, addresses in (("branch", branches), ("shard", shards)):
+                distinct, seen = np.unique(addresses, return_counts=True)
+                nowhere = dict.fromkeys(("branch", "shard"), pa.nulls(len(seen)))
+                yield nowhere | {key: distinct, "seen": seen}
+
+    sample = texts.sample(LOAD_SAMPLE, seed=0)
+    sightings = from_texts(sample, "text", count, "branch int, shard int, seen long")
+    loads = pin(sightings.groupBy("branch", "shard").agg(F.sum("seen").alias("seen")))
+    sampled = loads.where(F.isnotnull("shard")).agg(F.sum("seen")).first()[0] or 0
+    fair_share = min(sampled / layout.trunk.size, TOKENS_PER_SHARD * LOAD_SAMPLE)
+    per_lane = max(CROWDED_SHARD * fair_share, MIN_SIGHTINGS)
+    weight = F.when(F.isnull("branch"), 1).otherwise(BRANCH_SHARDS_PER_SHARD)
+    lanes = F.ceil(F.col("seen") * weight / per_lane)
+    return loads.withColumn("lanes", lanes), round(sampled / LOAD_SAMPLE)
+
+
+def _requests(texts: DataFrame, model: SuffixTreeModel, homes: Route, message: str) -> DataFrame:
+    """Each token's symbol, state in the trunk, text and stream, after the keys of any branch."""
+    locate, layout, tree = _locator(model), model.layout, model.smoother.tree
+    schema = arrow_schema(message)
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list = []
@@ -377,172 +436,97 @@ def _requests(texts: DataFrame, model: SuffixTreeModel, message: str) -> DataFra
                     ids.extend(batch["id"][rows].to_pylist())
                     yield chunk
 
-        first_number = TaskContext.get().partitionId() << 32
-        for number, stream in enumerate(token_streams(chunks()), first_number):
-            owners = owners_of(stream.counts)
-            rows = [{"packed": pack(np.arange(len(ids)), stream.counts), "ids": ids}]
-            symbols, states = tree.locate(stream, retained)
-            steps = list(beyond_trunk(tree, stream, symbols, states, depth, wanted))
-            branching = steps[0][0]
-            keys = np.full((depth, len(branching)), ROOT, np.uint64)
-            for step, (at, _, found) in zip(keys, steps, strict=True):
-                step[np.searchsorted(branching, at)] = found
-            for branch, part in _by_branch(keys[0], shard_count):
-                part = part[np.argsort(keys[0, part])]
-                at = branching[part]
-                packed = pack(*keys[:, part], symbols[at], states[at], owners[at])
-                rows.append({"branch": branch, "packed": packed})
-            symbols, states, owners, salts = (
-                np.delete(column, branching)
-                for column in (symbols, states, owners, np.roll(symbols, 1))
-            )
-            for shard, at in _by_shard(tree, symbols, states, salts, shard_count):
-                rows.append({"shard": shard, "packed": pack(symbols[at], states[at], owners[at])})
-            yield pa.RecordBatch.from_pylist([row | {"stream": number} for row in rows], schema)
+        for place, stream in enumerate(token_streams(chunks())):
+            # Cantor's pairing keeps the numbers small, and so the packed entries.
+            number = math.comb(TaskContext.get().partitionId() + place + 1, 2) + place
+            symbols, states, branching, keys = locate(stream)
+            columns = symbols, states, owners_of(stream.counts), np.full(len(states), number)
+            entries = [*keys, *(column.take(branching) for column in columns)]
+            rows = layout.branches.parcels(layout.branches.addresses(keys[0]), entries, keys[0])
+
+            direct = np.delete(np.arange(len(states)), branching)
+            entries = [column.take(direct) for column in columns]
+            rows += layout.to_trunk(tree, symbols.take(direct - 1), *entries)
+            (home,) = _homes_of(np.array([number]), homes).tolist()
+            roster = pack(np.arange(len(ids)), stream.counts)
+            rows.append({"roster": home, "packed": roster, "ids": ids})
+            yield pa.RecordBatch.from_pylist([row | {"sender": number} for row in rows], schema)
             ids.clear()
 
     # In a fixed order, a task that is run again makes the same streams as it did before.
     return texts.sortWithinPartitions("id", F.xxhash64("text")).mapInArrow(request, message)
 
 
-def _through_branches(requests: DataFrame, model: SuffixTreeModel) -> DataFrame:
-    """Turn the requests to branches into requests to the trunk.
+def _homes_of(streams: np.ndarray, homes: Route) -> np.ndarray:
+    return homes.addresses(scramble(streams.view(np.uint64)))
+
 
-    To each token's symbol, state and text these add its stream, the part of its probability that
-    comes from the branch, and the weight that is left for the trunk.
+def _forwarder(model: SuffixTreeModel) -> Answer:
+    """What a shard of branches does with requests: it turns them into requests to the trunk.
+
+    To each token's entry it adds the part of its probability that comes from the branch, and the
+    weight that is left for the trunk.
     """
-    trunk, shard_count, depth = model.smoother, model.shard_count, model.max_depth
+    trunk, layout, depth = model.smoother, model.layout, model.max_depth
 
     def forward(packed: bytes | None, requests: Iterator[dict]) -> Iterator[list[dict]]:
         # The filter can let a token through to a shard that has no branch.
         branches = Branches.unpacked(packed) if packed else Branches.none()
-        smoother = branches.smoother(trunk)
-        for row, lot in _lots(requests, _with_stream):
+        smoother, sender = branches.smoother(trunk), {"sender": TaskContext.get().partitionId()}
+        for lot in lots(unpack(row["packed"]) for row in requests):
             contexts = branches.longest(lot[:depth].view(np.uint64))
-            symbols, states = lot[depth : depth + 2]
-            parts = smoother.above_root(branches.following, symbols, contexts)
-            columns = np.vstack([lot[depth:], *(part.view(np.int64) for part in parts)])
-            yield [
-                {"shard": shard, "stream": row["branch"], "packed": pack(*columns[:, at])}
-                for shard, at in _by_shard(trunk.tree, symbols, states, lot[0], shard_count)
-            ]
+            parts = smoother.above_root(branches.following, lot[depth], contexts)
+            columns = *lot[depth:], *(part.view(np.int64) for part in parts)
+            yield [sender | parcel for parcel in layout.to_trunk(trunk.tree, lot[0], *columns)]
 
-    first_lane = F.lit(0).cast("long")
-    lane = F.when(F.isnull("branch"), F.col("stream")).otherwise(first_lane)
-    branches = model.branches.select("branch", "packed", first_lane.alias("lane"))
-    return _serve(branches, requests.withColumn("lane", lane), "branch", forward)
+    return forward
 
 
-def _scorer(smoother: Smoother) -> Callable:
-    """What a shard does with requests: it tells each stream the sums for its texts."""
+def _scorer(smoother: Smoother, homes: Route) -> Answer:
+    """What a shard of the trunk does with requests: it sends home the sums for each text."""
 
     def read(row: dict) -> np.ndarray:
         columns = unpack(row["packed"])
-        if len(columns) > 3:
+        if len(columns) > 4:
             return columns
         # These tokens came straight from their stream, so the trunk has all the weight.
-        rest = np.array([row["stream"], *np.array([0.0, 1.0]).view(np.int64)])
-        return np.vstack([columns, np.broadcast_to(rest[:, None], columns.shape)])
+        rest = np.array([[0.0], [1.0]]).view(np.int64)
+        return np.vstack([columns, np.broadcast_to(rest, (2, columns.shape[1]))])
 
-    def answer(shard: Shard, requests: Iterator[dict]) -> Iterator[list[dict]]:
-        for row, lot in _lots(requests, read):
+    def answer(packed: bytes | None, requests: Iterator[dict]) -> Iterator[list[dict]]:
+        shard = Shard.unpacked(packed)
+        for lot in lots(map(read, requests)):
             (symbols, states, owners, streams), (own, weights) = lot[:4], lot[4:].view(np.float64)
             counts = smoother.token_counts(shard, symbols)
-            in_trunk = smoother.probabilities(shard, symbols, states)
-            chances = (smoother.add_one(counts), own + weights * in_trunk)
+            at_root = smoother.add_one(counts)
+            above, left = smoother.above_root(shard, symbols, states)
+            chances = (at_root, own + weights * (above + left * at_root))
             terms = [counts > 0, *(np.rint(np.log10(chance) / -LOG_UNIT) for chance in chances)]
             texts = dense_ids(dense_ids(streams) << 32 | owners)
             sums = np.zeros((2 + len(terms), texts.max() + 1), np.int64)
-            sums[0, texts], sums[1, texts] = streams, owners
+            sums[0, texts], sums[1, texts] = owners, streams
             for total, column in zip(sums[2:], terms, strict=True):
                 np.add.at(total, texts, column.astype(np.int64))
-            sums = sums[:, np.argsort(sums[1])]
-            yield [
-                {"shard": row["shard"], "stream": stream, "packed": pack(*sums[1:, at])}
-                for stream, at in _deal(sums[0])
-            ]
+            yield homes.parcels(_homes_of(sums[1], homes), sums, sums[0])
 
     return answer
 
 
-def _ask_shards(requests: DataFrame, shards: DataFrame, answer: Callable) -> DataFrame:
-    """Have each ``Shard`` of the trunk ``answer`` its requests, a crowded one in several lanes."""
-
-    def load_and_answer(packed: bytes | None, rows: Iterator[dict]) -> Iterator[list[dict]]:
-        shard = Shard.unpacked(packed) if packed else Shard(*np.zeros((3, 0), np.int64))
-        return answer(shard, rows)
-
-    lane = F.pmod(F.xxhash64("stream"), F.coalesce("lanes", F.lit(1)))
-    routed = join_lookup(requests, shards.select("shard", "lanes"), ["shard"]).select(
-        *requests.columns, F.when(F.isnull("shard"), F.col("stream")).otherwise(lane).alias("lane")
-    )
-    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    copies = shards.select("shard", "packed", each_lane.alias("lane"))
-    return _serve(copies, routed, "shard", load_and_answer)
-
-
-def _serve(tables: DataFrame, requests: DataFrame, key: str, answer: Callable) -> DataFrame:
-    """Bring requests to the packed table of their key and lane, and return the rows of ``answer``.
-
-    It gets the table, or None if there is none, and the requests. Rows with no key pass through.
-    """
-    message = requests.drop("lane").schema.toNullable().toDDL()
-    schema = arrow_schema(message)
-
-    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, rows in groupby(_rows(batches), itemgetter(key)):
-            table = None
-            for is_table, alike in groupby(rows, lambda row: row["stream"] is None):
-                if is_table:
-                    table = next(alike)["packed"]
-                    continue
-                replies = ([row] for row in alike) if number is None else answer(table, alike)
-                yield from (pa.RecordBatch.from_pylist(part, schema) for part in replies)
-
-    return (
-        tables.unionByName(requests, allowMissingColumns=True)
-        .repartition(key, "lane")
-        .sortWithinPartitions(key, F.asc_nulls_first("stream"))
-        .mapInArrow(serve, message)
-    )
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for index in range(len(batch)):
-            yield from batch.slice(index, 1).to_pylist()
-
-
-def _with_stream(row: dict) -> np.ndarray:
-    columns = unpack(row["packed"])
-    return np.vstack([columns, np.full(columns.shape[1], row["stream"])])
-
-
-def _lots(rows: Iterator[dict], read: Callable) -> Iterator[tuple[dict, np.ndarray]]:
-    """The columns of consecutive rows, joined to about ``LOT_SIZE``, with the last of the rows."""
-    parts, size = [], 0
-    for row in rows:
-        parts.append(read(row))
-        size += parts[-1].shape[1]
-        if size >= LOT_SIZE:
-            lot, parts, size = np.hstack(parts), [], 0
-            yield row, lot
-    if parts:
-        yield row, np.hstack(parts)
-
-
 def _add_up(messages: pa.Table) -> pa.Table:
-    is_roster = messages["shard"].is_null()
-    roster = messages.filter(is_roster)
-    _, token_counts = unpack(roster["packed"][0].as_py())
-    sums = np.zeros((3, len(token_counts)), np.int64)
-    for packed in messages.filter(messages["shard"].is_valid())["packed"]:
-        texts, *columns = unpack(packed.as_py())
-        sums[:, texts] += columns
+    """The scores of the texts of all streams that share a home."""
+    rosters = messages.filter(messages["roster"].is_valid()).sort_by("sender")
+    token_counts = [unpack(packed.as_py())[1] for packed in rosters["packed"]]
+    numbers, firsts = rosters["sender"].to_numpy(), offsets_of(list(map(len, token_counts)))
+    sums = np.zeros((3, firsts[-1]), np.int64)
+    replies = messages.filter(messages["roster"].is_null())["packed"]
+    for owners, streams, *columns in lots(unpack(packed.as_py()) for packed in replies):
+        texts = firsts[np.searchsorted(numbers, streams)] + owners
+        for total, column in zip(sums, columns, strict=True):
+            np.add.at(total, texts, column)
     return pa.table(
         {
-            "id": roster["ids"][0].values,
-            "n_tokens": token_counts,
+            "id": rosters["ids"].combine_chunks().flatten(),
+            "n_tokens": np.concatenate(token_counts),
             "n_known": sums[0],
             "base_score": -sums[1] * LOG_UNIT,
             "score": -sums[2] * LOG_UNIT,

@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roadtoll.llm import contexts, jobs, suffix_tree
+from roadtoll.llm import contexts, jobs, routing, suffix_tree
 from roadtoll.llm.bloom import BloomFilter
 from roadtoll.llm.packing import pack, unpack
 from roadtoll.llm.suffix_tree import fit_suffix_tree, score_texts
+from roadtoll.llm.texts import Texts
 from tests.llm.corpus import (
     in_fold,
     lower_ascii,
@@ -38,7 +39,8 @@ class PlainSuffixTree:
         for history, token in (event for text in texts for event in self.events(text)):
             for start in range(len(history) + 1):
                 self.counts[history[start:]][token] += 1
-        enough = max(min_count, min_share * self.counts[()].total())
+        self.totals = {context: following.total() for context, following in self.counts.items()}
+        enough = max(min_count, min_share * self.totals[()])
         self.states = {()} | {
             context[start:]
             for context, following in self.counts.items()
@@ -52,7 +54,7 @@ class PlainSuffixTree:
 
     def chance(self, context, token, left_out=0):
         following = self.counts[context]
-        count, total = following[token] - left_out, following.total() - left_out
+        count, total = following[token] - left_out, self.totals[context] - left_out
         if not context:
             return (count + 1) / (total + len(following) + 1)
         spare = 20 + 0.9 * (len(following) - (left_out and not count))
@@ -93,6 +95,12 @@ def test_packed_columns_come_back(rows):
     assert np.array_equal(unpack(pack(*columns)), columns)
 
 
+def test_words_that_differ_in_any_byte_or_in_length_get_different_hashes():
+    words = [bytes(n) + x + bytes(m) for n in range(20) for m in range(20) for x in (b"a", b"b")]
+    hashes = contexts.word_hashes(Texts([b" ".join(words), b"\t".join(words[::-1])]).words())
+    assert len(set(hashes)) == len(words) and np.array_equal(hashes, hashes[::-1])
+
+
 def test_only_telling_contexts_are_kept_and_each_has_a_distribution(plain_model):
     assert {("a", "b"), ("x", "b")} <= plain_model.states
     assert ("p", "a", "b") not in plain_model.states
@@ -131,6 +139,7 @@ def test_a_rare_context_is_retained_however_large_the_corpus(spark):
 def test_the_trunk_and_the_passes_change_no_score(spark, trunk_share, pass_tokens, monkeypatch):
     monkeypatch.setattr(suffix_tree, "MIN_TOKENS_PER_PASS", pass_tokens)
     monkeypatch.setattr(suffix_tree, "TRUNK_SHARE", trunk_share)
+    monkeypatch.setattr(suffix_tree, "LOAD_SAMPLE", 1.0)
     texts = [*map(phrases, range(260)), None, "", "unseen words"]
     plain = PlainSuffixTree(texts[:200], max_depth=4, min_share=0, min_count=5, min_divergence=3.0)
     docs = text_table(spark, list(enumerate(texts))).repartition(3)
@@ -143,9 +152,36 @@ def test_the_trunk_and_the_passes_change_no_score(spark, trunk_share, pass_token
         assert scores == pytest.approx(list(map(plain.score, texts)))
 
 
-def test_the_job_counts_only_training_documents(spark, corpus_dir):
-    docs = read_rows(corpus_dir, "documents", "doc_id", "text")
-    docs = [(doc_id, in_fold(doc_id, 7, 2), tokens_of(text)) for doc_id, text in docs]
+def test_relays_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(routing, "FAN_OUT", 8)
+    monkeypatch.setattr(suffix_tree, "TRUNK_SHARE", 0.05)
+    monkeypatch.setattr(contexts, "STREAM_TOKENS", 1000)
+    texts = [*map(phrases, range(260)), None]
+    plain = PlainSuffixTree(texts[:200], max_depth=4, min_share=0, min_count=5, min_divergence=3.0)
+    docs = text_table(spark, list(enumerate(texts))).repartition(3)
+    model = fit_suffix_tree(docs.where("doc_id < 200"))
+    assert (len(model.layout.trunk.spans), len(model.layout.branches.spans)) == (2, 3)
+    scores = [row.score for row in sorted(score_texts(docs, model).collect())]
+    assert scores == pytest.approx(list(map(plain.score, texts)))
+
+
+def test_a_context_that_only_the_scored_texts_crowd_gets_lanes(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "TRUNK_SHARE", 0.05)
+    training = [*map(phrases, range(200)), *["seldom seen"] * 6]
+    plain = PlainSuffixTree(training, max_depth=4, min_share=0, min_count=5, min_divergence=3.0)
+    model = fit_suffix_tree(text_table(spark, list(enumerate(training))))
+    crowd = text_table(spark, [(None, "seldom seen " * 100)] * 1000).repartition(12)
+    lanes, _ = suffix_tree._estimate_loads(crowd, model)
+    assert not lanes.where("branch IS NOT NULL AND lanes > 4").isEmpty()
+    scores = [row.score for row in score_texts(crowd, model).collect()]
+    assert scores == pytest.approx([plain.score("seldom seen " * 100)] * 1000)
+
+
+def test_the_job_scores_as_a_plain_model_of_the_training_documents(spark, corpus_dir):
+    rows = read_rows(corpus_dir, "documents", "doc_id", "text")
+    training = [text for doc_id, text in rows if not in_fold(doc_id, 7, 2)]
+    plain = PlainSuffixTree(training, max_depth=4, min_share=0, min_count=5, min_divergence=3.0)
+    docs = [(doc_id, in_fold(doc_id, 7, 2), tokens_of(text)) for doc_id, text in rows]
     counts = Counter(token for _, held_out, tokens in docs if not held_out for token in tokens)
     total = counts.total()
     expected = [
@@ -156,11 +192,12 @@ def test_the_job_counts_only_training_documents(spark, corpus_dir):
             sum(token in counts for token in tokens),
             total,
             sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens),
+            plain.score(" ".join(tokens)),
         )
         for doc_id, held_out, tokens in docs
     ]
     scored = jobs.score_with_suffix_tree(spark, corpus_dir)
-    assert_same_rows(scored.drop("score").collect(), expected)
+    assert_same_rows(scored.collect(), expected)
 
 
 def test_contexts_help_on_held_out_documents(spark, small_dir):
