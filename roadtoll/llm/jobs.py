@@ -57,14 +57,21 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each text lies in 400-byte strings that occur twice, and what is left."""
-    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400)
+    """How much of each text lies in 400-byte strings that occur twice, and what is left.
+
+    Fifty words are mostly less than 400 bytes, so such passages stay. ``n_passages`` still counts
+    them: it is the number of repeated stretches of at least 256 bytes and over fifty words.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    cut = repeats.remove_repeats(docs, min_bytes=400, report_bytes=256)
     return cut.select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.col("n_removed") / F.greatest("n_bytes", F.lit(1))).alias("removed_share"),
+        repeats.count_passages(min_words=51).alias("n_passages"),
     )
 
 

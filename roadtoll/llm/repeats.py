@@ -7,9 +7,12 @@ first cut into overlapping *segments*, routed so that equal strings always meet
 - A *window* is a string of the minimum length, and its *anchor* is the least hash among its shorter
   substrings (a minimizer; Roberts et al., Bioinformatics 2004). Equal windows have equal anchors.
 - A segment is a run of windows with one anchor. A lone window's anchor occurs nowhere else, so most
-  of a corpus is cleared without moving any text. Equal segments travel once, with a weight.
+  segments are cleared by their anchors alone. Equal segments travel once, with a weight.
 - Each task transforms its segments shard by shard, merges the shards, and reports the intervals.
 - The segments of a crowded anchor are cut again by longer anchors, in the end by whole windows.
+
+One merge can serve several lengths, since equal long windows start with equal short ones. Segments
+are then routed by the shortest windows, and run on far enough to hold the longest.
 """
 
 import math
@@ -18,11 +21,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.llm import bwt
-from roadtoll.llm.arrays import bounded_slices, chain_hashes, offsets_of, owners_of, run_starts
+from roadtoll.llm.arrays import bounded_slices, chain_hashes, offsets_of, ranges_of, run_starts
 from roadtoll.llm.batches import (
     arrow_schema,
     map_whole_groups,
@@ -32,7 +35,7 @@ from roadtoll.llm.batches import (
     text_chunks,
     unused_name,
 )
-from roadtoll.llm.spans import bytes_outside, merge_spans, total_length
+from roadtoll.llm.spans import bytes_inside, bytes_outside, merge_spans, total_length
 from roadtoll.llm.texts import Texts
 from roadtoll.operators.joins import join_lookup, join_parent
 from roadtoll.workspace import pin, stage
@@ -44,11 +47,16 @@ MAX_SEGMENTS_PER_ANCHOR = 1024
 SHARD_BYTES = 30_000
 MERGE_BYTES = 4 * SHARD_BYTES
 SCAN_BYTES = 1 << 16
+DIGEST_BYTES = 16
+
+# A string or segment is searched for the window length in its column ``only``, or else for all.
+ALL_LENGTHS = 0
 
 CUT_FIELDS = (
-    "source binary, start int, length int, anchor long, segment binary, weight long, recurs boolean"
+    "source binary, start int, length int, windows int, anchor long, segment binary, weight long,"
+    " only int, recurs boolean"
 )
-SPAN_FIELDS = "segment binary, start int, end int"
+SPAN_FIELDS = "segment binary, min_bytes int, start int, end int"
 
 
 def remove_repeats(
@@ -57,6 +65,7 @@ def remove_repeats(
     text_col: str = "text",
     min_bytes: int = 400,
     max_segments: int = MAX_SEGMENTS_PER_ANCHOR,
+    report_bytes: int | None = None,
 ) -> DataFrame:
     """Cut out each byte of a ``min_bytes`` string that also starts elsewhere in the input.
 
@@ -66,49 +75,64 @@ def remove_repeats(
     cut can fall inside a character. Ids only serve to spread copies of a text over the tasks.
     No task merges more than ``max_segments`` segments of one anchor.
 
+    ``repeated_spans`` is what a minimum of ``report_bytes`` would remove. With that, shorter
+    repeats can be reported without being cut. By default it is the same as ``removed_spans``.
+
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Every row is kept, and
     input columns with the results' names are replaced.
     """
-    if min_bytes < 1 or max_segments < 1:
-        raise ValueError("The minimum length and the number of segments must be positive.")
-    key, spans = unused_name("source"), unused_name("spans")
-    content = text_bytes(text_col)
+    lengths = {"removed_spans": min_bytes, "repeated_spans": report_bytes or min_bytes}
+    if min(*lengths.values(), max_segments) < 1:
+        raise ValueError("The minimum lengths and the number of segments must be positive.")
+    key, found = unused_name("source"), {name: unused_name(name) for name in lengths}
+    content, removed = text_bytes(text_col), found["removed_spans"]
     keyed = docs.withColumn(key, row_digest(id_col, text_col))
 
-    strings = keyed.select(
-        F.col(key).alias("source"), content.alias("content"), F.lit(1).cast("long").alias("weight")
-    )
-    found = (
-        _repeated_spans(strings, _anchor_lengths(min_bytes), min_bytes, max_segments)
+    strings = keyed.select(key, content, F.lit(1).cast("long"), F.lit(ALL_LENGTHS))
+    strings = strings.toDF("source", "content", "weight", "only")
+    by_source = (
+        _repeated_spans(strings, sorted({*lengths.values()}), max_segments)
         .groupBy(F.col("source").alias(key))
-        .agg(F.collect_set(F.struct("start", "end")).alias(spans))
+        .agg(*(_spans_of(lengths[name]).alias(found[name]) for name in lengths))
+        .withColumns({column: merge_spans(column) for column in found.values()})
     )
     return (
-        join_parent(keyed, found.withColumn(spans, merge_spans(spans)), [key], "left")
-        .withColumn(spans, F.coalesce(spans, F.array()))
+        join_lookup(keyed, by_source, [key])
+        .withColumns({column: F.coalesce(column, F.array()) for column in found.values()})
         .withColumns(
             {
                 "n_bytes": F.length(content).cast("long"),
-                "n_removed": total_length(spans),
-                "removed_spans": F.col(spans),
-                "kept_bytes": bytes_outside(content, spans),
+                "n_removed": total_length(removed),
+                **{name: F.col(column) for name, column in found.items()},
+                "kept_bytes": bytes_outside(content, removed),
             }
         )
-        .drop(key, spans)
+        .drop(key, *found.values())
     )
 
 
+def count_passages(min_words: int, text_col: str = "text", spans: str = "repeated_spans") -> Column:
+    """How many of a text's spans have ``min_words`` words or more."""
+    passages = bytes_inside(text_bytes(text_col), spans).cast("array<string>")
+    enough_words = rf"^(?:\s*+\S++){{{min_words}}}"
+    return F.size(F.filter(passages, lambda passage: passage.rlike(enough_words))).cast("long")
+
+
+def _spans_of(min_bytes: int) -> Column:
+    return F.collect_set(F.when(F.col("min_bytes") == min_bytes, F.struct("start", "end")))
+
+
 def _anchor_lengths(min_bytes: int) -> list[int]:
     """Short anchors give few segments. Each later length cuts a segment into a few dozen."""
     first = min(ANCHOR_BYTES, math.ceil(min_bytes / 2))
-    return sorted({first, min_bytes - math.isqrt(min_bytes - first), min_bytes})
+    return [first, min_bytes - math.isqrt(min_bytes - first), min_bytes]
 
 
 def _repeated_spans(
-    strings: DataFrame, anchor_lengths: Sequence[int], min_bytes: int, max_segments: int
+    strings: DataFrame, lengths: Sequence[int], max_segments: int, level: int = 0
 ) -> DataFrame:
-    """The (source, start, end) of the repeats among strings of (source, content, weight)."""
-    cuts = stage(_cut(strings, anchor_lengths[0], min_bytes))
+    """The (source, min_bytes, start, end) of the repeats in (source, content, weight, only)."""
+    cuts = stage(_cut(strings, lengths, level))
     shared_anchors = (
         cuts.groupBy("anchor")
         .agg(((F.sum("weight") > 1) | F.bool_or("recurs")).alias("shared"))
@@ -119,49 +143,77 @@ def _repeated_spans(
     segments = stage_and_release(_distinct_segments(cuts, strings))
 
     crowded = pin(segments.groupBy("anchor").count().where(F.col("count") > max_segments))
-    if len(anchor_lengths) == 1 or crowded.isEmpty():
-        spans = _merge_and_report(segments, min_bytes)
+    if _anchor_lengths(lengths[-1])[level] == lengths[-1] or crowded.isEmpty():
+        spans = _merge_and_report(segments, lengths)
     else:
         segments = join_lookup(segments, crowded, ["anchor"])
-        uncut = segments.where(F.isnotnull("count")).withColumnRenamed("segment", "source")
-        finer = _repeated_spans(uncut, anchor_lengths[1:], min_bytes, max_segments)
-        spans = _merge_and_report(segments.where(F.isnull("count")), min_bytes).unionByName(
-            finer.withColumnRenamed("source", "segment")
-        )
+        finer = _cut_finer(segments.where(F.isnotnull("count")), lengths, max_segments, level)
+        spans = _merge_and_report(segments.where(F.isnull("count")), lengths).unionByName(finer)
 
-    by_segment = spans.groupBy("segment").agg(F.collect_set(F.struct("start", "end")).alias("all"))
-    by_segment = stage_and_release(by_segment.select("segment", merge_spans("all").alias("spans")))
+    by_segment = stage_and_release(
+        spans.groupBy("segment", "min_bytes")
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        .withColumn("spans", merge_spans("spans"))
+    )
     in_source = ((F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "end"))
     return (
         join_parent(cuts, by_segment, ["segment"])
         .withColumn("span", F.explode("spans"))
-        .select("source", *in_source)
+        .select("source", "min_bytes", *in_source)
     )
 
 
-def _cut(strings: DataFrame, anchor_bytes: int, min_bytes: int) -> DataFrame:
+def _cut_finer(
+    segments: DataFrame, lengths: Sequence[int], max_segments: int, level: int
+) -> DataFrame:
+    """The spans of crowded segments, by a search of its own for each length."""
+    only = F.col("only")
+    each = F.explode(F.when(only == ALL_LENGTHS, F.lit(list(lengths))).otherwise(F.array(only)))
+    strings = segments.withColumn("only", each).select(
+        F.concat("segment", text_bytes(only.cast("string"))).alias("source"),
+        F.substring("content", 1, F.col("windows") + only - 1).alias("content"),
+        "weight",
+        "only",
+    )
+    spans = _repeated_spans(strings, lengths, max_segments, level + 1)
+    return spans.withColumn("segment", F.substring("source", 1, DIGEST_BYTES)).drop("source")
+
+
+def _cut(strings: DataFrame, lengths: Sequence[int], level: int) -> DataFrame:
     """Where each segment lies, with its anchor and its digest, but without its bytes."""
     schema = arrow_schema(CUT_FIELDS)
 
+    def cut_alike(batch: pa.RecordBatch, own: Sequence[int]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_chunks(batch["content"]):
+            owners, fields = cut_segments(texts, _anchor_lengths(own[0])[level], own[0], own[-1])
+            for name in ("source", "weight", "only"):
+                fields[name] = batch[name][rows].take(owners)
+            yield pa.record_batch(fields, schema)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_chunks(batch["content"]):
-                owners, fields = cut_segments(texts, anchor_bytes, min_bytes)
-                inherited = {name: batch[name][rows].take(owners) for name in ("source", "weight")}
-                yield pa.record_batch(fields | inherited, schema)
+            if level == 0:
+                yield from cut_alike(batch, lengths)
+            else:
+                for only in lengths:
+                    yield from cut_alike(batch.filter(batch["only"].to_numpy() == only), [only])
 
-    long_enough = strings.where(F.length("content") >= min_bytes)
-    return long_enough.select("source", "content", "weight").mapInArrow(cut, CUT_FIELDS)
+    long_enough = F.length("content") >= F.greatest("only", F.lit(lengths[0]))
+    return strings.where(long_enough).mapInArrow(cut, CUT_FIELDS)
 
 
-def cut_segments(texts: Texts, anchor_bytes: int, min_bytes: int) -> tuple[np.ndarray, dict]:
-    """The text and the fields of each segment, for texts of at least one window each.
+def cut_segments(
+    texts: Texts, anchor_bytes: int, min_bytes: int, max_bytes: int
+) -> tuple[np.ndarray, dict]:
+    """The text and the fields of each segment, for texts of at least one shortest window each.
 
-    ``recurs`` marks a segment in which two windows could be equal, as its anchor occurs twice.
+    A segment owns the ``windows`` that start at its first bytes. ``recurs`` marks one in which two
+    of them could be equal, as its anchor occurs twice.
     """
     hashes, anchors = _hashes_and_anchors(texts.data, anchor_bytes, min_bytes)
     text_starts = texts.offsets[:-1]
-    window_ends = text_starts + texts.sizes - min_bytes + 1
+    text_ends = text_starts + texts.sizes
+    window_ends = text_ends - min_bytes + 1
     edges = np.union1d(run_starts(anchors), np.concatenate([text_starts, window_ends]))
     too_long = np.flatnonzero(np.diff(edges) > MAX_SEGMENT_WINDOWS)
     extra = [np.arange(edges[run], edges[run + 1], MAX_SEGMENT_WINDOWS) for run in too_long]
@@ -169,16 +221,18 @@ def cut_segments(texts: Texts, anchor_bytes: int, min_bytes: int) -> tuple[np.nd
 
     owners = np.searchsorted(text_starts, edges[:-1], "right") - 1
     inside = edges[:-1] < window_ends[owners]
-    owners, starts, ends = owners[inside], edges[:-1][inside], edges[1:][inside] + min_bytes - 1
-    spans = list(zip(starts.tolist(), ends.tolist(), anchors[starts], strict=True))
+    owners, starts, windows = owners[inside], edges[:-1][inside], np.diff(edges)[inside]
+    ends = np.minimum(starts + windows + max_bytes - 1, text_ends[owners])
+    spans = list(zip(starts.tolist(), ends.tolist(), windows.tolist(), strict=True))
     return owners, {
         "start": starts - text_starts[owners],
         "length": ends - starts,
+        "windows": windows,
         "anchor": anchors[starts].view(np.int64),
-        "segment": [xxhash.xxh3_128_digest(texts.data[start:end]) for start, end, _ in spans],
+        "segment": [xxhash.xxh3_128_digest(texts.data[a:b], seed) for a, b, seed in spans],
         "recurs": [
-            np.count_nonzero(hashes[start : end - anchor_bytes + 1] == anchor) > 1
-            for start, end, anchor in spans
+            np.count_nonzero(hashes[start : start + own + min_bytes - anchor_bytes] == anchor) > 1
+            for (start, _, own), anchor in zip(spans, anchors[starts], strict=True)
         ],
     }
 
@@ -207,53 +261,60 @@ def _widen(values: np.ndarray, width: int, target: int, combine, overlap: int =
 
 def _distinct_segments(cuts: DataFrame, strings: DataFrame) -> DataFrame:
     """Each segment once, with its total weight and the bytes of one of its occurrences."""
-    wanted = (
-        cuts.groupBy("anchor", "segment", "length")
+    traits = ("anchor", "segment", "windows", "only")
+    wanted = stage_and_release(
+        cuts.groupBy(*traits, "length")
         .agg(F.sum("weight").alias("weight"), F.min(F.struct("source", "start")).alias("first"))
         .groupBy("first.source")
-        .agg(F.collect_list(F.struct("anchor", "segment", "weight", "first.start", "length")))
+        .agg(F.collect_list(F.struct(*traits, "weight", "first.start", "length")))
         .toDF("source", "segments")
     )
     return (
-        strings.select("source", "content")
+        join_lookup(strings, wanted.select("source"), ["source"], "inner")
+        .select("source", "content")
         .dropDuplicates(["source"])
         .join(wanted, "source")
         .select("content", F.inline("segments"))
         .withColumn("content", F.substring("content", F.col("start") + 1, F.col("length")))
-        .select("anchor", "segment", "weight", "content")
+        .select(*traits, "weight", "content")
     )
 
 
-def _merge_and_report(segments: DataFrame, min_bytes: int) -> DataFrame:
+def _merge_and_report(segments: DataFrame, lengths: Sequence[int]) -> DataFrame:
     def report(rows: pa.RecordBatch) -> Iterator[dict]:
         contents = rows["content"].to_pylist()
         group_edges = np.append(run_starts(rows["anchor"].to_numpy()), len(rows))
         group_bytes = np.diff(offsets_of([len(content) for content in contents])[group_edges])
         for groups in bounded_slices(group_bytes, MERGE_BYTES, len(rows)):
             part = slice(group_edges[groups.start], group_edges[groups.stop])
-            weights = rows["weight"][part].to_numpy()
-            owners, starts, ends = repeats_among(contents[part], weights, min_bytes)
-            yield {"segment": rows["segment"][part].take(owners), "start": starts, "end": ends}
+            yield from _repeats_among(rows[part], contents[part], lengths)
 
-    needed = segments.select("anchor", "segment", "weight", "content")
+    needed = segments.select("anchor", "segment", "windows", "only", "weight", "content")
     return map_whole_groups(needed, "anchor", report, SPAN_FIELDS)
 
 
-def repeats_among(
-    strings: Sequence[bytes], weights: np.ndarray, min_bytes: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The string, start and end of each run of windows whose interval weighs more than one."""
+def _repeats_among(
+    rows: pa.RecordBatch, strings: Sequence[bytes], lengths: Sequence[int]
+) -> Iterator[dict]:
+    """For each length, the spans of the runs of windows whose interval weighs more than one."""
     sizes = np.array([len(string) + 1 for string in strings])
     parts = bounded_slices(sizes, SHARD_BYTES, math.ceil(len(strings) / 2))
-    merged, common = bwt.merge([bwt.transform(strings[part]) for part in parts], min_bytes)
-
-    owners, intervals = owners_of(sizes), np.cumsum(common < min_bytes)
-    interval_weights = np.bincount(intervals, weights[owners[merged.positions]])
-    repeated = np.empty(len(owners), bool)
-    repeated[merged.positions] = interval_weights[intervals] > 1
-    offsets = offsets_of(sizes)
-    repeated &= np.arange(len(owners)) + min_bytes < offsets[1:][owners]
-
-    starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    origins = offsets[owners[starts]]
-    return owners[starts], starts - origins, stops - 1 + min_bytes - origins
+    merged, common = bwt.merge([bwt.transform(strings[part]) for part in parts], lengths[-1])
+
+    windows, only, weights = (rows[name].to_numpy() for name in ("windows", "only", "weight"))
+    offsets, intervals = offsets_of(sizes), np.empty(len(common), np.int64)
+    for length in lengths:
+        counts = np.clip(sizes - length, 0, windows) * np.isin(only, [ALL_LENGTHS, length])
+        at = ranges_of(offsets[:-1], counts)
+        intervals[merged.positions] = np.cumsum(common < length)
+        repeated = np.zeros(len(common), bool)
+        repeated[at] = np.bincount(intervals[at], np.repeat(weights, counts))[intervals[at]] > 1
+
+        starts, stops = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        yield {
+            "segment": rows["segment"].take(owners),
+            "min_bytes": np.full(len(owners), length),
+            "start": starts - offsets[owners],
+            "end": stops - 1 + length - offsets[owners],
+        }

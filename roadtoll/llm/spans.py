@@ -27,6 +27,16 @@ def total_length(spans: str) -> Column:
     return F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
 
 
+def bytes_inside(content: Column, spans: str) -> Column:
+    """The part of a binary value that each span covers."""
+
+    def parts(whole: Column) -> Column:
+        starts, ends = F.col(spans)["start"], F.col(spans)["end"]
+        return F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a))
+
+    return _evaluated_once(content, parts)
+
+
 def bytes_outside(content: Column, spans: str) -> Column:
     """What is left of a binary value without some merged spans."""
 

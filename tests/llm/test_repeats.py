@@ -9,25 +9,35 @@ from hypothesis import strategies as st
 
 from roadtoll.llm import bwt, jobs
 from roadtoll.llm.repeats import remove_repeats
-from tests.llm.corpus import prose, read_rows, text_table, with_clashing_columns
+from tests.llm.corpus import make_corpus_dir, prose, read_rows, text_table, with_clashing_columns
 from tests.support import assert_same_rows
 
 STRINGS = st.lists(st.sampled_from(b"ab\0\xff"), max_size=25).map(bytes)
 SHARDS = st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4)
 
 
-def plain_removal(texts: list[str | None], length: int) -> list[tuple[int, int, int, bytes]]:
-    """The bytes, the bytes removed, the runs removed and the rest, by counting every window."""
+def plain_spans(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
+    """The runs of each text's bytes that lie in a repeated window, by counting every window."""
     contents = [(text or "").encode() for text in texts]
     windows = [[hash(c[i : i + length]) for i in range(len(c) - length + 1)] for c in contents]
     counts, results = Counter(window for some in windows for window in some), []
     for content, some in zip(contents, windows, strict=True):
-        removed = np.zeros(len(content), bool)
+        removed = np.zeros(len(content) + 1, bool)
         for start in (start for start, window in enumerate(some) if counts[window] > 1):
             removed[start : start + length] = True
-        runs = int((np.diff(removed.astype(int), prepend=0) == 1).sum())
-        rest = np.frombuffer(content, np.uint8)[~removed].tobytes()
-        results.append((len(content), int(removed.sum()), runs, rest))
+        edges = np.flatnonzero(np.diff(removed, prepend=False)).tolist()
+        results.append(list(zip(edges[::2], edges[1::2], strict=True)))
+    return results
+
+
+def plain_removal(texts: list[str | None], length: int) -> list[tuple[int, int, int, bytes]]:
+    """The bytes, the bytes removed, the runs removed and the rest."""
+    results = []
+    for text, spans in zip(texts, plain_spans(texts, length), strict=True):
+        content = (text or "").encode()
+        edges = [0, *(edge for span in spans for edge in span), len(content)]
+        rest = b"".join(content[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+        results.append((len(content), len(content) - len(rest), len(spans), rest))
     return results
 
 
@@ -37,6 +47,8 @@ def assert_removes_repeats(spark, texts: list[str], min_bytes: int, **options) -
     assert [
         (row.n_bytes, row.n_removed, len(row.removed_spans), row.kept_bytes) for row in found
     ] == plain_removal(texts, min_bytes)
+    reported = plain_spans(texts, options.get("report_bytes", min_bytes))
+    assert [row.repeated_spans for row in found] == reported
     assert {row.source for row in found} == {"extra"}
 
 
@@ -57,13 +69,22 @@ def test_merging_shards_equals_sorting_all_suffixes(shards, depth):
 
 def test_the_job_matches_counting_every_window(spark, corpus_dir):
     ids, texts = zip(*read_rows(corpus_dir, "documents", "doc_id", "text"), strict=True)
-    expected = [
-        (doc_id, *counts, hashlib.sha256(rest).hexdigest())
-        for doc_id, (*counts, rest) in zip(ids, plain_removal(texts, 400), strict=True)
-    ]
+    found, expected = (ids, texts, plain_removal(texts, 400), plain_spans(texts, 256)), []
+    for doc_id, text, (size, removed, runs, rest), spans in zip(*found, strict=True):
+        passages = sum(len(text.encode()[start:end].split()) > 50 for start, end in spans)
+        digest = hashlib.sha256(rest).hexdigest()
+        expected.append((doc_id, size, removed, runs, digest, removed / max(size, 1), passages))
     assert_same_rows(jobs.cut_repeated_passages(spark, corpus_dir).collect(), expected)
 
 
+def test_a_passage_too_short_to_remove_is_still_reported(spark, tmp_path):
+    longer, shorter = (" ".join(f"{words}w{n:02}" for n in range(words)) for words in (51, 50))
+    docs = list(enumerate([f"x {longer}", f"{longer} y", shorter, shorter, prose(0)]))
+    data_dir = make_corpus_dir(tmp_path, documents=docs)
+    found = sorted(jobs.cut_repeated_passages(spark, data_dir).collect())
+    assert [(row.n_removed, row.n_passages) for row in found] == [(0, 1)] * 2 + [(0, 0)] * 3
+
+
 def test_one_byte_decides_and_cuts_may_split_a_character(spark):
     short, enough = prose(1, 200)[:399], prose(2, 200)[:399]
     texts = [f"1{short}2", f"3{short}4", f"5{enough}é6", f"7{enough}è8", "z" * 400, "y" * 401]
@@ -71,14 +92,14 @@ def test_one_byte_decides_and_cuts_may_split_a_character(spark):
     assert_removes_repeats(spark, texts, 400)
 
 
-@pytest.mark.parametrize("min_bytes", [1, 2, 13])
-def test_short_repeats_in_random_bits(spark, min_bytes):
+@pytest.mark.parametrize(("min_bytes", "report_bytes"), [(1, 1), (2, 14), (13, 13), (15, 11)])
+def test_short_repeats_in_random_bits(spark, min_bytes, report_bytes):
     generator = random.Random(min_bytes)
     texts = ["".join(generator.choices("ab", k=generator.randrange(120))) for _ in range(40)]
-    assert_removes_repeats(spark, [*texts, "xyz"], min_bytes)
+    assert_removes_repeats(spark, [*texts, "xyz"], min_bytes, report_bytes=report_bytes)
 
 
 def test_crowded_anchors_are_cut_finer_without_loss(spark, as_if_large):
     passage = prose(0, 30)
     texts = [f"{prose(n, 12)} {passage[: 60 + n]} {prose(n % 50, 12)}" for n in range(1, 90)]
-    assert_removes_repeats(spark, texts, 100, max_segments=2)
+    assert_removes_repeats(spark, texts, 100, max_segments=2, report_bytes=70)
