@@ -42,6 +42,36 @@ def dense_ids(values: np.ndarray) -> np.ndarray:
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
+def sorting_order(values: np.ndarray) -> np.ndarray:
+    """``argsort`` for integers that are not negative, by a plain sort, which is much faster.
+
+    The positions ride in the low bits. Values that differ only there are put right afterwards.
+    """
+    spare_bits = 64 - int(values.max(initial=1)).bit_length()
+    low = np.uint64((1 << len(values).bit_length()) - 1)
+    keys = values.astype(np.uint64)
+    keys <<= spare_bits
+    keys &= ~low
+    keys |= np.arange(len(values), dtype=np.uint64)
+    keys.sort()
+    keys &= low
+    order = keys.view(np.int64)
+    if spare_bits < len(values).bit_length():
+        nearly = values.take(order)
+        if (nearly[1:] < nearly[:-1]).any():
+            return order.take(np.argsort(nearly, kind="stable"))
+    return order
+
+
+def sorted_ids(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and each value's place among them."""
+    encoded = pa.array(values).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    order, places = sorting_order(distinct), np.empty(len(distinct), np.int64)
+    places[order] = np.arange(len(order))
+    return distinct.take(order), places.take(encoded.indices.to_numpy())
+
+
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted key, or -1 if it is absent."""
     if not len(sorted_keys):

@@ -10,7 +10,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from roadtoll.llm.arrays import chain_hashes, dense_ids, find, run_starts
+from roadtoll.llm.arrays import (
+    chain_hashes,
+    find,
+    offsets_of,
+    owners_of,
+    ranges_of,
+    run_starts,
+    sorted_ids,
+    sorting_order,
+)
 from roadtoll.llm.contexts import END_TOKEN, ROOT, ContextTree, TokenStream
 from roadtoll.llm.packing import pack, unpack
 from roadtoll.llm.smoothing import DIVERGENCE_UNIT, Shard, Smoother, divergence_terms
@@ -22,22 +31,24 @@ def beyond_trunk(
     symbols: np.ndarray,
     states: np.ndarray,
     max_depth: int,
-    wanted: Callable[[int, np.ndarray], np.ndarray | slice],
+    wanted: Callable[[int, np.ndarray], np.ndarray | bool],
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Lengthen each token's state step by step, for as long as the result is ``wanted``.
 
-    That function picks from the keys of a step, given its number. Each step gives the positions
+    That function marks some of the keys of a step, given its number. Each step gives the positions
     that get that far, the symbols added, and the contexts' keys.
     """
-    at, depths, keys = np.arange(len(states)), trunk.depths[states], trunk.keys[states]
+    # ``oldest`` is where a context starts, and ``reach`` how far back its text and depth allow.
+    at = np.arange(len(states))
+    reach = np.maximum(np.repeat(offsets_of(stream.counts)[:-1] - 1, stream.counts), at - max_depth)
+    oldest, keys = at - trunk.depths.take(states), trunk.keys.take(states)
     for step in range(max_depth):
-        inside = (depths == 0) | (stream.tokens[at - depths] != END_TOKEN)
-        more = np.flatnonzero(inside & (depths < max_depth))
-        at, depths = at[more], depths[more] + 1
-        keys = chain_hashes(keys[more], symbols[at - depths].view(np.uint64))
-        passing = wanted(step, keys)
-        at, depths, keys = at[passing], depths[passing], keys[passing]
-        yield at, symbols[at - depths], keys
+        oldest = oldest - 1
+        added = symbols.take(oldest, mode="wrap")
+        keys = chain_hashes(keys, added.view(np.uint64))
+        (going_on,) = ((oldest >= reach.take(at)) & wanted(step, keys)).nonzero()
+        at, oldest, keys = at.take(going_on), oldest.take(going_on), keys.take(going_on)
+        yield at, added.take(going_on), keys
 
 
 @dataclass(frozen=True)
@@ -66,15 +77,18 @@ class Branches:
         parents, size = np.full(len(at), ROOT), 1
         levels, positions, contexts = [np.zeros((4, 1), np.int64)], [], []
         for depth, added in enumerate(steps, 1):
-            keys = chain_hashes(keys, added[at].view(np.uint64))
-            ids = dense_ids(keys)
-            enough = np.flatnonzero((np.bincount(ids)[ids] >= min_count) & (added[at] != ROOT))
-            at, keys, parents = at[enough], keys[enough], parents[enough]
-            ids = dense_ids(ids[enough])
-            level = np.full((4, ids.max(initial=-1) + 1), depth)
-            level[:3, ids] = keys.view(np.int64), parents, anchors[at]
-            parents, size = ids + size, size + level.shape[1]
-            levels.append(level)
+            symbols_added = added.take(at)
+            keys = chain_hashes(keys, symbols_added.view(np.uint64))
+            (order,) = (symbols_added != ROOT).nonzero()
+            order = order.take(sorting_order(keys.take(order)))
+            firsts = run_starts(keys.take(order))
+            counts = np.diff(firsts, append=len(order))
+            firsts, counts = firsts[counts >= min_count], counts[counts >= min_count]
+            one_each, members = order.take(firsts), order.take(ranges_of(firsts, counts))
+            traits = keys[one_each].view(np.int64), parents[one_each], anchors[at[one_each]]
+            levels.append(np.stack([*traits, np.full(len(firsts), depth)]))
+            at, keys, parents = at.take(members), keys.take(members), owners_of(counts) + size
+            size += len(firsts)
             positions.append(at)
             contexts.append(parents)
 
@@ -82,7 +96,7 @@ class Branches:
         order = np.argsort(keys.view(np.uint64))
         numbers = np.argsort(order)
         tree = ContextTree(keys.view(np.uint64)[order], numbers[parents[order]], depths[order])
-        distinct, ids = np.unique(symbols[np.concatenate(positions)], return_inverse=True)
+        distinct, ids = sorted_ids(symbols.take(np.concatenate(positions)))
         pairs = np.sort(ids << 32 | numbers[np.concatenate(contexts)])
         firsts = run_starts(pairs)
         following = Shard(distinct, pairs[firsts], np.diff(firsts, append=len(pairs)))
@@ -108,10 +122,11 @@ class Branches:
     def divergences(self, like: Smoother, at_anchors: np.ndarray) -> np.ndarray:
         """Of each context, given the leave-one-out probability of each pair at its anchor."""
         smoother, (symbols, contexts) = self.smoother(like), self.following.pairs()
-        chances = []
-        for states in (contexts, self.tree.parents[contexts]):
-            own, weights = smoother.above_root(self.following, symbols, states, left_out=1)
-            chances.append(own + weights * at_anchors)
+        root_keys, parents = self.following.keys - contexts, self.tree.parents[contexts]
+        higher, left = smoother.above_root(self.following, root_keys, parents, left_out=1)
+        at_parents = higher + left * at_anchors
+        own, passed_on = smoother.in_state(self.following.counts, contexts, left_out=1)
+        chances = own + passed_on * at_parents, at_parents
         sums = np.zeros(len(self.tree), np.int64)
         np.add.at(sums, contexts, divergence_terms(self.following.counts, *chances))
         return sums * DIVERGENCE_UNIT

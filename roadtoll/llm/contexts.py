@@ -1,17 +1,23 @@
 """The tokens of texts, and the tree of the contexts that often precede a token in a corpus."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.arrays import GOLDEN, chain_hashes, dense_ids, find, scramble
+from roadtoll.llm.arrays import (
+    GOLDEN,
+    bounded_slices,
+    chain_hashes,
+    dense_ids,
+    find,
+    offsets_of,
+    scramble,
+)
 from roadtoll.llm.batches import from_texts
 from roadtoll.llm.texts import Texts, Words
 from roadtoll.workspace import pin
@@ -25,6 +31,8 @@ END_TOKEN = TOKEN_BIT
 
 # Counts are summed over this many tokens before anything leaves a task.
 STREAM_TOKENS = 1 << 20
+# The arrays of this many tokens stay in a processor's cache.
+BLOCK_TOKENS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -45,6 +53,14 @@ class TokenStream:
         tokens = np.concatenate([part.tokens for part in parts])
         return TokenStream(tokens, np.concatenate([part.counts for part in parts]))
 
+    def by_block(self, function: Callable[["TokenStream"], Sequence]) -> list[np.ndarray]:
+        """The arrays that ``function`` makes of a few texts at a time, each joined to one."""
+        offsets, results = offsets_of(self.counts), []
+        for part in bounded_slices(self.counts, BLOCK_TOKENS, BLOCK_TOKENS):
+            tokens = self.tokens[offsets[part.start] : offsets[part.stop]]
+            results.append(function(TokenStream(tokens, self.counts[part])))
+        return [np.concatenate(parts) for parts in zip(*results, strict=True)]
+
     def one_token_contexts(self) -> tuple[np.ndarray, np.ndarray]:
         """Every position, and the key of the token before it."""
         return np.arange(len(self.tokens)), np.roll(self.tokens, 1)
@@ -133,9 +149,29 @@ class ContextTree:
             found, depth = self._numbers(keys), depth + 1
         return symbols, states
 
+    @cached_property
+    def _directory(self) -> tuple[int, np.ndarray, np.ndarray]:
+        """A shift, the first context with each value of the bits above it, and the keys, capped."""
+        shift = 61 - len(self).bit_length()
+        firsts = offsets_of(np.bincount((self.keys >> shift).view(np.int64), None, 1 << 64 - shift))
+        return shift, firsts.astype(np.int32), np.append(self.keys, ~np.uint64(0))
+
     def _numbers(self, keys: np.ndarray) -> np.ndarray:
-        """Like ``find``, by a hash table, which is faster for many keys in no order."""
-        return pc.index_in(keys, pa.array(self.keys)).fill_null(-1).to_numpy()
+        """Like ``find``, but faster for many keys in no order. Being hashes, few share a prefix."""
+        shift, firsts, known = self._directory
+        found = firsts.take((keys >> shift).view(np.int64)).astype(np.int64)
+        (behind,) = (known.take(found) < keys).nonzero()
+        while len(behind):
+            found[behind] += 1
+            behind = behind[known.take(found.take(behind)) < keys.take(behind)]
+        return (found + 1) * (known.take(found) == keys) - 1
+
+
+def count_tokens(docs: DataFrame, text_col: str) -> int:
+    def count(chunks: Iterator[Texts]) -> Iterator[dict]:
+        yield {"tokens": [sum(len(texts.words()) + len(texts) for texts in chunks)]}
+
+    return from_texts(docs, text_col, count, "tokens long").agg(F.sum("tokens")).first()[0] or 0
 
 
 def frequent_contexts(

@@ -13,26 +13,18 @@ WIDE = 2**32 - 1
 
 
 def pack(ascending: np.ndarray, *others: np.ndarray) -> bytes:
-    """Compress 64-bit columns of equal length. The first should be sorted."""
+    """Compress integer columns of equal length. The first should be sorted."""
     steps = ascending.astype(np.uint64)
     steps[1:] -= steps[:-1].copy()
-    pieces = []
-    for column in (steps, *(other.astype(np.uint64) for other in others)):
-        wide, narrow = np.flatnonzero(column >= WIDE), column.astype(np.uint32)
-        if len(wide):
-            narrow += 1
-            narrow[wide] = 0
-        pieces += [narrow, column[wide]]
-    header, parts = [bytes([len(pieces)])], []
-    widths = [(int(piece.max(initial=0)).bit_length() + 7) // 8 for piece in pieces]
-    size = sum(len(piece) * width for piece, width in zip(pieces, widths, strict=True))
+    pieces = [piece for column in (steps, *others) for piece in _narrow_and_wide(column)]
+    header = [bytes([len(pieces)]), *(struct.pack("<IB", len(p), width) for p, width in pieces)]
+    size, parts = sum(len(piece) * width for piece, width in pieces), []
     compressor = zstandard.ZstdCompressor(level=1).compressobj(size)
-    for piece, width in zip(pieces, widths, strict=True):
-        header.append(struct.pack("<IB", len(piece), width))
+    for piece, width in pieces:
         # Bytes of equal significance resemble each other, so each lot gets its own entropy code.
-        # That gains little for values of full width, which are hashes or fractions.
+        # That gains little for wide values, which are hashes or fractions.
         planes = ((piece >> shift).astype(np.uint8) for shift in range(0, 8 * width, 8))
-        for block in planes if width < 8 else [piece.astype("<u8").view(np.uint8)]:
+        for block in planes if width < 8 else [piece.astype("<u8", copy=False).view(np.uint8)]:
             parts.append(compressor.compress(block))
             parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*header, *parts, compressor.flush()])
@@ -42,18 +34,38 @@ def unpack(packed: bytes) -> np.ndarray:
     """The columns that were packed, as the rows of an array of longs."""
     header_end = 1 + 5 * packed[0]
     rest = np.frombuffer(zstandard.decompress(packed[header_end:]), np.uint8)
-    pieces = []
-    for length, width in struct.iter_unpack("<IB", packed[1:header_end]):
+    shapes = list(struct.iter_unpack("<IB", packed[1:header_end]))
+
+    def read(length: int, width: int) -> np.ndarray:
+        nonlocal rest
         own, rest = rest[: length * width], rest[length * width :]
-        if width < 8:
-            planes, own = own.reshape(width, length), np.zeros(8 * length, np.uint8)
-            for place, plane in enumerate(planes):
-                own[place::8] = plane
-        pieces.append(own.view("<i8"))
-    columns = np.array(pieces[::2], np.int64)
-    for column, wide in zip(columns, pieces[1::2], strict=True):
-        if len(wide):
-            column -= 1
-            column[np.flatnonzero(column < 0)] = wide
+        if width == 8:
+            return own.view("<i8")
+        piece = np.zeros(length, np.uint32)
+        for plane in own.reshape(width, length)[::-1]:
+            piece <<= 8
+            piece |= plane
+        return piece
+
+    columns = np.empty((len(shapes) // 2, shapes[0][0]), np.int64)
+    for column, narrow_shape, wide_shape in zip(columns, shapes[::2], shapes[1::2], strict=True):
+        narrow = read(*narrow_shape)
+        if wide_shape[0]:
+            column[:] = narrow - 1
+            column[(narrow == 0).nonzero()] = read(*wide_shape)
+        else:
+            column[:] = narrow
     np.cumsum(columns[0], out=columns[0])
     return columns
+
+
+def _narrow_and_wide(column: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """Both pieces of a column, with the bytes that a value needs. A wide one leaves a 0 behind."""
+    column = column.view(f"u{column.itemsize}")
+    narrow, greatest, wide = column.astype(np.uint32), int(column.max(initial=0)), column[:0]
+    if greatest >= WIDE:
+        (at,) = (column >= WIDE).nonzero()
+        narrow += 1
+        narrow[at] = 0
+        greatest, wide = int(narrow.max()), column.take(at)
+    return [(narrow, (greatest.bit_length() + 7) // 8), (wide, 8 if len(wide) else 0)]

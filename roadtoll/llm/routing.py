@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.arrays import run_starts
+from roadtoll.llm.arrays import run_starts, sorting_order
 from roadtoll.llm.batches import arrow_schema, rows_of
 from roadtoll.llm.packing import pack, unpack
 from roadtoll.operators.joins import join_lookup
@@ -62,7 +62,7 @@ class Route:
         if span > 1:
             columns, addresses = [*columns, addresses % span], addresses // span
         for address, at in _deal(addresses):
-            at = at if order is None else at.take(np.argsort(order.take(at)))
+            at = at if order is None else at.take(sorting_order(order.take(at)))
             packed = pack(*(column.take(at) for column in columns))
             messages.append({self.key: address, "packed": packed})
         return messages
@@ -79,8 +79,8 @@ def relay(messages: DataFrame, *routes: Route) -> DataFrame:
     def split(hop: int, route: Route, address: int, rows: Iterator[dict]) -> Iterator[list[dict]]:
         sender = {"sender": TaskContext.get().partitionId()}
         for *columns, rest in lots(unpack(row["packed"]) for row in rows):
-            addresses = address * route.spans[hop - 1] + rest
-            yield [sender | row for row in route.parcels(addresses, columns, columns[0], hop)]
+            addresses, order = address * route.spans[hop - 1] + rest, columns[0].view(np.uint64)
+            yield [sender | row for row in route.parcels(addresses, columns, order, hop)]
 
     def forwarder(hop: int) -> Callable:
         def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,10 +128,11 @@ def serve(
                 replies = ([row] for row in alike) if address is None else answer(table, alike)
                 yield from (pa.RecordBatch.from_pylist(part, schema) for part in replies)
 
+    numbers = [name for name, kind in requests.dtypes if kind in ("int", "bigint")]
     copies = F.coalesce("lanes", F.lit(1))
     lane = (
         F.when(F.isnull("sender"), F.sequence(F.lit(0), copies - 1))
-        .when(F.isnull(key), F.array("sender"))
+        .when(F.isnull(key), F.array(F.xxhash64(*numbers)))
         .otherwise(F.array(F.pmod(F.xxhash64("sender"), copies)))
     )
     both = tables.select(key, "packed").unionByName(relay(requests, route), True)

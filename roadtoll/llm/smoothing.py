@@ -58,10 +58,10 @@ class Smoother:
     discount: float
     strength: float
 
-    def token_counts(self, shard: Shard, symbols: np.ndarray) -> np.ndarray:
+    def token_counts(self, shard: Shard, symbols: np.ndarray, root_keys: np.ndarray) -> np.ndarray:
         """A frequent token is spread over the shards, but it occurs as often as its own context."""
         counts, rare = self.totals.take(symbols, mode="clip"), np.flatnonzero(symbols >= TOKEN_BIT)
-        counts[rare] = shard.count(shard.root_keys(symbols[rare]))
+        counts[rare] = shard.count(root_keys.take(rare))
         return counts
 
     def add_one(self, counts: np.ndarray) -> np.ndarray:
@@ -71,25 +71,33 @@ class Smoother:
         self, shard: Shard, symbols: np.ndarray, states: np.ndarray, left_out: int = 0
     ) -> np.ndarray:
         """P(symbol | state), if ``left_out`` occurrences of each pair had not been counted."""
-        result, weights = self.above_root(shard, symbols, states, left_out)
-        return result + weights * self.add_one(self.token_counts(shard, symbols) - left_out)
+        root_keys = shard.root_keys(symbols)
+        result, weights = self.above_root(shard, root_keys, states, left_out)
+        at_root = self.add_one(self.token_counts(shard, symbols, root_keys) - left_out)
+        return result + weights * at_root
+
+    def in_state(
+        self, counts: np.ndarray, states: np.ndarray, left_out: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """What a pair's own count adds to its probability, and the weight left for the parent."""
+        successors = self.successors.take(states)
+        if left_out:
+            counts = counts - left_out
+            successors = successors - (counts == 0)
+        scale = 1 / (self.totals.take(states) + (self.strength - left_out))
+        own = scale * np.maximum(counts - self.discount, 0)
+        return own, scale * (self.strength + self.discount * successors)
 
     def above_root(
-        self, shard: Shard, symbols: np.ndarray, states: np.ndarray, left_out: int = 0
+        self, shard: Shard, root_keys: np.ndarray, states: np.ndarray, left_out: int = 0
     ) -> tuple[np.ndarray, np.ndarray]:
         """What all contexts but the root add to each probability, and the weight left for it."""
-        result, weights = np.zeros(len(symbols)), np.ones(len(symbols))
-        at = np.flatnonzero(states)
-        states, root_keys = states[at], shard.root_keys(symbols)
-        while len(at):
-            counts = shard.count(root_keys[at] | states) - left_out
-            successors = self.successors[states] - left_out * (counts == 0)
-            scale = weights[at] / (self.totals[states] - left_out + self.strength)
-            result[at] += scale * np.maximum(counts - self.discount, 0)
-            weights[at] = scale * (self.strength + self.discount * successors)
-            states = self.tree.parents[states]
-            inner = np.flatnonzero(states != ROOT)
-            at, states = at[inner], states[inner]
+        result, weights = np.zeros(len(states)), np.ones(len(states))
+        if len(at := np.flatnonzero(states != ROOT)):
+            root_keys, states = root_keys.take(at), states.take(at)
+            own, passed_on = self.in_state(shard.count(root_keys | states), states, left_out)
+            higher, left = self.above_root(shard, root_keys, self.tree.parents[states], left_out)
+            result[at], weights[at] = own + passed_on * higher, passed_on * left
         return result, weights
 
 

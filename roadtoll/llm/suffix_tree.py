@@ -29,6 +29,9 @@ from roadtoll.llm.arrays import (
     owners_of,
     run_starts,
     scramble,
+    sorted_ids,
+    sorting_order,
+    sum_between,
 )
 from roadtoll.llm.batches import (
     arrow_schema,
@@ -45,6 +48,7 @@ from roadtoll.llm.contexts import (
     TOKEN_BIT,
     ContextTree,
     TokenStream,
+    count_tokens,
     frequent_contexts,
     token_streams,
 )
@@ -56,13 +60,16 @@ from roadtoll.workspace import pin
 
 # A context that precedes this share of all tokens is in the trunk.
 TRUNK_SHARE = 1e-5
+# Those contexts are picked from a sample of at least this many texts. Their counts, and those of
+# any that it misses, come from all texts.
+TRUNK_SAMPLE_TEXTS = 10_000
 TOKENS_PER_SHARD = 2_000_000
 MIN_SHARDS = 64
 # Branches are grown from single occurrences, which take more room than the trunk's counts.
 BRANCH_SHARDS_PER_SHARD = 2
 # A shard that gets more than this many times its share of the tokens is copied to several tasks.
 CROWDED_SHARD = 2
-# Which shards the scored texts crowd is seen in a sample, which only decides how work is spread.
+# A sample of this share shows what is crowded. It only decides how work is spread.
 LOAD_SAMPLE = 0.01
 MIN_SIGHTINGS = 100
 # A large corpus is shuffled in several passes, each of which frees its disk before the next.
@@ -146,8 +153,8 @@ def fit_suffix_tree(
     """
     if not (max_depth >= 1 and 0 <= min_share <= 1 and 0 <= discount <= 1 and strength > 0):
         raise ValueError("Depth and strength must be positive, and share and discount 0 to 1.")
-    tree, token_count = frequent_contexts(docs, text_col, max_depth, TRUNK_SHARE, min_count)
-    enough = max(token_count * min_share, min_count)
+    tree, token_count = _choose_trunk(docs, text_col, max_depth, min_count)
+    enough = max(min_share and min_share * count_tokens(docs, text_col), min_count)
     layout = Layout.for_tokens(token_count)
     shards, grown = _count_successors(docs, text_col, tree, max_depth, enough, token_count)
     fair_share = CROWDED_SHARD * max(token_count, 1) / layout.trunk.size
@@ -164,11 +171,11 @@ def fit_suffix_tree(
 
     def terms(shard: Shard) -> tuple[np.ndarray, ...]:
         symbols, contexts = shard.pairs()
-        tested = candidates[contexts]
-        symbols, contexts = symbols[tested], contexts[tested]
-        own = smoother.probabilities(shard, symbols, contexts, left_out=1)
+        tested = np.flatnonzero(candidates[contexts])
+        symbols, contexts, counts = symbols[tested], contexts[tested], shard.counts[tested]
         parents = smoother.probabilities(shard, symbols, tree.parents[contexts], left_out=1)
-        return contexts, divergence_terms(shard.counts[tested], own, parents)
+        own, passed_on = smoother.in_state(counts, contexts, left_out=1)
+        return contexts, divergence_terms(counts, own + passed_on * parents, parents)
 
     (divergences,) = _sum_by_context(shards, len(tree), terms, 1) * DIVERGENCE_UNIT
     retained = candidates & (divergences >= min_divergence)
@@ -210,6 +217,17 @@ def score_texts(
     return _in_passes(score, SCORING_PASSES, token_count).withColumnRenamed("id", id_col)
 
 
+def _choose_trunk(
+    docs: DataFrame, text_col: str, max_depth: int, min_count: int
+) -> tuple[ContextTree, int]:
+    """The contexts that are very frequent in a sample, and about how many tokens all texts have."""
+    share = min(max(TRUNK_SAMPLE_TEXTS / max(docs.count(), 1), LOAD_SAMPLE), 1.0)
+    # Full streams report far fewer contexts than many short ones do.
+    sample = docs.select(text_col).sample(share, seed=0).hint("rebalance")
+    tree, sampled_tokens = frequent_contexts(sample, text_col, max_depth, TRUNK_SHARE, min_count)
+    return tree, round(sampled_tokens / share)
+
+
 def _tasks(token_count: float) -> int:
     return math.ceil(token_count / TOKENS_PER_SHARD)
 
@@ -223,7 +241,7 @@ def _in_passes(part: Callable[[int, int], DataFrame], most: int, token_count: in
 
 def _pair_order(symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
     """One number that nearly always sorts by symbol and then by state. No result depends on it."""
-    return np.where(symbols < TOKEN_BIT, symbols << 24, symbols & -(1 << 24)) | states
+    return (np.minimum(symbols, 1 << 20) + (symbols >> 38)) << 17 | states & (1 << 17) - 1
 
 
 def _count_successors(
@@ -234,25 +252,29 @@ def _count_successors(
     schema, names = arrow_schema(fields), arrow_schema(MESSAGE).names
     layout = Layout.for_tokens(token_count)
 
-    def counts(symbols: np.ndarray, states: np.ndarray, in_pass: Callable) -> list[dict]:
+    def entries(block: TokenStream, in_pass: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The address, symbol and state for the trunk, and the same with steps for the branches."""
+
+        def wanted(step: int, keys: np.ndarray) -> np.ndarray | bool:
+            return step > 0 or in_pass.take(layout.branches.addresses(keys))
+
+        symbols, states = tree.locate(block, np.ones(len(tree), bool))
         shards = layout.shards_of(tree, symbols, states, np.roll(symbols, 1))
-        at = in_pass(shards)
-        at = at.take(np.argsort(_pair_order(symbols.take(at), states.take(at))))
-        symbols, states = symbols.take(at), states.take(at)
-        firsts = run_starts(symbols, states)
-        columns = symbols.take(firsts), states.take(firsts), np.diff(firsts, append=len(at))
-        return layout.trunk.parcels(shards.take(at.take(firsts)), columns)
-
-    def occurrences(
-        stream: TokenStream, symbols: np.ndarray, states: np.ndarray, in_pass: Callable
-    ) -> list[dict]:
-        def wanted(step: int, keys: np.ndarray) -> np.ndarray | slice:
-            return slice(None) if step else in_pass(layout.branches.addresses(keys))
-
-        (at, added, keys), *steps = beyond_trunk(tree, stream, symbols, states, depth, wanted)
+        own = np.flatnonzero(in_pass.take(shards))
+        (at, added, keys), *steps = beyond_trunk(tree, block, symbols, states, depth, wanted)
         older = (_filled_in(at, reached, more) for reached, more, _ in steps)
-        columns = states.take(at), symbols.take(at), added, *older
-        return layout.branches.parcels(layout.branches.addresses(keys), columns, columns[0])
+        for_trunk = (column.take(own) for column in (shards, symbols, states))
+        return *for_trunk, layout.branches.addresses(keys), states[at], symbols[at], added, *older
+
+    def messages(stream: TokenStream, in_pass: np.ndarray) -> list[dict]:
+        shards, symbols, states, branches, *occurrences = stream.by_block(
+            lambda block: entries(block, in_pass)
+        )
+        order = sorting_order(_pair_order(symbols, states))
+        firsts = run_starts(symbols.take(order), states.take(order))
+        at, counts = order.take(firsts), np.diff(firsts, append=len(order))
+        rows = layout.trunk.parcels(shards.take(at), [symbols.take(at), states.take(at), counts])
+        return rows + layout.branches.parcels(branches, occurrences, occurrences[0])
 
     def merge(rows: pa.Table) -> pa.Table:
         (row,), parts = rows.slice(0, 1).to_pylist(), rows["packed"].to_pylist()
@@ -263,13 +285,10 @@ def _count_successors(
         return pa.Table.from_pylist([row | {"packed": merged.packed()}], schema)
 
     def count(number: int, passes: int) -> DataFrame:
-        def in_pass(addresses: np.ndarray) -> np.ndarray:
-            return np.flatnonzero(addresses % passes == number)
-
         def send(chunks: Iterator[Texts]) -> Iterator[dict]:
+            in_pass = np.arange(layout.branches.size) % passes == number
             for stream in token_streams(chunks):
-                located = tree.locate(stream, np.ones(len(tree), bool))
-                rows = counts(*located, in_pass) + occurrences(stream, *located, in_pass)
+                rows = messages(stream, in_pass)
                 yield {name: [row.get(name) for row in rows] for name in names}
 
         partial = relay(from_texts(docs, text_col, send, MESSAGE), layout.trunk, layout.branches)
@@ -293,25 +312,24 @@ def _filled_in(at: np.ndarray, reached: np.ndarray, values: np.ndarray) -> np.nd
 def _merge_counts(tree: ContextTree, parts: list[bytes]) -> tuple[Shard, int]:
     """From counts under each token's longest context, those under all, and the number of tokens."""
     symbols, contexts, counts = np.hstack([unpack(p) for p in parts])
-    distinct = np.sort(symbols)
-    distinct = distinct[run_starts(distinct)]
-    levels = [_sum_by_key(np.searchsorted(distinct, symbols) << 32 | contexts, counts)]
-    tokens = int(counts.sum())
-    del symbols, contexts, counts
+    distinct, numbers = sorted_ids(symbols)
+    bits, tokens = len(tree).bit_length(), int(counts.sum())
+    levels = [_sum_by_key(numbers << bits | contexts, counts)]
+    del symbols, contexts, counts, numbers
     while len(levels[-1][0]):
         keys, counts = levels[-1]
-        contexts = keys & 0xFFFFFFFF
-        inner = contexts != ROOT
+        contexts = keys & (1 << bits) - 1
+        inner = np.flatnonzero(contexts != ROOT)
         levels.append(((keys - contexts + tree.parents[contexts])[inner], counts[inner]))
     keys, counts = _sum_by_key(*map(np.concatenate, zip(*levels, strict=True)))
-    return Shard(distinct, keys, counts), tokens
+    return Shard(distinct, keys >> bits << 32 | keys & (1 << bits) - 1, counts), tokens
 
 
 def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys = keys[order]
+    order = sorting_order(keys)
+    keys = keys.take(order)
     firsts = run_starts(keys)
-    return keys[firsts], np.add.reduceat(counts[order], firsts)
+    return keys.take(firsts), sum_between(counts.take(order), np.append(firsts, len(keys)))
 
 
 def _sum_by_context(
@@ -379,17 +397,19 @@ def _prune(
 
 
 def _locator(model: SuffixTreeModel) -> Callable[[TokenStream], tuple]:
-    """Gives a stream's symbols and states, the tokens that may have a branch, and its keys."""
+    """Gives each token's symbol, its state and whether it may have a branch, then those keys."""
     tree, retained, depth = model.smoother.tree, model.retained, model.max_depth
     may_contain = model.branch_filter.may_contain
 
-    def locate(stream: TokenStream) -> tuple:
-        symbols, states = tree.locate(stream, retained)
-        (branching, _, first_keys), *steps = beyond_trunk(
-            tree, stream, symbols, states, depth, lambda _, keys: np.flatnonzero(may_contain(keys))
+    def locate(block: TokenStream) -> tuple:
+        symbols, states = tree.locate(block, retained)
+        (at, _, first_keys), *steps = beyond_trunk(
+            tree, block, symbols, states, depth, lambda _, keys: may_contain(keys)
         )
-        later_keys = (_filled_in(branching, reached, keys) for reached, _, keys in steps)
-        return symbols, states, branching, [first_keys, *later_keys]
+        is_branching = np.zeros(len(states), bool)
+        is_branching[at] = True
+        later_keys = (_filled_in(at, reached, keys) for reached, _, keys in steps)
+        return symbols, states, is_branching, first_keys, *later_keys
 
     return locate
 
@@ -403,7 +423,7 @@ def _estimate_loads(texts: DataFrame, model: SuffixTreeModel) -> tuple[DataFrame
 
     def count(chunks: Iterator[Texts]) -> Iterator[dict]:
         for stream in token_streams(chunks):
-            symbols, states, _, keys = locate(stream)
+            symbols, states, _, *keys = stream.by_block(locate)
             shards = layout.shards_of(tree, symbols, states, np.roll(symbols, 1))
             branches = layout.branches.addresses(keys[0])
             for key, addresses in (("branch", branches), ("shard", shards)):
@@ -439,12 +459,12 @@ def _requests(texts: DataFrame, model: SuffixTreeModel, homes: Route, message: s
         for place, stream in enumerate(token_streams(chunks())):
             # Cantor's pairing keeps the numbers small, and so the packed entries.
             number = math.comb(TaskContext.get().partitionId() + place + 1, 2) + place
-            symbols, states, branching, keys = locate(stream)
+            symbols, states, is_branching, *keys = stream.by_block(locate)
+            branching, direct = np.flatnonzero(is_branching), np.flatnonzero(~is_branching)
             columns = symbols, states, owners_of(stream.counts), np.full(len(states), number)
             entries = [*keys, *(column.take(branching) for column in columns)]
             rows = layout.branches.parcels(layout.branches.addresses(keys[0]), entries, keys[0])
 
-            direct = np.delete(np.arange(len(states)), branching)
             entries = [column.take(direct) for column in columns]
             rows += layout.to_trunk(tree, symbols.take(direct - 1), *entries)
             (home,) = _homes_of(np.array([number]), homes).tolist()
@@ -475,7 +495,8 @@ def _forwarder(model: SuffixTreeModel) -> Answer:
         smoother, sender = branches.smoother(trunk), {"sender": TaskContext.get().partitionId()}
         for lot in lots(unpack(row["packed"]) for row in requests):
             contexts = branches.longest(lot[:depth].view(np.uint64))
-            parts = smoother.above_root(branches.following, lot[depth], contexts)
+            root_keys = branches.following.root_keys(lot[depth])
+            parts = smoother.above_root(branches.following, root_keys, contexts)
             columns = *lot[depth:], *(part.view(np.int64) for part in parts)
             yield [sender | parcel for parcel in layout.to_trunk(trunk.tree, lot[0], *columns)]
 
@@ -497,9 +518,10 @@ def _scorer(smoother: Smoother, homes: Route) -> Answer:
         shard = Shard.unpacked(packed)
         for lot in lots(map(read, requests)):
             (symbols, states, owners, streams), (own, weights) = lot[:4], lot[4:].view(np.float64)
-            counts = smoother.token_counts(shard, symbols)
+            root_keys = shard.root_keys(symbols)
+            counts = smoother.token_counts(shard, symbols, root_keys)
             at_root = smoother.add_one(counts)
-            above, left = smoother.above_root(shard, symbols, states)
+            above, left = smoother.above_root(shard, root_keys, states)
             chances = (at_root, own + weights * (above + left * at_root))
             terms = [counts > 0, *(np.rint(np.log10(chance) / -LOG_UNIT) for chance in chances)]
             texts = dense_ids(dense_ids(streams) << 32 | owners)

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadtoll.llm import contexts, jobs, routing, suffix_tree
+from roadtoll.llm.arrays import sorting_order
 from roadtoll.llm.bloom import BloomFilter
 from roadtoll.llm.packing import pack, unpack
 from roadtoll.llm.suffix_tree import fit_suffix_tree, score_texts
@@ -95,6 +96,13 @@ def test_packed_columns_come_back(rows):
     assert np.array_equal(unpack(pack(*columns)), columns)
 
 
+@settings(deadline=None)
+@given(st.lists(st.builds(int.__add__, st.sampled_from([0, 2**40, 2**64 - 9]), st.integers(0, 8))))
+def test_the_quick_order_is_that_of_a_stable_sort(values):
+    values = np.array(values, np.uint64)
+    assert np.array_equal(sorting_order(values), np.argsort(values, kind="stable"))
+
+
 def test_words_that_differ_in_any_byte_or_in_length_get_different_hashes():
     words = [bytes(n) + x + bytes(m) for n in range(20) for m in range(20) for x in (b"a", b"b")]
     hashes = contexts.word_hashes(Texts([b" ".join(words), b"\t".join(words[::-1])]).words())
@@ -152,14 +160,16 @@ def test_the_trunk_and_the_passes_change_no_score(spark, trunk_share, pass_token
         assert scores == pytest.approx(list(map(plain.score, texts)))
 
 
-def test_relays_change_no_score(spark, monkeypatch):
+def test_relays_blocks_and_a_trunk_from_a_few_texts_change_no_score(spark, monkeypatch):
     monkeypatch.setattr(routing, "FAN_OUT", 8)
-    monkeypatch.setattr(suffix_tree, "TRUNK_SHARE", 0.05)
+    monkeypatch.setattr(suffix_tree, "TRUNK_SAMPLE_TEXTS", 3)
+    monkeypatch.setattr(contexts, "BLOCK_TOKENS", 50)
     monkeypatch.setattr(contexts, "STREAM_TOKENS", 1000)
     texts = [*map(phrases, range(260)), None]
     plain = PlainSuffixTree(texts[:200], max_depth=4, min_share=0, min_count=5, min_divergence=3.0)
     docs = text_table(spark, list(enumerate(texts))).repartition(3)
     model = fit_suffix_tree(docs.where("doc_id < 200"))
+    assert sum(len(row["keys"]) for row in model.branches.collect()) > 0
     assert (len(model.layout.trunk.spans), len(model.layout.branches.spans)) == (2, 3)
     scores = [row.score for row in sorted(score_texts(docs, model).collect())]
     assert scores == pytest.approx(list(map(plain.score, texts)))
