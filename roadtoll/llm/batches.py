@@ -73,10 +73,11 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[slice, Texts]]:
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """Large rows one by one, so that only one at a time is copied into Python."""
+    """Large rows one by one. Only about a chunk of them at a time is copied into Python."""
     for batch in batches:
-        for index in range(len(batch)):
-            yield from batch.slice(index, 1).to_pylist()
+        step = 1 + CHUNK_BYTES * len(batch) // (1 + batch.nbytes)
+        for start in range(0, len(batch), step):
+            yield from batch.slice(start, step).to_pylist()
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

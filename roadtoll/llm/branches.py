@@ -20,7 +20,7 @@ from roadtoll.llm.arrays import (
     sorted_ids,
     sorting_order,
 )
-from roadtoll.llm.contexts import END_TOKEN, ROOT, ContextTree, TokenStream
+from roadtoll.llm.contexts import ROOT, ContextTree, TokenStream
 from roadtoll.llm.packing import pack, unpack
 from roadtoll.llm.smoothing import DIVERGENCE_UNIT, Shard, Smoother, divergence_terms
 

@@ -4,6 +4,7 @@ An entry takes three to five bytes this way, and about thirty as a Spark row.
 """
 
 import struct
+from typing import NamedTuple
 
 import numpy as np
 import zstandard
@@ -12,22 +13,36 @@ import zstandard
 WIDE = 2**32 - 1
 
 
+class Piece(NamedTuple):
+    """Values of ``width`` bytes in ``blocks``. Part i has ``offsets[i]`` to ``offsets[i + 1]``."""
+
+    blocks: list[np.ndarray]
+    width: int
+    offsets: list[int]
+
+
 def pack(ascending: np.ndarray, *others: np.ndarray) -> bytes:
     """Compress integer columns of equal length. The first should be sorted."""
-    steps = ascending.astype(np.uint64)
+    return pack_parts([0, len(ascending)], ascending, *others)[0]
+
+
+def pack_parts(offsets: list[int], ascending: np.ndarray, *others: np.ndarray) -> list[bytes]:
+    """``pack`` the rows from each offset to the next. Small parts cost much less this way."""
+    steps, later_starts = ascending.astype(np.uint64), offsets[1:-1]
     steps[1:] -= steps[:-1].copy()
-    pieces = [piece for column in (steps, *others) for piece in _narrow_and_wide(column)]
-    header = [bytes([len(pieces)]), *(struct.pack("<IB", len(p), width) for p, width in pieces)]
-    size, parts = sum(len(piece) * width for piece, width in pieces), []
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(size)
-    for piece, width in pieces:
-        # Bytes of equal significance resemble each other, so each lot gets its own entropy code.
-        # That gains little for wide values, which are hashes or fractions.
-        planes = ((piece >> shift).astype(np.uint8) for shift in range(0, 8 * width, 8))
-        for block in planes if width < 8 else [piece.astype("<u8", copy=False).view(np.uint8)]:
-            parts.append(compressor.compress(block))
-            parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*header, *parts, compressor.flush()])
+    steps[later_starts] = ascending[later_starts]
+    pieces = [piece for column in (steps, *others) for piece in _narrow_and_wide(column, offsets)]
+    context, results = zstandard.ZstdCompressor(level=1), []
+    for part in range(len(offsets) - 1):
+        own = [(blocks, width, *bounds[part : part + 2]) for blocks, width, bounds in pieces]
+        packed = [bytes([len(own)]), *(struct.pack("<IB", b - a, width) for _, width, a, b in own)]
+        compressor = context.compressobj(sum((b - a) * width for _, width, a, b in own))
+        for blocks, _, start, end in own:
+            for block in blocks:
+                packed.append(compressor.compress(block[start:end]))
+                packed.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        results.append(b"".join([*packed, compressor.flush()]))
+    return results
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -50,7 +65,7 @@ def unpack(packed: bytes) -> np.ndarray:
     columns = np.empty((len(shapes) // 2, shapes[0][0]), np.int64)
     for column, narrow_shape, wide_shape in zip(columns, shapes[::2], shapes[1::2], strict=True):
         narrow = read(*narrow_shape)
-        if wide_shape[0]:
+        if wide_shape[1]:
             column[:] = narrow - 1
             column[(narrow == 0).nonzero()] = read(*wide_shape)
         else:
@@ -59,13 +74,17 @@ def unpack(packed: bytes) -> np.ndarray:
     return columns
 
 
-def _narrow_and_wide(column: np.ndarray) -> list[tuple[np.ndarray, int]]:
-    """Both pieces of a column, with the bytes that a value needs. A wide one leaves a 0 behind."""
-    column = column.view(f"u{column.itemsize}")
-    narrow, greatest, wide = column.astype(np.uint32), int(column.max(initial=0)), column[:0]
+def _narrow_and_wide(column: np.ndarray, offsets: list[int]) -> tuple[Piece, Piece]:
+    """Both pieces of a column. A wide value leaves a 0 among the narrow ones, which grow by 1."""
+    column, wide = column.view(f"u{column.itemsize}"), Piece([], 0, [0] * len(offsets))
+    narrow, greatest = column.astype(np.uint32), int(column.max(initial=0))
     if greatest >= WIDE:
         (at,) = (column >= WIDE).nonzero()
         narrow += 1
         narrow[at] = 0
-        greatest, wide = int(narrow.max()), column.take(at)
-    return [(narrow, (greatest.bit_length() + 7) // 8), (wide, 8 if len(wide) else 0)]
+        greatest = int(narrow.max())
+        wide = Piece([column.take(at).astype("<u8")], 8, at.searchsorted(offsets).tolist())
+    # Bytes of equal significance resemble each other, so each lot gets its own entropy code.
+    # That would gain little for wide values, which are hashes or fractions.
+    planes = [(narrow >> shift).astype(np.uint8) for shift in range(0, greatest.bit_length(), 8)]
+    return Piece(planes, len(planes), offsets), wide

@@ -8,9 +8,10 @@ of an entry then grows with the logarithm of the number of addresses.
 A message is a row with an address in the column of its route, a ``sender`` and what is ``packed``.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, groupby
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -19,15 +20,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.arrays import run_starts, sorting_order
+from roadtoll.llm.arrays import bounded_slices, run_starts, sorting_order
 from roadtoll.llm.batches import arrow_schema, rows_of
-from roadtoll.llm.packing import pack, unpack
+from roadtoll.llm.packing import pack_parts, unpack
 from roadtoll.operators.joins import join_lookup
 from roadtoll.session import shuffle_partitions
 
 FAN_OUT = 256
 # A task works on about this many entries at a time.
 LOT_SIZE = 1 << 18
+# And it packs about this many at a time, which stay in a processor's cache.
+PACKED_TOGETHER = 1 << 15
 
 # From the table at an address, if there is one, and the messages to it, lists of new messages.
 Answer = Callable[[bytes | None, Iterator[dict]], Iterator[list[dict]]]
@@ -61,10 +64,16 @@ class Route:
         span, messages = self.spans[hop], []
         if span > 1:
             columns, addresses = [*columns, addresses % span], addresses // span
-        for address, at in _deal(addresses):
-            at = at if order is None else at.take(sorting_order(order.take(at)))
-            packed = pack(*(column.take(at) for column in columns))
-            messages.append({self.key: address, "packed": packed})
+        at, edges = _deal(addresses)
+        if order is not None:
+            for start, end in pairwise(edges.tolist()):
+                at[start:end] = at[start:end].take(sorting_order(order.take(at[start:end])))
+        for some in bounded_slices(np.diff(edges), PACKED_TOGETHER, FAN_OUT):
+            offsets = edges[some.start : some.stop + 1]
+            entries = (column.take(at[offsets[0] : offsets[-1]]) for column in columns)
+            packed = pack_parts((offsets - offsets[0]).tolist(), *entries)
+            parts = zip(addresses.take(at[offsets[:-1]]).tolist(), packed, strict=True)
+            messages += [{self.key: address, "packed": part} for address, part in parts]
         return messages
 
 
@@ -86,18 +95,16 @@ def relay(messages: DataFrame, *routes: Route) -> DataFrame:
         def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             def destination(row: dict) -> tuple:
                 found = (r for r in routes if row[r.key] is not None and hop < len(r.spans))
-                return next(((route, row[route.key], row["packed"][0]) for route in found), ())
+                return next(((route, row[route.key]) for route in found), ())
 
             for place, rows in groupby(rows_of(batches), destination):
-                parts = split(hop, *place[:2], rows) if place else ([row] for row in rows)
+                parts = split(hop, *place, rows) if place else ([row] for row in rows)
                 yield from (pa.RecordBatch.from_pylist(part, schema) for part in parts)
 
         return forward
 
-    # A parcel's first byte tells how many columns it has, and only equal ones can be merged.
-    alike = [*keys, F.substring("packed", 1, 1)]
     for hop in range(1, max(len(route.spans) for route in routes)):
-        gathered = messages.hint("rebalance", *keys).sortWithinPartitions(*alike)
+        gathered = messages.hint("rebalance", *keys).sortWithinPartitions(*keys)
         messages = gathered.mapInArrow(forwarder(hop), fields)
     return messages
 
@@ -148,23 +155,22 @@ def spread(df: DataFrame, tasks: int, *keys: str) -> DataFrame:
     return df.repartition(*keys)
 
 
-def lots(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Unpacked parcels, joined to about ``LOT_SIZE`` entries."""
-    held, size = [], 0
+def lots(parts: Iterable[np.ndarray], size: int = LOT_SIZE) -> Iterator[np.ndarray]:
+    """Unpacked parcels with equally many columns, joined to about ``size`` entries."""
+    held, entries = defaultdict(list), Counter()
     for part in parts:
-        held.append(part)
-        size += part.shape[1]
-        if size >= LOT_SIZE:
-            lot, held, size = np.hstack(held), [], 0
-            yield lot
-    if held:
-        yield np.hstack(held)
-
-
-def _deal(addresses: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each of at most ``FAN_OUT`` neighbouring addresses, with the positions that have it."""
-    if len(addresses):
-        narrow = (addresses - addresses.min()).astype(np.min_scalar_type(FAN_OUT - 1))
-        order = np.argsort(narrow, kind="stable")
-        for at in np.split(order, run_starts(narrow.take(order))[1:]):
-            yield int(addresses[at[0]]), at
+        kind = len(part)
+        held[kind].append(part)
+        entries[kind] += part.shape[1]
+        if entries[kind] >= size:
+            del entries[kind]
+            yield np.hstack(held.pop(kind))
+    yield from map(np.hstack, held.values())
+
+
+def _deal(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in the order of at most ``FAN_OUT`` neighbouring addresses, and their edges."""
+    lowest = addresses.min() if len(addresses) else 0
+    narrow = (addresses - lowest).astype(np.min_scalar_type(FAN_OUT - 1))
+    order = np.argsort(narrow, kind="stable")
+    return order, np.append(run_starts(narrow.take(order)), len(order))

@@ -1,6 +1,7 @@
 """Counts of what follows each context, and the probabilities that are made of them."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -43,6 +44,14 @@ class Shard:
         """The key of each symbol after the root. Adding a context gives its key after that."""
         return find(self.symbols, symbols) << 32
 
+    @cached_property
+    def root_counts(self) -> np.ndarray:
+        """Each symbol's count after the root, and then a 0 for the symbols that are not here."""
+        counts = np.zeros(len(self.symbols) + 1, np.int64)
+        at = np.flatnonzero(self.keys & 0xFFFFFFFF == ROOT)
+        counts[self.keys[at] >> 32] = self.counts[at]
+        return counts
+
     def count(self, keys: np.ndarray) -> np.ndarray:
         found = find(self.keys, keys)
         return self.counts[found] * (found >= 0) if len(self.keys) else np.zeros_like(found)
@@ -61,7 +70,7 @@ class Smoother:
     def token_counts(self, shard: Shard, symbols: np.ndarray, root_keys: np.ndarray) -> np.ndarray:
         """A frequent token is spread over the shards, but it occurs as often as its own context."""
         counts, rare = self.totals.take(symbols, mode="clip"), np.flatnonzero(symbols >= TOKEN_BIT)
-        counts[rare] = shard.count(root_keys.take(rare))
+        counts[rare] = shard.root_counts[root_keys.take(rare) >> 32]
         return counts
 
     def add_one(self, counts: np.ndarray) -> np.ndarray:

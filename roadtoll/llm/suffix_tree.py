@@ -44,6 +44,7 @@ from roadtoll.llm.batches import (
 from roadtoll.llm.bloom import BloomFilter
 from roadtoll.llm.branches import Branches, beyond_trunk
 from roadtoll.llm.contexts import (
+    BLOCK_TOKENS,
     ROOT,
     TOKEN_BIT,
     ContextTree,
@@ -56,7 +57,7 @@ from roadtoll.llm.packing import pack, unpack
 from roadtoll.llm.routing import Answer, Route, lots, relay, serve, spread
 from roadtoll.llm.smoothing import DIVERGENCE_UNIT, Shard, Smoother, divergence_terms
 from roadtoll.llm.texts import Texts
-from roadtoll.workspace import pin
+from roadtoll.workspace import pin, recording_scratch, remove_scratch, stage
 
 # A context that precedes this share of all tokens is in the trunk.
 TRUNK_SHARE = 1e-5
@@ -75,7 +76,7 @@ MIN_SIGHTINGS = 100
 # A large corpus is shuffled in several passes, each of which frees its disk before the next.
 MIN_TOKENS_PER_PASS = 5_000_000
 COUNTING_PASSES = 2
-SCORING_PASSES = 4
+SCORING_PASSES = 3
 
 # Logarithms are summed as multiples of this, so that no sum depends on the order of its terms.
 LOG_UNIT = 2.0**-32
@@ -156,7 +157,8 @@ def fit_suffix_tree(
     tree, token_count = _choose_trunk(docs, text_col, max_depth, min_count)
     enough = max(min_share and min_share * count_tokens(docs, text_col), min_count)
     layout = Layout.for_tokens(token_count)
-    shards, grown = _count_successors(docs, text_col, tree, max_depth, enough, token_count)
+    with recording_scratch() as all_candidates:
+        shards, grown = _count_successors(docs, text_col, tree, max_depth, enough, token_count)
     fair_share = CROWDED_SHARD * max(token_count, 1) / layout.trunk.size
     shards = shards.withColumn("lanes", F.ceil(F.col("tokens") / fair_share))
 
@@ -180,6 +182,9 @@ def fit_suffix_tree(
     (divergences,) = _sum_by_context(shards, len(tree), terms, 1) * DIVERGENCE_UNIT
     retained = candidates & (divergences >= min_divergence)
     branches = stage_and_release(_prune(grown, smoother, shards, layout, min_divergence))
+    # Most candidates have just been pruned, and their room is better used for scoring.
+    shards = stage(shards)
+    remove_scratch(docs.sparkSession, only=all_candidates)
     anchors = branches.select(F.explode("anchors").alias("anchor")).distinct().toArrow()
     retained[anchors["anchor"].to_numpy()] = True
     branch_filter = BloomFilter.of(branches.select(F.explode("keys").alias("key")), "key")
@@ -461,12 +466,11 @@ def _requests(texts: DataFrame, model: SuffixTreeModel, homes: Route, message: s
             number = math.comb(TaskContext.get().partitionId() + place + 1, 2) + place
             symbols, states, is_branching, *keys = stream.by_block(locate)
             branching, direct = np.flatnonzero(is_branching), np.flatnonzero(~is_branching)
-            columns = symbols, states, owners_of(stream.counts), np.full(len(states), number)
-            entries = [*keys, *(column.take(branching) for column in columns)]
+            columns = symbols, states, owners_of(stream.counts).astype(np.int32)
+            entries = [*keys, *_entries(columns, branching, number)]
             rows = layout.branches.parcels(layout.branches.addresses(keys[0]), entries, keys[0])
+            rows += layout.to_trunk(tree, symbols[direct - 1], *_entries(columns, direct, number))
 
-            entries = [column.take(direct) for column in columns]
-            rows += layout.to_trunk(tree, symbols.take(direct - 1), *entries)
             (home,) = _homes_of(np.array([number]), homes).tolist()
             roster = pack(np.arange(len(ids)), stream.counts)
             rows.append({"roster": home, "packed": roster, "ids": ids})
@@ -477,6 +481,11 @@ def _requests(texts: DataFrame, model: SuffixTreeModel, homes: Route, message: s
     return texts.sortWithinPartitions("id", F.xxhash64("text")).mapInArrow(request, message)
 
 
+def _entries(columns: tuple, at: np.ndarray, stream: int) -> list[np.ndarray]:
+    streams = np.full(len(at), stream, np.min_scalar_type(stream))
+    return [*(column.take(at) for column in columns), streams]
+
+
 def _homes_of(streams: np.ndarray, homes: Route) -> np.ndarray:
     return homes.addresses(scramble(streams.view(np.uint64)))
 
@@ -506,29 +515,27 @@ def _forwarder(model: SuffixTreeModel) -> Answer:
 def _scorer(smoother: Smoother, homes: Route) -> Answer:
     """What a shard of the trunk does with requests: it sends home the sums for each text."""
 
-    def read(row: dict) -> np.ndarray:
-        columns = unpack(row["packed"])
-        if len(columns) > 4:
-            return columns
-        # These tokens came straight from their stream, so the trunk has all the weight.
-        rest = np.array([[0.0], [1.0]]).view(np.int64)
-        return np.vstack([columns, np.broadcast_to(rest, (2, columns.shape[1]))])
+    def sum_up(shard: Shard, lot: np.ndarray) -> np.ndarray:
+        symbols, states, owners, streams = lot[:4]
+        root_keys = shard.root_keys(symbols)
+        counts = smoother.token_counts(shard, symbols, root_keys)
+        at_root = smoother.add_one(counts)
+        above, left = smoother.above_root(shard, root_keys, states)
+        # For tokens that come straight from their stream, the trunk has all the weight.
+        own, weights = lot[4:].view(np.float64) if len(lot) > 4 else (0, 1)
+        chances = (at_root, own + weights * (above + left * at_root))
+        terms = [counts > 0, *(np.rint(np.log10(chance) / -LOG_UNIT) for chance in chances)]
+        texts = dense_ids(dense_ids(streams) << 32 | owners)
+        sums = np.zeros((2 + len(terms), texts.max() + 1), np.int64)
+        sums[0][texts], sums[1][texts] = owners, streams
+        for total, column in zip(sums[2:], terms, strict=True):
+            np.add.at(total, texts, column.astype(np.int64))
+        return sums
 
     def answer(packed: bytes | None, requests: Iterator[dict]) -> Iterator[list[dict]]:
         shard = Shard.unpacked(packed)
-        for lot in lots(map(read, requests)):
-            (symbols, states, owners, streams), (own, weights) = lot[:4], lot[4:].view(np.float64)
-            root_keys = shard.root_keys(symbols)
-            counts = smoother.token_counts(shard, symbols, root_keys)
-            at_root = smoother.add_one(counts)
-            above, left = smoother.above_root(shard, root_keys, states)
-            chances = (at_root, own + weights * (above + left * at_root))
-            terms = [counts > 0, *(np.rint(np.log10(chance) / -LOG_UNIT) for chance in chances)]
-            texts = dense_ids(dense_ids(streams) << 32 | owners)
-            sums = np.zeros((2 + len(terms), texts.max() + 1), np.int64)
-            sums[0, texts], sums[1, texts] = owners, streams
-            for total, column in zip(sums[2:], terms, strict=True):
-                np.add.at(total, texts, column.astype(np.int64))
+        blocks = lots((unpack(row["packed"]) for row in requests), 2 * BLOCK_TOKENS)
+        for sums in lots(sum_up(shard, block) for block in blocks):
             yield homes.parcels(_homes_of(sums[1], homes), sums, sums[0])
 
     return answer
