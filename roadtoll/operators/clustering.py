@@ -210,7 +210,7 @@ def _converge(
     for _ in range(max_iterations):
         runs, moving = moving, {}
         totals = np.zeros((len(runs), max(map(len, runs.values())), 2 + pool.shape[1]))
-        for number, label, *sums in _cluster_totals(points, list(runs.values())).collect():
+        for number, label, sums in _cluster_totals(points, list(runs.values())).collect():
             totals[number, label] = sums
         for (run, centres), sums in zip(runs.items(), totals, strict=True):
             sizes, inertia = sums[: len(centres), 0].astype(int), math.fsum(sums[:, 1])
@@ -235,15 +235,13 @@ def _cluster_totals(points: DataFrame, runs: Sequence[Centres]) -> DataFrame:
     """
     axes, labels = points.columns[:-1], range(max(map(len, runs)))
     table = [[x for label in labels for x in run[min(label, len(run) - 1)]] for run in runs]
-    distances = (f"{_distance_sql(points, 'at', n * len(axes))} AS d{n}" for n in labels)
-    least = f"least(d0, {', '.join(f'd{n}' for n in labels)})"
-    label = f"CASE distance {' '.join(f'WHEN d{n} THEN {n}' for n in labels)} END AS label"
+    distances = ", ".join(_distance_sql(points, "at", label * len(axes)) for label in labels)
+    sums = ", ".join(f"sum(weight * {term})" for term in (1, "array_min(distances)", *axes))
     return (
         points.select("*", F.posexplode(_constant(table)).alias("run", "at"))
-        .selectExpr("*", *distances)
-        .selectExpr("*", f"{least} AS distance")
-        .groupBy("run", F.expr(label))
-        .agg(*(F.expr(f"sum(weight * {term})") for term in (1, "distance", *axes)))
+        .selectExpr("*", f"array({distances}) AS distances")
+        .groupBy("run", F.expr("array_position(distances, array_min(distances)) - 1 AS label"))
+        .agg(F.expr(f"array({sums}) AS sums"))
     )
 
 
