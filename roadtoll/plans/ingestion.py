@@ -11,7 +11,7 @@ from roadtoll.operators.filtering import all_present
 from roadtoll.plans.preprocessing import clean_persons
 from roadtoll.records.cleaning import Cleaning
 from roadtoll.sources import extracts
-from roadtoll.sources.tables import load_delivered_lines, load_table
+from roadtoll.sources.tables import load_delivered_lines
 from roadtoll.sources.text_fields import NULL_TOKENS
 from roadtoll.workspace import output_folder
 
