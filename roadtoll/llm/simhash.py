@@ -78,15 +78,26 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the ``near_duplicate_groups``, that with the smallest id.
 
     Null ids come last. Among rows of equal id the texts' digests decide, and of rows with equal id
-    and text any one stays.
+    and text any one stays. Only such rows are shuffled, as long as the list of losers is short.
     """
     key = unused_name("digest")
     keyed = docs.withColumn(key, row_digest(id_col, text_col))
     rank = F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("name"), key)
     ranked = keyed.select(rank.alias("rank"), F.col(text_col).alias("text"))
     groups = near_duplicate_groups(ranked, "rank", "text", shingle_words, max_distance)
-    winners = groups.select(F.col("component_id")[key].alias(key)).distinct()
-    return keyed.dropDuplicates([key]).join(winners, key).drop(key)
+    own, wins = F.col("rank")[key], unused_name("wins")
+    exceptions = pin(
+        groups.groupBy(own.alias(key), (own == F.col("component_id")[key]).alias(wins))
+        .count()
+        .where(~F.col(wins) | (F.col("count") > 1))
+        .drop("count")
+    )
+    kept = join_lookup(keyed, exceptions.select(key), [key], "left_anti")
+    repeated_winners = exceptions.where(wins).select(key)
+    if not repeated_winners.isEmpty():
+        copies = join_lookup(keyed, repeated_winners, [key], "inner")
+        kept = kept.union(copies.dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def group_fingerprints(
