@@ -2,6 +2,7 @@
 
 import argparse
 
+from roadtoll.llm.batches import CORPUS_SETTINGS
 from roadtoll.llm.jobs import JOBS
 from roadtoll.session import build_session
 from roadtoll.workspace import remove_scratch
@@ -15,7 +16,7 @@ def main() -> None:
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set one")
     options = parser.parse_args()
 
-    spark = build_session(options.master)
+    spark = build_session(options.master, CORPUS_SETTINGS)
     try:
         JOBS[options.job](spark, options.data_dir).write.parquet(options.output_dir)
     finally:

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -13,41 +14,60 @@ from pyspark.sql.types import StructType
 
 from roadtoll.llm.arrays import bounded_slices
 from roadtoll.llm.texts import Texts
+from roadtoll.session import default_settings
 from roadtoll.workspace import stage
 
 # A task's working memory is a small multiple of this, or of its longest text if that is longer.
 CHUNK_BYTES = 512 * 1024
 CHUNK_ROWS = 1024
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark's default batch suits short rows. With texts, every worker would hold hundreds of MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Build a session with these, and no operator has to set them for the time of its work.
+CORPUS_SETTINGS = SMALL_BATCHES | PROMPT_CLEANUP
 
 Fields = Mapping[str, Iterable]
 
+# Each session has Python workers of its own, so a caller's session gets just one companion.
+_companions: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
+
 
 def unused_name(hint: str) -> str:
     """A name for a working column that no column of the caller's can clash with."""
     return f"{hint}_{uuid.uuid4().int % 10**12}"
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """From now on send Python 4 MB at a time, unless the session has a limit of its own.
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The same table in a session that has a limit on batches, for results that are computed later.
 
-    Spark's default suits short rows. With texts, every worker would come to hold hundreds of MB.
+    If the table's session has none, it stays as it is. A companion session takes its settings, adds
+    ``SMALL_BATCHES``, and runs whatever is built on the result.
     """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, "4m")
+    spark, settings = df.sparkSession, df.sparkSession.conf.getAll
+    if SMALL_BATCHES.keys() <= settings.keys():
+        return df
+    if spark not in _companions:
+        _companions[spark] = spark.newSession()
+    companion, wanted, view = _companions[spark], SMALL_BATCHES | settings, unused_name("texts")
+    present = companion.conf.getAll
+    for name in present.keys() - wanted.keys():
+        companion.conf.unset(name)
+    for name, value in wanted.items() - present.items():
+        companion.conf.set(name, value)
+    # Dropping a view of the table itself would also drop the table from the caller's cache.
+    df.withColumn(view, F.lit(0)).createGlobalTempView(view)
+    try:
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        return companion.table(f"{database}.{view}").drop(view)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def stage_and_release(df: DataFrame) -> DataFrame:
     """Stage a table, and have Spark free the disk of the shuffles behind it at once."""
-    settings = df.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with default_settings(df.sparkSession, PROMPT_CLEANUP):
         return stage(df)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def text_bytes(text: Column | str) -> Column:
