@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.llm import bpe, decontamination, language, secret_scan, simhash
-from roadtoll.llm.batches import prefer_small_batches, unused_name
+from roadtoll.llm.batches import in_small_batches, unused_name
 from roadtoll.llm.jobs import read_table
-from roadtoll.workspace import stage
+from roadtoll.workspace import recording_scratch, remove_scratch, scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     If no document has a language there is nothing to recognise, and none is kept.
     """
-    prefer_small_batches(spark)
+    docs = in_small_batches(docs)
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
@@ -28,7 +28,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Null ids come last, and texts with no words are one group.
     """
-    return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
+    return simhash.drop_near_duplicates(in_small_batches(docs), shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,18 +36,21 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     A shorter item has to occur whole. Null and empty texts stay, as does everything without items.
     """
-    return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    items = read_table(spark, data_dir, "benchmark")
+    return decontamination.drop_contaminated(in_small_batches(docs), in_small_batches(items))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask the secrets in every text, and recount ``n_chars`` for the texts that change.
 
-    Every row stays, and a null text stays null.
+    Every row stays, and a null text stays null. A table without ``n_chars`` does not get one.
     """
     before = unused_name("before")
-    masked = secret_scan.redact_secrets(docs.withColumn(before, F.col("text")))
+    masked = secret_scan.redact_secrets(in_small_batches(docs).withColumn(before, F.col("text")))
     n_chars = F.when(F.col("text") != F.col(before), F.length("text")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", n_chars).drop(before)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", n_chars)
+    return masked.drop(before)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,8 +58,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     A null text has no tokens. Input columns with those names are replaced.
     """
-    prefer_small_batches(spark)
-    decoded = unused_name("decoded")
+    docs, decoded = in_small_batches(docs), unused_name("decoded")
     encoded = bpe.encode_texts(docs, bpe.load_vocabulary(spark), decoded_col=decoded)
     round_trips = F.col(decoded) == F.coalesce("text", F.lit(""))
     return encoded.withColumn("round_trips", round_trips).drop(decoded)
@@ -72,8 +74,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, keeping each result as Parquet in the shared folder."""
-    docs = read_table(spark, data_dir, "documents")
+    """Apply the stages to ``documents``. Once a stage is saved, its predecessor's tables go."""
+    docs, superseded = read_table(spark, data_dir, "documents"), []
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, data_dir))
+        with recording_scratch() as written:
+            result, path = apply(spark, docs, data_dir), scratch_path(spark)
+            result.write.parquet(path)
+        remove_scratch(spark, only=superseded)
+        docs, superseded = spark.read.schema(result.schema).parquet(path), written
     return docs
