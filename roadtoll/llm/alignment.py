@@ -22,10 +22,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtoll.llm.arrays import offsets_of, owners_of, ranges_of, run_starts, sum_between
-from roadtoll.llm.batches import CHUNK_ROWS, arrow_schema, rows_of, text_bytes, text_chunks
+from roadtoll.llm.batches import (
+    CHUNK_ROWS,
+    SMALL_BATCHES,
+    arrow_schema,
+    rows_of,
+    text_bytes,
+    text_chunks,
+)
 from roadtoll.llm.encoders import Encoder, Tokenizer
 from roadtoll.llm.packing import pack, unpack
 from roadtoll.llm.texts import Texts
+from roadtoll.session import default_settings
 from roadtoll.workspace import stage
 
 # A pair of ids is one number, with this many bits for each. The bits above can name a document.
@@ -35,7 +43,7 @@ ID_MASK = (1 << ID_BITS) - 1
 # Every task gets this many pairs at most, which take 16 bytes each.
 SHARED_PAIRS = 1 << 20
 # A task adds up its pairs whenever it has gathered this many.
-GATHERED_PAIRS = 1 << 22
+GATHERED_PAIRS = 1 << 20
 # A larger group is linked by its distinct ids, with weights, so that it costs less than its square.
 LARGE_GROUP_LINKS = 1024
 
@@ -200,7 +208,8 @@ def align_corpus(
                 yield pa.record_batch([ids, batch["serial"][rows][:1], *packed], schema)
 
     numbered = texts.withColumn("serial", F.monotonically_increasing_id())
-    return AlignedCorpus(stage(numbered.mapInArrow(align, fields)), id_col)
+    with default_settings(docs.sparkSession, SMALL_BATCHES):
+        return AlignedCorpus(stage(numbered.mapInArrow(align, fields)), id_col)
 
 
 def token_groups(corpus: AlignedCorpus) -> DataFrame:
@@ -244,7 +253,7 @@ def count_pairs(corpus: AlignedCorpus) -> DataFrame:
 
     # A window holds one row for each id of B at most.
     highest = F.max("documents").over(Window.partitionBy("id_a"))
-    return stage(
+    counts = (
         corpus.map_chunks(count, "pair long, documents long")
         .groupBy(
             F.shiftright("pair", ID_BITS).cast("int").alias("id_a"),
@@ -253,6 +262,8 @@ def count_pairs(corpus: AlignedCorpus) -> DataFrame:
         .agg(F.sum("documents").alias("documents"))
         .withColumn("is_best", F.col("documents") == highest)
     )
+    with default_settings(counts.sparkSession, SMALL_BATCHES):
+        return stage(counts)
 
 
 def score_documents(corpus: AlignedCorpus, pair_counts: DataFrame) -> DataFrame:
