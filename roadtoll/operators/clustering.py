@@ -207,10 +207,11 @@ def _converge(
 ) -> dict[tuple, Clustering]:
     """Repeat Lloyd's iteration until every run's centres are the means of their clusters."""
     fits: dict[tuple, Clustering] = {}
+    width = max(map(len, moving.values()))
     for _ in range(max_iterations):
         runs, moving = moving, {}
-        totals = np.zeros((len(runs), max(map(len, runs.values())), 2 + pool.shape[1]))
-        for number, label, sums in _cluster_totals(points, list(runs.values())).collect():
+        totals = np.zeros((len(runs), width, 2 + pool.shape[1]))
+        for number, label, sums in _cluster_totals(points, list(runs.values()), width).collect():
             totals[number, label] = sums
         for (run, centres), sums in zip(runs.items(), totals, strict=True):
             sizes, inertia = sums[: len(centres), 0].astype(int), math.fsum(sums[:, 1])
@@ -227,13 +228,13 @@ def _converge(
     raise NotConvergedError(f"{len(moving)} runs still move after {max_iterations} iterations.")
 
 
-def _cluster_totals(points: DataFrame, runs: Sequence[Centres]) -> DataFrame:
+def _cluster_totals(points: DataFrame, runs: Sequence[Centres], width: int) -> DataFrame:
     """The rows, the inertia and the coordinate sums of each ``run`` and ``label``.
 
     The centres are data in the plan, so that all iterations share one piece of compiled code. A run
-    with fewer centres repeats its last one, whose copies lose every tie.
+    with fewer than ``width`` centres repeats its last one, whose copies lose every tie.
     """
-    axes, labels = points.columns[:-1], range(max(map(len, runs)))
+    axes, labels = points.columns[:-1], range(width)
     table = [[x for label in labels for x in run[min(label, len(run) - 1)]] for run in runs]
     distances = ", ".join(_distance_sql(points, "at", label * len(axes)) for label in labels)
     sums = ", ".join(f"sum(weight * {term})" for term in (1, "array_min(distances)", *axes))

@@ -110,7 +110,7 @@ def test_the_curve_is_close_to_the_exact_optimum_on_a_line(spark):
 
 def test_an_iteration_is_one_compiled_aggregation_without_python_or_joins(spark, cloud, capsys):
     points = clustering._distinct_points(table_of(spark, cloud.tolist()), AXES)
-    clustering._cluster_totals(points, [cloud[:3].tolist(), cloud[:14].tolist()]).explain()
+    clustering._cluster_totals(points, [cloud[:3].tolist(), cloud[:14].tolist()], 14).explain()
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan and not re.search("Python|Arrow|Join|Sort|lambda", plan)
 
