@@ -6,7 +6,7 @@ instead, work inside each block, and carry one number per block across the cuts.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadtoll.functions.numeric import whole_quotient
@@ -19,6 +19,7 @@ PLACE = "_place"
 # How many consecutive rows one window holds when neighbours are looked up.
 NEIGHBOURHOOD_ROWS = 20_000
 
+_IS_SPLIT = "_is_split"
 _OFFSET = "_offset"
 _SIZE = "_size"
 _POSITION = "_position"
@@ -68,6 +69,50 @@ def running_total(
     )
 
 
+def with_group_totals(
+    df: DataFrame, terms: Mapping[str, Column], order: SortKeys, by: Sequence[str]
+) -> DataFrame:
+    """For each named term, add its sum over the group's earlier rows and over the whole group.
+
+    They are ``<name>_before`` and ``<name>_total``, and a null term adds 0. Group keys must not be
+    null. Only a block's first and last groups can lie in other blocks too, so two rows per block
+    are broadcast at most, however many groups there are.
+    """
+    terms = {name: F.coalesce(term, F.lit(0)) for name, term in terms.items()}
+    blocks = sort_into_blocks(df, [*by, *order])
+
+    def sums(values: Mapping[str, Column], in_order: WindowSpec) -> dict[str, Column]:
+        ends = {"before": -1, "total": Window.unboundedFollowing}
+        return {
+            f"{name}_{part}": F.coalesce(
+                F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, end)), F.lit(0)
+            )
+            for name, value in values.items()
+            for part, end in ends.items()
+        }
+
+    group = Window.partitionBy(*by)
+    across = sums({name: F.col(_SIZE)[name] for name in terms}, group.orderBy(BLOCK))
+    within = sums(terms, Window.partitionBy(*by, BLOCK).orderBy(PLACE))
+    carried = (
+        blocks.groupBy(*by, BLOCK)
+        .agg(F.struct(*(F.sum(term).alias(name) for name, term in terms.items())).alias(_SIZE))
+        .select(
+            *by,
+            BLOCK,
+            F.struct(*(value.alias(name) for name, value in across.items())).alias(_OFFSET),
+            (F.count("*").over(group) > 1).alias(_IS_SPLIT),
+        )
+        .where(_IS_SPLIT)
+    )
+    offset, totals = F.col(_OFFSET), {}
+    for before, total in ((f"{name}_before", f"{name}_total") for name in terms):
+        totals[before] = F.coalesce(offset[before], F.lit(0)) + within[before]
+        totals[total] = F.coalesce(offset[total], within[total])
+    joined = blocks.join(F.broadcast(carried), [*by, BLOCK], "left")
+    return joined.select(*df.columns, *(value.alias(name) for name, value in totals.items()))
+
+
 def _earlier_blocks(by: Sequence[str]) -> Column:
     """The size of the group's earlier blocks. This window holds one row per partition at most."""
     return F.sum(_SIZE).over(Window.partitionBy(*by).orderBy(BLOCK)) - F.col(_SIZE)

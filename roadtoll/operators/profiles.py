@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.functions.numeric import denoise, sum_or_zero, whole_quotient
-from roadtoll.operators.joins import join_lookup
-from roadtoll.operators.ordering import running_total
+from roadtoll.operators.ordering import with_group_totals
 from roadtoll.operators.small_tables import literal_table
-from roadtoll.workspace import pin
 
 # A sketched median is exact up to this many values, and within 0.1% of the middle place beyond.
 MEDIAN_SKETCH_SIZE = 4096
@@ -29,35 +27,33 @@ def describe_groups(df: DataFrame, group: str, measures: Sequence[str]) -> DataF
     own ``median`` holds all of a group's distinct values in one task's memory.
     """
     keys = [group, "column_name"]
-    value, rows, n = F.col("value"), F.col("rows"), F.col("value_count")
-    counts = pin(
+    value, rows, n = F.col("value"), F.col("rows"), F.col("rows_total")
+    counts = (
         df.where(F.col(group).isNotNull())
         .select(group, *(F.col(name).cast("double") for name in measures))
         .unpivot(group, list(measures), "column_name", "value")
         .groupBy(*keys, "value")
         .agg(F.count("value").alias("rows"))
     )
-    means = counts.groupBy(*keys).agg(
-        F.sum(rows).alias("value_count"),
-        F.try_divide(F.sum(value * rows), F.sum(rows)).alias("mean"),
-    )
 
     def value_at(place: Column) -> Column:
         return F.max(F.when(F.col("rows_before") <= place, value))
 
+    mean = F.try_divide("value_total", n)
     median = (value_at(whole_quotient(n - 1, 2)) + value_at(whole_quotient(n, 2))) / 2
-    squares = F.sum(rows * F.pow(value - F.col("mean"), 2))
+    squares = F.sum(rows * F.pow(value - mean, 2))
     deviation = F.when(F.min(value) < F.max(value), F.sqrt(squares / (n - 1))).when(n > 1, 0.0)
     return (
-        join_lookup(running_total(counts, "rows", ["value"], "rows_before", keys), means, keys)
-        .groupBy(*keys, "value_count", "mean")
+        with_group_totals(counts, {"rows": rows, "value": value * rows}, ["value"], keys)
+        .groupBy(*keys, "rows_total")
         .agg(
+            denoise(F.max(mean)).alias("mean"),
             median.alias("median"),
             deviation.alias("std_dev"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
         )
-        .withColumn("mean", denoise(F.col("mean")))
+        .withColumnRenamed("rows_total", "value_count")
     )
 
 

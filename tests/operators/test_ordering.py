@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from roadtoll.operators.ordering import number_rows, running_total, with_neighbours
+from roadtoll.operators.ordering import (
+    number_rows,
+    running_total,
+    with_group_totals,
+    with_neighbours,
+)
 from roadtoll.operators.ranking import top_k
 from tests.support import assert_same_rows
 
@@ -37,6 +42,17 @@ def test_running_totals(rows):
     assert_same_rows(totals.select("id", "before").collect(), expected.collect())
 
 
+@pytest.mark.parametrize("by", [[], ["group"], ["group", "weight"], ["id"]])
+def test_group_totals_are_whole_whether_or_not_a_group_spans_blocks(rows, by):
+    group = Window.partitionBy(*by)
+    terms, expected = {"weight": F.col("weight"), "half": F.col("key") / 2}, []
+    for term in (F.coalesce(term, F.lit(0)) for term in terms.values()):
+        expected += [F.sum(term).over(group.orderBy("key", "id")) - term, F.sum(term).over(group)]
+    totals = with_group_totals(rows, terms, ["key", "id"], by)
+    assert totals.columns[4:] == ["weight_before", "weight_total", "half_before", "half_total"]
+    assert_same_rows(totals.collect(), rows.select("*", *expected).collect())
+
+
 def test_neighbours_are_found_across_the_cuts(rows):
     window = Window.partitionBy("group").orderBy("key", "id")
     found = with_neighbours(rows, "id", {"earlier": -3, "later": 1}, ["key", "id"], ["group"])
