@@ -9,14 +9,14 @@ centres of the runs that still move. Only candidates and centres ever reach the
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.functions.numeric import add_up, finite, round_half_even
+from roadtoll.functions.numeric import finite, round_half_even
 from roadtoll.functions.randomness import uniform
 from roadtoll.operators.small_tables import literal_table
 from roadtoll.workspace import pin
@@ -68,7 +68,12 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """For each number of clusters, the first of ``fit_restarts`` that has the least inertia."""
     runs = fit_restarts(df, features, cluster_counts, seed, restarts, max_iterations)
-    return {k: min(fits, key=lambda fit: _rounded(fit.inertia)) for k, fits in runs.items()}
+    return {k: best_of(fits) for k, fits in runs.items()}
+
+
+def best_of(fits: Iterable[Clustering]) -> Clustering:
+    """The first clustering that has the least inertia, apart from rounding."""
+    return min(fits, key=lambda fit: _rounded(fit.inertia))
 
 
 def fit_restarts(
@@ -86,19 +91,41 @@ def fit_restarts(
     run needs more than ``max_iterations``.
     """
     cluster_counts = list(cluster_counts)
+    fits = dict(fit_as_completed(df, features, cluster_counts, seed, restarts, max_iterations))
+    return {k: fits[k] for k in cluster_counts}
+
+
+def fit_as_completed(
+    df: DataFrame,
+    features: Sequence[str],
+    cluster_counts: Iterable[int],
+    seed: int,
+    restarts: int = RESTARTS,
+    max_iterations: int = MAX_ITERATIONS,
+) -> Iterator[tuple[int, list[Clustering]]]:
+    """The items of ``fit_restarts``, each as soon as its last restart has converged.
+
+    The other runs go on when the next item is asked for, so a caller can already use the number of
+    clusters that it cares about while another thread finishes the rest.
+    """
+    cluster_counts = list(cluster_counts)
     if min(cluster_counts, default=0) < 1 or restarts < 1:
         raise ValueError("There must be at least one cluster and one start.")
     points = _distinct_points(df, features)
     pool = _oversample(points, max(CANDIDATES_PER_ROUND, 2 * max(cluster_counts)), seed)
     if not len(pool):
-        return {k: [Clustering([], [], 0.0)] * restarts for k in cluster_counts}
+        yield from ((k, [Clustering([], [], 0.0)] * restarts) for k in cluster_counts)
+        return
 
     weights = _rows_nearest(points, pool)
     generators = (np.random.default_rng([seed % 2**64, restart]) for restart in range(restarts))
     starts = [_draw_start(pool, weights, max(cluster_counts), each) for each in generators]
     runs = {(k, n): sorted(start[:k]) for k in cluster_counts for n, start in enumerate(starts)}
-    fits = _converge(points, runs, pool, max_iterations)
-    return {k: [fits[k, restart] for restart in range(restarts)] for k in cluster_counts}
+    finished: dict[int, dict[int, Clustering]] = {k: {} for k in cluster_counts}
+    for (k, restart), fit in _converge(points, runs, pool, max_iterations):
+        finished[k][restart] = fit
+        if len(finished[k]) == restarts:
+            yield k, [finished[k][number] for number in range(restarts)]
 
 
 def bend_of(clusterings: Mapping[int, Clustering]) -> int:
@@ -131,9 +158,9 @@ def assign_nearest(
         return df.withColumns(
             {"cluster": nothing.cast("int"), "squared_distance": nothing.cast("double")}
         )
-    distances = (
-        add_up(F.pow(F.col(name) - at, 2) for name, at in zip(features, centre, strict=True))
-        for centre in centres
+    axes = ["`{}`".format(name.replace("`", "``")) for name in features]
+    distances = ", ".join(
+        _distance_sql(axes, (f"double('{float(at)!r}')" for at in centre)) for centre in centres
     )
     exact = [F.get("_distances", index) for index in range(len(centres))]
     compared = F.array(
@@ -141,7 +168,7 @@ def assign_nearest(
     )
     return (
         # Behind a generator the distances are worked out once, even if a filter on them follows.
-        df.withColumn("_distances", F.explode(F.array(F.array(*distances))))
+        df.withColumn("_distances", F.expr(f"explode(array(array({distances})))"))
         .withColumn("cluster", (F.array_position(compared, F.array_min(compared)) - 1).cast("int"))
         .withColumn("squared_distance", F.get("_distances", "cluster"))
         .drop("_distances")
@@ -185,7 +212,8 @@ def _rows_nearest(points: DataFrame, pool: np.ndarray) -> np.ndarray:
 
 
 def _with_nearest_candidate(points: DataFrame, pool: Centres) -> DataFrame:
-    distance = _distance_sql(points, "at", 0)
+    axes = points.columns[:-1]
+    distance = _distance_sql(axes, _elements("at", 0, len(axes)))
     nearest = f"array_min(transform(pool, (at, label) -> struct({distance} AS distance, label)))"
     return points.withColumn("pool", _constant(pool)).withColumn("nearest", F.expr(nearest))
 
@@ -204,14 +232,15 @@ def _draw_start(
 
 def _converge(
     points: DataFrame, moving: dict[tuple, Centres], pool: np.ndarray, max_iterations: int
-) -> dict[tuple, Clustering]:
-    """Repeat Lloyd's iteration until every run's centres are the means of their clusters."""
+) -> Iterator[tuple[tuple, Clustering]]:
+    """Repeat Lloyd's iteration, and give each run once its centres are their clusters' means."""
     fits: dict[tuple, Clustering] = {}
     width = max(map(len, moving.values()))
+    cluster_totals = _lloyd_step(points, width)
     for _ in range(max_iterations):
         runs, moving = moving, {}
         totals = np.zeros((len(runs), width, 2 + pool.shape[1]))
-        for number, label, sums in _cluster_totals(points, list(runs.values()), width).collect():
+        for number, label, sums in cluster_totals(list(runs.values())).collect():
             totals[number, label] = sums
         for (run, centres), sums in zip(runs.items(), totals, strict=True):
             sizes, inertia = sums[: len(centres), 0].astype(int), math.fsum(sums[:, 1])
@@ -223,27 +252,32 @@ def _converge(
             moved = _refilled(_rounded(filled[:, 2:] / filled[:, :1]), len(centres), pool)
             if inertia and moved != centres:
                 moving[run] = moved
+        yield from ((run, fits[run]) for run in runs if run not in moving)
         if not moving:
-            return fits
+            return
     raise NotConvergedError(f"{len(moving)} runs still move after {max_iterations} iterations.")
 
 
-def _cluster_totals(points: DataFrame, runs: Sequence[Centres], width: int) -> DataFrame:
-    """The rows, the inertia and the coordinate sums of each ``run`` and ``label``.
+def _lloyd_step(points: DataFrame, width: int) -> Callable[[Sequence[Centres]], DataFrame]:
+    """Gives the rows, the inertia and the coordinate sums of each ``run`` and ``label``.
 
-    The centres are data in the plan, so that all iterations share one piece of compiled code. A run
-    with fewer than ``width`` centres repeats its last one, whose copies lose every tie.
+    The centres are data in the plan, so that all iterations share their expressions and one piece
+    of compiled code. A run with fewer than ``width`` centres repeats its last one, whose copies
+    lose every tie.
     """
     axes, labels = points.columns[:-1], range(width)
-    table = [[x for label in labels for x in run[min(label, len(run) - 1)]] for run in runs]
-    distances = ", ".join(_distance_sql(points, "at", label * len(axes)) for label in labels)
-    sums = ", ".join(f"sum(weight * {term})" for term in (1, "array_min(distances)", *axes))
-    return (
-        points.select("*", F.posexplode(_constant(table)).alias("run", "at"))
-        .selectExpr("*", f"array({distances}) AS distances")
-        .groupBy("run", F.expr("array_position(distances, array_min(distances)) - 1 AS label"))
-        .agg(F.expr(f"array({sums}) AS sums"))
-    )
+    each = (_distance_sql(axes, _elements("at", label * len(axes), len(axes))) for label in labels)
+    terms = (f"sum(weight * {term})" for term in (1, "array_min(distances)", *axes))
+    point, distances = F.col("*"), F.expr(f"array({', '.join(each)}) AS distances")
+    keys = F.col("run"), F.expr("array_position(distances, array_min(distances)) - 1 AS label")
+    sums = F.expr(f"array({', '.join(terms)}) AS sums")
+
+    def cluster_totals(runs: Sequence[Centres]) -> DataFrame:
+        table = [[x for label in labels for x in run[min(label, len(run) - 1)]] for run in runs]
+        against = points.select(point, F.posexplode(_constant(table)).alias("run", "at"))
+        return against.select(point, distances).groupBy(*keys).agg(sums)
+
+    return cluster_totals
 
 
 def _refilled(means: np.ndarray, count: int, pool: np.ndarray) -> Centres:
@@ -254,12 +288,16 @@ def _refilled(means: np.ndarray, count: int, pool: np.ndarray) -> Centres:
     return sorted(means.tolist())
 
 
-def _distance_sql(points: DataFrame, array: str, first: int) -> str:
-    """The squared distance of a point from the coordinates that start at an array's ``first``."""
-    gaps = (f"({axis} - get({array}, {n}))" for n, axis in enumerate(points.columns[:-1], first))
+def _distance_sql(axes: Sequence[str], coordinates: Iterable[str]) -> str:
+    """The squared distance between two points, which are given as SQL."""
+    gaps = (f"({axis} - {at})" for axis, at in zip(axes, coordinates, strict=True))
     return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
+def _elements(array: str, first: int, count: int) -> list[str]:
+    return [f"get({array}, {index})" for index in range(first, first + count)]
+
+
 def _constant(table: Centres) -> Column:
     """A nested literal. As JSON it takes one call to the JVM, not one for each number."""
     return F.from_json(F.lit(json.dumps(table)), "array<array<double>>")

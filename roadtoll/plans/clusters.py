@@ -5,16 +5,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from roadtoll.concurrency import run_together
 from roadtoll.operators.clustering import (
     ELBOW_RANGE,
     Clustering,
     assign_nearest,
     bend_of,
+    best_of,
     elbow_table,
+    fit_as_completed,
     fit_kmeans,
 )
 from roadtoll.operators.ordering import SortKeys
-from roadtoll.sources.exports import write_clusters
+from roadtoll.sources.exports import write_clusters, write_report
 from roadtoll.workspace import pin
 
 
@@ -48,15 +51,34 @@ class Points:
         return self._labelled(fit_kmeans(self.rows, self.coordinates, [k], seed)[k])
 
     def publish(self, path: str, k: int | None, seed: int) -> Publication:
-        """Write the elbow curve, and the rows and profiles of k clusters or those at its bend."""
-        counts = {*ELBOW_RANGE} if k is None else {*ELBOW_RANGE, k}
-        fits = fit_kmeans(self.rows, self.coordinates, sorted(counts), seed)
-        curve = {count: fits[count] for count in ELBOW_RANGE}
-        chosen = fits[bend_of(curve) if k is None else k]
-        labelled = pin(self._labelled(chosen))
-        elbow = elbow_table(self.rows.sparkSession, curve)
-        write_clusters(labelled, self.columns, self.order, path, elbow)
-        return Publication(curve, chosen, labelled)
+        """Write the elbow curve, and the rows and profiles of k clusters or those at its bend.
+
+        A given k is exported as soon as it has converged, while the rest of the curve is finished.
+        """
+        spark, counts = self.rows.sparkSession, {*ELBOW_RANGE} if k is None else {*ELBOW_RANGE, k}
+        completed = fit_as_completed(self.rows, self.coordinates, sorted(counts), seed)
+        fits: dict[int, Clustering] = {}
+
+        def fit_of(wanted: int) -> Clustering:
+            while wanted not in fits:
+                count, restarts = next(completed)
+                fits[count] = best_of(restarts)
+            return fits[wanted]
+
+        def curve() -> dict[int, Clustering]:
+            return {count: fit_of(count) for count in ELBOW_RANGE}
+
+        def export_curve() -> None:
+            write_report(elbow_table(spark, curve()), ["k"], f"{path}/elbow")
+
+        def export_clusters() -> DataFrame:
+            labelled = pin(self._labelled(chosen))
+            write_clusters(labelled, self.columns, self.order, path)
+            return labelled
+
+        chosen = fit_of(bend_of(curve()) if k is None else k)
+        labelled, _ = run_together(spark, [export_clusters, export_curve])
+        return Publication(curve(), chosen, labelled)
 
     def _labelled(self, clustering: Clustering) -> DataFrame:
         nearest = assign_nearest(self.rows, self.coordinates, clustering.centres)

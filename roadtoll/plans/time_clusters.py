@@ -108,12 +108,14 @@ def time_cluster_profiles(
 
 def grid_of(accidents: DataFrame) -> DataFrame:
     """The hours of the week that have a fatal crash, with their deaths and their coordinates."""
-    cells = weigh_deaths(count_by_hour_of_week(accidents)).where(F.col("fatal_accidents") > 0)
+    # The counts are 200 rows at most. In one partition, no later step has to shuffle them.
+    counts = pin(count_by_hour_of_week(accidents)).coalesce(1)
+    cells = weigh_deaths(counts).where(F.col("fatal_accidents") > 0)
     placed = cells.drop("accidents").withColumns(
         {**cyclic(F.col("day_of_week"), 7, "day"), **cyclic(F.col("hour"), 24, "hour")}
     )
     scaled = {measure: f"scaled_{measure}" for measure in ("deaths", "weighted_deaths")}
-    return scale_to_range(pin(placed), scaled, low=-1.0, high=1.0)
+    return scale_to_range(pin(placed).coalesce(1), scaled, low=-1.0, high=1.0)
 
 
 def hour_points(grid: DataFrame, measure: str) -> Points:

@@ -68,23 +68,14 @@ def write_profiles(df: DataFrame, group: str, measures: Sequence[str], path: str
     return profiles
 
 
-def write_clusters(
-    labelled: DataFrame,
-    columns: Sequence[str],
-    order: SortKeys,
-    path: str,
-    elbow: DataFrame | None = None,
-) -> None:
+def write_clusters(labelled: DataFrame, columns: Sequence[str], order: SortKeys, path: str) -> None:
     """Write each cluster's rounded ``columns`` to ``rows`` and their statistics to ``profiles``.
 
-    Rows without a cluster are left out. An ``elbow`` table is saved beside them. The input is
-    read several times.
+    Rows without a cluster are left out. The input is read several times.
     """
     rows = rounded_for_publication(labelled)
     writes = [
         partial(write_sorted_groups, rows, "cluster", columns, order, f"{path}/rows"),
         partial(write_profiles, rows, "cluster", columns, f"{path}/profiles"),
     ]
-    if elbow is not None:
-        writes.append(partial(write_report, elbow, ["k"], f"{path}/elbow"))
     run_together(labelled.sparkSession, writes)

@@ -10,6 +10,7 @@ from roadtoll.operators.clustering import (
     assign_nearest,
     bend_of,
     elbow_table,
+    fit_as_completed,
     fit_kmeans,
     fit_restarts,
 )
@@ -86,6 +87,17 @@ def test_reaching_the_limit_of_iterations_is_an_error(spark, cloud):
         fit_kmeans(table_of(spark, cloud.tolist()), AXES, [7], seed=3, max_iterations=6)
 
 
+def test_a_converged_number_of_clusters_does_not_wait_for_the_others(spark, cloud):
+    table = table_of(spark, cloud.tolist())
+    completed = fit_as_completed(table, AXES, [7, 1], seed=3, max_iterations=6)
+    k, fits = next(completed)
+    assert (k, len(fits)) == (1, clustering.RESTARTS)
+    for fit in fits:
+        assert_fixed_point(cloud, fit.centres, fit.sizes, fit.inertia)
+    with pytest.raises(NotConvergedError):
+        next(completed)
+
+
 def test_a_few_rounds_seed_dozens_of_clusters_however_uneven(spark):
     corners = [(1000.0 * x, 1000.0 * y) for x in range(8) for y in range(5)]
     crowd = np.random.default_rng(0).normal(size=(3000, 2)).tolist()
@@ -110,7 +122,7 @@ def test_the_curve_is_close_to_the_exact_optimum_on_a_line(spark):
 
 def test_an_iteration_is_one_compiled_aggregation_without_python_or_joins(spark, cloud, capsys):
     points = clustering._distinct_points(table_of(spark, cloud.tolist()), AXES)
-    clustering._cluster_totals(points, [cloud[:3].tolist(), cloud[:14].tolist()], 14).explain()
+    clustering._lloyd_step(points, 14)([cloud[:3].tolist(), cloud[:14].tolist()]).explain()
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan and not re.search("Python|Arrow|Join|Sort|lambda", plan)
 
@@ -137,6 +149,14 @@ def test_no_points(spark):
     assert assign_nearest(table, AXES, fits[2].centres).first().cluster is None
 
 
+def test_distances_are_exact_for_any_numbers_and_column_names(spark):
+    table = literal_table(spark, [(3, 0.1)], "`speed zone` int, `from` double")
+    centres = [(-100, 1e-7), (np.float64(1 / 3), -0.7)]
+    (row,) = assign_nearest(table, table.columns, centres).collect()
+    across, along = 3 - 1 / 3, 0.1 + 0.7
+    assert (row.cluster, row.squared_distance) == (1, across * across + along * along)
+
+
 def test_the_lowest_cluster_wins_a_tie(spark):
     table = table_of(spark, [(0.5, 0.0), (0.5 + 1e-12, 0.0), (None, 0.0)])
     centres = [(0.0, 0.0), (1.0, 0.0)]
