@@ -9,6 +9,7 @@ the m-th ticket lies in, only that range is sorted, and each row is compared wit
 reads the key and the label three times, so stage an input that is costly to compute.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from roadtoll.functions.numeric import add_up, whole_quotient
 from roadtoll.functions.randomness import ticket
 from roadtoll.functions.recoding import flag, look_up
+from roadtoll.operators.imputation import RUN, for_each_run
 from roadtoll.operators.joins import join_lookup
 from roadtoll.session import shuffle_partitions
-from roadtoll.workspace import pin
+from roadtoll.workspace import pin, stage
 
 DEFAULT_SEED = 42
 HOLD_OUT_SHARE = Fraction(1, 5)
@@ -32,6 +34,9 @@ FEW_CLASSES = 1000
 MIN_RANGES = 1024
 RANGES_PER_TASK = 4
 
+# A repeated sample first keeps this many standard deviations more tickets than it needs.
+SPARE_DEVIATIONS = 6
+
 _CLASS = "_class"
 _ORDER = "_order"
 _RANGE = "_range"
@@ -84,6 +89,36 @@ def undersample(
     return _first_part_as_sample(dealt)
 
 
+def undersample_runs(
+    df: DataFrame, label: str, key: Sequence[str], runs: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The rows that ``undersample`` picks in each of ``runs`` trials, with the trial as ``RUN``.
+
+    The table is read once for the draws, not three times for each run. The sizes of the classes
+    tell how high a winning ticket is likely to be, and only the rows below that bound are stored
+    and ranked. If that leaves a run short, the bound is doubled, so the samples are always exact.
+    """
+    is_positive, is_negative = F.col(label) == 1, F.col(label) == 0
+    positives, negatives = df.agg(F.count_if(is_positive), F.count_if(is_negative)).first()
+    if negatives <= positives:
+        return for_each_run(df.where(is_positive | is_negative), runs)
+    always = for_each_run(df.where(is_positive), runs)
+    if not positives:
+        return always
+
+    key, entrants = [*key, RUN], for_each_run(df.where(is_negative), runs)
+    drawn = ticket(key, seed, "undersample")
+    share = (math.sqrt(positives) + SPARE_DEVIATIONS / 2) ** 2 / negatives
+    while True:
+        highest = min(math.ceil(share * 2**64), 2**64 - 1) - 2**63
+        candidates = stage(entrants.where(drawn <= highest))
+        if candidates.groupBy(RUN).count().where(F.col("count") >= positives).count() == runs:
+            break
+        share *= 2
+    dealt = _deal(candidates, F.col(RUN), key, drawn, [F.lit(positives)])
+    return always.unionByName(dealt.where(F.col(_PART) == 0).drop(_PART))
+
+
 def balance_classes(
     df: DataFrame, label: str, key: Sequence[str], seed: int = DEFAULT_SEED
 ) -> DataFrame:

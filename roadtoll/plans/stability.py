@@ -18,11 +18,11 @@ from roadtoll.functions.recoding import flag
 from roadtoll.operators.association import count_pairs, mutual_information
 from roadtoll.operators.copies import number_copies
 from roadtoll.operators.filtering import complete_cases
-from roadtoll.operators.imputation import RUN, for_each_run
+from roadtoll.operators.imputation import RUN
 from roadtoll.operators.joins import join_parent
 from roadtoll.operators.metrics import TIE_DECIMALS
 from roadtoll.operators.ranking import union_labelled
-from roadtoll.operators.sampling import undersample
+from roadtoll.operators.sampling import undersample_runs
 from roadtoll.plans import associations
 from roadtoll.records import persons
 from roadtoll.records.accidents import ACCIDENT_KEY
@@ -60,8 +60,7 @@ def association_stability(
 
     def of_people() -> DataFrame:
         labelled = people.withColumns({"dead": crash.died(), "key": fingerprint(people.columns)})
-        marked = undersample(for_each_run(labelled, runs), "dead", ["key"], trial=RUN)
-        samples = impute(marked.where("in_sample"))
+        samples = impute(undersample_runs(labelled, "dead", ["key"], runs))
         return _spread(samples, associations.PERSON_PREDICTORS, associations.PERSON_OUTCOMES, runs)
 
     by_crash, by_person = run_together(spark, [of_crashes, of_people])
@@ -74,8 +73,8 @@ def _crash_samples(
     """Each run's balanced sample of the crashes that have people, with its own imputation."""
     variables = crash_variables(accidents, people, F.lit(0))
     crashes = stage(variables.where(F.isnotnull("unprotected_ratio")).drop("unprotected_ratio"))
-    marked = undersample(for_each_run(crashes, runs), LABEL, ACCIDENT_KEY, trial=RUN)
-    chosen = marked.where("in_sample").groupBy(*crashes.columns).agg(F.collect_list(RUN).alias(RUN))
+    sampled = undersample_runs(crashes, LABEL, ACCIDENT_KEY, runs)
+    chosen = sampled.groupBy(*crashes.columns).agg(F.collect_list(RUN).alias(RUN))
     involved = join_parent(people, stage(chosen), ACCIDENT_KEY).withColumn(RUN, F.explode(RUN))
     share = F.avg("unprotected").alias("unprotected_ratio")
     return impute(involved).groupBy(RUN, *crashes.columns).agg(share)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions.randomness import ticket
 from roadtoll.operators import sampling
+from roadtoll.operators.imputation import RUN, for_each_run
 from roadtoll.operators.small_tables import literal_table
+from roadtoll.workspace import stage
 from tests.support import assert_same_rows, within_chance
 
 KEY = ["id"]
@@ -57,6 +59,44 @@ def test_undersampling_never_cuts_the_positives(spark, sizes, kept):
     assert Counter(row.label for row in marked if row.in_sample) == kept
 
 
+@pytest.fixture
+def staged_sizes(monkeypatch) -> list[int]:
+    """How many rows each table has that the sampling operators store."""
+    sizes = []
+
+    def counted(df):
+        sizes.append(df.count())
+        return stage(df)
+
+    monkeypatch.setattr(sampling, "stage", counted)
+    return sizes
+
+
+def assert_runs_equal_trials(rows, runs: int) -> None:
+    trials = sampling.undersample(for_each_run(rows, runs), "label", KEY, trial=RUN)
+    expected = tally(trials.where("in_sample"), "id", "label", RUN)
+    assert tally(sampling.undersample_runs(rows, "label", KEY, runs), "*") == expected
+
+
+@pytest.mark.parametrize(
+    "sizes", [{1: 1, 0: 90, None: 3}, {1: 9, 0: 10}, {1: 9, 0: 4, None: 1}, {0: 5}, {}]
+)
+def test_repeated_samples_equal_the_trials_of_every_row(spark, sizes):
+    assert_runs_equal_trials(labelled(spark, sizes), runs=3)
+
+
+def test_repeated_samples_store_few_more_rows_than_they_need(spark, staged_sizes):
+    assert_runs_equal_trials(labelled(spark, {1: 400, 0: 20_000}), runs=5)
+    (candidates,) = staged_sizes
+    assert candidates < 1.5 * 400 * 5
+
+
+def test_a_bound_that_leaves_a_run_short_is_raised(spark, staged_sizes, monkeypatch):
+    monkeypatch.setattr(sampling, "SPARE_DEVIATIONS", 0)
+    assert_runs_equal_trials(labelled(spark, {1: 30, 0: 900}), runs=20)
+    assert len(staged_sizes) > 1
+
+
 def test_balancing_ignores_rows_without_a_class(spark):
     marked = sampling.balance_classes(labelled(spark, {1: 7, 2: 800, 3: 8, None: 2}), "label", KEY)
     assert tally(marked.where("in_sample"), "label") == {(1,): 7, (2,): 7, (3,): 7}
