@@ -108,9 +108,12 @@ def build_manifest(
         return proofs.assign(folded_root=folded, verified=proofs["root"] == folded)
 
     id_type = leaves.schema["id"].dataType.simpleString()
-    result = f"id {id_type}, leaf string, {PROOF_FIELDS}, folded_root string, verified boolean"
+    # Beside a null, pandas holds integers as floats, which are too narrow for 64 bits.
+    carried = "string" if id_type == "bigint" else id_type
+    lowest = lowest.withColumn("id", F.col("id").cast(carried))
+    result = f"id {carried}, leaf string, {PROOF_FIELDS}, folded_root string, verified boolean"
     manifest = _exchange(lowest, _descend(proved, middle, shape), finish, result)
-    return manifest.withColumnRenamed("id", id_col)
+    return manifest.withColumn("id", F.col("id").cast(id_type)).withColumnRenamed("id", id_col)
 
 
 def verify_rows(rows: DataFrame, fields: Sequence[str], root: str) -> DataFrame:

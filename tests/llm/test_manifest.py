@@ -115,3 +115,10 @@ def test_an_excerpt_is_verified_against_the_root_alone(spark):
     )
     verdicts = dict(verify_rows(excerpt, FIELDS, root).select("doc_id", "verified").collect())
     assert verdicts == {n: n not in (5, 10, 15) for n in range(0, 40, 5)}
+
+
+def test_large_ids_stay_exact_beside_a_null_id(spark):
+    ids = [None, -(2**63), 2**53 + 1, 2**60 + 3, 2**63 - 1]
+    rows = [(doc_id, "en", "text") for doc_id in ids]
+    found = build_manifest(table_of(spark, rows), FIELDS).collect()
+    assert {row.doc_id: row.leaf for row in found} == {row[0]: plain_leaf(row) for row in rows}
