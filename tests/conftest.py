@@ -81,3 +81,15 @@ def as_if_large(configure, monkeypatch) -> None:
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
     monkeypatch.setattr(ordering, "NEIGHBOURHOOD_ROWS", 7)
+
+
+@pytest.fixture
+def limit_tasks(configure, monkeypatch) -> Callable[[int], None]:
+    """From the call on, a task is meant to hold so many rows, and no input table is broadcast."""
+
+    def limit(rows: int) -> None:
+        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+        monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+        monkeypatch.setattr(joins, "ROWS_PER_TASK", rows)
+
+    return limit

@@ -2,7 +2,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadtoll.operators.copies import COPY, number_copies
-from roadtoll.operators.joins import JOIN_TYPES, join_lookup, join_parent
+from roadtoll.operators.joins import (
+    JOIN_TYPES,
+    join_lookup,
+    join_parent,
+    join_summary,
+    summarise_by,
+)
 from tests.support import assert_same_rows
 
 
@@ -88,3 +94,21 @@ def test_copies_are_numbered_without_gaps_and_without_a_hot_task(spark):
     summary = numbered.groupBy("name").agg(F.count("*"), F.count_distinct(COPY), F.max(COPY) + 1)
     assert_same_rows(summary.collect(), [(name, n, n, n) for name, n in sizes.items()])
     assert largest_partition_share(numbered) < 0.25
+
+
+def count_per_key(df):
+    return df.groupBy("key").count()
+
+
+def test_bounded_tasks_do_not_change_a_summary(limit_tasks, children):
+    limit_tasks(2000)
+    summary = summarise_by(children, ["key"], count_per_key)
+    assert_same_rows(summary.collect(), count_per_key(children).collect())
+
+
+@pytest.mark.parametrize("how", JOIN_TYPES)
+def test_bounded_tasks_do_not_change_a_joined_summary(limit_tasks, children, parents, how):
+    limit_tasks(3000)
+    for rows, details in ((children, parents), (parents, children)):
+        joined = join_summary(rows, details, ["key"], count_per_key, how, key_source=rows)
+        assert_same_rows(joined.collect(), rows.join(count_per_key(details), "key", how).collect())
