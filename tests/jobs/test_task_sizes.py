@@ -1,6 +1,8 @@
 """Inputs that outgrow one task get more tasks, not larger ones, and give the same rows."""
 
 from roadtoll.records import persons
+from roadtoll.records.cleaning import Cleaning
+from roadtoll.records.features import model_table
 from roadtoll.sources.tables import load_tables
 from tests import support
 
@@ -17,3 +19,13 @@ def test_people_meet_their_vehicles_without_a_sort(spark, awkward_dir, limit_tas
     support.assert_same_rows(persons.clean(person, vehicle).collect(), expected)
     plan = plan_of(persons.classify(person, vehicle), capsys)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_crashes_meet_their_people_without_a_sort(spark, tiny_dir, limit_tasks, capsys):
+    crashes, people = Cleaning().model_inputs(spark, tiny_dir)
+    expected = model_table(crashes, people).collect()
+    limit_tasks(people.count() // 8)
+    table = model_table(crashes, people)
+    plan = plan_of(table, capsys)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    support.assert_same_rows(table.collect(), expected)
