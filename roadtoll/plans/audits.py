@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from roadtoll import codes
 from roadtoll.functions.numeric import sum_or_zero
 from roadtoll.functions.recoding import named
+from roadtoll.operators.joins import summarise_by
 from roadtoll.operators.profiles import count_changes, null_profile
 from roadtoll.operators.ranking import union_labelled
 from roadtoll.records import accidents, persons, vehicles
 from roadtoll.sources.tables import load_table, load_tables
 
+# The kinds of entry in the link audit. A person in a vehicle is also entered as its occupant.
+_ACCIDENT, _PERSON, _VEHICLE, _OCCUPANT = range(4)
+
 
 def complete_case_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns cost the complete-case tables their rows, together and singly.
@@ -50,46 +54,48 @@ def link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A crash is listed if it lacks its accident row or people, states another number of people than
     it has, repeats a person or vehicle id, or has people in a vehicle that is not recorded.
 
-    The tables are stacked and aggregated instead of joined, so a crash with very many records is
-    summed up before it is shuffled.
+    The tables are stacked and aggregated instead of joined, in tasks of a bounded number of rows.
+    A crash with very many records is shared among the tasks.
     """
     accident, person, vehicle = load_tables(spark, data_dir, "accident", "person", "vehicle")
-    one = F.lit(1)
-    per_accident = accident.select(
-        "accident_no", one.alias("accident_rows"), F.col("no_persons").alias("stated_persons")
+
+    def entries(table: DataFrame, kind: int, **values: str) -> DataFrame:
+        columns = {name: F.col(source) for name, source in values.items()}
+        return table.select("accident_no", F.lit(kind).alias("kind"), *named(columns))
+
+    stacked = (
+        entries(person, _PERSON, id="person_id")
+        .unionByName(entries(person.where(F.isnotnull("vehicle_id")), _OCCUPANT, id="vehicle_id"))
+        .unionByName(entries(vehicle, _VEHICLE, id="vehicle_id"))
+        .unionByName(entries(accident, _ACCIDENT, stated="no_persons"), allowMissingColumns=True)
     )
-    per_person = person.groupBy("accident_no", "person_id").agg(F.count("*").alias("person_rows"))
-    per_vehicle = (
-        person.where(F.isnotnull("vehicle_id"))
-        .select(*vehicles.VEHICLE_KEY, F.lit(False).alias("is_vehicle"))
-        .unionByName(vehicle.select(*vehicles.VEHICLE_KEY, F.lit(True).alias("is_vehicle")))
-        .groupBy(*vehicles.VEHICLE_KEY)
-        .agg(
-            F.count_if("is_vehicle").alias("vehicle_rows"),
-            F.count_if(~F.col("is_vehicle")).alias("occupants"),
-        )
+    is_faulty = (
+        ~F.col("has_accident")
+        | (F.col("person_rows") == 0)
+        | (F.col("stated_persons") != F.col("person_rows"))
+        | (F.greatest("repeated_persons", "repeated_vehicles", "unlinked_persons") > 0)
     )
+    return summarise_by(stacked, ["accident_no"], _count_links).where(is_faulty)
+
 
+def _count_links(stacked: DataFrame) -> DataFrame:
+    """Count the entries of each person id and vehicle id, and sum those counts up per crash."""
+    kind = F.col("kind")
+    per_id = stacked.groupBy("accident_no", (kind == _PERSON).alias("is_person"), "id").agg(
+        F.bool_or(kind == _ACCIDENT).alias("has_accident"),
+        F.max("stated").alias("stated_persons"),
+        F.count_if(kind == _PERSON).alias("person_rows"),
+        F.count_if(kind == _VEHICLE).alias("vehicle_rows"),
+        F.count_if(kind == _OCCUPANT).alias("occupants"),
+    )
     is_recorded = F.col("vehicle_rows") > 0
     totals = {
-        "has_accident": F.count("accident_rows") > 0,
+        "has_accident": F.bool_or("has_accident"),
         "stated_persons": F.max("stated_persons"),
         "person_rows": sum_or_zero("person_rows"),
         "vehicle_rows": sum_or_zero("vehicle_rows"),
-        "repeated_persons": sum_or_zero("person_rows") - F.count("person_rows"),
+        "repeated_persons": sum_or_zero("person_rows") - F.count_if("is_person"),
         "repeated_vehicles": sum_or_zero("vehicle_rows") - F.count_if(is_recorded),
         "unlinked_persons": sum_or_zero(F.when(~is_recorded, F.col("occupants"))),
     }
-    is_faulty = (
-        ~F.col("has_accident")
-        | (F.col("person_rows") == 0)
-        | (F.col("stated_persons") != F.col("person_rows"))
-        | (F.greatest("repeated_persons", "repeated_vehicles", "unlinked_persons") > 0)
-    )
-    return (
-        per_accident.unionByName(per_person, allowMissingColumns=True)
-        .unionByName(per_vehicle, allowMissingColumns=True)
-        .groupBy("accident_no")
-        .agg(*named(totals))
-        .where(is_faulty)
-    )
+    return per_id.groupBy("accident_no").agg(*named(totals))

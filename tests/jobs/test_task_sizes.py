@@ -1,5 +1,9 @@
 """Inputs that outgrow one task get more tasks, not larger ones, and give the same rows."""
 
+from pyspark.sql import functions as F
+
+from roadtoll.plans.audits import link_audit
+from roadtoll.plans.audits_sql import LINK_AUDIT
 from roadtoll.records import persons
 from roadtoll.records.cleaning import Cleaning
 from roadtoll.records.features import model_table
@@ -29,3 +33,21 @@ def test_crashes_meet_their_people_without_a_sort(spark, tiny_dir, limit_tasks,
     plan = plan_of(table, capsys)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
     support.assert_same_rows(table.collect(), expected)
+
+
+def most_rows_in_a_task(df) -> int:
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_the_link_audit_gives_each_task_a_bounded_share(spark, tmp_path, limit_tasks):
+    # Nobody is recorded in these crashes, so each of them is listed.
+    crashes = [{"accident_no": f"C{number}"} for number in range(4000)]
+    limit_tasks(100)
+    audit = link_audit(spark, support.make_data_dir(tmp_path, accident=crashes))
+    assert audit.count() == 4000 and most_rows_in_a_task(audit) <= 150
+
+
+def test_the_link_audit_is_exact_in_bounded_tasks(spark, awkward_dir, tiny_dir, limit_tasks):
+    for data_dir in (awkward_dir, tiny_dir):
+        limit_tasks(load_tables(spark, data_dir, "person")[0].count() // 4)
+        support.assert_matches_sql(link_audit(spark, data_dir), LINK_AUDIT, data_dir)
