@@ -1,3 +1,4 @@
+import gzip
 from collections import Counter
 from datetime import date
 
@@ -135,3 +136,22 @@ def test_unknown_ages_get_a_band_that_their_kind_of_road_user_has(spark, awkward
             assert (row.road_user_type, row.filled_age_group) in known
         else:
             assert row.filled_age_group == row.known_age_group != "NK"
+
+
+def test_the_published_tables_are_the_plain_ones_compressed(spark, tiny_dir, tmp_path):
+    packed, plain = tmp_path / "packed", tmp_path / "plain"
+    summary = preprocessing.preprocess_all(spark, tiny_dir, str(packed)).collect()
+    preprocessing.preprocess_all(spark, tiny_dir, str(plain), compression=None)
+
+    def size(folder) -> int:
+        return sum(path.stat().st_size for path in folder.glob("*/part-*"))
+
+    def headers_and_rows(texts) -> tuple[set, Counter]:
+        files = [text.splitlines() for text in texts]
+        return {file[0] for file in files}, Counter(line for file in files for line in file[1:])
+
+    assert len(summary) == 6 and 3 * size(packed) < size(plain)
+    for name, *_ in summary:
+        unpacked = [gzip.decompress(path.read_bytes()) for path in packed.glob(f"{name}/*.csv.gz")]
+        written = [path.read_bytes() for path in plain.glob(f"{name}/*.csv")]
+        assert unpacked and headers_and_rows(unpacked) == headers_and_rows(written)
