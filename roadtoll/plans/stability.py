@@ -19,7 +19,7 @@ from roadtoll.operators.association import count_pairs, mutual_information
 from roadtoll.operators.copies import number_copies
 from roadtoll.operators.filtering import complete_cases
 from roadtoll.operators.imputation import RUN
-from roadtoll.operators.joins import join_parent
+from roadtoll.operators.joins import join_summary
 from roadtoll.operators.metrics import TIE_DECIMALS
 from roadtoll.operators.ranking import union_labelled
 from roadtoll.operators.sampling import undersample_runs
@@ -51,7 +51,7 @@ def association_stability(
     cleaned = persons.cleaned_columns(cleaning.placeholders)
     keep = {name: cleaned[name] for name in (*ACCIDENT_KEY, *PERSON_TRAITS)}
     recorded = persons.recorded_flags(person, vehicle, keep, placeholders=cleaning.placeholders)
-    people = number_copies(recorded)
+    people = number_copies(recorded, spread_by=ACCIDENT_KEY)
     impute = persons.flag_imputer(people, runs=runs)
 
     def of_crashes() -> DataFrame:
@@ -73,9 +73,13 @@ def _crash_samples(
     """Each run's balanced sample of the crashes that have people, with its own imputation."""
     variables = crash_variables(accidents, people, F.lit(0))
     crashes = stage(variables.where(F.isnotnull("unprotected_ratio")).drop("unprotected_ratio"))
-    sampled = undersample_runs(crashes, LABEL, ACCIDENT_KEY, runs)
-    chosen = sampled.groupBy(*crashes.columns).agg(F.collect_list(RUN).alias(RUN))
-    involved = join_parent(people, stage(chosen), ACCIDENT_KEY).withColumn(RUN, F.explode(RUN))
+    sampled = stage(undersample_runs(crashes, LABEL, ACCIDENT_KEY, runs))
+
+    def list_runs(drawn: DataFrame) -> DataFrame:
+        return drawn.groupBy(*crashes.columns).agg(F.collect_list(RUN).alias(RUN))
+
+    chosen = join_summary(people, sampled, ACCIDENT_KEY, list_runs, key_source=people)
+    involved = chosen.withColumn(RUN, F.explode(RUN))
     share = F.avg("unprotected").alias("unprotected_ratio")
     return impute(involved).groupBy(RUN, *crashes.columns).agg(share)
 

@@ -2,12 +2,15 @@
 
 from pyspark.sql import functions as F
 
+from roadtoll.operators import copies
 from roadtoll.plans.audits import link_audit
 from roadtoll.plans.audits_sql import LINK_AUDIT
+from roadtoll.plans.stability import association_stability
 from roadtoll.records import persons
 from roadtoll.records.cleaning import Cleaning
 from roadtoll.records.features import model_table
 from roadtoll.sources.tables import load_tables
+from roadtoll.workspace import stage
 from tests import support
 
 
@@ -51,3 +54,16 @@ def test_the_link_audit_is_exact_in_bounded_tasks(spark, awkward_dir, tiny_dir,
     for data_dir in (awkward_dir, tiny_dir):
         limit_tasks(load_tables(spark, data_dir, "person")[0].count() // 4)
         support.assert_matches_sql(link_audit(spark, data_dir), LINK_AUDIT, data_dir)
+
+
+def test_stability_tells_people_apart_in_bounded_tasks(spark, tiny_dir, limit_tasks, monkeypatch):
+    expected, task_rows = association_stability(spark, tiny_dir, runs=3).collect(), []
+
+    def measure_and_stage(df):
+        task_rows.append(most_rows_in_a_task(df))
+        return stage(df)
+
+    limit_tasks(300)
+    monkeypatch.setattr(copies, "stage", measure_and_stage)
+    support.assert_same_rows(association_stability(spark, tiny_dir, runs=3).collect(), expected)
+    assert max(task_rows) <= 450
